@@ -1,0 +1,43 @@
+"""Combining frames: unions, and lookups whose size decides how they are joined."""
+
+from __future__ import annotations
+
+import functools
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starsift.sources.scratch import materialize
+
+BROADCAST_BYTES_SETTING = "spark.starsift.broadcastBytes"
+_DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+
+_BYTES_PER_FIELD = 16
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all frames, matched by column name."""
+    return functools.reduce(DataFrame.unionByName, frames)
+
+
+def as_lookup(frame: DataFrame) -> DataFrame:
+    """Prepare a table of scalar columns that grows with the data, such as products, for a join with reviews.
+
+    The table is computed once and measured. It is broadcast if it fits, and the reviews are then not
+    shuffled at all. Otherwise both sides are shuffled straight into the join, which is the shape in which
+    adaptive execution splits the partition of a best-selling product over many tasks.
+    """
+    lookup = materialize(frame)
+    text_bytes = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in lookup.dtypes if kind == "string"]
+    row_bytes = " + ".join([f"{_BYTES_PER_FIELD * len(lookup.columns)}L", *text_bytes])
+    size = lookup.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+    limit = int(frame.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+    return F.broadcast(lookup) if size <= limit else lookup
+
+
+def with_category_facts(rows: DataFrame, *facts: DataFrame) -> DataFrame:
+    """Attach tables of one row per category. The hand-kept category policy bounds their size."""
+    for table in facts:
+        rows = rows.join(F.broadcast(table), "category_name", "left")
+    return rows
