@@ -11,7 +11,7 @@ from starsift.domain import PRODUCT_GROUP_KEY
 from starsift.operators.text import audits, documents, foundation, preparation, sampling, terms
 from starsift.operators.text.preparation import BROAD, TokenPolicy
 from starsift.operators.warehouse import pricing, product_risk, tallies
-from starsift.plans.tables import Tables
+from starsift.plans.tables import Tables, table
 from starsift.plans.warehouse import Warehouse
 from starsift.settings import CorpusSettings
 from starsift.sources.scratch import materialize
@@ -24,6 +24,7 @@ class Corpus(Tables):
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse.inputs, warehouse.settings)
         self.warehouse = warehouse
+        self._tokenised: dict[str, DataFrame] = {}
 
     @property
     def limits(self) -> CorpusSettings:
@@ -31,12 +32,12 @@ class Corpus(Tables):
 
     # Reviews
 
-    @cached_property
+    @table
     def tokenised_reviews(self) -> DataFrame:
         reviews = self.warehouse.distinct_reviews.where(F.col("category_name") == self.limits.category)
         return materialize(foundation.tokenise_reviews(reviews, self.limits))
 
-    @cached_property
+    @table
     def product_segments(self) -> DataFrame:
         """Bands and priorities compare products within a category, so the other categories are not read."""
         limits = self.settings.warehouse
@@ -45,62 +46,62 @@ class Corpus(Tables):
         priorities = product_risk.priority_levels(product_risk.risk_signals(counted, limits), limits)
         return foundation.product_segments(counted, pricing.banded_tallies(counted), priorities)
 
-    @cached_property
+    @table
     def text_foundation(self) -> DataFrame:
         return foundation.text_foundation(self.tokenised_reviews, self.product_segments)
 
-    @cached_property
+    @table
     def modeling_scope(self) -> DataFrame:
         return foundation.modeling_scope(self.text_foundation)
 
     # Documents
 
-    @cached_property
+    @table
     def product_groups(self) -> DataFrame:
         return materialize(documents.product_groups(self.modeling_scope, self.limits))
 
-    @cached_property
+    @table
     def review_documents(self) -> DataFrame:
         return documents.review_documents(self.modeling_scope, self.product_groups, self.limits)
 
-    @cached_property
+    @table
     def document_profile(self) -> DataFrame:
         return audits.document_profile(self.review_documents, self.limits)
 
-    @cached_property
+    @table
     def document_quality(self) -> DataFrame:
         return audits.document_quality(self.review_documents)
 
-    @cached_property
+    @table
     def document_length_distribution(self) -> DataFrame:
         return audits.length_distribution(self.review_documents)
 
     # Samples
 
-    @cached_property
+    @table
     def text_strata(self) -> DataFrame:
         return materialize(sampling.plan_strata(self.product_groups, self.limits))
 
-    @cached_property
+    @table
     def balanced_documents(self) -> DataFrame:
         allocation = sampling.allocate(self.product_groups, self.text_strata)
         return sampling.balanced_documents(self.modeling_scope, allocation, self.limits)
 
-    @cached_property
+    @table
     def modeling_corpus(self) -> DataFrame:
         return sampling.trim_to_budget(self.reused("balanced_documents"), self.text_strata)
 
-    @cached_property
+    @table
     def stratified_document_sample(self) -> DataFrame:
         return sampling.stratified_sample(self.review_documents, self.limits)
 
-    @cached_property
+    @table
     def document_sample_summary(self) -> DataFrame:
         return sampling.sample_summary(self.stratified_document_sample)
 
     # Cleaned text
 
-    @cached_property
+    @table
     def source_documents(self) -> DataFrame:
         """The documents that are cleaned and analysed: all of them, unless narrowed beforehand."""
         return self.review_documents
@@ -119,29 +120,29 @@ class Corpus(Tables):
     def token_policy(self) -> TokenPolicy:
         return TokenPolicy.read(self.inputs["token_forms"], self.inputs["token_lists"])
 
-    @cached_property
+    @table
     def cleaning_steps(self) -> DataFrame:
         """Documents with their text before cleaning, after it, and after clipping."""
         rewrites = preparation.read_rewrites(self.inputs["text_rewrites"])
         return preparation.clean_documents(self.source_documents, rewrites, self.limits)
 
-    @cached_property
+    @table
     def cleaned_documents(self) -> DataFrame:
         return preparation.without_source_text(self.cleaning_steps)
 
-    @cached_property
+    @table
     def clipped_documents(self) -> DataFrame:
         return preparation.clipped_documents(self.cleaned_documents)
 
-    @cached_property
+    @table
     def modeling_texts(self) -> DataFrame:
         return preparation.modeling_texts(self.cleaned_documents, self.token_policy)
 
-    @cached_property
+    @table
     def cause_text_quality(self) -> DataFrame:
         return audits.cause_text_quality(self.modeling_texts)
 
-    @cached_property
+    @table
     def text_preparation_audit(self) -> DataFrame:
         return audits.preparation_audit(self.cleaning_steps, self.token_policy)
 
@@ -149,24 +150,23 @@ class Corpus(Tables):
 
     def tokenised(self, view: str) -> DataFrame:
         """The cleaned documents with the tokens of one view."""
-        return materialize(preparation.tokenise_documents(self.cleaned_documents, self.token_policy, view))
+        if view not in self._tokenised:
+            tokens = preparation.tokenise_documents(self.cleaned_documents, self.token_policy, view)
+            self._tokenised[view] = materialize(tokens)
+        return self._tokenised[view]
 
-    @cached_property
-    def broad_tokens(self) -> DataFrame:
-        return self.tokenised(BROAD)
-
-    @cached_property
+    @table
     def token_policy_audit(self) -> DataFrame:
-        return audits.token_policy_audit(self.broad_tokens, self.token_policy.lists)
+        return audits.token_policy_audit(self.tokenised(BROAD), self.token_policy.lists)
 
-    @cached_property
+    @table
     def top_tokens(self) -> DataFrame:
-        return terms.top_tokens(self.broad_tokens, self.limits)
+        return terms.top_tokens(self.tokenised(BROAD), self.limits)
 
-    @cached_property
+    @table
     def phrase_vocabulary(self) -> DataFrame:
-        return terms.phrase_vocabulary(self.broad_tokens, self.limits.phrases)
+        return terms.phrase_vocabulary(self.tokenised(BROAD), self.limits.phrases)
 
-    @cached_property
+    @table
     def term_lift(self) -> DataFrame:
         return terms.term_lift(self.reused("cleaned_documents"), self.token_policy, self.limits)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from typing import ClassVar
+import functools
+from collections.abc import Callable, Mapping
+from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame
 
@@ -14,11 +15,22 @@ from starsift.sources.scratch import materialize
 from starsift.sources.store import Layout, TableStore
 
 
+def table(derive: Callable[[Any], DataFrame]) -> functools.cached_property[DataFrame]:
+    """Declare a table of a plan: read from its store if it has one, else derived; either way only once."""
+
+    @functools.wraps(derive)
+    def stored_or_derived(plan: Tables) -> DataFrame:
+        store = plan.stored.get(derive.__name__)
+        return store.read(derive.__name__) if store else derive(plan)
+
+    return functools.cached_property(stored_or_derived)
+
+
 class Tables:
-    """Named tables, each a cached property that derives it from the inputs and from other tables.
+    """Named tables that are derived on demand from the inputs and from each other.
 
-    Once a table is saved or loaded, its property gives the stored rows. Whatever is derived afterwards
-    starts from those, which is how a job continues from the work of an earlier one.
+    Whatever is derived after a table was saved or loaded starts from the stored rows, which is how a job
+    continues from the work of an earlier one.
     """
 
     layouts: ClassVar[Mapping[str, Layout]] = {}
@@ -27,46 +39,46 @@ class Tables:
         self.inputs = inputs
         self.spark = inputs.spark
         self.settings = settings
-        self.stored: set[str] = set()
+        self.stored: dict[str, TableStore] = {}
         self._checkpointed: set[str] = set()
 
     def reused(self, name: str) -> DataFrame:
         """A table that is about to be read several times: checkpointed, unless it is stored already."""
-        if name not in self.stored | self._checkpointed:
+        if name not in self.stored and name not in self._checkpointed:
             setattr(self, name, materialize(getattr(self, name)))
             self._checkpointed.add(name)
         return getattr(self, name)
 
     def load(self, store: TableStore, *names: str) -> None:
-        """Take the named tables from ``store`` instead of deriving them."""
+        """Take the named tables from ``store``, when they are needed, instead of deriving them."""
         for name in names:
-            setattr(self, name, store.read(name))
-            self.stored.add(name)
+            if self.stored.get(name) != store:
+                self.stored[name] = store
+                vars(self).pop(name, None)
 
-    def write(self, store: TableStore, *names: str) -> None:
-        """Replace the named tables in ``store``. They are written side by side."""
-        tables = {name: getattr(self, name) for name in names}
-
-        def write_table(name: str) -> None:
-            store.write(name, tables[name], self.layouts.get(name, Layout()))
+    def save(self, store: TableStore, *names: str) -> None:
+        """Replace the named tables in ``store``, side by side, and go on with the stored rows."""
+        frames = {name: getattr(self, name) for name in names}
 
-        side_by_side(self.spark, write_table, names)
+        def write(name: str) -> None:
+            store.write(name, frames[name], self.layouts.get(name, Layout()))
 
-    def save(self, store: TableStore, *names: str) -> None:
-        """Replace the named tables in ``store`` and go on with the stored rows."""
-        self.write(store, *names)
+        side_by_side(self.spark, write, names)
         self.load(store, *names)
 
-    def resume(self, store: TableStore, *names: str) -> None:
-        """Load the tables up to the first unfinished one, then save the rest, each building on the last."""
-        is_intact = True
+    def resume(self, store: TableStore, *names: str, overwrite: bool = False) -> bool:
+        """Keep the tables up to the first unfinished one, and save the rest, each building on the last.
+
+        Returns whether anything was written, which makes whatever was built on these tables stale.
+        """
         for name in names:
-            is_intact = is_intact and store.has(name)
-            (self.load if is_intact else self.save)(store, name)
+            overwrite = overwrite or not store.has(name)
+            (self.save if overwrite else self.load)(store, name)
+        return overwrite
 
     def deliver(self, output_dir: str | None, name: str, *companions: str) -> DataFrame:
         """Store a table and the reports that go with it, and return the stored table."""
         store = TableStore.at(self.spark, output_dir)
         self.save(store, name)
-        self.write(store, *companions)
+        self.save(store, *companions)
         return getattr(self, name)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,10 +18,9 @@ from starsift.operators.warehouse import (
     scopes,
     tallies,
 )
-from starsift.plans.tables import Tables
+from starsift.plans.tables import Tables, table
 from starsift.settings import WarehouseSettings
 from starsift.sources.inputs import spread
-from starsift.sources.scratch import materialize
 from starsift.sources.store import Layout
 
 _REVIEW_ORDER = (*PRODUCT_KEY, "asin")
@@ -50,306 +47,306 @@ class Warehouse(Tables):
 
     # Core tables and the category policy
 
-    @cached_property
+    @table
     def core_reviews(self) -> DataFrame:
         return core.standardise_reviews(self.inputs["raw_reviews"])
 
-    @cached_property
+    @table
     def core_products(self) -> DataFrame:
         return core.winning_products(core.standardise_products(self.inputs["raw_products"]))
 
-    @cached_property
+    @table
     def filtered_products(self) -> DataFrame:
         return policy.admit_products(self.core_products, self.inputs["category_policy"])
 
-    @cached_property
+    @table
     def filtered_reviews(self) -> DataFrame:
         return policy.reviews_of(self.core_reviews, self.filtered_products)
 
-    @cached_property
+    @table
     def policy_filter_audit(self) -> DataFrame:
         return policy.policy_filter_audit(
             self.core_products, self.filtered_products, self.core_reviews, self.filtered_reviews
         )
 
-    @cached_property
+    @table
     def review_match_profile(self) -> DataFrame:
         return policy.review_match_profile(self.core_reviews, self.core_products, self.filtered_products)
 
     # Profiles
 
-    @cached_property
+    @table
     def review_overview_profile(self) -> DataFrame:
         return profiles.review_overview(self.core_reviews, self.filtered_products)
 
-    @cached_property
+    @table
     def rating_distribution(self) -> DataFrame:
         return profiles.rating_distribution(self.core_reviews, self.filtered_products)
 
-    @cached_property
+    @table
     def review_text_profile(self) -> DataFrame:
         return profiles.review_text(self.core_reviews, self.filtered_products)
 
-    @cached_property
+    @table
     def review_value_profile(self) -> DataFrame:
         return profiles.review_values(self.core_reviews, self.filtered_products, self.limits)
 
-    @cached_property
+    @table
     def duplicate_review_profile(self) -> DataFrame:
         return profiles.duplicate_reviews(self.core_reviews, self.filtered_products)
 
-    @cached_property
+    @table
     def product_quality_profile(self) -> DataFrame:
         return profiles.product_quality(self.filtered_products, self.limits)
 
-    @cached_property
+    @table
     def usable_metadata_profile(self) -> DataFrame:
         return profiles.usable_metadata(self.product_quality_profile)
 
-    @cached_property
+    @table
     def price_distribution(self) -> DataFrame:
         return profiles.price_distribution(self.filtered_products)
 
     # The analysis base and its scopes
 
-    @cached_property
+    @table
     def review_base(self) -> DataFrame:
         return base.review_base(self.filtered_reviews, self.limits)
 
-    @cached_property
+    @table
     def clean_products(self) -> DataFrame:
         if "product_base" in self.stored:
             return self.product_base
         return base.clean_products(self.filtered_products)
 
-    @cached_property
+    @table
     def product_base(self) -> DataFrame:
         return base.product_base(self.clean_products)
 
-    @cached_property
+    @table
     def review_product_base(self) -> DataFrame:
         if "review_base" in self.stored:
             return base.review_product_base(self.review_base, self.product_base)
         # Joining the products applies the policy too, so reviews need not be filtered by a join before.
         return base.review_product_base(base.review_base(self.core_reviews, self.limits), self.product_base)
 
-    @cached_property
+    @table
     def review_base_check(self) -> DataFrame:
         return base.review_base_check(self.review_base)
 
-    @cached_property
+    @table
     def product_base_check(self) -> DataFrame:
         return base.product_base_check(self.product_base)
 
-    @cached_property
+    @table
     def review_product_base_check(self) -> DataFrame:
         return base.review_product_base_check(self.review_product_base)
 
-    @cached_property
+    @table
     def general_scope(self) -> DataFrame:
         return scopes.scope_rows(self.review_product_base, "general")
 
-    @cached_property
+    @table
     def text_scope(self) -> DataFrame:
         return scopes.scope_rows(self.review_product_base, "text")
 
-    @cached_property
+    @table
     def price_scope(self) -> DataFrame:
         return scopes.scope_rows(self.review_product_base, "price")
 
-    @cached_property
+    @table
     def content_scope(self) -> DataFrame:
         return scopes.scope_rows(self.review_product_base, "content")
 
     # Tallies: the last tables that read reviews
 
-    @cached_property
+    @table
     def distinct_reviews(self) -> DataFrame:
         """One row per review. It may include products outside the policy; tallying drops those."""
-        if "review_base" in self.stored:
-            return base.primary_records(self.review_base)
+        if "review_product_base" in self.stored:
+            return base.primary_records(self.review_product_base)
         return base.distinct_reviews(spread(self.core_reviews, *base.REVIEW_ORIGIN), self.limits)
 
-    @cached_property
+    @table
     def product_tallies(self) -> DataFrame:
-        return materialize(tallies.tally(self.distinct_reviews, self.clean_products, self.limits))
+        return tallies.tally(self.distinct_reviews, self.clean_products, self.limits)
 
-    @cached_property
+    @table
     def monthly_tallies(self) -> DataFrame:
         return self._category_tallies(["review_month"])
 
-    @cached_property
+    @table
     def rating_tallies(self) -> DataFrame:
         return self._category_tallies(["verified_purchase", "rating"])
 
     def _category_tallies(self, by: list[str]) -> DataFrame:
         per_product = tallies.tally(self.distinct_reviews, self.clean_products, self.limits, by)
-        return materialize(tallies.roll_up(per_product, by))
+        return tallies.roll_up(per_product, by)
 
     # Governance
 
-    @cached_property
+    @table
     def analysis_scopes(self) -> DataFrame:
         return scopes.scope_sizes(self.product_tallies)
 
-    @cached_property
+    @table
     def scope_exclusion_summary(self) -> DataFrame:
         return scopes.exclusion_summary(self.product_tallies)
 
-    @cached_property
+    @table
     def scope_exclusions(self) -> DataFrame:
         return scopes.exclusion_reasons(self.scope_exclusion_summary)
 
-    @cached_property
+    @table
     def category_coverage(self) -> DataFrame:
         return scopes.category_coverage(self.monthly_tallies, self.limits)
 
-    @cached_property
+    @table
     def content_coverage(self) -> DataFrame:
-        return scopes.scope_coverage(self.product_tallies, "content", self.limits)
+        return scopes.scope_coverage(self.reused("product_tallies"), "content", self.limits)
 
-    @cached_property
+    @table
     def use_case_readiness(self) -> DataFrame:
         return scopes.use_case_readiness(self.category_coverage, self.limits)
 
-    @cached_property
+    @table
     def metadata_readiness_counts(self) -> DataFrame:
-        return scopes.metadata_counts(self.product_tallies, self.clean_products)
+        return scopes.metadata_counts(self.reused("product_tallies"), self.clean_products)
 
-    @cached_property
+    @table
     def metadata_readiness(self) -> DataFrame:
         return scopes.metadata_readiness(self.metadata_readiness_counts, self.content_coverage)
 
     # Category behaviour
 
-    @cached_property
+    @table
     def category_overview(self) -> DataFrame:
-        return behavior.category_overview(self.monthly_tallies, self.category_coverage)
+        return behavior.category_overview(self.reused("monthly_tallies"), self.category_coverage)
 
-    @cached_property
+    @table
     def monthly_category_signals(self) -> DataFrame:
         return behavior.monthly_signals(self.monthly_tallies, self.limits)
 
-    @cached_property
+    @table
     def category_trends(self) -> DataFrame:
         return behavior.category_trends(self.monthly_category_signals, self.limits)
 
-    @cached_property
+    @table
     def trend_evidence_counts(self) -> DataFrame:
         return behavior.trend_evidence_counts(self.category_trends)
 
-    @cached_property
+    @table
     def verified_rating_behavior(self) -> DataFrame:
         return behavior.verified_rating_behavior(self.rating_tallies)
 
-    @cached_property
+    @table
     def review_trust_summary(self) -> DataFrame:
-        return behavior.review_trust_summary(self.rating_tallies, self.limits)
+        return behavior.review_trust_summary(self.reused("rating_tallies"), self.limits)
 
-    @cached_property
+    @table
     def banded_tallies(self) -> DataFrame:
-        return pricing.banded_tallies(self.product_tallies)
+        return pricing.banded_tallies(self.reused("product_tallies"))
 
-    @cached_property
+    @table
     def product_price_bands(self) -> DataFrame:
         return pricing.product_price_bands(self.banded_tallies)
 
-    @cached_property
+    @table
     def price_band_behavior(self) -> DataFrame:
-        coverage = scopes.scope_coverage(self.product_tallies, "price", self.limits)
+        coverage = scopes.scope_coverage(self.reused("product_tallies"), "price", self.limits)
         return pricing.price_band_behavior(self.banded_tallies, coverage, self.limits)
 
     # Product risk
 
-    @cached_property
+    @table
     def product_risk_signals(self) -> DataFrame:
-        return product_risk.risk_signals(self.product_tallies, self.limits)
+        return product_risk.risk_signals(self.reused("product_tallies"), self.limits)
 
-    @cached_property
+    @table
     def most_reviewed_products(self) -> DataFrame:
         return product_risk.most_reviewed_products(self.product_risk_signals, self.limits)
 
-    @cached_property
+    @table
     def product_risk_ranking(self) -> DataFrame:
         return product_risk.risk_ranking(self.product_risk_signals, self.limits)
 
-    @cached_property
+    @table
     def approx_category_cutoffs(self) -> DataFrame:
-        return product_risk.approximate_cutoffs(self.product_tallies, self.product_risk_signals, self.limits)
+        counted = self.reused("product_tallies")
+        return product_risk.approximate_cutoffs(counted, self.product_risk_signals, self.limits)
 
-    @cached_property
+    @table
     def priority_levels(self) -> DataFrame:
-        return materialize(product_risk.priority_levels(self.product_risk_signals, self.limits))
+        return product_risk.priority_levels(self.product_risk_signals, self.limits)
 
-    @cached_property
+    @table
     def product_issue_priority(self) -> DataFrame:
         return product_risk.issue_priority(self.priority_levels, self.content_coverage, self.limits)
 
-    @cached_property
+    @table
     def product_priority_basis(self) -> DataFrame:
         return product_risk.priority_basis(self.priority_levels)
 
-    @cached_property
+    @table
     def product_issue_actions(self) -> DataFrame:
-        return product_risk.issue_actions(self.product_issue_priority, self.content_coverage)
+        return product_risk.issue_actions(self.reused("product_issue_priority"), self.content_coverage)
 
-    @cached_property
+    @table
     def top_issue_actions(self) -> DataFrame:
         return product_risk.top_actions(self.product_issue_actions, self.limits)
 
     # Product page content
 
-    @cached_property
+    @table
     def content_assessment(self) -> DataFrame:
-        assessed = content_gaps.assess_content(self.product_tallies, self.metadata_readiness, self.limits)
-        return materialize(assessed)
+        return content_gaps.assess_content(self.reused("product_tallies"), self.metadata_readiness, self.limits)
 
-    @cached_property
+    @table
     def product_content_gaps(self) -> DataFrame:
         return content_gaps.content_gaps(self.content_assessment)
 
-    @cached_property
+    @table
     def content_gap_counts(self) -> DataFrame:
         return content_gaps.content_gap_counts(self.product_content_gaps)
 
-    @cached_property
+    @table
     def content_caution_products(self) -> DataFrame:
         return content_gaps.caution_products(self.product_content_gaps, self.limits)
 
-    @cached_property
+    @table
     def product_content_actions(self) -> DataFrame:
-        return content_gaps.content_actions(self.content_assessment)
+        return content_gaps.content_actions(self.reused("content_assessment"))
 
-    @cached_property
+    @table
     def top_content_actions(self) -> DataFrame:
         return product_risk.top_actions(self.product_content_actions, self.limits)
 
     # Dashboard tables: the findings that the evidence supports
 
-    @cached_property
+    @table
     def reporting_category_overview(self) -> DataFrame:
         return self.category_overview
 
-    @cached_property
+    @table
     def reporting_category_price_behavior(self) -> DataFrame:
         return self.price_band_behavior.where(F.col("price_interpretation_strength") != scopes.LIMITED)
 
-    @cached_property
+    @table
     def reporting_category_review_trust(self) -> DataFrame:
         return self.review_trust_summary.where(F.col("segment_evidence_level") != scopes.LIMITED)
 
-    @cached_property
+    @table
     def reporting_product_issue_actions(self) -> DataFrame:
         return self.product_issue_actions
 
-    @cached_property
+    @table
     def reporting_product_content_actions(self) -> DataFrame:
         return self.product_content_actions
 
-    @cached_property
+    @table
     def reporting_category_metadata(self) -> DataFrame:
         return self.metadata_readiness
 
-    @cached_property
+    @table
     def reporting_category_trends(self) -> DataFrame:
         return self.category_trends.where(F.col("trend_evidence_level") != "Low")

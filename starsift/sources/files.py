@@ -25,6 +25,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def entries(spark: SparkSession, folder: str) -> list[str]:
     """The names directly below ``folder``; none if it is missing."""
     file_system, location = _locate(spark, folder)
