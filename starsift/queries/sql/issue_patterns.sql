@@ -1,0 +1,7 @@
+-- Each issue term as a pattern over a text in which every non-word character has been doubled.
+SELECT bucket_name, term_role,
+       '(?s)' || array_to_string(['[^\pL\pN_]' || regexp_escape(regexp_replace(part, '[^\pL\pN_]', '\0\0', 'g'))
+                                  || '[^\pL\pN_]' FOR part IN [phrase, later_phrase] IF part IS NOT NULL],
+                                 '.*') AS pattern,
+       phrase
+FROM issue_terms

@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,8 +41,8 @@ class Stream(ABC):
     def result(self) -> DataFrame:
         """The maintained table as it stands."""
 
-    def run(self, arrivals: Arrivals) -> DataFrame:
-        """Start, wait until the arrivals are drained or a query fails, and return the result."""
+    def run(self, arrivals: Arrivals) -> Self:
+        """Start, and wait until the arrivals are drained or a query fails."""
         queries = self.start(arrivals)
         try:
             while not all([query.awaitTermination(1) for query in queries]):
@@ -49,7 +50,7 @@ class Stream(ABC):
         finally:
             for query in queries:
                 query.stop()
-        return self.result()
+        return self
 
 
 class ReviewIngest(Stream):
