@@ -110,11 +110,12 @@ def word_runs(tokens: Column, shortest: int, longest: int) -> Column:
     """Every run of ``shortest`` to ``longest`` consecutive tokens, each joined by spaces."""
 
     def runs(bound: Column, length: int) -> Column:
-        if length == 1:
-            return bound
-        starts = F.slice(bound, 1, F.greatest(F.size(bound) - (length - 1), F.lit(0)))
-        return F.transform(
-            starts, lambda first, at: F.concat_ws(" ", first, *[bound[at + n] for n in range(1, length)])
-        )
+        count = F.greatest(F.size(bound) - (length - 1), F.lit(0))
+        shifted = [F.slice(bound, start + 1, count) for start in range(length)]
+        return functools.reduce(lambda heads, tails: F.zip_with(heads, tails, _spaced), shifted)
 
     return let(tokens, lambda bound: F.concat(*[runs(bound, n) for n in range(shortest, longest + 1)]))
+
+
+def _spaced(first: Column, second: Column) -> Column:
+    return F.concat(first, F.lit(" "), second)

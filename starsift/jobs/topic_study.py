@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from starsift.operators.joins import union_all
+from starsift.operators.frames import union_all
 from starsift.operators.text.preparation import VIEWS
 from starsift.plans.corpus import Corpus
 from starsift.plans.topics import Topics

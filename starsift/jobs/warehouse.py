@@ -59,7 +59,7 @@ STAGES = {
     ],
     "signals": [("monthly_category_signals", "verified_rating_behavior", "product_risk_signals")],
     "priorities": [
-        ("product_risk_ranking", "priority_levels", "content_assessment", "price_band_behavior"),
+        ("product_risk_ranking", "product_standing", "content_assessment"),
         ("product_issue_priority", "product_priority_basis", "product_content_gaps"),
     ],
     "reporting": [REPORTING_TABLES],

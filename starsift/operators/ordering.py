@@ -6,12 +6,12 @@ order. Each block is sorted on its own and then shifted by the total of the bloc
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.functions.columns import expression
+from starsift.functions.columns import named
 from starsift.sources.scratch import materialize
 
 # Groups up to this many rows are never worth splitting.
@@ -34,43 +34,42 @@ def top_per_group(rows: DataFrame, groups: Sequence[str], order: Order, size: in
 
 
 def running_totals(
-    rows: DataFrame, groups: Sequence[str], block: Column, order: Order, weight: Column | str = "1"
+    rows: DataFrame,
+    groups: Sequence[str],
+    block: Column,
+    order: Order,
+    weight: str = "1",
+    sums: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Add ``running_total``, the sum of ``weight`` up to and including each row, and ``group_total``.
+    """Add ``running_total``, the sum of ``weight`` up to and including each row, and the group's named ``sums``.
 
     ``block`` must never decrease along ``order``. One task sees the rows of one block, or one row for each
     block of a group. ``rows`` is read twice.
     """
-    keyed = rows.withColumns(
-        {"_block": F.struct(*groups, block.alias("_step")), "_weight": expression(weight)}
-    )
-    blocks = Window.partitionBy(*[f"_block.{name}" for name in groups]).orderBy("_block._step")
-    so_far = blocks.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sums = sums or {}
+    keyed = rows.withColumn("_block", F.struct(*groups, block.alias("_step")))
+    group = f"PARTITION BY {', '.join(groups)}"
     offsets = (
         keyed.groupBy("_block")
-        .agg(F.sum("_weight").alias("_size"))
-        .select(
+        .agg(*named({name: f"sum({value})" for name, value in {"_size": weight, **sums}.items()}))
+        .selectExpr("*", "_block.*")
+        .selectExpr(
             "_block",
-            (F.sum("_size").over(so_far) - F.col("_size")).alias("_offset"),
-            F.sum("_size").over(whole).alias("group_total"),
+            f"sum(_size) OVER ({group} ORDER BY _step) - _size AS _offset",
+            *[f"sum({name}) OVER ({group}) AS {name}" for name in sums],
         )
     )
-    within = Window.partitionBy("_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        keyed.join(offsets, "_block")
-        .withColumn("running_total", F.col("_offset") + F.sum("_weight").over(within))
-        .drop("_block", "_weight", "_offset")
-    )
+    so_far = Window.partitionBy("_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running_total = F.col("_offset") + F.expr(f"sum({weight})").over(so_far)
+    return keyed.join(offsets, "_block").withColumn("running_total", running_total).drop("_block", "_offset")
 
 
-def magnitude(value: Column | str) -> Column:
+def magnitude(column: str) -> Column:
     """A block for ordering by a number: steps of about 0.2%, whatever the number's range."""
-    value = expression(value)
-    return F.rint(F.signum(value) * F.log1p(F.abs(value)) * 512)
+    return F.expr(f"rint(signum({column}) * log1p(abs({column})) * 512)")
 
 
-def crowded_keys(rows: DataFrame, keys: Sequence[str], weight: Column | str = "1") -> Column | None:
+def crowded_keys(rows: DataFrame, keys: Sequence[str], weight: str = "1") -> Column | None:
     """A condition on ``keys`` that covers every key holding more than one task's fair share of the rows.
 
     Keys are counted in a fixed number of hash slots, so the check shuffles next to nothing and fetches at
@@ -79,46 +78,47 @@ def crowded_keys(rows: DataFrame, keys: Sequence[str], weight: Column | str = "1
     conf = rows.sparkSession.conf
     tasks = int(conf.get("spark.sql.shuffle.partitions"))
     slot = F.pmod(F.xxhash64(*keys), F.lit(tasks * _SLOTS_PER_TASK))
-    sizes = dict(rows.groupBy(slot).agg(F.sum(expression(weight))).collect())
+    sizes = dict(rows.groupBy(slot).agg(F.expr(f"sum({weight})")).collect())
     limit = max(int(conf.get(CROWDED_ROWS_SETTING, str(_DEFAULT_CROWDED_ROWS))), sum(sizes.values()) / tasks)
     crowded = [number for number, size in sizes.items() if size > limit]
     return slot.isin(crowded) if crowded else None
 
 
 def numbered_parts(
-    rows: DataFrame, groups: Sequence[str], order: Order, crowded: Column | None
+    rows: DataFrame, groups: Sequence[str], order: Sequence[str], sums: Mapping[str, str], crowded: Column | None
 ) -> list[DataFrame]:
-    """Add ``position`` and ``group_size`` where most groups are small but a few may be enormous.
+    """Add ``position`` and the group's named ``sums``, where most groups are small but a few may be enormous.
 
     The groups that ``crowded`` covers are cut into ranges, while the others take a plain window. The parts
     hold whole groups and come back apart, because their union would lose the partitioning by group that
     later steps can reuse.
     """
     if crowded is None:
-        return [_number_in_place(rows, groups, order)]
+        return [_number_in_place(rows, groups, order, sums)]
     return [
-        _number_in_place(rows.where(~crowded), groups, order),
-        _number_in_ranges(rows.where(crowded), groups, order),
+        _number_in_place(rows.where(~crowded), groups, order, sums),
+        _number_in_ranges(rows.where(crowded), groups, order, sums),
     ]
 
 
-def _number_in_place(rows: DataFrame, groups: Sequence[str], order: Order) -> DataFrame:
-    ordered = Window.partitionBy(*groups).orderBy(*order)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return rows.withColumns(
-        {"position": F.row_number().over(ordered).cast("bigint"), "group_size": F.count("*").over(whole)}
+def _number_in_place(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[str], sums: Mapping[str, str]
+) -> DataFrame:
+    ordered = f"PARTITION BY {', '.join(groups)} ORDER BY {', '.join(order)}"
+    whole = f"{ordered} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    return rows.selectExpr(
+        "*",
+        f"bigint(row_number() OVER ({ordered})) AS position",
+        *[f"sum({value}) OVER ({whole}) AS {name}" for name, value in sums.items()],
     )
 
 
-def _number_in_ranges(rows: DataFrame, groups: Sequence[str], order: Order) -> DataFrame:
+def _number_in_ranges(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[str], sums: Mapping[str, str]
+) -> DataFrame:
     # The tie-breaker lets even identical rows spread over ranges. Neither it nor the sampled range bounds
     # would come out the same if a lost task were run again, so both are pinned by a checkpoint.
     apart = materialize(rows.withColumn("_tie", F.monotonically_increasing_id()))
-    ranges = materialize(
-        apart.repartitionByRange(*groups, *order, "_tie").withColumn("_range", F.spark_partition_id())
-    )
-    return (
-        running_totals(ranges, groups, F.col("_range"), [*order, "_tie"])
-        .withColumnsRenamed({"running_total": "position", "group_total": "group_size"})
-        .drop("_tie", "_range")
-    )
+    ranges = materialize(apart.repartitionByRange(*groups, *order, "_tie").withColumn("_range", F.spark_partition_id()))
+    numbered = running_totals(ranges, groups, F.col("_range"), [*order, "_tie"], sums=sums)
+    return numbered.withColumnRenamed("running_total", "position").drop("_tie", "_range")

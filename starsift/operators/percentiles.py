@@ -7,7 +7,8 @@ ordinary minimum over the values that reach its rank.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,35 +16,46 @@ from pyspark.sql import functions as F
 from starsift.functions.columns import named
 from starsift.operators.ordering import magnitude, running_totals
 
+# For the reports that sketch percentiles instead: ranks are then off by at most one part in this many.
+SKETCH_ACCURACY = 10_000
 
-def measure_values(rows: DataFrame, keep: Sequence[str], measures: Iterable[str]) -> DataFrame:
-    """The ``keep`` expressions with one ``measure`` and ``value`` for each non-null measure of each row."""
-    pairs = ", ".join(f"struct('{name}' AS measure, double(`{name}`) AS value)" for name in measures)
-    return rows.selectExpr(*keep, f"inline(array({pairs}))").where("value IS NOT NULL")
 
+@dataclass(frozen=True)
+class Measure:
+    """The percentiles wanted of a column, over the rows ``where`` a condition holds, each counting ``weight`` times."""
 
-def _cumulative(rows: DataFrame, groups: Sequence[str], measures: Iterable[str], weight: str) -> DataFrame:
-    distinct = (
-        measure_values(rows, [*groups, f"{weight} AS weight"], measures)
-        .groupBy(*groups, "measure", "value")
-        .agg(F.sum("weight").alias("weight"))
+    column: str
+    percents: Sequence[int]
+    where: str = "true"
+    weight: str = "1"
+
+
+def measure_values(rows: DataFrame, groups: Sequence[str], measures: Iterable[Measure]) -> DataFrame:
+    """One row of ``measure``, ``value`` and ``weight`` for each value that counts towards a measure."""
+    values = ", ".join(
+        f"struct('{measure.column}' AS measure, if({measure.where}, double({measure.column}), NULL) AS value, "
+        f"bigint({measure.weight}) AS weight)"
+        for measure in measures
     )
-    return running_totals(distinct, [*groups, "measure"], magnitude("value"), ["value"], "weight")
+    return rows.selectExpr(*groups, f"inline(array({values}))").where("value IS NOT NULL")
 
 
-def cutoffs(
-    rows: DataFrame, groups: Sequence[str], wanted: Mapping[str, Sequence[int]], weight: str = "1"
-) -> DataFrame:
-    """Per group, ``<measure>_p<N>``: the smallest value with at least N% of the weight at or below it."""
+def _cumulative(rows: DataFrame, groups: Sequence[str], measures: Iterable[Measure]) -> DataFrame:
+    series = [*groups, "measure"]
+    distinct = measure_values(rows, groups, measures).groupBy(*series, "value").agg(F.expr("sum(weight) AS weight"))
+    return running_totals(distinct, series, magnitude("value"), ["value"], "weight", {"group_total": "weight"})
+
+
+def cutoffs(rows: DataFrame, groups: Sequence[str], measures: Sequence[Measure]) -> DataFrame:
+    """Per group, ``<column>_p<N>``: the smallest value with at least N% of the weight at or below it."""
     smallest = {
-        f"{measure}_p{percent}": (
-            f"min(value) FILTER (WHERE measure = '{measure}' "
-            f"AND running_total * 100 >= group_total * {percent})"
+        f"{measure.column}_p{percent}": (
+            f"min(if(measure = '{measure.column}' AND running_total * 100 >= group_total * {percent}, value, NULL))"
         )
-        for measure, percents in wanted.items()
-        for percent in percents
+        for measure in measures
+        for percent in measure.percents
     }
-    return _cumulative(rows, groups, wanted, weight).groupBy(*groups).agg(*named(smallest))
+    return _cumulative(rows, groups, measures).groupBy(*groups).agg(*named(smallest))
 
 
 def interpolated_percentiles(
@@ -58,7 +70,7 @@ def interpolated_percentiles(
         return f"{below} + ({above} - {below}) * (max({hundredths} % 100) / 100)"
 
     return (
-        _cumulative(rows, groups, measures, "1")
+        _cumulative(rows, groups, [Measure(column, percents) for column in measures])
         .groupBy(*groups, "measure")
         .agg(*named({f"p{percent:02d}": percentile(percent) for percent in percents}))
     )

@@ -7,61 +7,63 @@ from pyspark.sql import functions as F
 
 from starsift.domain import PRODUCT_GROUP_KEY, REVIEW_SEPARATOR
 from starsift.functions.columns import hash_order, named
-from starsift.operators.joins import union_all
-from starsift.operators.ordering import crowded_keys, numbered_parts
+from starsift.operators.frames import union_all
+from starsift.operators.ordering import numbered_parts
 from starsift.operators.warehouse.base import product_display_name
 from starsift.settings import CorpusSettings
 
 DOCUMENT_IDENTITY = ["document_id", *PRODUCT_GROUP_KEY, "product_display_name", "document_chunk_number"]
-GROUP_AVERAGES = ["average_rating", "average_helpful_vote", "average_review_text_length"]
+
+# The averages that describe a product group, and the value of a review that each is taken over.
+GROUP_AVERAGES = {
+    "average_rating": "rating",
+    "average_helpful_vote": "double(coalesce(helpful_vote_clean, 0))",
+    "average_review_text_length": "review_text_length",
+}
 
 
 def product_groups(scope: DataFrame, settings: CorpusSettings) -> DataFrame:
-    """One row per product, cohort and stratum. Those that ``is_packable`` marks can become documents."""
+    """Size and averages per product, cohort and stratum. Those that ``is_packable`` marks can become documents."""
     aggregates = {
         "review_count": "count(*)",
-        "average_rating": "avg(rating)",
-        "average_helpful_vote": "avg(coalesce(helpful_vote_clean, 0))",
-        "average_review_text_length": "avg(review_text_length)",
+        **{name: f"avg({value})" for name, value in GROUP_AVERAGES.items()},
         "is_packable": f"verified_purchase IS NOT NULL AND count(*) >= {settings.min_group_reviews}",
     }
-    name = product_display_name("product_title_clean")
-    return scope.groupBy(*PRODUCT_GROUP_KEY, name).agg(*named(aggregates))
+    return scope.groupBy(*PRODUCT_GROUP_KEY).agg(*named(aggregates))
 
 
-def pack(scope: DataFrame, groups: DataFrame, quota: str, settings: CorpusSettings) -> DataFrame:
-    """Shuffle each of ``groups`` repeatably and cut its first ``quota`` reviews into documents.
+def pack(scope: DataFrame, quota: str, crowded: Column | None, settings: CorpusSettings) -> DataFrame:
+    """Shuffle each packable group repeatably, and cut its first ``quota`` reviews into documents.
 
-    No task holds more than one document's reviews in memory, and the order of a crowded group is worked out
-    by many tasks.
+    No group is gathered in one place: a document holds a bounded number of reviews, and the reviews of a
+    ``crowded`` product are put in order by many tasks.
     """
-    size = settings.reviews_per_document
-    reviews = scope.where("verified_purchase IS NOT NULL").select(
-        *PRODUCT_GROUP_KEY,
-        "review_text_for_modeling",
-        hash_order("parent_asin", "asin", "user_id", "review_date", "review_text_for_modeling").alias("draw"),
-    )
+    draw = hash_order("parent_asin", "asin", "user_id", "review_date", "review_text_for_modeling")
+    drawn = scope.where("verified_purchase IS NOT NULL").withColumn("draw", draw)
+    sums = {"review_count": "1", **{f"{name}_sum": value for name, value in GROUP_AVERAGES.items()}}
 
-    def chunks_of(numbered: DataFrame) -> DataFrame:
-        chunk_number = F.expr(f"int((position - 1) div {size} + 1) AS document_chunk_number")
-        in_order = F.expr("sort_array(collect_list(struct(position, review_text_for_modeling AS text))).text")
-        chunks = numbered.groupBy(*PRODUCT_GROUP_KEY, chunk_number).agg(in_order.alias("texts"))
-        return chunks.join(groups, PRODUCT_GROUP_KEY)
-
-    parts = numbered_parts(reviews, PRODUCT_GROUP_KEY, ["draw"], crowded_keys(reviews, PRODUCT_GROUP_KEY))
-    taken = f"least(size(texts), {quota} - (document_chunk_number - 1L) * {size})"
-    group_name = ", ".join(f"string({name})" for name in PRODUCT_GROUP_KEY)
-    document = {
-        "document_id": f"concat_ws('|', {group_name}, 'chunk_' || document_chunk_number)",
-        "sampled_review_count": taken,
-        "aggregated_text": f"array_join(slice(texts, 1, int({taken})), '{REVIEW_SEPARATOR}')",
+    chunk_number = F.expr(f"int((position - 1) div {settings.reviews_per_document} + 1) AS document_chunk_number")
+    texts = "sort_array(collect_list(struct(position, review_text_for_modeling AS text))).text"
+    content = {
+        "sampled_review_count": "count(*)",
+        "aggregated_text": f"array_join({texts}, '{REVIEW_SEPARATOR}')",
+        "quota": f"max({quota})",
+        "review_count": "max(review_count)",
+        **{name: f"max({name}_sum / review_count)" for name in GROUP_AVERAGES},
     }
-    return union_all(map(chunks_of, parts)).where(f"{taken} > 0").select("*", *named(document)).drop("texts")
+    documents = union_all(
+        numbered.where(f"review_count >= {settings.min_group_reviews} AND position <= {quota}")
+        .groupBy(*PRODUCT_GROUP_KEY, chunk_number, product_display_name("product_title_clean"))
+        .agg(*named(content))
+        for numbered in numbered_parts(drawn, PRODUCT_GROUP_KEY, ["draw"], sums, crowded)
+    )
+    group_name = ", ".join(f"string({column})" for column in PRODUCT_GROUP_KEY)
+    return documents.selectExpr("*", f"concat_ws('|', {group_name}, 'chunk_' || document_chunk_number) AS document_id")
 
 
-def review_documents(scope: DataFrame, groups: DataFrame, settings: CorpusSettings) -> DataFrame:
-    """All reviews of all packable groups as documents, each with the averages of its whole group."""
-    return pack(scope, groups.where("is_packable"), "review_count", settings).selectExpr(
+def review_documents(scope: DataFrame, crowded: Column | None, settings: CorpusSettings) -> DataFrame:
+    """All reviews of all packable groups as documents, each with the size and averages of its whole group."""
+    return pack(scope, "review_count", crowded, settings).selectExpr(
         *DOCUMENT_IDENTITY, "sampled_review_count", "aggregated_text", "review_count", *GROUP_AVERAGES
     )
 

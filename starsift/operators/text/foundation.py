@@ -8,15 +8,50 @@ from pyspark.sql import functions as F
 from starsift.domain import DISSATISFACTION, NEUTRAL, SATISFACTION
 from starsift.functions.columns import first_fitting, grade
 from starsift.functions.text import plain_tokens, word_count
-from starsift.operators.joins import as_lookup, union_all
+from starsift.operators.frames import as_lookup, with_costly_column
 from starsift.settings import CorpusSettings
 
 _TOO_FEW_REVIEWS = "Below product evidence threshold"
 _ALPHABETIC_TOKEN = "[a-z]{2,}"
 
+# What keeps a review out of the comparison.
+_IS_NEUTRAL = "rating = 3"
+_IS_UNPRICED = "price_band IS NULL"
+_IS_UNRANKED = f"issue_priority_level = '{_TOO_FEW_REVIEWS}'"
+_SAYS_TOO_LITTLE = "NOT is_text_modeling_candidate"
 
-def tokenise_reviews(distinct_reviews: DataFrame, settings: CorpusSettings) -> DataFrame:
-    """Reviews with their text reduced to plain tokens, and whether there is enough of it to model."""
+_REVIEW_COLUMNS = [
+    "parent_asin",
+    "asin",
+    "user_id",
+    "review_timestamp_ms",
+    "review_date",
+    "rating",
+    "helpful_vote_clean",
+    "verified_purchase",
+    "review_text_length",
+    "product_title_clean",
+    "review_text_for_modeling",
+    "token_count",
+    "alphabetic_token_count",
+    "is_text_modeling_candidate",
+    "sentiment_cohort",
+    "price_band",
+    "issue_priority_level",
+]
+
+
+def product_segments(standing: DataFrame) -> DataFrame:
+    """Title, price band and priority of every reviewed product of one category."""
+    return standing.selectExpr(
+        "parent_asin",
+        "product_title AS product_title_clean",
+        "price_band",
+        f"coalesce(issue_priority_level, '{_TOO_FEW_REVIEWS}') AS issue_priority_level",
+    )
+
+
+def _tokenised(reviews: DataFrame, segments: DataFrame, settings: CorpusSettings) -> DataFrame:
     tokens = F.col("review_text_for_modeling")
     # The patterns stop at the required number of tokens, where counting them would read the whole text.
     is_candidate = (
@@ -24,67 +59,34 @@ def tokenise_reviews(distinct_reviews: DataFrame, settings: CorpusSettings) -> D
         & tokens.rlike(rf"\A(?> ?[^ ]+){{{settings.min_review_tokens}}}")
         & tokens.rlike(rf"\A(?>.*?{_ALPHABETIC_TOKEN}){{{settings.min_review_alphabetic_tokens}}}")
     )
-    return (
-        distinct_reviews.withColumn("review_text_for_modeling", plain_tokens("review_text_clean"))
-        .withColumn("is_text_modeling_candidate", is_candidate)
-        .drop("review_title_clean", "review_text_clean", "contains_url", "review_month")
-    )
-
-
-def product_segments(product_tallies: DataFrame, price_bands: DataFrame, priorities: DataFrame) -> DataFrame:
-    """Title, price band and priority of every reviewed product of one category."""
-    facts = {"product_title": product_tallies, "price_band": price_bands, "issue_priority_level": priorities}
-    stacked = union_all(
-        table.selectExpr("parent_asin", *[name if name == own else f"string(NULL) {name}" for name in facts])
-        for own, table in facts.items()
-    )
-    return stacked.groupBy("parent_asin").agg(
-        F.expr("max(product_title) AS product_title_clean"),
-        F.expr("max(price_band) AS price_band"),
-        F.expr(f"coalesce(max(issue_priority_level), '{_TOO_FEW_REVIEWS}') AS issue_priority_level"),
-    )
+    derived = {
+        "token_count": word_count(tokens),
+        "alphabetic_token_count": F.regexp_count(tokens, F.lit(_ALPHABETIC_TOKEN)),
+        "is_text_modeling_candidate": is_candidate,
+        "sentiment_cohort": grade("rating", {SATISFACTION: 4, NEUTRAL: 3}, DISSATISFACTION),
+    }
+    segmented = reviews.join(as_lookup(segments), "parent_asin")
+    tokenised = with_costly_column(segmented, "review_text_for_modeling", plain_tokens("review_text_clean"))
+    return tokenised.withColumns(derived).selectExpr(*_REVIEW_COLUMNS)
 
 
-def text_foundation(tokenised: DataFrame, segments: DataFrame) -> DataFrame:
-    """Each review with its cohort and segment, and the first reason, if any, to keep it out of comparisons."""
+def text_foundation(reviews: DataFrame, segments: DataFrame, settings: CorpusSettings) -> DataFrame:
+    """Each distinct review, tokenised, with its cohort, its segment and the first reason, if any, to leave it out."""
     reasons = {
-        "Not target sentiment cohort": "rating = 3",
-        "Price unavailable": "price_band IS NULL",
-        _TOO_FEW_REVIEWS: f"issue_priority_level = '{_TOO_FEW_REVIEWS}'",
-        "Not text-modeling eligible": "NOT is_text_modeling_candidate",
-    }
-    derived = {
-        "token_count": word_count("review_text_for_modeling"),
-        "alphabetic_token_count": F.regexp_count("review_text_for_modeling", F.lit(_ALPHABETIC_TOKEN)),
-        "sentiment_cohort": grade("rating", {SATISFACTION: 4, NEUTRAL: 3}, DISSATISFACTION),
-        "comparison_exclusion_reason": first_fitting(reasons),
+        "Not target sentiment cohort": _IS_NEUTRAL,
+        "Price unavailable": _IS_UNPRICED,
+        _TOO_FEW_REVIEWS: _IS_UNRANKED,
+        "Not text-modeling eligible": _SAYS_TOO_LITTLE,
     }
-    return (
-        tokenised.join(as_lookup(segments), "parent_asin")
-        .withColumns(derived)
-        .selectExpr(
-            "parent_asin",
-            "asin",
-            "user_id",
-            "review_timestamp_ms",
-            "review_date",
-            "rating",
-            "helpful_vote_clean",
-            "verified_purchase",
-            "review_text_length",
-            "product_title_clean",
-            "review_text_for_modeling",
-            "token_count",
-            "alphabetic_token_count",
-            "is_text_modeling_candidate",
-            "sentiment_cohort",
-            "price_band",
-            "issue_priority_level",
-            "comparison_exclusion_reason",
-        )
-    )
+    return _tokenised(reviews, segments, settings).withColumn("comparison_exclusion_reason", first_fitting(reasons))
 
 
-def modeling_scope(foundation: DataFrame) -> DataFrame:
-    """The reviews that can enter the comparison."""
+def scope_of(foundation: DataFrame) -> DataFrame:
+    """The reviews of an existing foundation that can enter the comparison."""
     return foundation.where("comparison_exclusion_reason IS NULL").drop("comparison_exclusion_reason")
+
+
+def modeling_scope(reviews: DataFrame, segments: DataFrame, settings: CorpusSettings) -> DataFrame:
+    """The same rows as ``scope_of(text_foundation(...))``, without joining or tokenising what cannot qualify."""
+    comparable = segments.where(f"NOT ({_IS_UNPRICED} OR {_IS_UNRANKED})")
+    return _tokenised(reviews.where(f"NOT {_IS_NEUTRAL}"), comparable, settings).where(f"NOT {_SAYS_TOO_LITTLE}")

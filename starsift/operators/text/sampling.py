@@ -5,11 +5,12 @@ Budgets are shared out in whole-number arithmetic on decimals, which neither rou
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.domain import COHORTS, DISSATISFACTION, PRODUCT_GROUP_KEY, SEGMENT_KEY, STRATUM_KEY
 from starsift.functions.columns import first_fitting, hash_order, named
+from starsift.operators.frames import as_lookup
 from starsift.operators.ordering import running_totals, top_per_group
 from starsift.operators.text.documents import DOCUMENT_IDENTITY, is_usable, pack
 from starsift.settings import CorpusSettings, Quota
@@ -74,16 +75,19 @@ def allocate(groups: DataFrame, strata: DataFrame) -> DataFrame:
     return (
         groups.where("is_packable")
         .join(_targets(strata), STRATUM_KEY)
-        .selectExpr(*groups.columns, f"least(review_count, {part}) AS target_review_count_for_product")
+        .selectExpr(*PRODUCT_GROUP_KEY, f"least(review_count, {part}) AS allocated")
     )
 
 
-def balanced_documents(scope: DataFrame, allocation: DataFrame, settings: CorpusSettings) -> DataFrame:
+def balanced_documents(
+    scope: DataFrame, allocation: DataFrame, crowded: Column | None, settings: CorpusSettings
+) -> DataFrame:
     """The allocated number of reviews from each group, packed into documents."""
-    return pack(scope, allocation, "target_review_count_for_product", settings).selectExpr(
+    candidates = scope.join(as_lookup(allocation), PRODUCT_GROUP_KEY)
+    return pack(candidates, "allocated", crowded, settings).selectExpr(
         *DOCUMENT_IDENTITY,
         "review_count",
-        "target_review_count_for_product",
+        "quota AS target_review_count_for_product",
         "sampled_review_count",
         "sampled_review_count / review_count AS sampled_review_ratio",
         "aggregated_text",

@@ -6,8 +6,6 @@ vectors together both reuse that partitioning, so the far more numerous terms mo
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -30,16 +28,17 @@ def _term_words(tokens: Column | str) -> Column:
     )
 
 
-def _occurrences(documents: DataFrame, terms: Column, keep: Sequence[str]) -> DataFrame:
-    """One row per occurrence of a term; a null term for a document without any."""
-    by_document = documents.repartition("document_id")
-    return by_document.select("document_id", *keep, F.explode_outer(terms).alias("term"))
-
-
 def _terms(limits: VocabularyLimits) -> Column:
     return word_runs(_term_words("tokens"), limits.shortest, limits.longest)
 
 
+def _occurrences(documents: DataFrame, limits: VocabularyLimits) -> DataFrame:
+    """One row per occurrence of a term, partitioned by document."""
+    # Naming the number of tasks keeps Spark from merging them by the size of the documents before they explode.
+    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return documents.repartition(tasks, "document_id").select("document_id", F.explode(_terms(limits)).alias("term"))
+
+
 def top_tokens(tokenised: DataFrame, settings: CorpusSettings) -> DataFrame:
     """The most frequent tokens, ranked; ties go to the token that sorts first."""
     leaders = (
@@ -61,8 +60,7 @@ def frequent_terms(documents: DataFrame, document_count: int, limits: Vocabulary
     fewest = limits.min_documents.of(document_count)
     most = document_count * limits.max_document_percent // 100
     return (
-        _occurrences(documents, _terms(limits), [])
-        .where("term IS NOT NULL")
+        _occurrences(documents, limits)
         .groupBy("document_id", "term")
         .count()
         .groupBy("term")
@@ -139,7 +137,7 @@ def vectorise(documents: DataFrame, vocabulary: DataFrame, limits: VocabularyLim
     known = F.broadcast(vocabulary.select("term", *entry))  # at most ``limits.max_terms`` rows
     weighted = "struct(term_index, count, (1 + ln(count)) * inverse_document_frequency AS weight)"
     entries = (
-        _occurrences(documents, _terms(limits), [])
+        _occurrences(documents, limits)
         .join(known, "term")
         .groupBy("document_id", *entry)
         .count()

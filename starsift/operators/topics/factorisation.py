@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, Self
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,7 @@ from starsift.functions.linalg import FIXED_POINT_UNIT, SparseRows, cross_produc
 from starsift.settings import TopicSettings
 
 _FAN_IN = 16
+_MIN_TASK_ENTRIES_PER_TERM = 8
 _PARTIAL_SUM = StructType([StructField("cells", ArrayType(LongType()))])
 
 _SKETCH_PASSES = 2
@@ -43,14 +44,24 @@ class Factorisation:
 
 
 class _DocumentMatrix:
-    """The distributed matrix X."""
+    """The distributed matrix X, cached on the executors for the duration of a ``with`` block."""
 
     def __init__(self, vectors: DataFrame, term_count: int) -> None:
-        self.vectors = vectors
         self.term_count = term_count
-        self.partitions = vectors.rdd.getNumPartitions()
         # Vectors have unit length, so the squared norm of X is the number of non-empty ones.
-        self.row_count, self.energy = vectors.selectExpr("count(*)", "count_if(size(weights) > 0)").first()
+        sizes = vectors.selectExpr("count(*)", "count_if(size(weights) > 0)", "sum(size(weights))").first()
+        self.row_count, self.energy, entries = sizes
+        # A task returns sums for every term however little it has read, so small partitions are merged.
+        worthwhile = math.ceil(entries / (_MIN_TASK_ENTRIES_PER_TERM * term_count))
+        self.partitions = min(worthwhile, vectors.rdd.getNumPartitions())
+        self.vectors = vectors.select("term_indices", "weights").coalesce(self.partitions)
+
+    def __enter__(self) -> Self:
+        self.vectors.persist()
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self.vectors.unpersist()
 
     def sum_over_rows(self, statistic: Callable[[SparseRows, Any], np.ndarray], operand: Any) -> np.ndarray:
         """The sum of a fixed-point ``statistic`` over all batches of rows, flattened."""
@@ -164,11 +175,8 @@ def factorise(
     """
     if term_count == 0:
         return [Factorisation(np.zeros((0, 0)), 0.0, 0) for _ in topic_counts]
-    cached = vectors.select("term_indices", "weights").persist()
-    try:
-        return _alternate(_DocumentMatrix(cached, term_count), topic_counts, settings)
-    finally:
-        cached.unpersist()
+    with _DocumentMatrix(vectors, term_count) as matrix:
+        return _alternate(matrix, topic_counts, settings)
 
 
 def _alternate(matrix: _DocumentMatrix, topic_counts: Sequence[int], settings: TopicSettings) -> list[Factorisation]:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.columns import named
-from starsift.operators.joins import union_all
+from starsift.operators.frames import union_all
 from starsift.operators.ordering import top_per_group
 from starsift.operators.percentiles import medians
 from starsift.operators.topics.factorisation import Factorisation, topic_weights

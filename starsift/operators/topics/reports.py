@@ -203,7 +203,8 @@ def topic_exposure(assigned: DataFrame) -> DataFrame:
     """Each cohort's mix of price bands, priorities and premium products within each topic."""
     premium = first_fitting({"Premium": F.col("price_band").isin(*PREMIUM_BANDS)}, "Non-premium")
     dimensions = ["price_band", "issue_priority_level", "premium"]
-    within_topic = _share("document_count_{cohort}", "sum(document_count_{cohort}) OVER (PARTITION BY topic_id, dimension)")
+    documents = "document_count_{cohort}"
+    within_topic = _share(documents, f"sum({documents}) OVER (PARTITION BY topic_id, dimension)")
     return (
         assigned.withColumn("premium", premium)
         .unpivot([*_COHORT_TOPIC, "sampled_review_count"], dimensions, "dimension", "segment")

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from starsift.domain import PRODUCT_KEY
 from starsift.functions import text
 from starsift.functions.columns import fingerprint, named
-from starsift.operators.joins import as_lookup, union_all, with_category_facts
+from starsift.operators.frames import as_lookup, union_all, with_category_facts
 from starsift.operators.ordering import crowded_keys, numbered_parts
-from starsift.operators.percentiles import cutoffs
+from starsift.operators.percentiles import Measure, cutoffs
 from starsift.settings import WarehouseSettings
 
 # Copies of a review agree in these columns; they are ranked by the columns in which they may differ.
@@ -94,9 +94,10 @@ def review_base(reviews: DataFrame, settings: WarehouseSettings) -> DataFrame:
     cleaned = clean_reviews(reviews, settings)
     crowded = crowded_keys(cleaned, REVIEW_ORIGIN)
     needed = _with_clean_votes(cleaned).select(*_REVIEW_COLUMNS, "helpful_vote")
-    return union_all(numbered_parts(needed, _REVIEW_IDENTITY, _COPY_ORDER, crowded)).selectExpr(
+    parts = numbered_parts(needed, _REVIEW_IDENTITY, _COPY_ORDER, {"duplicate_group_size": "1"}, crowded)
+    return union_all(parts).selectExpr(
         *_REVIEW_COLUMNS,
-        "group_size AS duplicate_group_size",
+        "duplicate_group_size",
         "int(position) AS duplicate_record_rank",
         "position = 1 AS is_primary_duplicate_record",
     )
@@ -110,7 +111,7 @@ def primary_records(base: DataFrame) -> DataFrame:
 def with_compact_identity(cleaned: DataFrame) -> tuple[DataFrame, list[str]]:
     """Cleaned reviews with a fingerprint of their wording, and the short columns that now identify them."""
     wording = fingerprint(*_REVIEW_WORDING)
-    return cleaned.withColumns(wording), [*REVIEW_ORIGIN, "rating", "review_text_length", *wording]
+    return cleaned.withColumns(wording), [*REVIEW_ORIGIN, "rating", *wording]
 
 
 def distinct_reviews(reviews: DataFrame, settings: WarehouseSettings) -> DataFrame:
@@ -145,7 +146,7 @@ def clean_products(products: DataFrame) -> DataFrame:
 
 def product_base(cleaned: DataFrame) -> DataFrame:
     """Cleaned products, also flagged if they cost more than 95% of their category's priced products."""
-    dearest = cutoffs(cleaned.where("has_usable_price"), ["category_name"], {"price_amount": [95]})
+    dearest = cutoffs(cleaned, ["category_name"], [Measure("price_amount", [95], where="has_usable_price")])
     return (
         with_category_facts(cleaned, dearest)
         .withColumn("price_above_p95_flag", F.expr("coalesce(price_amount > price_amount_p95, false)"))

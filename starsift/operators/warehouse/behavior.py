@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.columns import first_fitting, grade, level, named
-from starsift.operators.joins import with_category_facts
+from starsift.operators.frames import with_category_facts
 from starsift.operators.warehouse.scopes import LIMITED, SCOPES
 from starsift.operators.warehouse.tallies import ENGAGEMENT_MEASURES, measures, roll_up
 from starsift.settings import WarehouseSettings

@@ -7,28 +7,18 @@ from pyspark.sql import functions as F
 
 from starsift.domain import HIGHEST_PRIORITY, MONITOR, PRIORITY_REVIEW, PRODUCT_KEY
 from starsift.functions.columns import first_fitting
-from starsift.operators.joins import with_category_facts
+from starsift.operators.frames import with_category_facts
 from starsift.operators.ordering import top_per_group
 from starsift.operators.percentiles import cutoffs
 from starsift.operators.warehouse.base import product_display_name, store_display_name
-from starsift.operators.warehouse.product_risk import (
-    STANDS_OUT,
-    TRAILS_PEERS,
-    WEAK_CATEGORY_CONTENT,
-    ranked_actions,
-)
-from starsift.operators.warehouse.tallies import HAS_ANY_CONTENT, HAS_RICH_CONTENT, measures
+from starsift.operators.warehouse.product_risk import WEAK_CATEGORY_CONTENT, ranked_actions
+from starsift.operators.warehouse.standing import STANDS_OUT, TRAILS_PEERS, peer_measures
+from starsift.operators.warehouse.tallies import HAS_ANY_CONTENT, HAS_RICH_CONTENT, with_all_measures
 from starsift.settings import WarehouseSettings
 
 _USE_WITH_CAUTION = "Use with caution"
 
 _MEASURES = ("average_rating", "low_rating_ratio", "helpful_vote_presence_ratio", "text_analysis_ready_ratio")
-_PEER_PERCENTS = {
-    "review_count": [75],
-    "low_rating_ratio": [75, 90],
-    "helpful_vote_presence_ratio": [75],
-    "average_rating": [25],
-}
 
 
 def assess_content(product_tallies: DataFrame, readiness: DataFrame, settings: WarehouseSettings) -> DataFrame:
@@ -36,7 +26,8 @@ def assess_content(product_tallies: DataFrame, readiness: DataFrame, settings: W
 
     A page without features or description only counts as thin where most of its category has them.
     """
-    products = product_tallies.select("*", *measures(*_MEASURES))
+    products = with_all_measures(product_tallies)
+    limits = cutoffs(products, ["category_name"], peer_measures(peers="true"))
     norms = readiness.select(
         "category_name", "rich_content_support_product_ratio", "content_analysis_coverage_level"
     )
@@ -59,7 +50,7 @@ def assess_content(product_tallies: DataFrame, readiness: DataFrame, settings: W
         ),
     }
     is_firm = f"{is_well_reviewed} AND helpful_vote_presence_ratio >= helpful_vote_presence_ratio_p75"
-    return with_category_facts(products, norms, cutoffs(products, ["category_name"], _PEER_PERCENTS)).select(
+    return with_category_facts(products, norms, limits).select(
         *PRODUCT_KEY,
         product_display_name("product_title"),
         store_display_name("store_name"),

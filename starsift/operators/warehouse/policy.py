@@ -9,7 +9,7 @@ from starsift.domain import PRODUCT_KEY
 from starsift.functions.columns import named
 from starsift.functions.json_text import string_elements
 from starsift.functions.text import is_blank, strip
-from starsift.operators.joins import as_lookup, union_all
+from starsift.operators.frames import as_lookup, union_all
 
 _RULE_TYPES = ("allow_main", "allow_entity", "exclude_main")
 

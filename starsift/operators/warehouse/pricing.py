@@ -1,51 +1,35 @@
-"""Price bands, cut where the reviews are rather than where the catalogue is."""
+"""Reports by price band."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 from starsift.domain import PRICE_BANDS, PRODUCT_KEY
-from starsift.functions.columns import first_fitting, level, position_in
-from starsift.operators.joins import with_category_facts
-from starsift.operators.percentiles import cutoffs
+from starsift.functions.columns import level, position_in
+from starsift.operators.frames import with_category_facts
 from starsift.operators.warehouse.scopes import LIMITED
 from starsift.operators.warehouse.tallies import ENGAGEMENT_MEASURES, measures, roll_up
 from starsift.settings import WarehouseSettings
 
-# The percentile at which each band but the last one ends.
-BAND_PERCENTS = (25, 50, 75, 95)
+_BAND = ["price_band", "price_band_order"]
 
 
-def price_cutoffs(product_tallies: DataFrame) -> DataFrame:
-    """Each category's review-weighted price percentiles, as ``price_amount_p<N>``."""
-    priced = product_tallies.where("has_usable_price")
-    return cutoffs(priced, ["category_name"], {"price_amount": BAND_PERCENTS}, weight="review_count")
+def _banded(standing: DataFrame) -> DataFrame:
+    return standing.where("has_usable_price").withColumn("price_band_order", position_in(PRICE_BANDS, "price_band"))
 
 
-def banded_tallies(product_tallies: DataFrame) -> DataFrame:
-    """The tallies of priced products with ``price_band`` and ``price_band_order``."""
-    ends = {band: f"price_amount <= price_amount_p{end}" for band, end in zip(PRICE_BANDS, BAND_PERCENTS)}
-    return (
-        with_category_facts(product_tallies.where("has_usable_price"), price_cutoffs(product_tallies))
-        .withColumn("price_band", first_fitting(ends, PRICE_BANDS[-1]))
-        .withColumn("price_band_order", position_in(PRICE_BANDS, "price_band"))
-    )
-
-
-def product_price_bands(banded: DataFrame) -> DataFrame:
+def product_price_bands(standing: DataFrame) -> DataFrame:
     """Each priced, reviewed product with its band."""
-    return banded.select(*PRODUCT_KEY, "price_amount", "review_count", "price_band", "price_band_order")
+    return _banded(standing).select(*PRODUCT_KEY, "price_amount", "review_count", *_BAND)
 
 
-def price_band_behavior(banded: DataFrame, price_coverage: DataFrame, settings: WarehouseSettings) -> DataFrame:
+def price_band_behavior(standing: DataFrame, price_coverage: DataFrame, settings: WarehouseSettings) -> DataFrame:
     """Ratings and engagement per category and band, and how far the category's price coverage supports them."""
-    band = ["price_band", "price_band_order"]
-    strength = level(
-        "price_analysis_coverage_ratio", settings.price_coverage, ("Strong", "Usable with caution", LIMITED)
-    )
-    return with_category_facts(roll_up(banded, band), price_coverage).select(
+    strengths = ("Strong", "Usable with caution", LIMITED)
+    strength = level("price_analysis_coverage_ratio", settings.price_coverage, strengths)
+    return with_category_facts(roll_up(_banded(standing), _BAND), price_coverage).select(
         "category_name",
-        *band,
+        *_BAND,
         "review_count",
         *measures("average_rating", "low_rating_ratio", "one_star_ratio"),
         *measures(*ENGAGEMENT_MEASURES, "verified_purchase_ratio"),

@@ -5,35 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.domain import ACTIONABLE_PRIORITIES, HIGHEST_PRIORITY, MONITOR, PRIORITY_REVIEW, PRODUCT_KEY
-from starsift.functions.columns import constant, first_fitting, grade
-from starsift.operators.joins import with_category_facts
+from starsift.domain import ACTIONABLE_PRIORITIES, PRODUCT_KEY
+from starsift.functions.columns import first_fitting, grade
+from starsift.operators.frames import with_category_facts
 from starsift.operators.ordering import magnitude, running_totals
-from starsift.operators.percentiles import cutoffs, measure_values
 from starsift.operators.warehouse.base import product_display_name, store_display_name
-from starsift.operators.warehouse.pricing import BAND_PERCENTS, price_cutoffs
-from starsift.operators.warehouse.profiles import SKETCH_ACCURACY
 from starsift.operators.warehouse.scopes import LIMITED
-from starsift.operators.warehouse.tallies import ENGAGEMENT_MEASURES, measures, roll_up
+from starsift.operators.warehouse.standing import PEER_PERCENTS, STANDS_OUT, is_peer
+from starsift.operators.warehouse.tallies import ENGAGEMENT_MEASURES, measures
 from starsift.settings import WarehouseSettings
 
-# The peer percentiles that a product's priority depends on.
-_PEER_PERCENTS = {
-    "review_count": [75],
-    "low_rating_ratio": [75, 90],
-    "one_star_ratio": [75],
-    "helpful_vote_presence_ratio": [75],
-    "average_rating": [10, 25],
-}
-
-# Conditions on a product that has its peers' cut-offs attached.
-STANDS_OUT = (
-    "review_count >= review_count_p75 AND low_rating_ratio >= low_rating_ratio_p90 "
-    "AND helpful_vote_presence_ratio >= helpful_vote_presence_ratio_p75"
-)
-TRAILS_PEERS = "low_rating_ratio >= low_rating_ratio_p75 AND average_rating <= average_rating_p25"
-_RATED_WORST = "(one_star_ratio >= one_star_ratio_p75 OR average_rating <= average_rating_p10)"
-
 WEAK_CATEGORY_CONTENT = f"content_analysis_coverage_level = '{LIMITED}'"
 
 _SCORE_DECIMALS = 12
@@ -64,10 +45,6 @@ def most_reviewed_products(signals: DataFrame, settings: WarehouseSettings) -> D
     return ordered.limit(settings.product_list_size)
 
 
-def _peers(signals: DataFrame, settings: WarehouseSettings) -> DataFrame:
-    return signals.where(F.col("review_count") >= settings.product_peer_reviews)
-
-
 def risk_ranking(signals: DataFrame, settings: WarehouseSettings) -> DataFrame:
     """A weighted risk score for each well-reviewed product, and its dense rank within the category."""
     weights = settings.risk_weights
@@ -78,7 +55,7 @@ def risk_ranking(signals: DataFrame, settings: WarehouseSettings) -> DataFrame:
         + weights.long_reviews * F.col("long_review_ratio")
         + weights.rating_shortfall * (1 - F.col("average_rating") / 5)
     )
-    scored = _peers(signals, settings).withColumns(
+    scored = signals.where(is_peer(settings)).withColumns(
         {"product_risk_score": score, "compared_score": F.round(score, _SCORE_DECIMALS)}
     )
     standing = ["category_name", "compared_score", "review_count"]
@@ -98,26 +75,14 @@ def risk_ranking(signals: DataFrame, settings: WarehouseSettings) -> DataFrame:
     )
 
 
-def priority_levels(signals: DataFrame, settings: WarehouseSettings) -> DataFrame:
-    """The signals of well-reviewed products with their peers' cut-offs and ``issue_priority_level``."""
-    peers = _peers(signals, settings)
-    is_confident = f"review_count >= {settings.product_confident_reviews}"
-    levels = {
-        HIGHEST_PRIORITY: f"{is_confident} AND {STANDS_OUT} AND {_RATED_WORST}",
-        PRIORITY_REVIEW: TRAILS_PEERS,
-    }
-    compared = with_category_facts(peers, cutoffs(peers, ["category_name"], _PEER_PERCENTS))
-    return compared.withColumn("issue_priority_level", first_fitting(levels, MONITOR))
-
-
-def issue_priority(levels: DataFrame, content_coverage: DataFrame, settings: WarehouseSettings) -> DataFrame:
-    """``priority_levels`` with how firm the evidence is and how well the product can be identified."""
+def issue_priority(standing: DataFrame, content_coverage: DataFrame, settings: WarehouseSettings) -> DataFrame:
+    """Each well-reviewed product's priority, how firm the evidence is and how well it can be identified."""
     is_firm = (
         f"review_count >= {settings.product_confident_reviews} AND product_title IS NOT NULL "
         f"AND text_analysis_ready_ratio >= {settings.confident_text_ready_ratio}"
     )
     identification = first_fitting({"Low": "product_title IS NULL", "Moderate": WEAK_CATEGORY_CONTENT}, "High")
-    return with_category_facts(levels, content_coverage).select(
+    return with_category_facts(standing.where(is_peer(settings)), content_coverage).select(
         *PRODUCT_KEY,
         "product_title",
         "store_name",
@@ -133,18 +98,18 @@ def issue_priority(levels: DataFrame, content_coverage: DataFrame, settings: War
     )
 
 
-def priority_basis(levels: DataFrame) -> DataFrame:
+def priority_basis(standing: DataFrame) -> DataFrame:
     """Why each flagged product was flagged: its measures next to the peer cut-offs they were held against."""
     compared = [
         column
-        for measure, percents in _PEER_PERCENTS.items()
+        for measure, percents in PEER_PERCENTS.items()
         for column in (measure, *[f"{measure}_p{percent}" for percent in percents])
     ]
     basis = first_fitting(
         {"Among the most reviewed, most disliked and most voted-on products of its category": STANDS_OUT},
         "More low ratings and a lower average than three quarters of its category",
     )
-    return levels.where(F.col("issue_priority_level").isin(*ACTIONABLE_PRIORITIES)).select(
+    return standing.where(F.col("issue_priority_level").isin(*ACTIONABLE_PRIORITIES)).select(
         *PRODUCT_KEY,
         product_display_name("product_title"),
         "issue_priority_level",
@@ -191,33 +156,3 @@ def issue_actions(priorities: DataFrame, content_coverage: DataFrame) -> DataFra
 def top_actions(actions: DataFrame, settings: WarehouseSettings) -> DataFrame:
     """The head of each category's and priority's action list."""
     return actions.where(F.col("category_priority_rank") <= settings.action_list_size)
-
-
-def approximate_cutoffs(product_tallies: DataFrame, signals: DataFrame, settings: WarehouseSettings) -> DataFrame:
-    """The percentiles behind product priority and price bands, one row each.
-
-    Peer measures are sketched in a single pass. Prices are weighted by reviews, which a sketch could only
-    take one review at a time; they are read off the much smaller table of distinct prices instead.
-    """
-    percents = sorted({percent for wanted in _PEER_PERCENTS.values() for percent in wanted})
-    sketch = F.percentile_approx("value", [percent / 100 for percent in percents], SKETCH_ACCURACY)
-    by_percent = F.map_from_arrays(constant(percents, "array<int>"), sketch)
-    wanted = constant(_PEER_PERCENTS, "map<string, array<int>>")[F.col("measure")]
-    sketched = (
-        measure_values(_peers(signals, settings), ["category_name"], _PEER_PERCENTS)
-        .groupBy("category_name", "measure")
-        .agg(F.count("*").alias("value_count"), by_percent.alias("cutoffs"))
-        .withColumn("cutoffs", F.map_filter("cutoffs", lambda percent, _: F.array_contains(wanted, percent)))
-    )
-    band_ends = ", ".join(f"{percent}, price_amount_p{percent}" for percent in BAND_PERCENTS)
-    prices = with_category_facts(price_cutoffs(product_tallies), roll_up(product_tallies)).selectExpr(
-        "category_name",
-        "'price_amount' AS measure",
-        "price_reviews AS value_count",
-        f"map({band_ends}) AS cutoffs",
-    )
-    return (
-        sketched.unionByName(prices)
-        .select("*", F.explode("cutoffs").alias("percentile", "cutoff"))
-        .select("category_name", "measure", "percentile", "value_count", "cutoff")
-    )

@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 from starsift.domain import PRODUCT_KEY
 from starsift.functions import text
 from starsift.functions.columns import expression, fingerprint, named
+from starsift.operators.percentiles import SKETCH_ACCURACY
 from starsift.operators.warehouse.base import REVIEW_ORIGIN, USABLE_CONTENT
 from starsift.settings import WarehouseSettings
 
-SKETCH_ACCURACY = 10_000
-
 _PRICE_PERCENTS = (5, 25, 50, 75, 95)
 
 # A per-product aggregate, and the name of the function that combines its results.

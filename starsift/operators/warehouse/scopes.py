@@ -5,10 +5,9 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from starsift.functions.columns import level, named
-from starsift.operators.joins import with_category_facts
+from starsift.operators.frames import with_category_facts
 from starsift.operators.warehouse.tallies import HAS_ANY_CONTENT, HAS_RICH_CONTENT, SUPPORTS_CONTENT_ANALYSIS
 from starsift.settings import Limits, WarehouseSettings
 

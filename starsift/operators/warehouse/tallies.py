@@ -104,3 +104,8 @@ def roll_up(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def measures(*names: str) -> list[Column]:
     """The named means and ratios, computed from counters."""
     return named({name: f"{_MEASURE_COUNTERS[name]} / review_count" for name in names})
+
+
+def with_all_measures(tallies: DataFrame) -> DataFrame:
+    """Tallies with every mean and ratio next to the counters."""
+    return tallies.select("*", *measures(*_MEASURE_COUNTERS))

@@ -4,16 +4,15 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
 from starsift.domain import PRODUCT_GROUP_KEY
+from starsift.functions.cleaning import Rewrite
+from starsift.operators.ordering import crowded_keys
 from starsift.operators.text import audits, documents, foundation, preparation, sampling, terms
 from starsift.operators.text.preparation import BROAD, TokenPolicy
-from starsift.operators.warehouse import pricing, product_risk, tallies
 from starsift.plans.tables import Tables, table
 from starsift.plans.warehouse import Warehouse
-from starsift.settings import CorpusSettings
 from starsift.sources.scratch import materialize
 from starsift.sources.store import TableStore
 
@@ -23,46 +22,39 @@ class Corpus(Tables):
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse.inputs, warehouse.settings)
-        self.warehouse = warehouse
+        self.limits = self.settings.corpus
+        self.warehouse = warehouse.restricted_to(self.limits.category)
         self._tokenised: dict[str, DataFrame] = {}
 
-    @property
-    def limits(self) -> CorpusSettings:
-        return self.settings.corpus
-
     # Reviews
 
-    @table
-    def tokenised_reviews(self) -> DataFrame:
-        reviews = self.warehouse.distinct_reviews.where(F.col("category_name") == self.limits.category)
-        return materialize(foundation.tokenise_reviews(reviews, self.limits))
-
     @table
     def product_segments(self) -> DataFrame:
-        """Bands and priorities compare products within a category, so the other categories are not read."""
-        limits = self.settings.warehouse
-        products = self.warehouse.clean_products.where(F.col("category_name") == self.limits.category)
-        counted = materialize(tallies.tally(self.tokenised_reviews, products, limits))
-        priorities = product_risk.priority_levels(product_risk.risk_signals(counted, limits), limits)
-        return foundation.product_segments(counted, pricing.banded_tallies(counted), priorities)
+        return foundation.product_segments(self.warehouse.product_standing)
+
+    @cached_property
+    def crowded_products(self) -> Column | None:
+        return crowded_keys(self.warehouse.reused("product_tallies"), ["parent_asin"], "review_count")
 
     @table
     def text_foundation(self) -> DataFrame:
-        return foundation.text_foundation(self.tokenised_reviews, self.product_segments)
+        return foundation.text_foundation(self.warehouse.distinct_reviews, self.product_segments, self.limits)
 
     @table
     def modeling_scope(self) -> DataFrame:
-        return foundation.modeling_scope(self.text_foundation)
+        if "text_foundation" in self.stored:
+            return foundation.scope_of(self.text_foundation)
+        return foundation.modeling_scope(self.warehouse.distinct_reviews, self.product_segments, self.limits)
 
     # Documents
 
     @table
     def product_groups(self) -> DataFrame:
-        return materialize(documents.product_groups(self.modeling_scope, self.limits))
+        return documents.product_groups(self.modeling_scope, self.limits)
 
     @table
     def review_documents(self) -> DataFrame:
-        return documents.review_documents(self.modeling_scope, self.product_groups, self.limits)
+        return documents.review_documents(self.modeling_scope, self.crowded_products, self.limits)
 
     @table
     def document_profile(self) -> DataFrame:
@@ -80,12 +72,13 @@ class Corpus(Tables):
 
     @table
     def text_strata(self) -> DataFrame:
-        return materialize(sampling.plan_strata(self.product_groups, self.limits))
+        return materialize(sampling.plan_strata(self.reused("product_groups"), self.limits))
 
     @table
     def balanced_documents(self) -> DataFrame:
-        allocation = sampling.allocate(self.product_groups, self.text_strata)
-        return sampling.balanced_documents(self.modeling_scope, allocation, self.limits)
+        scope, strata = self.reused("modeling_scope"), self.text_strata
+        allocation = sampling.allocate(self.product_groups, strata)
+        return sampling.balanced_documents(scope, allocation, self.crowded_products, self.limits)
 
     @table
     def modeling_corpus(self) -> DataFrame:
@@ -116,6 +109,10 @@ class Corpus(Tables):
         everything = self.reused("review_documents")
         self.source_documents = everything.join(self.stratified_document_sample, "document_id", "left_semi")
 
+    @cached_property
+    def rewrites(self) -> list[Rewrite]:
+        return preparation.read_rewrites(self.inputs["text_rewrites"])
+
     @cached_property
     def token_policy(self) -> TokenPolicy:
         return TokenPolicy.read(self.inputs["token_forms"], self.inputs["token_lists"])
@@ -123,8 +120,8 @@ class Corpus(Tables):
     @table
     def cleaning_steps(self) -> DataFrame:
         """Documents with their text before cleaning, after it, and after clipping."""
-        rewrites = preparation.read_rewrites(self.inputs["text_rewrites"])
-        return preparation.clean_documents(self.source_documents, rewrites, self.limits)
+        self.prepare("source_documents", "rewrites")
+        return preparation.clean_documents(self.source_documents, self.rewrites, self.limits)
 
     @table
     def cleaned_documents(self) -> DataFrame:
@@ -151,6 +148,7 @@ class Corpus(Tables):
     def tokenised(self, view: str) -> DataFrame:
         """The cleaned documents with the tokens of one view."""
         if view not in self._tokenised:
+            self.prepare("cleaned_documents", "token_policy")
             tokens = preparation.tokenise_documents(self.cleaned_documents, self.token_policy, view)
             self._tokenised[view] = materialize(tokens)
         return self._tokenised[view]

@@ -39,6 +39,7 @@ class Issues(Tables):
 
     @table
     def matched_documents(self) -> DataFrame:
+        self.prepare("corpus.cleaned_documents", "corpus.token_policy", "rules")
         cleaned = self.corpus.reused("cleaned_documents")
         return materialize(matching.match_documents(cleaned, self.rules, self.corpus.token_policy, self.limits))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import operator
 from collections.abc import Callable, Mapping
 from typing import Any, ClassVar
 
@@ -20,8 +21,7 @@ def table(derive: Callable[[Any], DataFrame]) -> functools.cached_property[DataF
 
     @functools.wraps(derive)
     def stored_or_derived(plan: Tables) -> DataFrame:
-        store = plan.stored.get(derive.__name__)
-        return store.read(derive.__name__) if store else derive(plan)
+        return plan.read_stored(derive.__name__) if derive.__name__ in plan.stored else derive(plan)
 
     return functools.cached_property(stored_or_derived)
 
@@ -42,6 +42,14 @@ class Tables:
         self.stored: dict[str, TableStore] = {}
         self._checkpointed: set[str] = set()
 
+    def read_stored(self, name: str) -> DataFrame:
+        """A table that was saved or loaded."""
+        return self.stored[name].read(name)
+
+    def prepare(self, *names: str) -> None:
+        """Work out independent attributes side by side, so that small rule tables do not wait for large jobs."""
+        side_by_side(self.spark, lambda name: operator.attrgetter(name)(self), names)
+
     def reused(self, name: str) -> DataFrame:
         """A table that is about to be read several times: checkpointed, unless it is stored already."""
         if name not in self.stored and name not in self._checkpointed:

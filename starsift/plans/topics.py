@@ -127,10 +127,9 @@ class Topics(Tables):
 
     @table
     def topic_phrase_lift(self) -> DataFrame:
-        corpus = self.corpus
-        return phrases.phrase_lift(
-            self.assigned_documents, corpus.tokenised(BROAD), corpus.phrase_vocabulary, corpus.limits.phrases, self.limits
-        )
+        tokenised, vocabulary = self.corpus.tokenised(BROAD), self.corpus.phrase_vocabulary
+        lengths = self.corpus.limits.phrases
+        return phrases.phrase_lift(self.assigned_documents, tokenised, vocabulary, lengths, self.limits)
 
     @table
     def topic_phrase_summary(self) -> DataFrame:

@@ -16,11 +16,12 @@ from starsift.operators.warehouse import (
     product_risk,
     profiles,
     scopes,
+    standing,
     tallies,
 )
 from starsift.plans.tables import Tables, table
-from starsift.settings import WarehouseSettings
-from starsift.sources.inputs import spread
+from starsift.settings import Settings
+from starsift.sources.inputs import Inputs, spread
 from starsift.sources.store import Layout
 
 _REVIEW_ORDER = (*PRODUCT_KEY, "asin")
@@ -41,19 +42,32 @@ class Warehouse(Tables):
         **dict.fromkeys(SCOPE_TABLES, _SCOPE_LAYOUT),
     }
 
-    @property
-    def limits(self) -> WarehouseSettings:
-        return self.settings.warehouse
+    def __init__(self, inputs: Inputs, settings: Settings = Settings(), category: str | None = None) -> None:
+        super().__init__(inputs, settings)
+        self.limits = settings.warehouse
+        self.category = category
+
+    def restricted_to(self, category: str) -> Warehouse:
+        """The same warehouse with the rows of one category. No table looks across categories."""
+        restricted = Warehouse(self.inputs, self.settings, category)
+        restricted.stored.update(self.stored)
+        return restricted
+
+    def read_stored(self, name: str) -> DataFrame:
+        return self._in_category(super().read_stored(name))
+
+    def _in_category(self, rows: DataFrame) -> DataFrame:
+        return rows if self.category is None else rows.where(F.col("category_name") == self.category)
 
     # Core tables and the category policy
 
     @table
     def core_reviews(self) -> DataFrame:
-        return core.standardise_reviews(self.inputs["raw_reviews"])
+        return core.standardise_reviews(self._in_category(self.inputs["raw_reviews"]))
 
     @table
     def core_products(self) -> DataFrame:
-        return core.winning_products(core.standardise_products(self.inputs["raw_products"]))
+        return core.winning_products(core.standardise_products(self._in_category(self.inputs["raw_products"])))
 
     @table
     def filtered_products(self) -> DataFrame:
@@ -243,18 +257,20 @@ class Warehouse(Tables):
     def review_trust_summary(self) -> DataFrame:
         return behavior.review_trust_summary(self.reused("rating_tallies"), self.limits)
 
+    # Price bands
+
     @table
-    def banded_tallies(self) -> DataFrame:
-        return pricing.banded_tallies(self.reused("product_tallies"))
+    def product_standing(self) -> DataFrame:
+        return standing.product_standing(self.reused("product_tallies"), self.limits)
 
     @table
     def product_price_bands(self) -> DataFrame:
-        return pricing.product_price_bands(self.banded_tallies)
+        return pricing.product_price_bands(self.product_standing)
 
     @table
     def price_band_behavior(self) -> DataFrame:
         coverage = scopes.scope_coverage(self.reused("product_tallies"), "price", self.limits)
-        return pricing.price_band_behavior(self.banded_tallies, coverage, self.limits)
+        return pricing.price_band_behavior(self.product_standing, coverage, self.limits)
 
     # Product risk
 
@@ -272,20 +288,15 @@ class Warehouse(Tables):
 
     @table
     def approx_category_cutoffs(self) -> DataFrame:
-        counted = self.reused("product_tallies")
-        return product_risk.approximate_cutoffs(counted, self.product_risk_signals, self.limits)
-
-    @table
-    def priority_levels(self) -> DataFrame:
-        return product_risk.priority_levels(self.product_risk_signals, self.limits)
+        return standing.approximate_cutoffs(self.reused("product_tallies"), self.limits)
 
     @table
     def product_issue_priority(self) -> DataFrame:
-        return product_risk.issue_priority(self.priority_levels, self.content_coverage, self.limits)
+        return product_risk.issue_priority(self.product_standing, self.content_coverage, self.limits)
 
     @table
     def product_priority_basis(self) -> DataFrame:
-        return product_risk.priority_basis(self.priority_levels)
+        return product_risk.priority_basis(self.product_standing)
 
     @table
     def product_issue_actions(self) -> DataFrame:

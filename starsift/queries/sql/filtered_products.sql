@@ -11,4 +11,5 @@ WHERE (elements IS NOT NULL
                     AND rule_value = main_category))
   AND NOT EXISTS (FROM category_policy r
                   WHERE r.category_name = p.category_name AND rule_type = 'exclude_main'
-                    AND rule_value = nullif(regexp_replace(main_category, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g'), ''))
+                    AND rule_value <> ''
+                    AND rule_value = regexp_replace(main_category, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g'))

@@ -1,5 +1,6 @@
 SELECT sentiment_cohort, count(*) AS document_count, count(*) FILTER (has_any_bucket) AS any_bucket_count,
-       count(*) FILTER (has_multiple_buckets) AS multi_bucket_count, count(*) FILTER (buckets = '') AS unclassified_count,
+       count(*) FILTER (has_multiple_buckets) AS multi_bucket_count,
+       count(*) FILTER (buckets = '') AS unclassified_count,
        count(*) FILTER (matched_review_count > 0) AS any_review_match_count,
        count(*) FILTER (matched_review_count > 0 AND buckets = '') AS review_match_but_no_bucket_count,
        count(*) FILTER (rule_review_count < 2) AS below_two_review_count,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.jobs import topic_study
-from starsift.operators.joins import union_all
+from starsift.operators.frames import union_all
 from starsift.operators.text.preparation import BROAD, CAUSE_VIEWS
 from starsift.plans.topics import Topics, pilot
 from starsift.queries._plans import corpus

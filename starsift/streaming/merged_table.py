@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from starsift.operators.joins import union_all
+from starsift.operators.frames import union_all
 from starsift.sources import files
 from starsift.sources.store import MissingTableError, TableStore
 

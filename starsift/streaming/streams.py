@@ -108,7 +108,7 @@ class MonthlySignals(Stream):
         admitted = materialize(self.warehouse.filtered_products.select(*PRODUCT_KEY))
         reviews = core.standardise_reviews(arrivals.rows("raw_reviews"))
         cleaned, identity = base.with_compact_identity(base.clean_reviews(reviews, limits))
-        unseen = cleaned.select(*identity, "review_month").dropDuplicates(identity)
+        unseen = cleaned.select(*identity, "review_month", "review_text_length").dropDuplicates(identity)
 
         def count(batch: DataFrame, batch_id: int) -> None:
             counted = batch.groupBy(*PRODUCT_KEY, "review_month").agg(*tallies.counters(limits, self._COUNTERS))
