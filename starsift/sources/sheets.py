@@ -27,6 +27,9 @@ def read_sheet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The text columns of ``schema`` from a sheet. They are found by header, among any others, in any order."""
     sheet = spark.read.options(**_DIALECT, multiLine=True).csv(path)
     wanted = StructType.fromDDL(schema).names
+    if "cohort_role" not in sheet.columns:
+        # A sheet that comes straight from a sample names the cohort as the documents do.
+        sheet = sheet.withColumnRenamed("sentiment_cohort", "cohort_role")
     missing = [name for name in wanted if name not in sheet.columns]
     if missing:
         raise ValueError(f"The sheet {path} has no column named {', '.join(missing)}")

@@ -22,7 +22,10 @@ def spark() -> Iterator[SparkSession]:
     conf = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
+        # Many short queries on little data: a quick warm-up matters more than peak speed.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }

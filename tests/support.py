@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from datetime import datetime
 from pathlib import Path
 from typing import Any
@@ -12,7 +12,7 @@ from typing import Any
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from starsift.queries import sql
 from starsift.sources.inputs import SCHEMAS
@@ -34,11 +34,23 @@ def write_inputs(folder: Path, **tables: Sequence[Mapping[str, Any] | tuple]) ->
     return str(folder)
 
 
-def input_table(name: str, rows: Sequence[Mapping[str, Any] | tuple]) -> pa.Table:
-    fields = [column.split() for column in SCHEMAS[name].split(", ")]
+def _table(columns: str, rows: Sequence[Mapping[str, Any] | tuple]) -> pa.Table:
+    fields = [column.split() for column in columns.split(", ")]
     schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in fields])
-    records = [row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows]
-    return pa.Table.from_pylist(records, schema)
+    named = [row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, schema)
+
+
+def input_table(name: str, rows: Sequence[Mapping[str, Any] | tuple]) -> pa.Table:
+    return _table(SCHEMAS[name], rows)
+
+
+def frame(spark: SparkSession, columns: str, rows: Sequence[Mapping[str, Any] | tuple]) -> DataFrame:
+    return spark.createDataFrame(_table(columns, rows))
+
+
+def modification_times(folder: Path) -> dict[Path, int]:
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
 
 def read_input(folder: str, name: str) -> list[dict[str, Any]]:
@@ -97,6 +109,12 @@ def assert_same_rows(actual: Any, expected: Any) -> None:
         assert not differences, f"{differences} in {left}"
 
 
+def assert_maps(spark: SparkSession, function: Callable[[Column], Column], cases: Mapping[str | None, Any]) -> None:
+    """A column function turns each text among ``cases`` into the value given for it."""
+    texts = frame(spark, "text string", [(text,) for text in cases]).repartition(2)
+    assert dict(texts.select("text", function(texts["text"])).collect()) == cases
+
+
 @contextlib.contextmanager
 def configured(spark: SparkSession, conf: Mapping[str, Any]) -> Iterator[None]:
     """Change session settings for the duration of a block."""
