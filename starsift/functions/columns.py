@@ -38,6 +38,15 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def computed_once(value: Column) -> Column:
+    """For ``withColumn``: a costly ``value`` that later filters test.
+
+    The optimiser pushes a filter below a projection by copying the projected expression into it, once for each
+    mention. It does not do that with the output of a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def first_fitting(cases: Mapping[Any, Column | str], otherwise: Any = None) -> Column:
     """The first label whose condition holds. A null condition does not hold."""
     (label, condition), *others = cases.items()

@@ -24,11 +24,7 @@ def classify(issues: Issues, store: TableStore, overwrite: bool = False) -> Data
 
     A complete checkpoint is loaded instead of matching again, unless ``overwrite`` is set.
     """
-    tables = (*MATCH_TABLES, *SUMMARY_TABLES)
-    if all(map(store.has, tables)) and not overwrite:
-        issues.load(store, *tables)
-    else:
-        issues.save(store, *tables)
+    issues.resume(store, *MATCH_TABLES, *SUMMARY_TABLES, overwrite=overwrite)
     return issues.document_issues
 
 

@@ -11,19 +11,18 @@ from starsift.plans.topics import Topics
 from starsift.session import side_by_side
 from starsift.sources.store import TableStore
 
-VIEW_TABLES = ("vocabulary", "topic_model", "assigned_documents")
-
 
 def run(corpus: Corpus, store: TableStore, overwrite: bool = False) -> DataFrame:
     """Store the cleaned documents and each view's model and assignments, and return one row per view.
 
     Whatever an earlier run finished is kept, not fitted again, unless ``overwrite`` is set.
     """
-    is_stale = corpus.resume(store, "cleaned_documents", overwrite=overwrite)
+    corpus_version = corpus.resume(store, "cleaned_documents", overwrite=overwrite)
 
     def study(view: str) -> DataFrame:
-        topics = Topics(corpus, view)
-        topics.resume(store.section(view), *VIEW_TABLES, overwrite=is_stale)
+        topics, section = Topics(corpus, view), store.section(view)
+        model_version = topics.resume(section, "vocabulary", "topic_model", built_on=corpus_version)
+        topics.resume(section, "assigned_documents", built_on=model_version)
         return topics.model_summary
 
     return union_all(side_by_side(store.spark, study, VIEWS))

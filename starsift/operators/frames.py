@@ -1,11 +1,11 @@
-"""Combining and extending frames: unions, lookups whose size decides how they are joined, and costly columns."""
+"""Combining frames: unions, and lookups whose size decides how they are joined."""
 
 from __future__ import annotations
 
 import functools
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.sources.scratch import materialize
@@ -16,6 +16,11 @@ _DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 _BYTES_PER_FIELD = 16
 
 
+def shuffle_tasks(frame: DataFrame) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name."""
     return functools.reduce(DataFrame.unionByName, frames)
@@ -41,12 +46,3 @@ def with_category_facts(rows: DataFrame, *facts: DataFrame) -> DataFrame:
     for table in facts:
         rows = rows.join(F.broadcast(table), "category_name", "left")
     return rows
-
-
-def with_costly_column(frame: DataFrame, name: str, value: Column) -> DataFrame:
-    """Like ``withColumn``, for a value that later filters test.
-
-    The optimiser pushes a filter below a projection by copying the projected expression into it, once for each
-    mention. It pushes nothing below a generator, so the value is computed once per row.
-    """
-    return frame.withColumn(name, F.explode(F.array(value)))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.columns import named
+from starsift.operators.frames import shuffle_tasks
 from starsift.sources.scratch import materialize
 
 # Groups up to this many rows are never worth splitting.
@@ -19,6 +20,8 @@ CROWDED_ROWS_SETTING = "spark.starsift.crowdedGroupRows"
 _DEFAULT_CROWDED_ROWS = 50_000
 
 _SLOTS_PER_TASK = 16
+_RANGES_PER_TASK = 4
+_MAX_MERGED_ROWS = 2_000_000
 
 Order = Sequence[Column | str]
 
@@ -33,6 +36,22 @@ def top_per_group(rows: DataFrame, groups: Sequence[str], order: Order, size: in
     return numbered.where(F.col(rank) <= size)
 
 
+def top_rows(rows: DataFrame, score: str, tie_breaker: str, size: int) -> DataFrame:
+    """The ``size`` rows with the highest ``score``.
+
+    Spark merges the top rows of every partition in one task. Where that would be too many, a histogram of the
+    scores first finds the lowest one that can still make the list.
+    """
+    if shuffle_tasks(rows) * size > _MAX_MERGED_ROWS:
+        rows, reached = materialize(rows), 0
+        for step, count in sorted(rows.groupBy(magnitude(score)).count().collect(), reverse=True):
+            reached += count
+            if reached >= size:
+                rows = rows.where(magnitude(score) >= step)
+                break
+    return rows.orderBy(F.desc(score), tie_breaker).limit(size)
+
+
 def running_totals(
     rows: DataFrame,
     groups: Sequence[str],
@@ -75,8 +94,7 @@ def crowded_keys(rows: DataFrame, keys: Sequence[str], weight: str = "1") -> Col
     Keys are counted in a fixed number of hash slots, so the check shuffles next to nothing and fetches at
     most one number per slot. It gives ``None`` if no key is crowded.
     """
-    conf = rows.sparkSession.conf
-    tasks = int(conf.get("spark.sql.shuffle.partitions"))
+    conf, tasks = rows.sparkSession.conf, shuffle_tasks(rows)
     slot = F.pmod(F.xxhash64(*keys), F.lit(tasks * _SLOTS_PER_TASK))
     sizes = dict(rows.groupBy(slot).agg(F.expr(f"sum({weight})")).collect())
     limit = max(int(conf.get(CROWDED_ROWS_SETTING, str(_DEFAULT_CROWDED_ROWS))), sum(sizes.values()) / tasks)
@@ -119,6 +137,7 @@ def _number_in_ranges(
     # The tie-breaker lets even identical rows spread over ranges. Neither it nor the sampled range bounds
     # would come out the same if a lost task were run again, so both are pinned by a checkpoint.
     apart = materialize(rows.withColumn("_tie", F.monotonically_increasing_id()))
-    ranges = materialize(apart.repartitionByRange(*groups, *order, "_tie").withColumn("_range", F.spark_partition_id()))
+    cut = apart.repartitionByRange(shuffle_tasks(rows) * _RANGES_PER_TASK, *groups, *order, "_tie")
+    ranges = materialize(cut.withColumn("_range", F.spark_partition_id()))
     numbered = running_totals(ranges, groups, F.col("_range"), [*order, "_tie"], sums=sums)
     return numbered.withColumnRenamed("running_total", "position").drop("_tie", "_range")

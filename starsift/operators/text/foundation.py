@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.domain import DISSATISFACTION, NEUTRAL, SATISFACTION
-from starsift.functions.columns import first_fitting, grade
+from starsift.functions.columns import computed_once, first_fitting, grade
 from starsift.functions.text import plain_tokens, word_count
-from starsift.operators.frames import as_lookup, with_costly_column
+from starsift.operators.frames import as_lookup
 from starsift.settings import CorpusSettings
 
 _TOO_FEW_REVIEWS = "Below product evidence threshold"
@@ -65,9 +65,12 @@ def _tokenised(reviews: DataFrame, segments: DataFrame, settings: CorpusSettings
         "is_text_modeling_candidate": is_candidate,
         "sentiment_cohort": grade("rating", {SATISFACTION: 4, NEUTRAL: 3}, DISSATISFACTION),
     }
-    segmented = reviews.join(as_lookup(segments), "parent_asin")
-    tokenised = with_costly_column(segmented, "review_text_for_modeling", plain_tokens("review_text_clean"))
-    return tokenised.withColumns(derived).selectExpr(*_REVIEW_COLUMNS)
+    return (
+        reviews.join(as_lookup(segments), "parent_asin")
+        .withColumn("review_text_for_modeling", computed_once(plain_tokens("review_text_clean")))
+        .withColumns(derived)
+        .selectExpr(*_REVIEW_COLUMNS)
+    )
 
 
 def text_foundation(reviews: DataFrame, segments: DataFrame, settings: CorpusSettings) -> DataFrame:

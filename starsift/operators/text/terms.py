@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from starsift.domain import COHORTS
 from starsift.functions.columns import lift, named, share
 from starsift.functions.text import word_runs
+from starsift.operators.frames import shuffle_tasks
+from starsift.operators.ordering import top_rows
 from starsift.operators.text.preparation import BROAD, TokenPolicy
 from starsift.settings import CorpusSettings, VocabularyLimits
 
@@ -35,8 +37,8 @@ def _terms(limits: VocabularyLimits) -> Column:
 def _occurrences(documents: DataFrame, limits: VocabularyLimits) -> DataFrame:
     """One row per occurrence of a term, partitioned by document."""
     # Naming the number of tasks keeps Spark from merging them by the size of the documents before they explode.
-    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return documents.repartition(tasks, "document_id").select("document_id", F.explode(_terms(limits)).alias("term"))
+    by_document = documents.repartition(shuffle_tasks(documents), "document_id")
+    return by_document.select("document_id", F.explode(_terms(limits)).alias("term"))
 
 
 def top_tokens(tokenised: DataFrame, settings: CorpusSettings) -> DataFrame:
@@ -59,16 +61,15 @@ def frequent_terms(documents: DataFrame, document_count: int, limits: Vocabulary
     """The most frequent terms among those that are neither too rare nor too common to tell documents apart."""
     fewest = limits.min_documents.of(document_count)
     most = document_count * limits.max_document_percent // 100
-    return (
+    candidates = (
         _occurrences(documents, limits)
         .groupBy("document_id", "term")
         .count()
         .groupBy("term")
         .agg(*named({"document_frequency": "count(*)", "occurrence_count": "sum(count)"}))
         .where(f"document_frequency BETWEEN {fewest} AND {most}")
-        .orderBy(F.desc("occurrence_count"), "term")
-        .limit(limits.max_terms)
     )
+    return top_rows(candidates, "occurrence_count", "term", limits.max_terms)
 
 
 def phrase_vocabulary(tokenised: DataFrame, limits: VocabularyLimits) -> DataFrame:

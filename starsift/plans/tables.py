@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import operator
+import uuid
 from collections.abc import Callable, Mapping
 from typing import Any, ClassVar
 
@@ -64,25 +65,31 @@ class Tables:
                 self.stored[name] = store
                 vars(self).pop(name, None)
 
-    def save(self, store: TableStore, *names: str) -> None:
+    def save(self, store: TableStore, *names: str, **facts: str) -> None:
         """Replace the named tables in ``store``, side by side, and go on with the stored rows."""
+        for name in names:
+            if self.stored.get(name) == store:
+                raise ValueError(f"This plan reads {name} from {store.root}; rebuild it with a new plan")
         frames = {name: getattr(self, name) for name in names}
 
         def write(name: str) -> None:
-            store.write(name, frames[name], self.layouts.get(name, Layout()))
+            store.write(name, frames[name], self.layouts.get(name, Layout()), facts)
 
         side_by_side(self.spark, write, names)
         self.load(store, *names)
 
-    def resume(self, store: TableStore, *names: str, overwrite: bool = False) -> bool:
-        """Keep the tables up to the first unfinished one, and save the rest, each building on the last.
+    def resume(self, store: TableStore, *names: str, built_on: str = "", overwrite: bool = False) -> str:
+        """Load tables that an earlier run finished together, or else save them. Returns their version.
 
-        Returns whether anything was written, which makes whatever was built on these tables stale.
+        ``built_on`` is the version of the tables they derive from; tables built on another one are stale.
         """
-        for name in names:
-            overwrite = overwrite or not store.has(name)
-            (self.save if overwrite else self.load)(store, name)
-        return overwrite
+        found = [store.facts(name) if store.has(name) else {} for name in names]
+        if not overwrite and found[0].get("built_on") == built_on and all(facts == found[0] for facts in found):
+            self.load(store, *names)
+            return found[0]["version"]
+        version = uuid.uuid4().hex
+        self.save(store, *names, version=version, built_on=built_on)
+        return version
 
     def deliver(self, output_dir: str | None, name: str, *companions: str) -> DataFrame:
         """Store a table and the reports that go with it, and return the stored table."""

@@ -102,11 +102,6 @@ def bucket_precision(
     return labels.deliver(output_dir, "bucket_precision", "false_match_counts", "false_matches")
 
 
-def false_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hand-labelled false matches per bucket and error type, which show how to tighten a rule."""
-    return Labels(Inputs(spark, data_dir)).false_match_counts
-
-
 def false_negative_rates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, sheet: str | None = None
 ) -> DataFrame:
@@ -115,6 +110,6 @@ def false_negative_rates(
     return labels.deliver(output_dir, "false_negative_rates", "missed_bucket_counts", "missed_reviews")
 
 
-def missed_bucket_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hand-labelled misses per bucket, which show where to widen a rule."""
-    return Labels(Inputs(spark, data_dir)).missed_bucket_counts
+def most_affected_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bucket's products with most documents that have it, over both cohorts."""
+    return Issues(corpus(spark, data_dir)).most_affected_products

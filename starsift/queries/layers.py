@@ -63,3 +63,28 @@ def scope_exclusions(spark: SparkSession, data_dir: str, output_dir: str | None
     plan = warehouse(spark, data_dir)
     plan.save(TableStore.at(spark, output_dir), "scope_exclusion_summary")
     return plan.scope_exclusions
+
+
+def scope_exclusion_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per category with the reviews that each reason excludes and each scope includes."""
+    return warehouse(spark, data_dir).scope_exclusion_summary
+
+
+def general_scope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide fact with each review once."""
+    return warehouse(spark, data_dir).general_scope
+
+
+def text_scope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct reviews whose text is ready for analysis."""
+    return warehouse(spark, data_dir).text_scope
+
+
+def price_scope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct reviews of products with a usable price."""
+    return warehouse(spark, data_dir).price_scope
+
+
+def content_scope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct reviews of products with a title and some page content."""
+    return warehouse(spark, data_dir).content_scope

@@ -50,3 +50,13 @@ def product_content_gaps(spark: SparkSession, data_dir: str, output_dir: str | N
 def product_content_actions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The ranked list of product pages worth improving; stored with the head of each list."""
     return warehouse(spark, data_dir).deliver(output_dir, "product_content_actions", "top_content_actions")
+
+
+def content_gap_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of products per category, improvement priority and kind of content gap."""
+    return warehouse(spark, data_dir).content_gap_counts
+
+
+def content_caution_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's most reviewed products whose metadata is too weak to judge their page."""
+    return warehouse(spark, data_dir).content_caution_products

@@ -79,3 +79,8 @@ def category_coverage(spark: SparkSession, data_dir: str, output_dir: str | None
 def use_case_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's readiness for general, text, price and content analysis, as High, Moderate or Low."""
     return warehouse(spark, data_dir).use_case_readiness
+
+
+def usable_metadata_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each category's products have a usable title, store, price and page content."""
+    return warehouse(spark, data_dir).usable_metadata_profile

@@ -105,3 +105,18 @@ def phrase_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def term_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words and word pairs of the corpus, with how strongly each points to dissatisfaction."""
     return corpus(spark, data_dir).term_lift
+
+
+def modeling_scope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tokenised reviews that can enter the comparison of cohorts."""
+    return corpus(spark, data_dir).modeling_scope
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of repeated ids, blank texts, missing labels and leftover markup among the documents."""
+    return corpus(spark, data_dir).document_quality
+
+
+def cause_text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many documents the two cause views leave blank or thin, and their typical token count."""
+    return corpus(spark, data_dir).cause_text_quality

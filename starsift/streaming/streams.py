@@ -58,7 +58,7 @@ class ReviewIngest(Stream):
 
     def start(self, arrivals: Arrivals) -> list[StreamingQuery]:
         parsed = landing.parse(arrivals.lines(landing.REVIEW), landing.REVIEW)
-        reviews = core.standardise_reviews(landing.typed_rows(parsed, landing.REVIEW))
+        reviews = core.standardise_reviews(landing.typed_rows(parsed))
 
         def append(rows: DataFrame, table: str, *partition_by: str) -> StreamingQuery:
             writer = arrivals.writer(rows, self.store.path(f"_checkpoint_{table}"))

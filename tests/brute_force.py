@@ -58,10 +58,10 @@ def _spans(phrase: str, text: str) -> Iterator[tuple[int, int]]:
 
 
 def _hits(term: Mapping[str, Any], text: str) -> bool:
-    later = term["later_phrase"]
-    return any(
-        later is None or any(start >= end for start, _ in _spans(later, text)) for _, end in _spans(term["phrase"], text)
-    )
+    ends = [end for _, end in _spans(term["phrase"], text)]
+    if not ends or term["later_phrase"] is None:
+        return bool(ends)
+    return any(start >= end for end in ends for start, _ in _spans(term["later_phrase"], text))
 
 
 def matching_buckets(

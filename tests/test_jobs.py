@@ -12,6 +12,7 @@ from starsift import cli
 from starsift.jobs import warehouse as warehouse_job
 from starsift.operators.warehouse import behavior
 from starsift.plans import topics as topics_plan
+from starsift.plans.warehouse import SCOPE_TABLES
 from starsift.queries import issues as issue_queries
 from starsift.queries import text as text_queries
 from starsift.queries import topics as topic_queries
@@ -65,24 +66,19 @@ def stored_warehouse(spark, small_data_dir, tmp_path_factory) -> TableStore:
     return TableStore(spark, str(folder))
 
 
-@pytest.mark.parametrize("name", warehouse_job.MAIN_TABLES)
+@pytest.mark.parametrize("name", [*warehouse_job.MAIN_TABLES, *SCOPE_TABLES])
 def test_stored_table(stored_warehouse, small, name):
     source, too_weak = REPORTS.get(name, (name, None))
-    assert_same_rows(stored_warehouse.read(name), [row for row in records(small[source]) if too_weak not in row.items()])
+    expected = [row for row in records(small[source]) if too_weak not in row.items()]
+    assert_same_rows(stored_warehouse.read(name), expected)
 
 
-def test_stored_scopes_and_checks_agree_with_the_reports(stored_warehouse, small):
-    sizes = Counter()
-    for row in records(small["analysis_scopes"]):
-        sizes[f"{row['scope_name']}_scope"] += row["review_count"]
-    stored = dict(stored_warehouse.row_counts(["general_scope", "text_scope", "price_scope", "content_scope"]).collect())
-    assert stored.items() <= sizes.items()
-
+def test_stored_checks_agree_with_the_reports(stored_warehouse, small):
     def total(table: str, column: str) -> int:
         return sum(row[column] for row in records(stored_warehouse.read(table)))
 
-    assert total("review_base_check", "redundant_copy_count") == len(small["review_base"]) - sizes["general_scope"]
-    assert total("scope_exclusion_summary", "included_text_analysis_review_count") == sizes["text_scope"]
+    assert total("review_base_check", "redundant_copy_count") == len(small["review_base"]) - len(small["general_scope"])
+    assert total("metadata_readiness_counts", "minimum_content_support_review_count") == len(small["content_scope"])
     assert total("review_product_base_check", "review_count") == len(small["review_base"])
     for column in ("usable_store_count", "usable_price_count", "usable_details_count"):
         assert total("usable_metadata_profile", column) == total("product_base_check", column)
@@ -131,8 +127,9 @@ def test_a_stopped_topic_study_continues_without_refitting(spark, stored_study,
     (Path(stored_study.root) / "broad/assigned_documents/_table.json").unlink()
     monkeypatch.setattr(topics_plan, "factorise", _break_down)
 
-    summary = {row["text_view"]: row for row in records(topic_queries.run_topic_study(spark, rules_only, stored_study.root))}
+    restarted = topic_queries.run_topic_study(spark, rules_only, stored_study.root)
 
+    summary = {row["text_view"]: row for row in records(restarted)}
     assert_same_rows(stored_study.section("broad").read("assigned_documents"), assigned)
     assert sorted(summary) == ["broad", "product_cause", "root_cause"]
     for view, row in summary.items():
@@ -174,3 +171,8 @@ def test_the_dashboard_is_published_from_the_issue_checkpoint(spark, stored_stud
     assert published == {f"electronics_nlp_{table}": rows for table, rows in expected.items()}
     assert {"bucket_a_label", "bucket_b_order"} <= set(store.read("electronics_nlp_bucket_cooccurrence").columns)
     assert "bucket_order" in store.read("electronics_nlp_validation_quality").columns
+
+
+def test_any_query_can_be_stored_from_the_command_line(spark, small_data_dir, small, tmp_path):
+    assert _run(f"query metadata_readiness --data {small_data_dir} --output {tmp_path}") == 0
+    assert_same_rows(TableStore(spark, str(tmp_path)).read("metadata_readiness"), small["metadata_readiness"])

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from starsift.operators import ordering
 from starsift.operators.frames import union_all
 from starsift.operators.ordering import (
     CROWDED_ROWS_SETTING,
@@ -101,3 +102,13 @@ def test_top_per_group_limits_rows_before_the_shuffle(spark):
 
     assert "Partial" in executed_plan(top)
     assert sorted(map(tuple, top.collect())) == [(996, 0, 2), (997, 1, 2), (998, 0, 1), (999, 1, 1)]
+
+
+@pytest.mark.parametrize("size", [1, 150, 5000])
+def test_top_rows_are_the_same_when_narrowed_by_a_histogram(spark, monkeypatch, size):
+    monkeypatch.setattr(ordering, "_MAX_MERGED_ROWS", 0)
+    rows = spark.range(2000).selectExpr("id", "id * id % 37 AS score")
+
+    top = ordering.top_rows(rows, "score", "id", size)
+
+    assert [row.id for row in top.collect()] == sorted(range(2000), key=lambda n: (-(n * n % 37), n))[:size]

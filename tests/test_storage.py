@@ -8,6 +8,7 @@ from unittest import mock
 import pyarrow.parquet as pq
 import pytest
 
+from starsift.plans.tables import Tables, table
 from starsift.settings import Limits, Quota, Settings
 from starsift.sources import inputs
 from starsift.sources.scratch import checkpoint_folder
@@ -47,6 +48,39 @@ def test_a_failed_write_leaves_no_table(spark, tmp_path):
         store.read("numbers")
 
 
+class _Counting(Tables):
+    @table
+    def few(self):
+        return self.spark.range(2)
+
+    @table
+    def more(self):
+        return self.spark.range(3)
+
+
+def test_only_tables_finished_together_on_the_same_basis_are_resumed(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+
+    def resume(*names: str, **options) -> str:
+        return _Counting(inputs.Inputs(spark, str(tmp_path))).resume(store, *names, **options)
+
+    first = resume("few", "more")
+    assert resume("few", "more") == first
+    half_redone = resume("few", overwrite=True)
+    second = resume("few", "more")
+    assert len({first, half_redone, second, resume("few", "more", built_on="newer documents")}) == 4
+
+
+def test_a_plan_never_overwrites_a_table_that_it_reads(spark, tmp_path):
+    plan, store = _Counting(inputs.Inputs(spark, str(tmp_path))), TableStore(spark, str(tmp_path))
+    plan.save(store, "few")
+
+    with pytest.raises(ValueError, match="new plan"):
+        plan.save(store, "few")
+
+    assert store.read("few").count() == 2
+
+
 def _session_without_checkpoints(master: str, conf: dict[str, str]) -> mock.Mock:
     return mock.Mock(conf=conf, sparkContext=mock.Mock(master=master, getCheckpointDir=lambda: None))
 
@@ -66,7 +100,9 @@ def test_an_oversized_rule_table_is_refused_rather_than_cut(spark):
 
 
 def test_settings_are_overridden_field_by_field():
-    settings = Settings.from_toml("[warehouse]\ntoday = 2030-05-01\nmonth_reviews.top = 7\n[topics]\nswept_topic_counts = [2]")
+    settings = Settings.from_toml(
+        "[warehouse]\ntoday = 2030-05-01\nmonth_reviews.top = 7\n[topics]\nswept_topic_counts = [2]"
+    )
 
     assert settings.warehouse.today == date(2030, 5, 1)
     assert settings.warehouse.month_reviews == Limits(7, 1_000)

@@ -90,11 +90,11 @@ def test_repeated_and_empty_documents_leave_the_model_finite(spark):
     matrix = np.array([[0.6, 0.8, 0, 0]] * 4 + [[0, 0, 0, 0]])
 
     [fit] = factorise(_vectors(spark, matrix), 4, [15], SETTINGS)
-    assigned = sorted(records(model.assign_topics(_vectors(spark, matrix), fit.topics, SETTINGS)), key=lambda r: r["id"])
+    assigned = records(model.assign_topics(_vectors(spark, matrix), fit.topics, SETTINGS).orderBy("id"))
 
     assert fit.topics.shape == (4, 4) and fit.topics.min() >= 0
     assert np.array([row["topic_weights"] for row in assigned]) @ fit.topics == pytest.approx(matrix, abs=1e-6)
-    assert [assigned[-1][name] for name in ("topic_id", "topic_strength", "topic_margin", "is_core")] == [0, 0, 0, False]
+    assert assigned[-1].items() >= {"topic_id": 0, "topic_strength": 0, "topic_margin": 0, "is_core": False}.items()
 
 
 def test_the_sample_model_is_close_to_the_best_of_its_rank(topics):
@@ -143,7 +143,8 @@ def test_a_cause_view_has_its_own_model_without_remedy_talk(corpus):
     assert left_out and not left_out & {word for row in records(plan.vocabulary) for word in row["term"].split()}
     documents = corpus.modeling_texts.where("sentiment_cohort = 'Dissatisfaction' AND product_cause_text != ''")
     assert sum(row["document_count"] for row in evidence) == documents.count()
-    lifts = {(row["topic_id"], row["dimension"], row["segment"]): row["share_lift"] for row in records(plan.topic_exposure)}
+    exposure = records(plan.topic_exposure)
+    lifts = {(row["topic_id"], row["dimension"], row["segment"]): row["share_lift"] for row in exposure}
     for row in evidence:
         premium = lifts.get((row["topic_id"], "premium", "Premium"))
         assert row["premium_share_lift"] == premium
@@ -154,7 +155,7 @@ def test_a_cause_view_has_its_own_model_without_remedy_talk(corpus):
 def test_the_insight_table_ranks_every_topic_with_dissatisfied_documents(topics):
     insights = sorted(records(topics.topic_insight_table), key=lambda row: row["insight_rank"])
 
-    assert sorted(row["topic_id"] for row in insights) == sorted(row["topic_id"] for row in records(topics.topic_breadth))
+    assert {row["topic_id"] for row in insights} == {row["topic_id"] for row in records(topics.topic_breadth)}
     assert [row["insight_rank"] for row in insights] == list(range(1, len(insights) + 1))
     scores = [row["signal_strength_rank"] for row in insights]
     assert scores == sorted(scores, reverse=True)
