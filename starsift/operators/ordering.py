@@ -20,6 +20,7 @@ CROWDED_ROWS_SETTING = "spark.starsift.crowdedGroupRows"
 _DEFAULT_CROWDED_ROWS = 50_000
 
 _SLOTS_PER_TASK = 16
+_MAX_SLOTS = 2**18
 _RANGES_PER_TASK = 4
 _MAX_MERGED_ROWS = 2_000_000
 
@@ -91,13 +92,14 @@ def magnitude(column: str) -> Column:
 def crowded_keys(rows: DataFrame, keys: Sequence[str], weight: str = "1") -> Column | None:
     """A condition on ``keys`` that covers every key holding more than one task's fair share of the rows.
 
-    Keys are counted in a fixed number of hash slots, so the check shuffles next to nothing and fetches at
-    most one number per slot. It gives ``None`` if no key is crowded.
+    Keys are counted in a bounded number of hash slots, so the check moves nothing but counts. It gives ``None``
+    if no key is crowded.
     """
-    conf, tasks = rows.sparkSession.conf, shuffle_tasks(rows)
-    slot = F.pmod(F.xxhash64(*keys), F.lit(tasks * _SLOTS_PER_TASK))
+    slots = min(shuffle_tasks(rows) * _SLOTS_PER_TASK, _MAX_SLOTS)
+    slot = F.pmod(F.xxhash64(*keys), F.lit(slots))
     sizes = dict(rows.groupBy(slot).agg(F.expr(f"sum({weight})")).collect())
-    limit = max(int(conf.get(CROWDED_ROWS_SETTING, str(_DEFAULT_CROWDED_ROWS))), sum(sizes.values()) / tasks)
+    fair_share = sum(sizes.values()) * _SLOTS_PER_TASK / slots
+    limit = max(fair_share, int(rows.sparkSession.conf.get(CROWDED_ROWS_SETTING, str(_DEFAULT_CROWDED_ROWS))))
     crowded = [number for number, size in sizes.items() if size > limit]
     return slot.isin(crowded) if crowded else None
 

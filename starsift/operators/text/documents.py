@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,8 @@ from starsift.operators.ordering import numbered_parts
 from starsift.operators.warehouse.base import product_display_name
 from starsift.settings import CorpusSettings
 
-DOCUMENT_IDENTITY = ["document_id", *PRODUCT_GROUP_KEY, "product_display_name", "document_chunk_number"]
+# What packing needs to know of a review.
+DRAWN_COLUMNS = [*PRODUCT_GROUP_KEY, "product_title_clean", "review_text_for_modeling", "draw"]
 
 # The averages that describe a product group, and the value of a review that each is taken over.
 GROUP_AVERAGES = {
@@ -32,39 +35,41 @@ def product_groups(scope: DataFrame, settings: CorpusSettings) -> DataFrame:
     return scope.groupBy(*PRODUCT_GROUP_KEY).agg(*named(aggregates))
 
 
-def pack(scope: DataFrame, quota: str, crowded: Column | None, settings: CorpusSettings) -> DataFrame:
-    """Shuffle each packable group repeatably, and cut its first ``quota`` reviews into documents.
-
-    No group is gathered in one place: a document holds a bounded number of reviews, and the reviews of a
-    ``crowded`` product are put in order by many tasks.
-    """
+def with_draw(scope: DataFrame) -> DataFrame:
+    """Reviews with ``draw``, the hexadecimal key by which every group is shuffled repeatably."""
     draw = hash_order("parent_asin", "asin", "user_id", "review_date", "review_text_for_modeling")
-    drawn = scope.where("verified_purchase IS NOT NULL").withColumn("draw", draw)
-    sums = {"review_count": "1", **{f"{name}_sum": value for name, value in GROUP_AVERAGES.items()}}
+    return scope.withColumn("draw", draw)
+
 
+def pack(numbered: DataFrame, group_facts: Mapping[str, str], settings: CorpusSettings) -> DataFrame:
+    """Cut reviews into documents by their ``position`` in their group, keeping facts that the group shares."""
     chunk_number = F.expr(f"int((position - 1) div {settings.reviews_per_document} + 1) AS document_chunk_number")
     texts = "sort_array(collect_list(struct(position, review_text_for_modeling AS text))).text"
     content = {
         "sampled_review_count": "count(*)",
         "aggregated_text": f"array_join({texts}, '{REVIEW_SEPARATOR}')",
-        "quota": f"max({quota})",
-        "review_count": "max(review_count)",
-        **{name: f"max({name}_sum / review_count)" for name in GROUP_AVERAGES},
+        **{name: f"max({value})" for name, value in group_facts.items()},
     }
-    documents = union_all(
-        numbered.where(f"review_count >= {settings.min_group_reviews} AND position <= {quota}")
-        .groupBy(*PRODUCT_GROUP_KEY, chunk_number, product_display_name("product_title_clean"))
+    group_name = ", ".join(f"string({column})" for column in PRODUCT_GROUP_KEY)
+    return (
+        numbered.groupBy(*PRODUCT_GROUP_KEY, product_display_name("product_title_clean"), chunk_number)
         .agg(*named(content))
-        for numbered in numbered_parts(drawn, PRODUCT_GROUP_KEY, ["draw"], sums, crowded)
+        .selectExpr(f"concat_ws('|', {group_name}, 'chunk_' || document_chunk_number) AS document_id", "*")
     )
-    group_name = ", ".join(f"string({column})" for column in PRODUCT_GROUP_KEY)
-    return documents.selectExpr("*", f"concat_ws('|', {group_name}, 'chunk_' || document_chunk_number) AS document_id")
 
 
 def review_documents(scope: DataFrame, crowded: Column | None, settings: CorpusSettings) -> DataFrame:
-    """All reviews of all packable groups as documents, each with the size and averages of its whole group."""
-    return pack(scope, "review_count", crowded, settings).selectExpr(
-        *DOCUMENT_IDENTITY, "sampled_review_count", "aggregated_text", "review_count", *GROUP_AVERAGES
+    """All reviews of all packable groups as documents, each with the size and averages of its whole group.
+
+    No group is gathered in one place: a document holds a bounded number of reviews, and the reviews of a
+    ``crowded`` product are put in order by many tasks.
+    """
+    drawn = with_draw(scope.where("verified_purchase IS NOT NULL")).select(*DRAWN_COLUMNS, *named(GROUP_AVERAGES))
+    sums = {"review_count": "1", **{f"{name}_sum": name for name in GROUP_AVERAGES}}
+    facts = {"review_count": "review_count", **{name: f"{name}_sum / review_count" for name in GROUP_AVERAGES}}
+    return union_all(
+        pack(numbered.where(f"review_count >= {settings.min_group_reviews}"), facts, settings)
+        for numbered in numbered_parts(drawn, PRODUCT_GROUP_KEY, ["draw"], sums, crowded)
     )
 
 

@@ -5,15 +5,16 @@ Budgets are shared out in whole-number arithmetic on decimals, which neither rou
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.domain import COHORTS, DISSATISFACTION, PRODUCT_GROUP_KEY, SEGMENT_KEY, STRATUM_KEY
 from starsift.functions.columns import first_fitting, hash_order, named
-from starsift.operators.frames import as_lookup
-from starsift.operators.ordering import running_totals, top_per_group
-from starsift.operators.text.documents import DOCUMENT_IDENTITY, is_usable, pack
+from starsift.operators.frames import as_lookup, union_all
+from starsift.operators.ordering import crowded_keys, numbered_parts, running_totals, top_per_group
+from starsift.operators.text.documents import DRAWN_COLUMNS, is_usable, pack, with_draw
 from starsift.settings import CorpusSettings, Quota
+from starsift.sources.scratch import materialize
 
 _USABLE = "Usable"
 _TARGET = "target_review_count_per_sentiment"
@@ -75,19 +76,40 @@ def allocate(groups: DataFrame, strata: DataFrame) -> DataFrame:
     return (
         groups.where("is_packable")
         .join(_targets(strata), STRATUM_KEY)
-        .selectExpr(*PRODUCT_GROUP_KEY, f"least(review_count, {part}) AS allocated")
+        .selectExpr(*PRODUCT_GROUP_KEY, "review_count", f"least(review_count, {part}) AS allocated")
     )
 
 
-def balanced_documents(
-    scope: DataFrame, allocation: DataFrame, crowded: Column | None, settings: CorpusSettings
-) -> DataFrame:
-    """The allocated number of reviews from each group, packed into documents."""
-    candidates = scope.join(as_lookup(allocation), PRODUCT_GROUP_KEY)
-    return pack(candidates, "allocated", crowded, settings).selectExpr(
-        *DOCUMENT_IDENTITY,
-        "review_count",
-        "quota AS target_review_count_for_product",
+def _earliest_draws(scope: DataFrame, allocation: DataFrame) -> DataFrame:
+    """At least the allocated number of each group's first reviews, found without sorting the others.
+
+    Draws are uniform, so the first k of n almost surely lie in the first k/n of their range plus a margin (Meng
+    2013). That is checked, and a group that comes up short is taken whole.
+    """
+    candidates = with_draw(scope.join(as_lookup(allocation), PRODUCT_GROUP_KEY))
+    candidates = candidates.select(*DRAWN_COLUMNS, "review_count", "allocated")
+    place = "bigint(conv(left(draw, 12), 16, 10)) / pow(16, 12)"
+    is_early = F.expr(f"{place} < (allocated + 7 * sqrt(allocated) + 16) / review_count")
+    early = materialize(candidates.where(is_early))
+    enough = early.groupBy(*PRODUCT_GROUP_KEY, "allocated").count().where("count >= allocated")
+    short = allocation.join(enough, PRODUCT_GROUP_KEY, "left_anti")
+    if short.isEmpty():
+        return early
+    late = candidates.where(~is_early).join(as_lookup(short), PRODUCT_GROUP_KEY, "left_semi")
+    return early.unionByName(materialize(late))
+
+
+def balanced_documents(scope: DataFrame, allocation: DataFrame, settings: CorpusSettings) -> DataFrame:
+    """The allocated number of first reviews from each group, packed into documents."""
+    drawn = _earliest_draws(scope, allocation)
+    facts = {"review_count": "review_count", "target_review_count_for_product": "allocated"}
+    parts = numbered_parts(drawn, PRODUCT_GROUP_KEY, ["draw"], {}, crowded_keys(drawn, PRODUCT_GROUP_KEY))
+    return union_all(pack(numbered.where("position <= allocated"), facts, settings) for numbered in parts).selectExpr(
+        "document_id",
+        *PRODUCT_GROUP_KEY,
+        "product_display_name",
+        "document_chunk_number",
+        *facts,
         "sampled_review_count",
         "sampled_review_count / review_count AS sampled_review_ratio",
         "aggregated_text",

@@ -2,6 +2,7 @@
 
 Documents are shuffled once, by id, while they are still whole. Counting terms per document and putting the
 vectors together both reuse that partitioning, so the far more numerous terms move only as partial sums.
+The documents passed in are read several times, so they should be checkpointed or stored.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ from pyspark.sql import functions as F
 from starsift.domain import COHORTS
 from starsift.functions.columns import lift, named, share
 from starsift.functions.text import word_runs
-from starsift.operators.frames import shuffle_tasks
 from starsift.operators.ordering import top_rows
 from starsift.operators.text.preparation import BROAD, TokenPolicy
 from starsift.settings import CorpusSettings, VocabularyLimits
@@ -37,8 +37,8 @@ def _terms(limits: VocabularyLimits) -> Column:
 def _occurrences(documents: DataFrame, limits: VocabularyLimits) -> DataFrame:
     """One row per occurrence of a term, partitioned by document."""
     # Naming the number of tasks keeps Spark from merging them by the size of the documents before they explode.
-    by_document = documents.repartition(shuffle_tasks(documents), "document_id")
-    return by_document.select("document_id", F.explode(_terms(limits)).alias("term"))
+    tasks = max(documents.rdd.getNumPartitions(), documents.sparkSession.sparkContext.defaultParallelism)
+    return documents.repartition(tasks, "document_id").select("document_id", F.explode(_terms(limits)).alias("term"))
 
 
 def top_tokens(tokenised: DataFrame, settings: CorpusSettings) -> DataFrame:

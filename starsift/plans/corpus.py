@@ -78,7 +78,7 @@ class Corpus(Tables):
     def balanced_documents(self) -> DataFrame:
         scope, strata = self.reused("modeling_scope"), self.text_strata
         allocation = sampling.allocate(self.product_groups, strata)
-        return sampling.balanced_documents(scope, allocation, self.crowded_products, self.limits)
+        return sampling.balanced_documents(scope, allocation, self.limits)
 
     @table
     def modeling_corpus(self) -> DataFrame:

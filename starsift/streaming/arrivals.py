@@ -70,4 +70,4 @@ def _rows_per_file(table: DataFrame, file_count: int) -> int:
 
 def _paced(spark: SparkSession, folder: str, batches: int) -> Arrivals:
     delivered = spark.read.option("recursiveFileLookup", True).text(folder).inputFiles()
-    return Arrivals(spark, folder, files_per_batch=max(1, math.ceil(len(delivered) / batches)))
+    return Arrivals(spark, folder, min(math.ceil(len(delivered) / batches) or 1, Arrivals.files_per_batch))

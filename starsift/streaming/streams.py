@@ -25,6 +25,9 @@ from starsift.sources.store import TableStore
 from starsift.streaming.arrivals import Arrivals
 from starsift.streaming.merged_table import MergedTable
 
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 class Stream(ABC):
     """Keeps tables in ``store`` current. Products and rules are read from ``warehouse`` when it starts."""
@@ -108,14 +111,14 @@ class MonthlySignals(Stream):
         admitted = materialize(self.warehouse.filtered_products.select(*PRODUCT_KEY))
         reviews = core.standardise_reviews(arrivals.rows("raw_reviews"))
         cleaned, identity = base.with_compact_identity(base.clean_reviews(reviews, limits))
-        unseen = cleaned.select(*identity, "review_month", "review_text_length").dropDuplicates(identity)
+        unseen = _first_sightings(cleaned, [*identity, "review_month", "review_text_length"])
 
         def count(batch: DataFrame, batch_id: int) -> None:
             counted = batch.groupBy(*PRODUCT_KEY, "review_month").agg(*tallies.counters(limits, self._COUNTERS))
             self.table.upsert(counted.join(admitted, PRODUCT_KEY), batch_id)
 
         with _state_on_disk(self.store.spark):
-            return [arrivals.writer(unseen, self.table.checkpoint_dir).foreachBatch(count).start()]
+            return [arrivals.writer(unseen, self.table.checkpoint_dir).outputMode("update").foreachBatch(count).start()]
 
     def result(self) -> DataFrame:
         return self.table.read().select(
@@ -168,8 +171,18 @@ class IssueCounts(Stream):
         return self.table.read()
 
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+def _first_sightings(stream: DataFrame, key: list[str]) -> DataFrame:
+    """In update mode, each key once, in the batch that first brings it.
+
+    Unlike ``dropDuplicates``, an aggregate combines copies before the shuffle, so a flood of them does not land
+    on one task. The current timestamp is fixed per batch, also when a batch is replayed.
+    """
+    return (
+        stream.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*key)
+        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+        .where("is_new")
+    )
 
 
 @contextlib.contextmanager
