@@ -1,6 +1,6 @@
 """Cohort-balanced sampling, so that a difference between cohorts is not a difference in price or priority.
 
-Budgets are shared out in whole-number arithmetic on decimals, which neither rounds nor overflows.
+Budgets are shared out in whole-number arithmetic on decimals, which is exact at any size.
 """
 
 from __future__ import annotations

@@ -1,10 +1,13 @@
 -- One row for each review and bucket that it matches.
-WITH hits AS (
+WITH texts AS (
+    SELECT text, chr(2) || regexp_replace(text, '[^\pL\pN_]', chr(3) || '\0' || chr(2), 'g') || chr(3) AS fenced
+    FROM (SELECT review_text AS text FROM rule_reviews UNION SELECT title FROM rule_reviews)),
+hits AS (
     SELECT text, bucket_name, list(DISTINCT term_role) AS roles
-    FROM (SELECT review_text AS text FROM rule_reviews UNION SELECT title FROM rule_reviews)
-    JOIN issue_patterns
-      ON CASE WHEN contains(text, phrase)
-              THEN regexp_matches(regexp_replace(' ' || text || ' ', '[^\pL\pN_]', '\0\0', 'g'), pattern) END
+    FROM texts
+    JOIN fenced_terms
+      ON CASE WHEN contains(fenced, phrase)
+              THEN coalesce(contains(fenced[instr(fenced, phrase) + length(phrase):], later_phrase), true) END
     GROUP BY ALL)
 SELECT document_id, review_index, review_text, b.bucket_name, bucket_order, primary_rank,
        list_contains(in_title.roles, 'title') IS TRUE AS title_hit,

@@ -60,6 +60,7 @@ class RiskWeights:
 class WarehouseSettings:
     """Data quality checks, evidence levels and product prioritisation."""
 
+    # The categories for which ingestion expects a review and a metadata delivery.
     categories: tuple[str, ...] = (
         "Home_and_Kitchen",
         "Beauty_and_Personal_Care",
@@ -67,6 +68,7 @@ class WarehouseSettings:
         "Books",
         "Movies_and_TV",
     )
+    # Review dates outside these two are reported as implausible.
     today: date = date(2024, 1, 1)
     earliest_plausible_date: date = date(1995, 1, 1)
     high_price: float = 1000.0
@@ -106,6 +108,7 @@ class CorpusSettings:
     min_group_reviews: int = 25
     reviews_per_document: int = 250
 
+    # What a stratum needs in each cohort to be sampled, and the reviews to draw per cohort over all strata.
     stratum_groups: Quota = Quota(25, 10_000)
     stratum_capacity: Quota = Quota(50_000, 50)
     review_budget: Quota = Quota(2_000_000, 20)
@@ -116,6 +119,7 @@ class CorpusSettings:
     sample_size: int = 400
     sample_seed: int = 42
 
+    # A document with more reviews than the first keeps three blocks of the second.
     clip_above_reviews: int = 140
     clip_block_reviews: int = 40
 
@@ -137,6 +141,7 @@ class TopicSettings:
     pilot_topic_count: int = 12
     seed: int = 42
     max_iterations: int = 400
+    # Fitting stops once an iteration adds less than this fraction to what the model explains.
     tolerance: float = 1e-4
 
     top_term_count: int = 15
@@ -146,17 +151,20 @@ class TopicSettings:
     core_margin: float = 0.03
     low_margin: float = 0.015
 
+    # What a segment needs in each cohort to be reported, and when a topic is concentrated or broad.
     segment_documents: int = 25
     segment_reviews: int = 3_000
     concentrated_hhi: float = 0.25
     broad_segment_count: int = 6
 
+    # What makes a phrase distinctive of a topic.
     phrase_dissatisfied_documents: Quota = Quota(20, 60)
     phrase_documents: Quota = Quota(30, 40)
     phrase_gap: float = 0.015
     top_phrase_count: int = 12
     dominant_family_share: float = 0.40
 
+    # The verdicts on a topic: signal, confidence, exposure, balance and candidacy.
     document_lift: Limits = Limits(1.12, 1.05)
     weight_lift: Limits = Limits(1.08, 1.03)
     insight_lift: Limits = Limits(1.15, 1.08)

@@ -46,7 +46,8 @@ class Arrivals:
         return writer.trigger(availableNow=True) if self.drain else writer
 
     def _reader(self) -> DataStreamReader:
-        return self.spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
+        # By default Spark overlooks a file that arrives with a modification time more than a week behind the newest.
+        return self.spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d")
 
 
 def replay_rows(table: DataFrame, folder: str, batches: int = _REPLAY_BATCHES) -> Arrivals:

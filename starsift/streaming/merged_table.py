@@ -35,11 +35,11 @@ class MergedTable:
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Merge one batch into the table."""
-        prefix = f"batch-{batch_id:010d}-"
+        prefix, changes = f"batch-{batch_id:010d}-", self.merge(rows)
         if (batch_id + 1) % self.snapshot_every:
-            self.store.write(prefix + _CHANGES, self.merge(rows))
+            self.store.write(prefix + _CHANGES, changes)
         else:
-            self.store.write(prefix + _SNAPSHOT, self.merge(union_all([rows, *self._live_parts(before=prefix)])))
+            self.store.write(prefix + _SNAPSHOT, self.merge(union_all([changes, *self._live_parts(before=prefix)])))
 
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""

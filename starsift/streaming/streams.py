@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import contextlib
+import functools
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from typing import Self
@@ -104,7 +105,8 @@ class MonthlySignals(Stream):
 
     @property
     def table(self) -> MergedTable:
-        return MergedTable(self.store.section("monthly_tallies"), lambda rows: tallies.roll_up(rows, ["review_month"]))
+        add_up = functools.partial(tallies.roll_up, by=["review_month"])
+        return MergedTable(self.store.section("monthly_tallies"), add_up, snapshot_every=1)
 
     def start(self, arrivals: Arrivals) -> list[StreamingQuery]:
         limits = self.warehouse.limits

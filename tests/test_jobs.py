@@ -18,7 +18,7 @@ from starsift.queries import text as text_queries
 from starsift.queries import topics as topic_queries
 from starsift.sources.inputs import SCHEMAS
 from starsift.sources.store import TableStore
-from tests.support import SqlTables, assert_same_rows, modification_times, read_input, records, write_inputs
+from tests.support import assert_same_rows, modification_times, read_input, records, write_inputs
 
 # The report behind each dashboard table, and the rows of it that are too weak to show.
 REPORTS = {
@@ -40,11 +40,6 @@ def _break_down(*_) -> None:
     raise RuntimeError("stopped by the test")
 
 
-@pytest.fixture(scope="module")
-def small(small_data_dir) -> SqlTables:
-    return SqlTables(small_data_dir)
-
-
 @pytest.fixture(scope="module")
 def rules_only(small_data_dir, tmp_path_factory) -> str:
     """Inputs without reviews or products, for jobs that have to start from stored tables."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from collections import defaultdict
 from datetime import date
 from pathlib import Path
@@ -56,7 +57,7 @@ def test_a_merged_table_survives_snapshots_and_replayed_batches(spark, tmp_path)
         table.read()
 
     for batch in (0, 0, 1, 1, 2, 3, 3, 4):
-        table.upsert(frame(spark, "k string, n bigint", [("all", 1), (f"only {batch}", 1)]), batch)
+        table.upsert(frame(spark, "k string, n bigint, unmerged string", [("all", 1), (f"only {batch}", 1)]), batch)
     (tmp_path / "batch-0000000005-snapshot").mkdir()
 
     assert dict(table.read().collect()) == {"all": 5, **{f"only {batch}": 1 for batch in range(5)}}
@@ -111,6 +112,7 @@ def test_review_ingest_starts_on_an_empty_folder_and_takes_each_line_once(spark,
     _forget_last_commit(tmp_path / "out/_checkpoint_filtered_reviews")
 
     (folder / "second.jsonl").write_text('{"parent_asin": "P", "timestamp": 0}\n{"parent_asin": "unknown"}')
+    os.utime(folder / "second.jsonl", (1e9, 1e9))
     reviews = records(stream.run(Arrivals(spark, str(tmp_path / "new"))).result())
 
     assert sorted(str(row["review_month"]) for row in reviews) == ["1970-01-01", "None", "None"]

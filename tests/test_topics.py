@@ -16,6 +16,7 @@ from starsift.plans.topics import Topics, pilot
 from starsift.plans.warehouse import Warehouse
 from starsift.settings import Settings, TopicSettings
 from starsift.sources.scratch import materialize
+from starsift.sources.store import TableStore
 from tests.support import records
 
 SETTINGS = TopicSettings()
@@ -166,6 +167,17 @@ def test_the_insight_table_ranks_every_topic_with_dissatisfied_documents(topics)
         assert len((row["top_phrases"] or "").split(", ")) == min(12, row["phrase_count"] or 1)
 
 
+def test_a_stored_model_assigns_documents_as_the_fitted_one_does(spark, topics, corpus, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    for name in ("vocabulary", "topic_model"):
+        store.write(name, getattr(topics, name))
+
+    later = Topics(corpus)
+    later.load(store, "vocabulary", "topic_model")
+
+    assert sorted(later.topic_assignments.collect()) == sorted(topics.topic_assignments.collect())
+
+
 def test_the_pilot_models_only_the_sample(warehouse):
     settings = Settings().override(corpus={"sample_size": 1}, topics={"pilot_topic_count": 3})
     plan = pilot(Corpus(Warehouse(warehouse.inputs, settings)))
