@@ -12,34 +12,38 @@ from pyspark.sql import functions as F
 from starsift.domain import SEGMENT_KEY
 from starsift.functions.columns import let, named
 from starsift.operators.issues.rules import IssueRules
-from starsift.operators.text.preparation import PRODUCT_CAUSE, TokenPolicy, has_tokens, rule_text
+from starsift.operators.text.preparation import WordLists, rule_text
 from starsift.settings import IssueSettings
 
 _DOCUMENT_COLUMNS = ["document_id", *SEGMENT_KEY, "parent_asin", "product_display_name", "sampled_review_count"]
 
 
-def match_documents(cleaned: DataFrame, rules: IssueRules, policy: TokenPolicy, settings: IssueSettings) -> DataFrame:
-    """Each document that says anything about its product, with its ``matches`` and its ``bucket_counts``.
+def matched_reviews(rules: IssueRules, lists: WordLists) -> Column:
+    """For a cleaned document, the index, text and buckets of each review that has anything left to match."""
+    texts = F.transform("reviews", lambda review: rule_text(review, lists))
 
-    One matching review may be an aside, so ``bucket_names`` lists only the buckets that several match.
-    """
-    texts = F.transform("reviews", lambda review: rule_text(review, policy.lists))
-
-    def match_reviews(title_evidence: Column) -> Column:
+    def match_all(title_evidence: Column) -> Column:
         def match(text: Column, at: Column) -> Column:
             fields = {"review_index": at + 1, "review_text": text, "buckets": rules.matches(text, title_evidence)}
             return F.struct(*named(fields))
 
         return F.filter(F.transform(texts, match), lambda review: review["review_text"] != "")
 
+    return let(rules.title_evidence(F.lower("product_display_name")), match_all)
+
+
+def match_documents(documents: DataFrame, matches: Column, rules: IssueRules, settings: IssueSettings) -> DataFrame:
+    """Cleaned documents with their ``matched_reviews`` as ``matches``, and with their ``bucket_counts``.
+
+    One matching review may be an aside, so ``bucket_names`` lists only the buckets that several match.
+    """
     counts = (
         "transform(seen, name -> struct(name AS bucket_name, "
         "bigint(size(filter(matches, review -> array_contains(review.buckets, name)))) AS matched_review_count))"
     )
     passing = f"filter(bucket_counts, bucket -> bucket.matched_review_count >= {settings.min_matching_reviews})"
     return (
-        cleaned.where(has_tokens(policy, PRODUCT_CAUSE))
-        .withColumn("matches", let(rules.title_evidence(F.lower("product_display_name")), match_reviews))
+        documents.withColumn("matches", matches)
         .withColumn("seen", rules.in_display_order(F.flatten("matches.buckets")))
         .selectExpr(*_DOCUMENT_COLUMNS, "size(reviews) AS review_total_count", "matches", f"{counts} AS bucket_counts")
         .selectExpr("*", f"{passing}.bucket_name AS bucket_names")

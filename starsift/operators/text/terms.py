@@ -1,19 +1,19 @@
 """Counting words and word runs: vocabularies, cohort lift and TF-IDF vectors.
 
-Documents are shuffled once, by id, while they are still whole. Counting terms per document and putting the
-vectors together both reuse that partitioning, so the far more numerous terms move only as partial sums.
-The documents passed in are read several times, so they should be checkpointed or stored.
+Documents stay where they are. Terms cross the network only as partial counts, and vectors are built in their
+document's row. The documents passed in are read several times, so they should be checkpointed or stored.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.domain import COHORTS
-from starsift.functions.columns import lift, named, share
+from starsift.functions.columns import computed_once, constant, let, lift, named, share
 from starsift.functions.text import word_runs
 from starsift.operators.ordering import top_rows
 from starsift.operators.text.preparation import BROAD, TokenPolicy
@@ -34,13 +34,6 @@ def _terms(limits: VocabularyLimits) -> Column:
     return word_runs(_term_words("tokens"), limits.shortest, limits.longest)
 
 
-def _occurrences(documents: DataFrame, limits: VocabularyLimits) -> DataFrame:
-    """One row per occurrence of a term, partitioned by document."""
-    # Naming the number of tasks keeps Spark from merging them by the size of the documents before they explode.
-    tasks = max(documents.rdd.getNumPartitions(), documents.sparkSession.sparkContext.defaultParallelism)
-    return documents.repartition(tasks, "document_id").select("document_id", F.explode(_terms(limits)).alias("term"))
-
-
 def top_tokens(tokenised: DataFrame, settings: CorpusSettings) -> DataFrame:
     """The most frequent tokens, ranked; ties go to the token that sorts first."""
     leaders = (
@@ -62,11 +55,11 @@ def frequent_terms(documents: DataFrame, document_count: int, limits: Vocabulary
     fewest = limits.min_documents.of(document_count)
     most = document_count * limits.max_document_percent // 100
     candidates = (
-        _occurrences(documents, limits)
-        .groupBy("document_id", "term")
-        .count()
+        documents.select(_terms(limits).alias("terms"))
+        .selectExpr("explode(map(false, terms, true, array_distinct(terms))) AS (once_each, listed)")
+        .selectExpr("once_each", "explode(listed) AS term")
         .groupBy("term")
-        .agg(*named({"document_frequency": "count(*)", "occurrence_count": "sum(count)"}))
+        .agg(*named({"document_frequency": "count_if(once_each)", "occurrence_count": "count_if(NOT once_each)"}))
         .where(f"document_frequency BETWEEN {fewest} AND {most}")
     )
     return top_rows(candidates, "occurrence_count", "term", limits.max_terms)
@@ -80,10 +73,9 @@ def phrase_vocabulary(tokenised: DataFrame, limits: VocabularyLimits) -> DataFra
 
 def document_phrases(documents: DataFrame, phrases: DataFrame, limits: VocabularyLimits) -> DataFrame:
     """One row per document and vocabulary phrase in it, with the document's other columns."""
-    keep = [name for name in documents.columns if name not in ("document_id", "tokens")]
     known = F.broadcast(phrases.select("phrase"))  # at most ``limits.max_terms`` rows
-    held = documents.select("document_id", *keep, F.explode(F.array_distinct(_terms(limits))).alias("phrase"))
-    return held.join(known, "phrase")
+    held = documents.withColumn("phrase", F.explode(F.array_distinct(_terms(limits))))
+    return held.drop("tokens").join(known, "phrase")
 
 
 def cohort_frequencies() -> list[Column]:
@@ -133,26 +125,25 @@ def vectorise(documents: DataFrame, vocabulary: DataFrame, limits: VocabularyLim
 
     The vector is sparse: ``term_indices`` ascend, and ``term_counts`` and ``weights`` run parallel to them.
     """
-    keep = [name for name in documents.columns if name not in ("document_id", "tokens")]
-    entry = ["term_index", "inverse_document_frequency"]
-    known = F.broadcast(vocabulary.select("term", *entry))  # at most ``limits.max_terms`` rows
-    weighted = "struct(term_index, count, (1 + ln(count)) * inverse_document_frequency AS weight)"
-    entries = (
-        _occurrences(documents, limits)
-        .join(known, "term")
-        .groupBy("document_id", *entry)
-        .count()
-        .groupBy("document_id")
-        .agg(F.expr(f"sort_array(collect_list({weighted})) AS entries"))
-        .selectExpr("*", "sqrt(aggregate(entries.weight, 0D, (total, w) -> total + w * w)) AS norm")
-    )
-    return documents.join(entries, "document_id", "left").selectExpr(
-        "document_id",
-        *keep,
-        "coalesce(entries.term_index, array()) AS term_indices",
-        "coalesce(entries.count, array()) AS term_counts",
-        "coalesce(transform(entries.weight, w -> w / norm), array()) AS weights",
-    )
+    known = vocabulary.toArrow().sort_by("term_index").to_pydict()  # at most ``limits.max_terms`` rows
+    # The counter refuses an empty vocabulary; the empty term stands in for it, as it never occurs.
+    counter = CountVectorizerModel.from_vocabulary(known["term"] or [""], inputCol="terms", outputCol="counted")
+    rarity = constant(known["inverse_document_frequency"], "array<double>")
+    counted = F.unwrap_udt("counted")
+
+    def unit_length(weights: Column) -> Column:
+        norm = F.sqrt(F.aggregate(weights, F.lit(0.0), lambda total, weight: total + weight * weight))
+        return let(norm, lambda length: F.transform(weights, lambda weight: weight / length))
+
+    raw_weights = F.zip_with(counted["indices"], counted["values"], lambda at, count: (1 + F.ln(count)) * rarity[at])
+    vector = {
+        "term_indices": counted["indices"],
+        "term_counts": counted["values"].cast("array<bigint>"),
+        # Spark fails on a Python UDF into whose argument it has copied nested lambdas such as these.
+        "weights": computed_once(let(raw_weights, unit_length)),
+    }
+    with_counts = counter.transform(documents.withColumn("terms", _terms(limits)))
+    return with_counts.withColumns(vector).drop("tokens", "terms", "counted")
 
 
 def vector_entries(vectors: DataFrame, vocabulary: DataFrame) -> DataFrame:

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from starsift.operators.issues import matching, reports, validation
 from starsift.operators.issues.rules import IssueRules
+from starsift.operators.text.preparation import PRODUCT_CAUSE, has_tokens
 from starsift.plans.corpus import Corpus
 from starsift.plans.tables import Tables, table
-from starsift.settings import IssueSettings
 from starsift.sources.inputs import SCHEMAS
 from starsift.sources.scratch import materialize
 from starsift.sources.sheets import read_sheet
@@ -22,10 +22,7 @@ class Issues(Tables):
     def __init__(self, corpus: Corpus) -> None:
         super().__init__(corpus.inputs, corpus.settings)
         self.corpus = corpus
-
-    @property
-    def limits(self) -> IssueSettings:
-        return self.settings.issues
+        self.limits = self.settings.issues
 
     @cached_property
     def rules(self) -> IssueRules:
@@ -37,11 +34,19 @@ class Issues(Tables):
 
     # Matches
 
+    @table
+    def documents(self) -> DataFrame:
+        """The cleaned documents that say anything about their product."""
+        return self.corpus.reused("cleaned_documents").where(has_tokens(self.corpus.token_policy, PRODUCT_CAUSE))
+
+    @cached_property
+    def matched_reviews(self) -> Column:
+        return matching.matched_reviews(self.rules, self.corpus.token_policy.lists)
+
     @table
     def matched_documents(self) -> DataFrame:
-        self.prepare("corpus.cleaned_documents", "corpus.token_policy", "rules")
-        cleaned = self.corpus.reused("cleaned_documents")
-        return materialize(matching.match_documents(cleaned, self.rules, self.corpus.token_policy, self.limits))
+        self.prepare("documents", "matched_reviews")
+        return materialize(matching.match_documents(self.documents, self.matched_reviews, self.rules, self.limits))
 
     @table
     def review_matches(self) -> DataFrame:

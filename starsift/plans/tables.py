@@ -48,7 +48,7 @@ class Tables:
         return self.stored[name].read(name)
 
     def prepare(self, *names: str) -> None:
-        """Work out independent attributes side by side, so that small rule tables do not wait for large jobs."""
+        """Work out independent attributes side by side, so that small steps do not wait for large ones."""
         side_by_side(self.spark, lambda name: operator.attrgetter(name)(self), names)
 
     def reused(self, name: str) -> DataFrame:

@@ -125,11 +125,15 @@ class Topics(Tables):
 
     # Phrases
 
+    @table
+    def phrase_vocabulary(self) -> DataFrame:
+        return self.corpus.reused("phrase_vocabulary")
+
     @table
     def topic_phrase_lift(self) -> DataFrame:
-        tokenised, vocabulary = self.corpus.tokenised(BROAD), self.corpus.phrase_vocabulary
-        lengths = self.corpus.limits.phrases
-        return phrases.phrase_lift(self.assigned_documents, tokenised, vocabulary, lengths, self.limits)
+        tokenised, lengths = self.corpus.tokenised(BROAD), self.corpus.limits.phrases
+        self.prepare("assigned_documents", "phrase_vocabulary")
+        return phrases.phrase_lift(self.assigned_documents, tokenised, self.phrase_vocabulary, lengths, self.limits)
 
     @table
     def topic_phrase_summary(self) -> DataFrame:

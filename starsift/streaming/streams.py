@@ -5,7 +5,7 @@ from __future__ import annotations
 import contextlib
 import functools
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +26,14 @@ from starsift.sources.store import TableStore
 from starsift.streaming.arrivals import Arrivals
 from starsift.streaming.merged_table import MergedTable
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# For state that outgrows memory: keep it in RocksDB, and upload only what a batch changed.
+_LARGE_STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 class Stream(ABC):
@@ -119,7 +125,7 @@ class MonthlySignals(Stream):
             counted = batch.groupBy(*PRODUCT_KEY, "review_month").agg(*tallies.counters(limits, self._COUNTERS))
             self.table.upsert(counted.join(admitted, PRODUCT_KEY), batch_id)
 
-        with _state_on_disk(self.store.spark):
+        with _defaults(self.store.spark, _LARGE_STATE_CONF):
             return [arrivals.writer(unseen, self.table.checkpoint_dir).outputMode("update").foreachBatch(count).start()]
 
     def result(self) -> DataFrame:
@@ -188,13 +194,13 @@ def _first_sightings(stream: DataFrame, key: list[str]) -> DataFrame:
 
 
 @contextlib.contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Give the queries started inside a RocksDB state store, unless the session has chosen its own."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB_STATE_STORE)
+def _defaults(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
+    """Give the queries started inside those settings of ``conf`` that the session has not chosen itself."""
+    unchosen = [key for key in conf if spark.conf.get(key, None) is None]
+    for key in unchosen:
+        spark.conf.set(key, conf[key])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+        for key in unchosen:
+            spark.conf.unset(key)
