@@ -26,19 +26,25 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return functools.reduce(DataFrame.unionByName, frames)
 
 
-def as_lookup(frame: DataFrame) -> DataFrame:
-    """Prepare a table of scalar columns that grows with the data, such as products, for a join with reviews.
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """An inner or semi join with a smaller table that also grows with the data, as of reviews with products.
 
-    The table is computed once and measured. It is broadcast if it fits, and the reviews are then not
-    shuffled at all. Otherwise both sides are shuffled straight into the join, which is the shape in which
-    adaptive execution splits the partition of a best-selling product over many tasks.
+    The lookup, which has scalar columns and no null keys, is computed once and measured. If it fits it is
+    broadcast, and ``rows`` are not shuffled at all. Otherwise adaptive execution splits the hot keys.
     """
-    lookup = materialize(frame)
-    text_bytes = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in lookup.dtypes if kind == "string"]
-    row_bytes = " + ".join([f"{_BYTES_PER_FIELD * len(lookup.columns)}L", *text_bytes])
-    size = lookup.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
-    limit = int(frame.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-    return F.broadcast(lookup) if size <= limit else lookup
+    lookup = materialize(lookup)
+    limit = int(lookup.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+    if _size_in_bytes(lookup) <= limit:
+        return rows.join(F.broadcast(lookup), keys, how)
+    # Spark leaves a hot key whole if a later step could reuse the partitioning. None can reuse one by a struct.
+    key = F.struct(*keys)
+    return rows.join(lookup.withColumn("_key", key).drop(*keys), key == F.col("_key"), how).drop("_key")
+
+
+def _size_in_bytes(table: DataFrame) -> int:
+    text_bytes = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in table.dtypes if kind == "string"]
+    row_bytes = " + ".join([f"{_BYTES_PER_FIELD * len(table.columns)}L", *text_bytes])
+    return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
 
 
 def with_category_facts(rows: DataFrame, *facts: DataFrame) -> DataFrame:

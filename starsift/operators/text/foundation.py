@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starsift.domain import DISSATISFACTION, NEUTRAL, SATISFACTION
 from starsift.functions.columns import computed_once, first_fitting, grade
 from starsift.functions.text import plain_tokens, word_count
-from starsift.operators.frames import as_lookup
+from starsift.operators.frames import join_lookup
 from starsift.settings import CorpusSettings
 
 _TOO_FEW_REVIEWS = "Below product evidence threshold"
@@ -66,7 +66,7 @@ def _tokenised(reviews: DataFrame, segments: DataFrame, settings: CorpusSettings
         "sentiment_cohort": grade("rating", {SATISFACTION: 4, NEUTRAL: 3}, DISSATISFACTION),
     }
     return (
-        reviews.join(as_lookup(segments), "parent_asin")
+        join_lookup(reviews, segments, ["parent_asin"])
         .withColumn("review_text_for_modeling", computed_once(plain_tokens("review_text_clean")))
         .withColumns(derived)
         .selectExpr(*_REVIEW_COLUMNS)

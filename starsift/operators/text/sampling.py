@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starsift.domain import COHORTS, DISSATISFACTION, PRODUCT_GROUP_KEY, SEGMENT_KEY, STRATUM_KEY
 from starsift.functions.columns import first_fitting, hash_order, named
-from starsift.operators.frames import as_lookup, union_all
+from starsift.operators.frames import join_lookup, union_all
 from starsift.operators.ordering import crowded_keys, numbered_parts, running_totals, top_per_group
 from starsift.operators.text.documents import DRAWN_COLUMNS, is_usable, pack, with_draw
 from starsift.settings import CorpusSettings, Quota
@@ -86,7 +86,7 @@ def _earliest_draws(scope: DataFrame, allocation: DataFrame) -> DataFrame:
     Draws are uniform, so the first k of n almost surely lie in the first k/n of their range plus a margin (Meng
     2013). That is checked, and a group that comes up short is taken whole.
     """
-    candidates = with_draw(scope.join(as_lookup(allocation), PRODUCT_GROUP_KEY))
+    candidates = with_draw(join_lookup(scope, allocation, PRODUCT_GROUP_KEY))
     candidates = candidates.select(*DRAWN_COLUMNS, "review_count", "allocated")
     place = "bigint(conv(left(draw, 12), 16, 10)) / pow(16, 12)"
     is_early = F.expr(f"{place} < (allocated + 7 * sqrt(allocated) + 16) / review_count")
@@ -95,7 +95,7 @@ def _earliest_draws(scope: DataFrame, allocation: DataFrame) -> DataFrame:
     short = allocation.join(enough, PRODUCT_GROUP_KEY, "left_anti")
     if short.isEmpty():
         return early
-    late = candidates.where(~is_early).join(as_lookup(short), PRODUCT_GROUP_KEY, "left_semi")
+    late = join_lookup(candidates.where(~is_early), short, PRODUCT_GROUP_KEY, "left_semi")
     return early.unionByName(materialize(late))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starsift.domain import COHORTS
 from starsift.functions.columns import constant, lift, named
-from starsift.operators.frames import as_lookup
+from starsift.operators.frames import join_lookup
 from starsift.operators.text.preparation import WordLists
 from starsift.operators.text.terms import cohort_frequencies, document_phrases
 from starsift.settings import TopicSettings, VocabularyLimits
@@ -28,8 +28,8 @@ def phrase_lift(
         .agg(*named({f"{c.lower()}_documents": f"count_if(sentiment_cohort = '{c}')" for c in COHORTS}))
         .where("dissatisfaction_documents > 0 AND satisfaction_documents > 0")
     )
-    memberships = as_lookup(assigned.select("document_id", "sentiment_cohort", "topic_id"))
-    documents = tokenised.select("document_id", "tokens").join(memberships, "document_id")
+    memberships = assigned.select("document_id", "sentiment_cohort", "topic_id")
+    documents = join_lookup(tokenised.select("document_id", "tokens"), memberships, ["document_id"])
     dissatisfied, satisfied = (f"{cohort.lower()}_document_frequency" for cohort in COHORTS)
     ratio = f"try_divide({dissatisfied}, dissatisfaction_documents)"
     baseline = f"try_divide({satisfied}, satisfaction_documents)"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starsift.domain import PRODUCT_KEY
 from starsift.functions import text
 from starsift.functions.columns import fingerprint, named
-from starsift.operators.frames import as_lookup, union_all, with_category_facts
+from starsift.operators.frames import join_lookup, union_all, with_category_facts
 from starsift.operators.ordering import crowded_keys, numbered_parts
 from starsift.operators.percentiles import Measure, cutoffs
 from starsift.settings import WarehouseSettings
@@ -173,7 +173,7 @@ def review_product_base(reviews: DataFrame, products: DataFrame) -> DataFrame:
         *_PRODUCT_FLAGS,
     )
     added = [name for name in attributes.columns if name not in PRODUCT_KEY]
-    return reviews.join(as_lookup(attributes), PRODUCT_KEY).selectExpr(*reviews.columns, *added)
+    return join_lookup(reviews, attributes, PRODUCT_KEY).selectExpr(*reviews.columns, *added)
 
 
 def product_display_name(title: str) -> Column:

@@ -9,7 +9,7 @@ from starsift.domain import PRODUCT_KEY
 from starsift.functions.columns import named
 from starsift.functions.json_text import string_elements
 from starsift.functions.text import is_blank, strip
-from starsift.operators.frames import as_lookup, union_all
+from starsift.operators.frames import join_lookup, union_all
 
 _RULE_TYPES = ("allow_main", "allow_entity", "exclude_main")
 
@@ -49,8 +49,7 @@ def admit_products(products: DataFrame, policy: DataFrame) -> DataFrame:
 
 def reviews_of(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """The reviews, at rest or streaming, whose product is among ``products``."""
-    kept = reviews.join(as_lookup(products.select(*PRODUCT_KEY)), PRODUCT_KEY, "left_semi")
-    return kept.select(*reviews.columns)
+    return join_lookup(reviews, products.select(*PRODUCT_KEY), PRODUCT_KEY, "left_semi").select(*reviews.columns)
 
 
 def policy_filter_audit(

@@ -18,6 +18,7 @@ from starsift.plans.issues import Issues
 from starsift.plans.warehouse import Warehouse
 from starsift.sources.inputs import Inputs
 from starsift.sources.store import TableStore
+from tests.sketch_checks import check_approximate_cutoffs, check_price_distribution
 from tests.stated_tables import CORPUS_TABLES, WAREHOUSE_TABLES
 from tests.support import SqlTables, assert_same_rows, configured, read_input, write_inputs
 
@@ -136,6 +137,11 @@ def test_corpus_table(shop_corpus, shop_stated, name):
     assert_same_rows(getattr(shop_corpus, name), shop_stated[name])
 
 
+def test_approximate_percentiles(shop, shop_stated):
+    check_price_distribution(shop, shop_stated)
+    check_approximate_cutoffs(shop, shop_stated)
+
+
 def test_issue_classification(shop_corpus, shop_stated):
     issues = Issues(shop_corpus)
     assert_same_rows(issues.document_issues, shop_stated["classify_document_issues"])

@@ -3,53 +3,21 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 
 from starsift.operators.frames import BROADCAST_BYTES_SETTING
 from starsift.operators.warehouse import policy
 from starsift.plans.corpus import Corpus
 from starsift.plans.warehouse import Warehouse
-from tests.support import configured, executed_plan, records
-
-
-def _assert_near_percentile(cutoff: float, values: list[float], percent: int) -> None:
-    assert cutoff in values
-    assert 100 * sum(value <= cutoff for value in values) >= (percent - 1) * len(values)
-    assert 100 * sum(value < cutoff for value in values) <= (percent + 1) * len(values)
+from tests.sketch_checks import check_approximate_cutoffs, check_price_distribution
+from tests.support import configured, executed_plan
 
 
 def test_sketched_prices_are_within_one_percent_of_their_rank(warehouse, stated):
-    prices = defaultdict(list)
-    for product in records(stated["filtered_products"]):
-        prices[product["category_name"]].append(product["price_amount"])
-
-    distribution = records(warehouse.price_distribution)
-
-    assert len(distribution) == len(prices)
-    for row in distribution:
-        own = prices[row["category_name"]]
-        positive = [price for price in own if price]
-        assert (row["product_count"], row["max_price_amount"]) == (len(own), max(positive))
-        assert (row["missing_price_count"], row["non_positive_price_count"]) == (own.count(None), own.count(0))
-        for percent in (5, 25, 50, 75, 95):
-            _assert_near_percentile(row[f"price_p{percent:02}"], positive, percent)
+    check_price_distribution(warehouse, stated)
 
 
 def test_approximate_cutoffs_are_within_one_percent_of_their_rank(warehouse, stated):
-    values = defaultdict(list)
-    for product in records(stated["product_measures"]):
-        values[product["category_name"], "price_amount"] += [product.pop("price_amount")] * product["review_count"]
-        for measure, value in product.items():
-            values[product["category_name"], measure] += [value] * (product["review_count"] >= 250)
-
-    cutoffs = records(warehouse.approx_category_cutoffs)
-
-    assert len(cutoffs) == 11 * len({category for category, _ in values})
-    for row in cutoffs:
-        own = values[row["category_name"], row["measure"]]
-        own = [price for price in own if price] if row["measure"] == "price_amount" else own
-        assert row["value_count"] == len(own)
-        _assert_near_percentile(row["cutoff"], own, row["percentile"])
+    check_approximate_cutoffs(warehouse, stated)
 
 
 def test_products_are_broadcast_if_small_and_a_hot_product_is_split_if_not(spark):
@@ -68,7 +36,9 @@ def test_products_are_broadcast_if_small_and_a_hot_product_is_split_if_not(spark
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
     }
     with configured(spark, too_large):
-        assert "skew=true" in executed_plan(policy.reviews_of(reviews, products))
+        kept = policy.reviews_of(reviews, products)
+        assert "skew=true" in executed_plan(kept)
+        assert "skew=true" in executed_plan(kept.groupBy(*kept.columns).count())
 
 
 def test_a_profile_reads_only_its_columns_and_joins_only_partial_results(warehouse):

@@ -8,8 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from starsift.domain import ACTIONABLE_PRIORITIES, COHORTS, MONITOR, PRICE_BANDS
 from starsift.functions.linalg import nonnegative_least_squares
-from starsift.operators.topics import evaluation, model
+from starsift.operators.topics import evaluation, model, reports
 from starsift.operators.topics.factorisation import factorise
 from starsift.plans.corpus import Corpus
 from starsift.plans.topics import Topics, pilot
@@ -17,7 +18,7 @@ from starsift.plans.warehouse import Warehouse
 from starsift.settings import Settings, TopicSettings
 from starsift.sources.scratch import materialize
 from starsift.sources.store import TableStore
-from tests.support import records
+from tests.support import SqlTables, assert_same_rows, records
 
 SETTINGS = TopicSettings()
 
@@ -135,7 +136,7 @@ def test_the_sweep_describes_models_within_their_error_bounds(topics):
     assert list(sweep[15].values())[3:] == pytest.approx(expected)
 
 
-def test_a_cause_view_has_its_own_model_without_remedy_talk(corpus):
+def test_a_cause_view_has_its_own_model_without_remedy_talk(corpus, data_dir):
     plan = Topics(corpus, "product_cause")
 
     evidence = records(plan.cause_topic_evidence)
@@ -144,13 +145,40 @@ def test_a_cause_view_has_its_own_model_without_remedy_talk(corpus):
     assert left_out and not left_out & {word for row in records(plan.vocabulary) for word in row["term"].split()}
     documents = corpus.modeling_texts.where("sentiment_cohort = 'Dissatisfaction' AND product_cause_text != ''")
     assert sum(row["document_count"] for row in evidence) == documents.count()
-    exposure = records(plan.topic_exposure)
-    lifts = {(row["topic_id"], row["dimension"], row["segment"]): row["share_lift"] for row in exposure}
-    for row in evidence:
-        premium = lifts.get((row["topic_id"], "premium", "Premium"))
-        assert row["premium_share_lift"] == premium
-        assert row["priority_share_lift"] == lifts.get((row["topic_id"], "issue_priority_level", "Priority review"))
-        assert (row["premium_exposure_type"] == "Balanced") == (premium is None or 0.92 < premium < 1.08)
+    fitted = {"topic_model": plan.topic_model.toArrow(), "topic_assignments": plan.topic_assignments.toArrow()}
+    expected = records(SqlTables(data_dir, **fitted)["topic_evidence"])
+    assert_same_rows(evidence, [{"text_view": "product_cause", **row} for row in expected])
+
+
+def test_reports_on_assignments_large_enough_for_segments_to_be_eligible(spark, data_dir):
+    draw, rows = np.random.default_rng(2), []
+    # Topic 2 has only dissatisfied documents, topic 3 only satisfied ones, and topic 4 none.
+    for number, topic in enumerate(draw.choice(4, size=3000, p=[0.6, 0.3, 0.05, 0.05]).tolist()):
+        weights = draw.random(5) * 0.05 + 0.05 * (np.arange(5) == topic)
+        rows.append(
+            {
+                "document_id": str(number),
+                "sentiment_cohort": COHORTS[(topic if topic > 1 else number) % 2],
+                "price_band": PRICE_BANDS[draw.integers([5, 2, 1, 5][topic])],
+                "issue_priority_level": draw.choice([MONITOR, *ACTIONABLE_PRIORITIES], p=[0.5, 0.06, 0.44]),
+                "sampled_review_count": int(draw.integers(25, 251)),
+                "topic_weights": weights.tolist(),
+                "topic_id": topic,
+                "topic_strength": weights.max(),
+            }
+        )
+    table = pa.Table.from_pylist(rows)
+    stated = SqlTables(data_dir, topic_assignments=table, topic_model=pa.table({"topic_id": range(5)}))
+    assigned = spark.createDataFrame(table)
+
+    segments = reports.topic_segments(assigned, SETTINGS)
+
+    assert len(stated["topic_segments"]["is_segment_reporting_eligible"].unique()) == 2
+    assert len(stated["topic_breadth"]["breadth_type"].unique()) == 3
+    assert_same_rows(segments, stated["topic_segments"])
+    assert_same_rows(reports.topic_breadth(segments, SETTINGS), stated["topic_breadth"])
+    assert_same_rows(reports.cohort_lift(assigned), stated["topic_cohort_lift"])
+    assert_same_rows(reports.topic_exposure(assigned), stated["topic_exposure"])
 
 
 def test_the_insight_table_ranks_every_topic_with_dissatisfied_documents(topics):
