@@ -96,6 +96,11 @@ def word_count(text: Column | str) -> Column:
     return F.size(words(text))
 
 
+def starts_with_digit(word: Column) -> Column:
+    """Whether ``word`` starts with 0-9, told by its sort position: ':' is the character after '9'."""
+    return (word < ":") & (word >= "0")
+
+
 def is_listed(word: Column, listed: Collection[str]) -> Column:
     """Whether ``word`` is one of ``listed``."""
     return word.isin(sorted(listed)) if listed else F.lit(False)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starsift.domain import REVIEW_SEPARATOR, SEGMENT_KEY
 from starsift.functions.cleaning import Rewrite, clean_words
 from starsift.functions.columns import constant
-from starsift.functions.text import is_listed, without, words
+from starsift.functions.text import is_listed, starts_with_digit, without, words
 from starsift.operators.text.documents import is_usable
 from starsift.settings import CorpusSettings
 from starsift.sources.inputs import rule_rows
@@ -81,7 +81,7 @@ class TokenPolicy:
 
         def is_kept(word: Column) -> Column:
             is_long_enough = (F.length(word) >= _MIN_TOKEN_LENGTH) | is_listed(word, short)
-            is_number = (word < ":") & word.rlike(r"\A[0-9]+\z")
+            is_number = starts_with_digit(word) & word.rlike(r"\A[0-9]+\z")
             return is_long_enough & ~is_listed(word, unwanted) & ~is_number
 
         return F.filter(F.transform(F.split(text, " "), base_form), is_kept)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starsift.domain import COHORTS
 from starsift.functions.columns import computed_once, constant, let, lift, named, share
-from starsift.functions.text import word_runs
+from starsift.functions.text import starts_with_digit, word_runs
 from starsift.operators.ordering import top_rows
 from starsift.operators.text.preparation import BROAD, TokenPolicy
 from starsift.settings import CorpusSettings, VocabularyLimits
@@ -24,10 +24,7 @@ _MIN_TERM_WORD_LENGTH = 3
 
 def _term_words(tokens: Column | str) -> Column:
     """The tokens that terms are made of: neither very short nor starting with a digit."""
-    return F.filter(
-        tokens,
-        lambda token: (F.length(token) >= _MIN_TERM_WORD_LENGTH) & ((token >= ":") | (token < "0")),
-    )
+    return F.filter(tokens, lambda token: (F.length(token) >= _MIN_TERM_WORD_LENGTH) & ~starts_with_digit(token))
 
 
 def _terms(limits: VocabularyLimits) -> Column:
@@ -54,6 +51,7 @@ def frequent_terms(documents: DataFrame, document_count: int, limits: Vocabulary
     """The most frequent terms among those that are neither too rare nor too common to tell documents apart."""
     fewest = limits.min_documents.of(document_count)
     most = document_count * limits.max_document_percent // 100
+    # Listing a document's terms twice, with and without repeats, gives both counts from one aggregation.
     candidates = (
         documents.select(_terms(limits).alias("terms"))
         .selectExpr("explode(map(false, terms, true, array_distinct(terms))) AS (once_each, listed)")
