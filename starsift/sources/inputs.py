@@ -39,6 +39,7 @@ SCHEMAS = {
 }
 
 MAX_RULES = 100_000
+_FEW_SPLITS = 3
 
 
 @dataclass(frozen=True)
@@ -53,12 +54,13 @@ class Inputs:
 
 
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Share out a table with too few splits to occupy half the cores, ahead of heavy work on each row.
+    """Share out a table of very few splits over the idle cores, ahead of heavy work on each row.
 
-    Large tables are returned as they are.
+    Any larger table is returned as it is: it is parallel enough, and a hot key must not gather its rows.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *keys) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    is_narrow = scan.rdd.getNumPartitions() <= min(_FEW_SPLITS, cores // 2)
+    return scan.repartition(cores, *keys) if is_narrow else scan
 
 
 def rule_rows(rules: DataFrame) -> list[Row]:

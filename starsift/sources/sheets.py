@@ -15,6 +15,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def write_sheet(rows: DataFrame, path: str, blank_columns: Sequence[str] = ()) -> None:
@@ -25,7 +26,9 @@ def write_sheet(rows: DataFrame, path: str, blank_columns: Sequence[str] = ()) -
 
 def read_sheet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The text columns of ``schema`` from a sheet. They are found by header, among any others, in any order."""
-    sheet = spark.read.options(**_DIALECT, multiLine=True).csv(path)
+    # With a null marker that never occurs, an empty cell is null while a quoted empty text stays ''.
+    sheet = spark.read.options(**_DIALECT, multiLine=True, nullValue="\0").csv(path)
+    sheet = sheet.toDF(*[name.lstrip(_BYTE_ORDER_MARK) for name in sheet.columns])
     wanted = StructType.fromDDL(schema).names
     if "cohort_role" not in sheet.columns:
         # A sheet that comes straight from a sample names the cohort as the documents do.

@@ -62,7 +62,8 @@ def warehouse(spark, data_dir) -> Warehouse:
 @pytest.fixture(scope="session")
 def corpus(warehouse) -> Corpus:
     plan = Corpus(warehouse)
-    plan.reused("review_documents")
+    for name in ("modeling_scope", "review_documents", "cleaned_documents"):
+        plan.reused(name)
     return plan
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 from typing import Any
@@ -14,6 +15,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from starsift.plans.tables import Tables
 from starsift.queries import sql
 from starsift.sources.inputs import SCHEMAS
 
@@ -79,6 +81,23 @@ def records(table: DataFrame | pa.Table | Sequence[Mapping[str, Any]]) -> list[d
     return table.to_pylist() if isinstance(table, pa.Table) else [dict(row) for row in table]
 
 
+def results(plan: Tables, names: Sequence[str]) -> dict[str, Future[pa.Table]]:
+    """The named tables of a plan, computed side by side. A failure surfaces where its table is asked for."""
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(getattr(plan, name).toArrow) for name in names}
+
+
+def _are_identical(actual: pa.Table, expected: pa.Table) -> bool:
+    """A quick way to accept large tables that need no tolerance."""
+    if actual.column_names != expected.column_names:
+        return False
+    order = [(name, "ascending") for name in actual.column_names]
+    return all(
+        left.equals(right.cast(left.type) if pa.types.is_timestamp(right.type) else right)
+        for left, right in zip(actual.sort_by(order).columns, expected.sort_by(order).columns)
+    )
+
+
 def _plain(value: Any) -> Any:
     if isinstance(value, datetime):
         return value.replace(tzinfo=None)
@@ -98,6 +117,9 @@ def _agree(left: Any, right: Any) -> bool:
 
 def assert_same_rows(actual: Any, expected: Any) -> None:
     """The same columns and rows, in any row order; floats may differ in their last digits."""
+    actual = actual.toArrow() if isinstance(actual, DataFrame) else actual
+    if isinstance(actual, pa.Table) and isinstance(expected, pa.Table) and _are_identical(actual, expected):
+        return
     found, wanted = (
         sorted(({name: _plain(value) for name, value in row.items()} for row in records(table)), key=_order)
         for table in (actual, expected)

@@ -13,7 +13,7 @@ from starsift.queries import ingestion, streams
 from starsift.sources.inputs import Inputs
 from starsift.sources.store import TableStore
 from tests.stated_tables import CORPUS_TABLES, ISSUE_TABLES, TOPIC_TABLES
-from tests.support import SqlTables, assert_same_rows, write_inputs
+from tests.support import SqlTables, assert_same_rows, results, write_inputs
 
 
 @pytest.fixture(scope="module")
@@ -26,14 +26,14 @@ def nothing(spark, tmp_path_factory) -> Corpus:
 def test_corpus_and_issue_tables(nothing):
     stated, issues = SqlTables(nothing.inputs.folder), Issues(nothing)
     for plan, names in [(nothing, CORPUS_TABLES), (issues, ISSUE_TABLES)]:
-        for name in names:
-            assert_same_rows(getattr(plan, name), stated[name])
+        for name, table in results(plan, names).items():
+            assert_same_rows(table.result(), stated[name])
 
 
 def test_topic_tables(nothing):
     topics = Topics(nothing)
-    for name in [*TOPIC_TABLES, "topic_model", "topic_assignments", "topic_insight_table", "cause_topic_evidence"]:
-        assert getattr(topics, name).collect() == [], name
+    names = [*TOPIC_TABLES, "topic_model", "topic_assignments", "topic_insight_table", "cause_topic_evidence"]
+    assert [name for name, table in results(topics, names).items() if len(table.result())] == []
     assert sorted(map(tuple, topics.topic_count_sweep.collect())) == [(k, 0, *[None] * 6) for k in (10, 12, 15, 18)]
 
 

@@ -142,7 +142,7 @@ def test_business_signals_at_dashboard_volumes(spark, rules):
 
 
 def test_sheets_keep_quotes_commas_line_breaks_and_padding(spark, tmp_path):
-    rows = [("power", 'The "Best", 2', "a\\b", " TRUE ", None, 'one,\n"two"'), (None, None, None, None, None, "x")]
+    rows = [("power", 'The "Best", 2', "a\\b", " TRUE ", None, 'one,\n"two"'), ("", None, None, None, None, "x")]
     table = frame(spark, SCHEMAS["match_labels"], rows)
 
     write_sheet(table.select(*reversed(table.columns)), str(tmp_path / "sheet"), ["extra"])
@@ -159,7 +159,7 @@ def _label_by_hand(folder, sample: str, verdict_column: str) -> tuple[str, list[
     assert {row[verdict_column] + row["validation_note"] for row in rows} == {""}
     for row in rows:
         row |= {verdict_column: "false" if row["sample_rank"] == "1" else "TRUE", "validation_note": 'a,\n"b"'}
-    with (folder / "labelled.csv").open("w", newline="", encoding="utf-8") as sheet:
+    with (folder / "labelled.csv").open("w", newline="", encoding="utf-8-sig") as sheet:
         writer = csv.DictWriter(sheet, rows[0])
         writer.writeheader()
         writer.writerows(rows)

@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 import random
 from collections.abc import Iterator
+from concurrent.futures import Future
 
 import pytest
 
@@ -20,7 +21,7 @@ from starsift.sources.inputs import Inputs
 from starsift.sources.store import TableStore
 from tests.sketch_checks import check_approximate_cutoffs, check_price_distribution
 from tests.stated_tables import CORPUS_TABLES, WAREHOUSE_TABLES
-from tests.support import SqlTables, assert_same_rows, configured, read_input, write_inputs
+from tests.support import SqlTables, assert_same_rows, configured, read_input, results, write_inputs
 
 CLUSTER_LIKE = {
     CROWDED_ROWS_SETTING: 100,
@@ -47,6 +48,8 @@ SENTENCES = [
     "My televisions show 3d advertisements<br />at 1440p.",
     "The courier left the parcels in the rain.",
 ]
+# One product has phrases that no other has, and cleaning leaves nothing of another's reviews.
+OWN_WORDING = {7: "Echo tone echo tone echo 3d tone 4ever.", 8: "12 34 56 78 90 amp quot nbsp 1st"}
 ODD_REVIEW_VALUES = {
     "asin": [None, ""],
     "parent_asin": [None, "", "p0", "no metadata"],
@@ -88,7 +91,7 @@ def _reviews() -> Iterator[dict]:
             "parent_asin": f"P{product}",
             "user_id": f"U{draw.randrange(10**6)}",
             "rating": float(draw.choice([1, 1, 1, 1, 2, 5] if product == 0 else [1, 2, 3, 4, 5, 5])),
-            "text": "12 34 56 78 90 amp quot nbsp 1st" if product == 8 else " ".join(draw.sample(SENTENCES, 2)),
+            "text": OWN_WORDING.get(product, " ".join(draw.sample(SENTENCES, 2))),
             "timestamp_ms": 1_600_000_000_000 + draw.randrange(4) * 2_600_000_000,
             "helpful_vote": draw.choice([1, 2] if product == 0 else [0, 3]),
             "verified_purchase": draw.random() < 0.85,
@@ -126,15 +129,15 @@ def shop_corpus(shop) -> Corpus:
     return plan
 
 
-@pytest.mark.parametrize("name", WAREHOUSE_TABLES)
-def test_warehouse_table(shop, shop_stated, name):
-    assert len(shop_stated[name]) > 0
-    assert_same_rows(getattr(shop, name), shop_stated[name])
+@pytest.fixture(scope="module")
+def computed(shop, shop_corpus) -> dict[str, Future]:
+    return results(shop, WAREHOUSE_TABLES) | results(shop_corpus, CORPUS_TABLES)
 
 
-@pytest.mark.parametrize("name", CORPUS_TABLES)
-def test_corpus_table(shop_corpus, shop_stated, name):
-    assert_same_rows(getattr(shop_corpus, name), shop_stated[name])
+@pytest.mark.parametrize("name", WAREHOUSE_TABLES + CORPUS_TABLES)
+def test_table(computed, shop_stated, name):
+    assert len(shop_stated[name]) > 0
+    assert_same_rows(computed[name].result(), shop_stated[name])
 
 
 def test_approximate_percentiles(shop, shop_stated):

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from concurrent.futures import Future
+
 import pyarrow as pa
 import pytest
 
 from starsift.plans.issues import Labels
 from starsift.queries import quality, sql, streams
 from tests.stated_tables import CORPUS_TABLES, ISSUE_TABLES, LABEL_TABLES, TOPIC_TABLES, WAREHOUSE_TABLES
-from tests.support import SqlTables, assert_same_rows
+from tests.support import SqlTables, assert_same_rows, results
 
 
 @pytest.fixture(scope="module")
@@ -17,29 +19,25 @@ def stated_on_model(data_dir, topics) -> SqlTables:
     return SqlTables(data_dir, **fitted)
 
 
-@pytest.mark.parametrize("name", WAREHOUSE_TABLES)
-def test_warehouse_table(warehouse, stated, name):
-    assert_same_rows(getattr(warehouse, name), stated[name])
+@pytest.fixture(scope="module")
+def computed(warehouse, corpus, topics, issues) -> dict[str, Future[pa.Table]]:
+    return (
+        results(warehouse, WAREHOUSE_TABLES)
+        | results(corpus, CORPUS_TABLES)
+        | results(topics, TOPIC_TABLES)
+        | results(issues, ISSUE_TABLES)
+        | results(Labels(warehouse.inputs), LABEL_TABLES)
+    )
 
 
-@pytest.mark.parametrize("name", CORPUS_TABLES)
-def test_corpus_table(corpus, stated, name):
-    assert_same_rows(getattr(corpus, name), stated[name])
+@pytest.mark.parametrize("name", WAREHOUSE_TABLES + CORPUS_TABLES + ISSUE_TABLES + LABEL_TABLES)
+def test_table(computed, stated, name):
+    assert_same_rows(computed[name].result(), stated[name])
 
 
 @pytest.mark.parametrize("name", TOPIC_TABLES)
-def test_topic_table(topics, stated_on_model, name):
-    assert_same_rows(getattr(topics, name), stated_on_model[name])
-
-
-@pytest.mark.parametrize("name", ISSUE_TABLES)
-def test_issue_table(issues, stated, name):
-    assert_same_rows(getattr(issues, name), stated[name])
-
-
-@pytest.mark.parametrize("name", LABEL_TABLES)
-def test_label_table(warehouse, stated, name):
-    assert_same_rows(getattr(Labels(warehouse.inputs), name), stated[name])
+def test_topic_table(computed, stated_on_model, name):
+    assert_same_rows(computed[name].result(), stated_on_model[name])
 
 
 def test_modeling_corpus(corpus, stated):
