@@ -77,6 +77,7 @@ class IssueRules:
 
     @classmethod
     def read(cls, issue_buckets: DataFrame, issue_terms: DataFrame) -> IssueRules:
+        """The rules in the two rule tables. Terms of a bucket that is not listed are ignored."""
         terms: dict[str, dict[str, list[Term]]] = defaultdict(lambda: defaultdict(list))
         for row in rule_rows(issue_terms):
             terms[row.bucket_name][row.term_role].append(Term(row.phrase, row.later_phrase))
@@ -88,6 +89,7 @@ class IssueRules:
 
     @property
     def names(self) -> list[str]:
+        """The bucket names in display order."""
         return [bucket.name for bucket in self.buckets]
 
     def _where(self, test: Callable[[Bucket], Column]) -> Column:

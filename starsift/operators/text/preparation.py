@@ -44,6 +44,7 @@ class WordLists:
 
     @classmethod
     def read(cls, token_lists: DataFrame) -> WordLists:
+        """The lists in a table of one row per list and word."""
         by_name: dict[str, set[str]] = {}
         for row in rule_rows(token_lists):
             by_name.setdefault(row.list_name, set()).add(row.token)
@@ -67,6 +68,7 @@ class TokenPolicy:
 
     @classmethod
     def read(cls, token_forms: DataFrame, token_lists: DataFrame) -> TokenPolicy:
+        """The policy that the two rule tables describe."""
         return cls({row.token: row.base_form for row in rule_rows(token_forms)}, WordLists.read(token_lists))
 
     def tokens(self, text: Column, view: str) -> Column:

@@ -34,6 +34,7 @@ class Corpus(Tables):
 
     @cached_property
     def crowded_products(self) -> Column | None:
+        """A condition for the products with too many reviews for one task, if there are any."""
         return crowded_keys(self.warehouse.reused("product_tallies"), ["parent_asin"], "review_count")
 
     @table

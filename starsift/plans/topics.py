@@ -62,6 +62,7 @@ class Topics(Tables):
 
     @cached_property
     def topic_matrix(self) -> np.ndarray:
+        """Topics by terms: from the stored model if there is one, else newly fitted."""
         if "topic_model" in self.stored:
             return model.topic_matrix(self.topic_model)
         return self._factorise(self.limits.topic_count)[0].topics

@@ -34,7 +34,10 @@ SCOPE_TABLES = tuple(f"{scope}_scope" for scope in scopes.SCOPES)
 
 
 class Warehouse(Tables):
-    """Reads ``raw_reviews``, ``raw_products`` and ``category_policy``."""
+    """Reads ``raw_reviews``, ``raw_products`` and ``category_policy``.
+
+    What each table holds is described at the operator that derives it.
+    """
 
     layouts = {
         **dict.fromkeys(["core_reviews", "review_base", "review_product_base"], REVIEW_LAYOUT),

@@ -10,8 +10,10 @@ from starsift.sources.inputs import Inputs
 
 
 def warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A warehouse plan with the default settings."""
     return Warehouse(Inputs(spark, data_dir))
 
 
 def corpus(spark: SparkSession, data_dir: str) -> Corpus:
+    """A corpus plan with the default settings."""
     return Corpus(warehouse(spark, data_dir))
