@@ -5,8 +5,9 @@ from __future__ import annotations
 import functools
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from starsift.sources.scratch import materialize
 
@@ -26,25 +27,66 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return functools.reduce(DataFrame.unionByName, frames)
 
 
+def unused_name(frame: DataFrame, stem: str) -> str:
+    """A name for a working column that none of the frame's columns has, in any case."""
+    taken = {name.lower() for name in frame.columns}
+    while stem.lower() in taken:
+        stem += "_"
+    return stem
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a checkpointed or stored table is measured to be small enough to send to every executor."""
+    limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+    row_bytes = sum(_bytes(table[field.name], field.dataType) for field in table.schema)
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+
+
+def _bytes(value: Column, kind: DataType) -> Column:
+    size = F.lit(_BYTES_PER_FIELD).cast("bigint")
+    if isinstance(kind, StringType | BinaryType):
+        return size + F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(kind, StructType):
+        return size + sum(_bytes(value[field.name], field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        return F.coalesce(F.aggregate(value, size, lambda total, item: total + _bytes(item, kind.elementType)), size)
+    return size
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """An inner or semi join with a smaller table that also grows with the data, as of reviews with products.
+    """A join with a smaller table that also grows with the data, as of reviews with products.
 
-    The lookup, which has scalar columns and no null keys, is computed once and measured. If it fits it is
-    broadcast, and ``rows`` are not shuffled at all. Otherwise adaptive execution splits the hot keys.
+    The lookup, which has no null keys, is computed once and measured. If it fits it is broadcast, and ``rows``
+    are not shuffled at all. Otherwise adaptive execution splits the hot keys.
     """
     lookup = materialize(lookup)
-    limit = int(lookup.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-    if _size_in_bytes(lookup) <= limit:
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
     # Spark leaves a hot key whole if a later step could reuse the partitioning. None can reuse one by a struct.
     key = F.struct(*keys)
     return rows.join(lookup.withColumn("_key", key).drop(*keys), key == F.col("_key"), how).drop("_key")
 
 
-def _size_in_bytes(table: DataFrame) -> int:
-    text_bytes = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in table.dtypes if kind == "string"]
-    row_bytes = " + ".join([f"{_BYTES_PER_FIELD * len(table.columns)}L", *text_bytes])
-    return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+class Lookup:
+    """A table keyed by its first column, computed and measured once, and then joined like ``join_lookup``.
+
+    Rows find their entry by an expression, so they need no key column, and a null key finds the null entry.
+    """
+
+    def __init__(self, table: DataFrame) -> None:
+        self.table = materialize(table)
+
+    @functools.cached_property
+    def _is_small(self) -> bool:
+        return fits_broadcast(self.table)
+
+    def join(self, rows: DataFrame, key: Column, how: str = "inner") -> DataFrame:
+        """``rows`` with the other columns of the entry for ``key``; semi and anti joins add none."""
+        own_key, *values = self.table.columns
+        name = unused_name(rows, "_key")
+        entries = self.table.select(F.struct(F.col(own_key).alias("key")).alias(name), *values)
+        entries = F.broadcast(entries) if self._is_small else entries
+        return rows.join(entries, F.struct(key.alias("key")) == F.col(name), how).drop(name)
 
 
 def with_category_facts(rows: DataFrame, *facts: DataFrame) -> DataFrame:

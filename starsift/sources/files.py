@@ -19,6 +19,12 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a full URI, which means the same on every machine and to every client."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = _locate(spark, path)
@@ -49,15 +55,21 @@ def write_json(spark: SparkSession, path: str, value: Any) -> None:
         stream.close()
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """A small JSON document; ``None`` if it is missing or its writer was stopped halfway."""
-    file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
+    if not exists(spark, path):
         return None
-    stream = file_system.open(location)
     try:
-        return json.loads(stream.readAllBytes())
+        return json.loads(read_bytes(spark, path))
     except json.JSONDecodeError:
         return None
-    finally:
-        stream.close()

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-import tempfile
 import threading
 import uuid
 
@@ -19,15 +17,13 @@ _choosing_folder = threading.Lock()
 def checkpoint_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave the setting out; it gets a temporary folder.
+    Where that is unset, the folder lies in the SQL warehouse, which all executors share as well.
     """
     context = spark.sparkContext
     with _choosing_folder:
         if context.getCheckpointDir() is None:
-            shared = spark.conf.get(CHECKPOINT_SETTING, None)
-            if not shared and not re.fullmatch(r"local(\[.*\])?", context.master):
-                raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-            context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="starsift-"))
+            in_warehouse = child(spark.conf.get("spark.sql.warehouse.dir"), "_checkpoints")
+            context.setCheckpointDir(spark.conf.get(CHECKPOINT_SETTING, None) or in_warehouse)
         return context.getCheckpointDir()
 
 
