@@ -36,3 +36,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once, into a reliable checkpoint, for results that are read several times."""
     checkpoint_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def scratch_table(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table, for results that feed the next turn of a loop.
+
+    A checkpoint inherits the size estimate of its plan, which every join multiplies. After some turns, planning with
+    such numbers takes longer than the job. A table has its true size.
+    """
+    folder = scratch_folder(frame.sparkSession)
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
