@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.sources.scratch import materialize
+from starsift.sources.scratch import scratch_table
+
+LINKS_PER_TASK = 500_000
 
 
 def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
@@ -16,24 +22,41 @@ def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_new", column)).drop("_old", "_new")
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """``node`` and ``label`` for the nodes that the columns ``left`` and ``right`` link to another one.
+def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+    """``node`` and ``label`` for the nodes that the columns ``left`` and ``right`` link.
 
-    All nodes of a component get the same one of them as their label. In each step every node takes the name of the
-    first, in a new hash order, among itself and its neighbours, and nodes of one name merge. The graph shrinks by a
-    constant factor in expectation, so even long chains need only logarithmically many steps.
+    All nodes of a component get the same one of them as their label. In each step the links are dealt evenly to tasks,
+    each of which finds the components of its own. Every node takes the first name, in a new hash order, that any task
+    offers it, and nodes of one name merge. The graph shrinks by a constant factor in expectation, so even long chains
+    need only logarithmically many steps.
     """
-    links, steps = materialize(links.select("left", "right").where("left <> right")), []
-    while not links.isEmpty():
-        seed = len(steps)
-        first = f"if(xxhash64(left, {seed}) < xxhash64(right, {seed}), left, right)"
-        offers = links.selectExpr("explode(array(left, right)) AS node", f"{first} AS name")
-        names = materialize(offers.groupBy("node").agg(F.expr(f"min_by(name, xxhash64(name, {seed})) AS label")))
-        merged = relabel(relabel(links, "left", names), "right", names).where("left <> right")
+    links, steps = scratch_table(links.select("left", "right")), []
+    while tasks := -(-links.count() // links_per_task):
+        ranked = links.select("*", *[F.xxhash64(end, F.lit(len(steps))).alias(f"{end}_rank") for end in links.columns])
+        offers = ranked.repartition(tasks).mapInArrow(_local_names, "node bigint, name bigint, rank bigint")
+        steps.append(scratch_table(offers.groupBy("node").agg(F.min_by("name", "rank").alias("label"))))
+        if tasks == 1:
+            break
+        merged = relabel(relabel(links, "left", steps[-1]), "right", steps[-1]).where("left <> right")
         ordered = merged.selectExpr("least(left, right) AS left", "greatest(left, right) AS right")
-        links = materialize(ordered.distinct())
-        steps.append(names)
+        links = scratch_table(ordered.distinct())
     labels = steps.pop() if steps else links.toDF("node", "label")
     while steps:
-        labels = relabel(steps.pop(), "label", labels)
+        labels = scratch_table(relabel(steps.pop(), "label", labels))
     return labels
+
+
+def _local_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each node of a task's links, the lowest-ranked node that they connect it to."""
+    if not (batches := list(batches)):
+        return
+    left, right, left_ranks, right_ranks = (column.to_numpy() for column in pa.concat_batches(batches).columns)
+    ranks, first, ends = np.unique(np.concatenate([left_ranks, right_ranks]), return_index=True, return_inverse=True)
+    nodes, ends, roots = np.concatenate([left, right])[first], ends.reshape(2, -1), np.arange(len(ranks))
+    while ends.size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+        ends = roots[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    yield pa.record_batch({"node": nodes, "name": nodes[roots], "rank": ranks[roots]})

@@ -23,12 +23,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.columns import named
 from starsift.llm.batches import each_row, map_texts, to_batches
 from starsift.llm.components import connected_components, relabel
 from starsift.llm.keys import digest, or_empty, uniform
 from starsift.llm.order_minhash import ROUNDING_ROOM, OrderMinHash, labelled
 from starsift.operators.frames import Lookup
-from starsift.sources.scratch import materialize
+from starsift.sources.scratch import materialize, scratch_table
 
 _LINKS = pa.schema([("left", pa.int64()), ("right", pa.int64())])
 _PIVOT_GROWTH = 16
@@ -112,27 +113,37 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
 
 def _merges(members: DataFrame, texts: DataFrame, method: OrderMinHash) -> Iterator[DataFrame]:
     """The relabellings that, one after another, lead from nodes to their components."""
-    members, pivots = members.withColumn("component", F.col("node")), 1
+    pivots = 1
+    members = _open_buckets(members.withColumn("component", F.col("node")), pivots)
     while not members.isEmpty():
-        marked = _with_pivots(members, pivots)
-        labels = materialize(connected_components(_aligned(_candidates(marked), texts, method)))
+        labels = connected_components(_aligned(_candidates(members), texts, method))
         yield labels
-        members = _unsettled(relabel(marked.where("NOT is_pivot").drop("is_pivot"), "component", labels))
-        if not members.isEmpty():
-            open_nodes = Lookup(members.select("node", "component").distinct())
-            texts = materialize(open_nodes.join(texts.select("node", "text"), F.col("node")))
-            members = _unsettled(members.join(_able_to_link(texts, method), "node", "left_semi"))
         pivots *= _PIVOT_GROWTH
+        members = _open_buckets(relabel(members.where("NOT is_pivot"), "component", labels), pivots)
+        if members.isEmpty():
+            return
+        open_nodes = Lookup(members.select("node", "component").distinct())
+        texts = materialize(open_nodes.join(texts.select("node", "text"), F.col("node")))
+        members = _open_buckets(members.join(_able_to_link(texts, method), "node", "left_semi"), pivots)
 
 
-def _with_pivots(members: DataFrame, pivots: int) -> DataFrame:
-    """Mark about ``pivots`` members of each bucket: its most central one, and others by lot."""
+def _open_buckets(members: DataFrame, pivots: int) -> DataFrame:
+    """The members of the buckets that span several components.
+
+    ``is_pivot`` marks about ``pivots`` of each bucket: its most central member, and others by lot.
+    """
+    members = materialize(members.drop("is_pivot"))
     # The lot lies below 1 and so only breaks ties. All buckets break them alike, and then ask for the same pairs.
     lot = uniform("node")
-    centre = F.max_by("node", F.col("centrality") - lot)
-    buckets = members.groupBy("bucket").agg(centre.alias("centre"), F.count("*").alias("size"))
+    facts = {
+        "is_open": "min(component) < max(component)",
+        "centre": F.max_by("node", F.col("centrality") - lot),
+        "size": "count(*)",
+    }
+    buckets = members.groupBy("bucket").agg(*named(facts)).where("is_open")
     is_pivot = (F.col("node") == F.col("centre")) | (lot * F.col("size") < float(pivots - 1))
-    return Lookup(buckets).join(members, F.col("bucket")).select(*members.columns, is_pivot.alias("is_pivot"))
+    marked = Lookup(buckets).join(members, F.col("bucket")).select(*members.columns, is_pivot.alias("is_pivot"))
+    return scratch_table(marked)
 
 
 def _candidates(marked: DataFrame) -> DataFrame:
@@ -162,13 +173,6 @@ def _aligned(candidates: DataFrame, texts: DataFrame, method: OrderMinHash) -> D
     return candidates.select("left", "right", "left_text", "right_text").mapInArrow(align, "left bigint, right bigint")
 
 
-def _unsettled(members: DataFrame) -> DataFrame:
-    """The members of the buckets that span several components."""
-    members = materialize(members)
-    spans = members.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("is_open"))
-    return materialize(Lookup(spans.where("is_open").select("bucket")).join(members, F.col("bucket"), "left_semi"))
-
-
 def _able_to_link(texts: DataFrame, method: OrderMinHash) -> DataFrame:
     """The nodes of which enough labelled k-mers occur in other components. No alignment can match any other k-mer."""
     hashes = map_texts(lambda text: labelled(method.kmers(text)).view(np.int64), pa.list_(pa.int64()), "text")
