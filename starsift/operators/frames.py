@@ -13,6 +13,7 @@ from starsift.sources.scratch import materialize
 
 BROADCAST_BYTES_SETTING = "spark.starsift.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+_BROADCASTS_PER_HEAP = 128
 
 _BYTES_PER_FIELD = 16
 
@@ -35,11 +36,21 @@ def unused_name(frame: DataFrame, stem: str) -> str:
     return stem
 
 
+def broadcast_bytes(frame: DataFrame) -> int:
+    """The most that the session lets starsift send to every executor.
+
+    Broadcasts are built and kept in the application's own heap, often many at a time, so a small heap lowers the
+    default.
+    """
+    spark = frame.sparkSession
+    affordable = spark._jvm.java.lang.Runtime.getRuntime().maxMemory() // _BROADCASTS_PER_HEAP
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(min(affordable, _DEFAULT_BROADCAST_BYTES))))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a checkpointed or stored table is measured to be small enough to send to every executor."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
     row_bytes = sum(_bytes(table[field.name], field.dataType) for field in table.schema)
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_bytes(table)
 
 
 def _bytes(value: Column, kind: DataType) -> Column:
