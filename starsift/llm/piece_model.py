@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
+
 from sentencepiece import sentencepiece_model_pb2 as schema
-from tokenizers import AddedToken, Regex, Tokenizer, decoders, models, normalizers
+from tokenizers import AddedToken, Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
 from starsift.llm.word_encoding import SPACE_MARKER
 
@@ -42,6 +44,8 @@ def build_tokenizer(proto: schema.ModelProto) -> Tokenizer:
     is_unigram = proto.trainer_spec.model_type == schema.TrainerSpec.UNIGRAM
     tokenizer = Tokenizer(_unigram(proto) if is_unigram else _byte_pairs(proto))
     tokenizer.normalizer = normalizers.Replace(" ", SPACE_MARKER)
+    if is_unigram:
+        tokenizer.pre_tokenizer = _name_breaker(proto)
     tokenizer.add_tokens([AddedToken(piece, normalized=True) for piece in pieces_of_type(proto, "USER_DEFINED")])
     steps = [decoders.Replace(SPACE_MARKER, " "), decoders.ByteFallback(), decoders.Fuse()]
     tokenizer.decoder = decoders.Sequence(steps)
@@ -57,6 +61,22 @@ def _unigram(proto: schema.ModelProto) -> models.Unigram:
     return models.Unigram(scores, unknown, proto.trainer_spec.byte_fallback)
 
 
+def _name_breaker(proto: schema.ModelProto) -> pre_tokenizers.Split:
+    """Cuts the name of a special piece where no ordinary piece could reach across.
+
+    A low score alone does not do, since a name with unknown characters is spelled at an even lower one.
+    """
+    ordinary = pieces_of_type(proto, "NORMAL", "USER_DEFINED")
+    spanned = {piece[at - 1 : at + 1] for piece in ordinary for at in range(1, len(piece))}
+    heads = {
+        name: f"{re.escape(name[:at])}(?={re.escape(name[at:])})"
+        for name in pieces_of_type(proto, "UNKNOWN", "CONTROL", "BYTE")
+        for at in range(1, len(name))
+        if name[at - 1 : at + 1] not in spanned
+    }
+    return pre_tokenizers.Split(Regex("|".join(heads.values()) or "(?!)"), "merged_with_previous")
+
+
 def _byte_pairs(proto: schema.ModelProto) -> models.BPE:
     """The file lists no merges: any two neighbours merge if that gives a piece, the highest score first."""
     normal = pieces_of_type(proto, "NORMAL")
