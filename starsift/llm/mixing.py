@@ -57,7 +57,8 @@ def plan_mix(docs: DataFrame, weights: Weights, mix: Mix = Mix()) -> DataFrame:
     ones too, cost nothing and get the whole part of their source's copies. Rows of equal id, source and text are
     rounded together, like one long document. Other columns are ignored, and no rows give no rows.
     """
-    return Lookup(_copies(docs, weights, mix)).join(_sized(docs).select("document"), F.col("document")).select(
+    sized = materialize(_sized(docs))
+    return Lookup(_copies(sized, weights, mix)).join(sized.select("document"), F.col("document")).select(
         "document.doc_id",
         "size",
         "source_size",
@@ -71,8 +72,8 @@ def plan_mix(docs: DataFrame, weights: Weights, mix: Mix = Mix()) -> DataFrame:
 def mixed(docs: DataFrame, weights: Weights, mix: Mix = Mix()) -> DataFrame:
     """Each row of ``docs`` as often as ``plan_mix`` says, with all its columns, whatever their names."""
     copies = unused_name(docs, "_copies")
-    taken = _copies(docs, weights, mix).where("copies > 0").select("document", F.col("copies").alias(copies))
-    joined = Lookup(taken).join(docs, document_key("source"))
+    taken = _copies(_sized(docs), weights, mix).where("copies > 0")
+    joined = Lookup(taken.select("document", F.col("copies").alias(copies))).join(docs, document_key("source"))
     return joined.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(copies)
 
 
@@ -80,11 +81,11 @@ def _sized(docs: DataFrame) -> DataFrame:
     return docs.select(document_key("source").alias("document"), word_count(or_empty("text")).alias("size"))
 
 
-def _copies(docs: DataFrame, weights: Weights, mix: Mix) -> DataFrame:
+def _copies(sized: DataFrame, weights: Weights, mix: Mix) -> DataFrame:
     """One row per distinct document."""
     if mix.fan_in < 2:
         raise ValueError("At least two documents must meet in a node")
-    units = materialize(_sized(docs).groupBy("document", "size").agg(F.sum("size").alias("words")))
+    units = materialize(sized.groupBy("document", "size").agg(F.sum("size").alias("words")))
     sources, leaves = _sources(units, weights, mix)
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     undecided = sources.join(units, F.col("document.source")).select(

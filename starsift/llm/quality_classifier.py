@@ -68,27 +68,23 @@ def fit_document_model(
 ) -> DocumentModel:
     """Fit on a repeatable sample of at most ``sample_size`` labelled documents.
 
-    ``labels`` has ``doc_id`` and ``quality``, 1 for good and 0 for bad. Other labels and null ids are ignored, and
+    ``labels`` has an integer ``doc_id`` and ``quality``, 1 for good and 0 for bad. Other rows are ignored, and
     a document with several labels takes their mean. Without examples of both kinds there is nothing to learn: the
     model then finds no evidence in any text, and every document is kept.
     """
-    labelled = materialize(
-        labels.where(F.col("quality").isin(0, 1))
-        .groupBy("doc_id")
-        .agg(F.avg("quality").alias("label"))
-        .join(docs.select("doc_id").distinct(), "doc_id")
-    )
+    verdicts = labels.where("quality IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.avg("quality"))
+    labelled = materialize(Lookup(verdicts).join(docs.select("doc_id"), F.col("doc_id")).distinct())
     draw = uniform("doc_id")
-    sample = Lookup(labelled.where(draw * labelled.count() < sample_size))
+    sample = dict(labelled.where(draw * labelled.count() < sample_size).orderBy(draw).take(sample_size))
+    # As a list, the ids reach the scan, which then skips the texts of row groups that hold none of them.
     rows = (
-        sample.join(docs.select("doc_id", "text"), F.col("doc_id"))
-        .select("doc_id", "label", map_texts(text_features, pa.list_(pa.float64()), "text").alias("features"))
+        docs.where(f"doc_id IN ({', '.join(f'{doc_id:d}' for doc_id in sample) or 'NULL'})")
+        .select("doc_id", map_texts(text_features, pa.list_(pa.float64()), "text").alias("features"))
         .distinct()
         .orderBy(draw, "features")
-        .limit(sample_size)
-        .collect()
+        .take(sample_size)
     )
-    targets = np.array([row.label for row in rows])
+    targets = np.array([sample[row.doc_id] for row in rows])
     if len(set(targets)) < 2:
         return DocumentModel(np.zeros(_FEATURE_COUNT), 0.0, 0.5)
     slopes, intercept = fit_logistic(np.array([row.features for row in rows]), targets, penalty=penalty)
