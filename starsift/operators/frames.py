@@ -93,11 +93,22 @@ class Lookup:
 
     def join(self, rows: DataFrame, key: Column, how: str = "inner") -> DataFrame:
         """``rows`` with the other columns of the entry for ``key``; semi and anti joins add none."""
-        own_key, *values = self.table.columns
-        name = unused_name(rows, "_key")
-        entries = self.table.select(F.struct(F.col(own_key).alias("key")).alias(name), *values)
-        entries = F.broadcast(entries) if self._is_small else entries
-        return rows.join(entries, F.struct(key.alias("key")) == F.col(name), how).drop(name)
+        return _join_by(rows, key, self.table, how, "broadcast" if self._is_small else "merge")
+
+
+def join_row_facts(rows: DataFrame, key: Column, facts: DataFrame, how: str = "inner") -> DataFrame:
+    """Like ``Lookup.join``, for narrow ``facts`` about rows or small groups, which grow in step with the rows.
+
+    Both sides are shuffled at every size. The facts are then hashed, so that wide rows need not be sorted.
+    """
+    return _join_by(rows, key, facts, how, "shuffle_hash")
+
+
+def _join_by(rows: DataFrame, key: Column, table: DataFrame, how: str, strategy: str) -> DataFrame:
+    own_key, *values = table.columns
+    name = unused_name(rows, "_key")
+    entries = table.select(F.struct(F.col(own_key).alias("key")).alias(name), *values)
+    return rows.join(entries.hint(strategy), F.struct(key.alias("key")) == F.col(name), how).drop(name)
 
 
 def with_category_facts(rows: DataFrame, *facts: DataFrame) -> DataFrame:
