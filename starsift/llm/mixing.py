@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.llm.keys import document_key, or_empty, uniform, word_count
-from starsift.operators.frames import Lookup, union_all, unused_name
+from starsift.operators.frames import Lookup, join_row_facts, union_all, unused_name
 from starsift.sources.scratch import materialize
 
 Weights = Mapping[str | None, float]
@@ -58,7 +58,7 @@ def plan_mix(docs: DataFrame, weights: Weights, mix: Mix = Mix()) -> DataFrame:
     rounded together, like one long document. Other columns are ignored, and no rows give no rows.
     """
     sized = materialize(_sized(docs))
-    return Lookup(_copies(sized, weights, mix)).join(sized.select("document"), F.col("document")).select(
+    return join_row_facts(sized.select("document"), F.col("document"), _copies(sized, weights, mix)).select(
         "document.doc_id",
         "size",
         "source_size",
@@ -73,7 +73,7 @@ def mixed(docs: DataFrame, weights: Weights, mix: Mix = Mix()) -> DataFrame:
     """Each row of ``docs`` as often as ``plan_mix`` says, with all its columns, whatever their names."""
     copies = unused_name(docs, "_copies")
     taken = _copies(_sized(docs), weights, mix).where("copies > 0")
-    joined = Lookup(taken.select("document", F.col("copies").alias(copies))).join(docs, document_key("source"))
+    joined = join_row_facts(docs, document_key("source"), taken.select("document", F.col("copies").alias(copies)))
     return joined.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(copies)
 
 

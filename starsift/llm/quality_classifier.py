@@ -22,7 +22,7 @@ from starsift.functions.columns import named
 from starsift.llm.batches import map_texts
 from starsift.llm.keys import document_key, uniform
 from starsift.llm.logistic import fit_logistic, logit, sigmoid
-from starsift.operators.frames import Lookup
+from starsift.operators.frames import Lookup, join_row_facts
 from starsift.sources.scratch import materialize
 
 # Characters whose share of a text is a feature: capitals, digits, spaces, line feeds and each punctuation mark.
@@ -117,7 +117,7 @@ def without_poor_documents(
 ) -> DataFrame:
     """The rows of ``docs`` that ``score_documents`` keeps, with all their columns, whatever their names."""
     rejected = _posteriors(docs, model, host, path).where(F.col("quality") < threshold)
-    return Lookup(rejected.select("document").distinct()).join(docs, _placed_document(host, path), "left_anti")
+    return join_row_facts(docs, _placed_document(host, path), rejected.select("document").distinct(), "left_anti")
 
 
 def _placed_document(host: str, path: str) -> Column:
