@@ -1,7 +1,7 @@
 """Removing lines that many documents share, such as menus, footers and licence notes, with SQL functions only.
 
-Lines are counted as digests. The texts themselves are shuffled only if the list of dropped positions is too large to
-broadcast, and then once, as whole documents.
+Lines are counted as digests. The texts themselves are shuffled once, as whole documents, to meet the positions that they
+lose.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.columns import computed_once
 from starsift.llm.keys import WHITESPACE, ascii_lower, digest, document_key, or_empty
-from starsift.operators.frames import Lookup, unused_name
+from starsift.operators.frames import Lookup, join_row_facts, unused_name
 from starsift.sources.scratch import materialize
 
 MIN_CHARS = 40
@@ -42,8 +42,8 @@ def without_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docume
 def _rewritten(docs: DataFrame, min_chars: int, min_documents: int) -> tuple[DataFrame, str]:
     """``docs`` with one more column, a struct of the results, and the name of that column."""
     dropped, lines, result = (unused_name(docs, stem) for stem in ("_dropped", "_lines", "_result"))
-    positions = Lookup(_dropped_positions(docs, min_chars, min_documents).toDF("document", dropped))
-    joined = positions.join(docs, document_key(), "left")
+    positions = _dropped_positions(docs, min_chars, min_documents).toDF("document", dropped)
+    joined = join_row_facts(docs, document_key(), positions, "left")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
     remaining = F.array_join(F.transform(kept, lambda position: F.col(lines)[position]), "\n")
     outcome = F.struct(

@@ -17,7 +17,8 @@ FOOTER = "All rights reserved by the Café Éclair 🙂"
 def test_the_sample_documents_agree_with_sql_and_need_no_python(spark, data_dir):
     result = queries.shared_line_removal(spark, data_dir)
     assert_same_rows(result, stated(data_dir, sql.SHARED_LINE_REMOVAL))
-    assert not any(word in executed_plan(result) for word in ("Python", "Arrow", "hashpartitioning"))
+    plan = executed_plan(result)
+    assert "ShuffledHashJoin" in plan and not any(word in plan for word in ("Python", "Arrow", "Sort"))
 
 
 def test_both_limits_count_exactly_and_only_ascii_is_normalised(spark):
