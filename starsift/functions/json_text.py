@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Collection
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -25,9 +26,6 @@ _SCALAR_SPELLINGS = {
     "boolean": r"true|false",
 }
 
-# What a value that was no JSON string can look like once Spark has written it out again.
-_RESPELLED = r'\A(?:[\[{"]|0\z|-?[0-9]+\.[0-9E-]+\z)'
-
 _PUNCTUATION = re.compile(r"[ \t\r\n]*[{:,}][ \t\r\n]*")
 
 
@@ -65,33 +63,53 @@ def scalar(text: Column, data_type: str) -> Column:
     return F.when(text.rlike(rf"\A(?:{_SCALAR_SPELLINGS[data_type]})\z"), text.try_cast(data_type))
 
 
-def may_be_respelled(value: Column) -> Column:
-    """Whether a string from ``from_json`` may differ from the source, as 12.5 does from ``12.50``."""
-    return value.rlike(_RESPELLED)
+def is_other_than_string(value: Column) -> Column:
+    """Whether a variant is neither a string nor null, so that its spelling, as of ``12.50``, is lost."""
+    return ~F.schema_of_variant(value).isin("STRING", "VOID")
+
 
+def may_have_lost_digits(value: Column) -> Column:
+    """Whether a variant holds a number anywhere that had to be rounded to a double."""
+    return F.schema_of_variant(value).rlike("DOUBLE|VARIANT")
 
-def members_as_written(objects: Column) -> Column:
-    """For valid JSON objects, a map from each top-level key to the exact source text of its last value.
 
-    Spark cannot give the source text, so this runs in Python; pass null for rows that do not need it.
+def members(text: Column, as_json: Collection[str]) -> Column:
+    """If ``text`` is exactly one valid JSON object, a map from each top-level key to its last value; else null.
+
+    Strings are decoded unless their key is in ``as_json``, and other values keep their source text. Spark can give
+    neither that text nor read numbers of any length, so this runs in Python; pass null for rows that do not need it.
     """
-    return F.arrow_udf(_members_of_batch, MapType(StringType(), StringType()))(objects)
 
+    def of_batch(texts: pa.Array) -> pa.Array:
+        decoder = json.JSONDecoder(parse_int=len, parse_float=len, parse_constant=_refuse)
+        found = [None if text is None else _members(text, decoder, as_json) for text in texts.to_pylist()]
+        return pa.array(found, pa.map_(pa.string(), pa.string()))
+
+    return F.arrow_udf(of_batch, MapType(StringType(), StringType()))(F.make_valid_utf8(text))
 
-def _members_of_batch(objects: pa.Array) -> pa.Array:
-    decoder = json.JSONDecoder()
-    members = [None if text is None else _members(text, decoder) for text in objects.to_pylist()]
-    return pa.array(members, pa.map_(pa.string(), pa.string()))
 
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")
 
-def _members(text: str, decoder: json.JSONDecoder) -> list[tuple[str, str]]:
-    members = {}
+
+def _members(text: str, decoder: json.JSONDecoder, as_json: Collection[str]) -> list[tuple[str, str | None]] | None:
+    try:
+        if not isinstance(decoder.decode(text), dict):
+            return None
+    except (ValueError, RecursionError):
+        return None
+    found = {}
     at = _PUNCTUATION.match(text).end()
     while text.startswith('"', at):
         key, at = decoder.raw_decode(text, at)
         start = _PUNCTUATION.match(text, at).end()
-        _, end = decoder.raw_decode(text, start)
-        # An escaped lone surrogate is valid in JSON but not in UTF-8.
-        members[key.encode(errors="replace").decode()] = text[start:end]
+        value, end = decoder.raw_decode(text, start)
+        spelled = value if isinstance(value, str) and key not in as_json else text[start:end]
+        found[_encodable(key)] = None if value is None else _encodable(spelled)
         at = _PUNCTUATION.match(text, end).end()
-    return list(members.items())
+    return list(found.items())
+
+
+def _encodable(text: str) -> str:
+    """An escaped lone surrogate is valid in JSON but not in UTF-8."""
+    return text.encode(errors="replace").decode()

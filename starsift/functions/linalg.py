@@ -12,8 +12,8 @@ import pyarrow as pa
 # Every summand lies in [-1, 1], so 64-bit sums have room for eight billion documents.
 FIXED_POINT_UNIT = 2.0**30
 
-_MAX_SWEEPS = 500
-_SETTLED_STEP = 1e-9
+_MAX_SWEEPS = 100_000
+_OPTIMALITY_TOLERANCE = 1e-9
 
 
 def _fixed_point(values: np.ndarray) -> np.ndarray:
@@ -48,19 +48,20 @@ def cross_products(weights: np.ndarray) -> np.ndarray:
 def nonnegative_least_squares(gram: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """For each column b of ``targets``, the x >= 0 that minimises x.gram.x / 2 - b.x.
 
-    Coordinate descent runs on all columns at once; each drops out as soon as it has settled.
+    Coordinate descent runs on all columns at once; each drops out as soon as it is optimal, which it is when no
+    coordinate can move downhill any further. If one never gets there, that is an error and not a result.
     """
     solution, descent = np.zeros_like(targets), targets.copy()
-    unsettled = np.arange(targets.shape[1])
+    unsettled, axes = np.arange(targets.shape[1]), np.flatnonzero(gram.diagonal() > 0)
     for _ in range(_MAX_SWEEPS):
         x, slope = solution[:, unsettled], descent[:, unsettled]
-        for axis in np.flatnonzero(gram.diagonal() > 0):
+        for axis in axes:
             step = np.maximum(slope[axis] / gram[axis, axis], -x[axis])
             x[axis] += step
             slope -= gram[:, axis, None] * step
-        has_moved = np.abs(x - solution[:, unsettled]).max(axis=0) > _SETTLED_STEP
         solution[:, unsettled], descent[:, unsettled] = x, slope
-        unsettled = unsettled[has_moved]
+        possible_steps = np.maximum(slope[axes] / gram.diagonal()[axes, None], -x[axes])
+        unsettled = unsettled[np.abs(possible_steps).max(axis=0, initial=0) > _OPTIMALITY_TOLERANCE]
         if not unsettled.size:
-            break
-    return solution
+            return solution
+    raise ArithmeticError(f"{unsettled.size} least-squares problems are not solved after {_MAX_SWEEPS} sweeps")

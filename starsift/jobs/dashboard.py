@@ -4,22 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from starsift.jobs.issues import classify
+from starsift.operators.issues.all_reviews import threshold_losses
 from starsift.operators.issues.reports import with_bucket_labels
 from starsift.plans.issues import Issues, Labels
-from starsift.session import side_by_side
 from starsift.sources.store import TableStore
 
 
-def publish(issues: Issues, labels: Labels, checkpoint: TableStore, target: TableStore) -> DataFrame:
-    """Replace the ten dashboard tables in ``target``, and return their row counts.
+def publish(issues: Issues, labels: Labels, target: TableStore) -> DataFrame:
+    """Replace the ten dashboard tables in ``target``, all or none, and return their row counts.
 
-    Documents are only classified if ``checkpoint`` does not hold a classification yet.
+    ``issues`` should start from a stored classification, which all the reports read.
     """
-    classify(issues, checkpoint)
     contents = {
         "bucket_dictionary": issues.bucket_dictionary,
-        "scope_quality": issues.issue_coverage,
+        "scope_quality": issues.issue_coverage.withColumns(threshold_losses(issues.settings)),
         "validation_quality": labels.bucket_precision,
         "false_negative_quality": labels.false_negative_rates,
         "bucket_overview": issues.bucket_overview,
@@ -31,5 +29,5 @@ def publish(issues: Issues, labels: Labels, checkpoint: TableStore, target: Tabl
     }
     prefix = f"{issues.settings.corpus.category.lower()}_nlp_"
     tables = {prefix + name: with_bucket_labels(rows, issues.bucket_dictionary) for name, rows in contents.items()}
-    side_by_side(target.spark, lambda name: target.write(name, tables[name]), tables)
+    target.write_all(tables)
     return target.row_counts(tables)

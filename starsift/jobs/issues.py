@@ -22,12 +22,27 @@ SAMPLES = tuple(_LABEL_COLUMNS)
 def classify(issues: Issues, store: TableStore, overwrite: bool = False) -> DataFrame:
     """Store the matches and their summaries as a checkpoint, and return each document with its issues.
 
-    A complete checkpoint is loaded instead of matching again, unless ``overwrite`` is set.
+    A checkpoint made from the same inputs, rules and settings is loaded instead, unless ``overwrite`` is set.
     """
-    issues.resume(store, *MATCH_TABLES, *SUMMARY_TABLES, overwrite=overwrite)
+    issues.resume(
+        store,
+        *MATCH_TABLES,
+        *SUMMARY_TABLES,
+        built_on=issues.basis,
+        overwrite=overwrite,
+        shared=["matched_documents"],
+        rules=issues.rules_version,
+    )
     return issues.document_issues
 
 
+def load_classification(issues: Issues, store: TableStore) -> None:
+    """Report on the checkpoint in ``store``, whichever reviews it was made from. Its rules must be today's."""
+    if any(store.facts(name).get("rules") != issues.rules_version for name in MATCH_TABLES):
+        raise ValueError(f"{store.root} holds no classification by the current issue rules")
+    issues.load(store, *MATCH_TABLES, *SUMMARY_TABLES)
+
+
 def write_sample_sheet(issues: Issues, store: TableStore, sample: str) -> DataFrame:
     """Write one of ``SAMPLES`` as a CSV sheet with empty columns for the verdicts, and return the sample."""
     rows = issues.reused(sample)

@@ -1,28 +1,44 @@
-"""The topic study: one model for each view of the text, fitted side by side and compared."""
+"""The topic study: one model for each view of the text, fitted side by side and compared.
+
+A run keeps whatever an earlier one finished from the same inputs and settings, and redoes the rest.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 from starsift.operators.frames import union_all
-from starsift.operators.text.preparation import VIEWS
+from starsift.operators.text.preparation import BROAD, VIEWS
 from starsift.plans.corpus import Corpus
+from starsift.plans.tables import digest
 from starsift.plans.topics import Topics
 from starsift.session import side_by_side
 from starsift.sources.store import TableStore
 
 
 def run(corpus: Corpus, store: TableStore, overwrite: bool = False) -> DataFrame:
-    """Store the cleaned documents and each view's model and assignments, and return one row per view.
+    """Store the cleaned documents, each view's model and assignments, and the report on the broad topics.
 
-    Whatever an earlier run finished is kept, not fitted again, unless ``overwrite`` is set.
+    Returns one row per view. ``overwrite`` redoes finished work as well.
     """
-    corpus_version = corpus.resume(store, "cleaned_documents", overwrite=overwrite)
+    basis = _store_documents(corpus, store, overwrite)
+    return union_all(side_by_side(store.spark, lambda view: _study(corpus, store, view, basis).model_summary, VIEWS))
+
+
+def report(corpus: Corpus, store: TableStore) -> DataFrame:
+    """Do and store only the part of the study that the report on the broad topics needs, and return that report."""
+    return _study(corpus, store, BROAD, _store_documents(corpus, store)).topic_driver_report
+
+
+def _store_documents(corpus: Corpus, store: TableStore, overwrite: bool = False) -> str:
+    version = corpus.resume(store, "cleaned_documents", built_on=corpus.basis, overwrite=overwrite)
+    return digest(version, corpus.inputs.rule_content("token_forms", "token_lists"), corpus.settings.topics)
 
-    def study(view: str) -> DataFrame:
-        topics, section = Topics(corpus, view), store.section(view)
-        model_version = topics.resume(section, "vocabulary", "topic_model", built_on=corpus_version)
-        topics.resume(section, "assigned_documents", built_on=model_version)
-        return topics.model_summary
 
-    return union_all(side_by_side(store.spark, study, VIEWS))
+def _study(corpus: Corpus, store: TableStore, view: str, basis: str) -> Topics:
+    topics, section = Topics(corpus, view), store.section(view)
+    model_version = topics.resume(section, "vocabulary", "topic_model", "topic_fit", built_on=basis)
+    assignment_version = topics.resume(section, "assigned_documents", built_on=model_version)
+    if view == BROAD:
+        topics.resume(store, "topic_driver_report", built_on=assignment_version)
+    return topics

@@ -60,7 +60,7 @@ STAGES = {
     "signals": [("monthly_category_signals", "verified_rating_behavior", "product_risk_signals")],
     "priorities": [
         ("product_risk_ranking", "product_standing", "content_assessment"),
-        ("product_issue_priority", "product_priority_basis", "product_content_gaps"),
+        ("product_issue_priority", "product_priority_basis", "product_content_gaps", "product_content_basis"),
     ],
     "reporting": [REPORTING_TABLES],
 }
@@ -82,7 +82,18 @@ MAIN_TABLES = (
     *REPORTING_TABLES,
 )
 
-_PROGRESS = "_finished_stages.json"
+ALL_TABLES = tuple(name for steps in STAGES.values() for step in steps for name in step)
+
+
+def _progress(store: TableStore) -> files.Journal:
+    """The ``next_stage`` of the last build, null once it is complete, and what that build was ``built_on``."""
+    return files.Journal(store.spark, store.path("_progress"))
+
+
+def is_complete(store: TableStore) -> bool:
+    """Whether a build ran to its end, and none has been started since."""
+    progress = _progress(store).latest()
+    return progress is not None and progress["next_stage"] is None
 
 
 def load_stages(warehouse: Warehouse, store: TableStore, before: str | None = None) -> None:
@@ -103,14 +114,14 @@ def build_stage(warehouse: Warehouse, store: TableStore, stage: str) -> None:
 def build(warehouse: Warehouse, store: TableStore, first_stage: str | None = None) -> DataFrame:
     """Run all stages from ``first_stage`` on, and return the row counts of the main tables.
 
-    Left to itself it continues an interrupted build at the stage that failed, and otherwise starts afresh.
+    Left to itself it continues an interrupted build of the same inputs at the stage that failed, and otherwise starts
+    afresh.
     """
-    stages, progress = list(STAGES), store.path(_PROGRESS)
-    if first_stage is None:
-        finished = files.read_json(store.spark, progress) or []
-        first_stage = next((stage for stage in stages if stage not in finished), stages[0])
-    for position in range(stages.index(first_stage), len(stages)):
-        files.write_json(store.spark, progress, stages[:position])
-        build_stage(warehouse, store, stages[position])
-    files.write_json(store.spark, progress, stages)
+    stages, progress, basis = list(STAGES), _progress(store), warehouse.basis
+    last = progress.latest() or {}
+    interrupted = last["next_stage"] if last.get("built_on") == basis else None
+    for stage in stages[stages.index(first_stage or interrupted or stages[0]) :]:
+        progress.add({"next_stage": stage, "built_on": basis})
+        build_stage(warehouse, store, stage)
+    progress.add({"next_stage": None, "built_on": basis})
     return store.row_counts(MAIN_TABLES)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.domain import SEGMENT_KEY
-from starsift.functions.columns import let, named
+from starsift.functions.columns import computed_once, let, named
 from starsift.operators.issues.rules import IssueRules
 from starsift.operators.text.preparation import WordLists, rule_text
 from starsift.settings import IssueSettings
@@ -43,7 +43,7 @@ def match_documents(documents: DataFrame, matches: Column, rules: IssueRules, se
     )
     passing = f"filter(bucket_counts, bucket -> bucket.matched_review_count >= {settings.min_matching_reviews})"
     return (
-        documents.withColumn("matches", matches)
+        documents.withColumn("matches", computed_once(matches))
         .withColumn("seen", rules.in_display_order(F.flatten("matches.buckets")))
         .selectExpr(*_DOCUMENT_COLUMNS, "size(reviews) AS review_total_count", "matches", f"{counts} AS bucket_counts")
         .selectExpr("*", f"{passing}.bucket_name AS bucket_names")
@@ -59,14 +59,7 @@ def review_matches(matched: DataFrame) -> DataFrame:
 
 def review_match_report(reviews: DataFrame, rules: IssueRules) -> DataFrame:
     """``review_matches`` in flat columns, with the bucket that takes precedence."""
-    return reviews.select(
-        "document_id",
-        "review_index",
-        "review_text",
-        F.array_join("buckets", ",").alias("matched_buckets"),
-        F.size("buckets").alias("matched_bucket_count"),
-        rules.primary("buckets").alias("review_primary_bucket"),
-    )
+    return reviews.select("document_id", "review_index", "review_text", *rules.flattened("buckets"))
 
 
 def bucket_counts(matched: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -39,6 +39,25 @@ class Term:
         """An ASCII word that every text hit by this term holds."""
         return max(re.findall(r"\w+", f"{self.phrase} {self.later_phrase or ''}", re.ASCII), key=len, default=None)
 
+    @property
+    def pattern(self) -> str:
+        """Finds the term with no letter, digit or underscore adjoining its phrases."""
+        if self.later_phrase is None:
+            return _standing_alone([self.phrase])
+        # If the later phrase does not follow the first occurrence, it follows none; so only that is tried.
+        return rf"\A(?s:(?>.*?{_standing_alone([self.phrase])}).*?){_standing_alone([self.later_phrase])}"
+
+    def hits(self, text: Column, cues: Column) -> Column:
+        """Whether the term stands in ``text``, whose ``cue_words`` are ``cues``."""
+        found = text.rlike(self.pattern)
+        return found if self.cue is None else F.array_contains(cues, self.cue) & found
+
+
+def cue_words(text: Column, terms: Iterable[Term]) -> Column:
+    """The words of ``text`` that are the cue of one of the terms."""
+    cues = {term.cue for term in terms} - {None}
+    return F.filter(F.split(text, r"\W+"), lambda word: is_listed(word, cues))
+
 
 @dataclass(frozen=True)
 class Bucket:
@@ -55,12 +74,7 @@ class Bucket:
         terms = self.terms.get(role, ())
         simple = [term.phrase for term in terms if term.later_phrase is None]
         patterns = [_standing_alone(simple)] if simple else []
-        # If the later phrase does not follow the first occurrence, it follows none; so only that is tried.
-        patterns += [
-            rf"\A(?s:(?>.*?{_standing_alone([term.phrase])}).*?){_standing_alone([term.later_phrase])}"
-            for term in terms
-            if term.later_phrase is not None
-        ]
+        patterns += [term.pattern for term in terms if term.later_phrase is not None]
         return text.rlike("|".join(patterns) or _NEVER)
 
     def may_fail(self, cues: Column) -> Column:
@@ -110,14 +124,13 @@ class IssueRules:
 
         Most reviews report no failure, which a look at their words shows before any pattern runs.
         """
-        all_cues = {term.cue for bucket in self.buckets for term in bucket.terms.get("failure", ())} - {None}
 
         def complaint(bucket: Bucket, cues: Column) -> Column:
             is_reported = bucket.may_fail(cues) & bucket.hit("failure", text) & ~bucket.hit("exclude", text)
             names_object = F.lit(False) if bucket.title_only else bucket.hit("review", text)
             return F.when(is_reported, F.struct(F.lit(bucket.name), names_object))
 
-        found = F.filter(F.split(text, r"\W+"), lambda word: is_listed(word, all_cues))
+        found = cue_words(text, [term for bucket in self.buckets for term in bucket.terms.get("failure", ())])
         reported = let(found, lambda cues: F.array(*[complaint(bucket, cues) for bucket in self.buckets]))
         return F.array_compact(reported).cast("array<struct<bucket_name: string, names_object: boolean>>")
 
@@ -141,3 +154,11 @@ class IssueRules:
         """Of the bucket ``names``, the one with the lowest primary rank; null if there are none."""
         ranked = sorted(self.buckets, key=lambda bucket: (bucket.primary_rank, bucket.name))
         return F.get(F.array_intersect(constant([bucket.name for bucket in ranked], "array<string>"), names), 0)
+
+    def flattened(self, names: str) -> list[Column]:
+        """A review's bucket ``names`` as a text, their number, and the one that takes precedence."""
+        return [
+            F.array_join(names, ",").alias("matched_buckets"),
+            F.size(names).alias("matched_bucket_count"),
+            self.primary(names).alias("review_primary_bucket"),
+        ]

@@ -22,6 +22,7 @@ _DEFAULT_CROWDED_ROWS = 50_000
 _SLOTS_PER_TASK = 16
 _MAX_SLOTS = 2**18
 _RANGES_PER_TASK = 4
+_MERGE_FAN_IN = 32
 _MAX_MERGED_ROWS = 2_000_000
 
 Order = Sequence[Column | str]
@@ -30,11 +31,21 @@ Order = Sequence[Column | str]
 def top_per_group(rows: DataFrame, groups: Sequence[str], order: Order, size: int, rank: str) -> DataFrame:
     """The first ``size`` rows of each group, numbered from 1 in the column ``rank``.
 
-    Spark applies the limit in every map task before the shuffle, so a large group stays spread out. It does
-    so for sizes up to ``spark.sql.optimizer.windowGroupLimitThreshold``, 1000 by default.
+    Up to ``spark.sql.optimizer.windowGroupLimitThreshold`` rows, Spark applies the limit in every map task before
+    the shuffle, so a large group stays spread out. Longer lists are taken from hash slices of each group, which are
+    then merged in a tree.
     """
-    numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
-    return numbered.where(F.col(rank) <= size)
+
+    def head(candidates: DataFrame, *slice_: Column) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*groups, *slice_).orderBy(*order))
+        return candidates.withColumn(rank, place).where(F.col(rank) <= size)
+
+    if size > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        slices = shuffle_tasks(rows) * _RANGES_PER_TASK
+        while slices > 1:
+            rows = head(rows, F.pmod(F.xxhash64(*rows.columns), F.lit(slices))).drop(rank)
+            slices //= _MERGE_FAN_IN
+    return head(rows)
 
 
 def top_rows(rows: DataFrame, score: str, tie_breaker: str, size: int) -> DataFrame:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.domain import REVIEW_SEPARATOR, STRATUM_KEY
-from starsift.functions.columns import constant, named
-from starsift.functions.text import is_blank, word_count
+from starsift.functions.cleaning import Rewrite
+from starsift.functions.columns import constant, first_fitting, let, named
+from starsift.functions.text import is_blank, is_listed, word_count
 from starsift.operators.percentiles import interpolated_percentiles, medians
 from starsift.operators.text.documents import GROUP_AVERAGES, is_usable
 from starsift.operators.text.preparation import BROAD, CAUSE_VIEWS, TokenPolicy, WordLists, document_tokens
@@ -17,6 +20,11 @@ from starsift.sources.scratch import materialize
 _DESCRIBED_PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 _AUDITED_LISTS = ("protected", "technical", "remedy", "delivery")
 
+# Words that preparation should leave none of: a line break's tag, and the separator between reviews.
+_RESIDUE = ("br", REVIEW_SEPARATOR.strip())
+# Stand-ins that no word equals, since they hold a space.
+_ANY_TEXT, _NON_ASCII = "any text", "not ascii"
+
 _LOW_RETENTION = 0.40
 _LOW_VARIETY = 0.20
 _FOUR_OF_A_WORD = r" ([^ ]++) \1 \1 \1 "
@@ -152,3 +160,46 @@ def token_policy_audit(tokenised: DataFrame, lists: WordLists) -> DataFrame:
         .agg(F.sum("documents").alias("document_count"))
         .withColumn("document_ratio", F.try_divide("document_count", F.lit(documents.count())))
     )
+
+
+def token_survival(steps: DataFrame, rewrites: Sequence[Rewrite], policy: TokenPolicy) -> DataFrame:
+    """For each watched token, the documents that hold it before cleaning, after it, and in the modelling text.
+
+    Merged phrases and listed words should come through, and residue and non-ASCII characters should not. A token
+    gets its row even if no document holds it, since that is the finding when cleaning has destroyed it.
+    """
+    watched = {
+        "phrase": {word for rule in rewrites for word in rule.replacement.split(" ") if "_" in word},
+        "protected": policy.lists.union("protected"),
+        "technical": policy.lists.union("technical"),
+        "residue": set(_RESIDUE),
+    }
+    checks = [{"check_type": kind, "token": word, "sign": word} for kind in watched for word in sorted(watched[kind])]
+    checks.append({"check_type": "non_ascii", "token": "", "sign": _NON_ASCII})
+    listed = set().union(*watched.values()) - {""}
+
+    def signs(text: Column) -> Column:
+        found = F.array_distinct(F.filter(F.split(text, " "), lambda word: is_listed(word, listed)))
+        return F.concat(found, F.array(F.lit(_ANY_TEXT), F.when(F.octet_length(text) > F.length(text), _NON_ASCII)))
+
+    texts = {
+        "raw_document_count": F.col("aggregated_text"),
+        "clean_document_count": F.array_join("reviews", REVIEW_SEPARATOR),
+        "modeling_document_count": F.array_join(document_tokens(policy, BROAD), " "),
+    }
+    counts = materialize(
+        steps.select(F.posexplode(F.array(*[let(text, signs) for text in texts.values()])).alias("step", "signs"))
+        .selectExpr("step", "explode(signs) AS sign")
+        .groupBy("sign")
+        .agg(*named({name: f"count_if(step = {step})" for step, name in enumerate(texts)}))
+    )
+    total = counts.where(F.col("sign") == _ANY_TEXT).selectExpr("coalesce(sum(raw_document_count), 0)").first()[0]
+    statuses = {"Present": "modeling_document_count > 0", "Removed": "raw_document_count + clean_document_count > 0"}
+    return (
+        steps.sparkSession.range(1)
+        .select(F.inline(constant(checks, "array<struct<check_type: string, token: string, sign: string>>")))
+        .join(F.broadcast(counts), "sign", "left")
+        .fillna(0)
+        .selectExpr("check_type", "token", f"{total}L AS total_document_count", *texts)
+        .withColumn("token_status", first_fitting(statuses, "Absent"))
+    )

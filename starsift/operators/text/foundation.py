@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from starsift.domain import DISSATISFACTION, NEUTRAL, SATISFACTION
 from starsift.functions.columns import computed_once, first_fitting, grade
 from starsift.functions.text import plain_tokens, word_count
-from starsift.operators.frames import join_lookup
 from starsift.settings import CorpusSettings
 
 _TOO_FEW_REVIEWS = "Below product evidence threshold"
@@ -51,7 +50,7 @@ def product_segments(standing: DataFrame) -> DataFrame:
     )
 
 
-def _tokenised(reviews: DataFrame, segments: DataFrame, settings: CorpusSettings) -> DataFrame:
+def _tokenised(reviews: DataFrame, settings: CorpusSettings) -> DataFrame:
     tokens = F.col("review_text_for_modeling")
     # The patterns stop at the required number of tokens, where counting them would read the whole text.
     is_candidate = (
@@ -66,22 +65,21 @@ def _tokenised(reviews: DataFrame, segments: DataFrame, settings: CorpusSettings
         "sentiment_cohort": grade("rating", {SATISFACTION: 4, NEUTRAL: 3}, DISSATISFACTION),
     }
     return (
-        join_lookup(reviews, segments, ["parent_asin"])
-        .withColumn("review_text_for_modeling", computed_once(plain_tokens("review_text_clean")))
+        reviews.withColumn("review_text_for_modeling", computed_once(plain_tokens("review_text_clean")))
         .withColumns(derived)
         .selectExpr(*_REVIEW_COLUMNS)
     )
 
 
-def text_foundation(reviews: DataFrame, segments: DataFrame, settings: CorpusSettings) -> DataFrame:
-    """Each distinct review, tokenised, with its cohort, its segment and the first reason, if any, to leave it out."""
+def text_foundation(reviews: DataFrame, settings: CorpusSettings) -> DataFrame:
+    """Distinct reviews with their segment: tokenised, with a cohort and the first reason, if any, to leave it out."""
     reasons = {
         "Not target sentiment cohort": _IS_NEUTRAL,
         "Price unavailable": _IS_UNPRICED,
         _TOO_FEW_REVIEWS: _IS_UNRANKED,
         "Not text-modeling eligible": _SAYS_TOO_LITTLE,
     }
-    return _tokenised(reviews, segments, settings).withColumn("comparison_exclusion_reason", first_fitting(reasons))
+    return _tokenised(reviews, settings).withColumn("comparison_exclusion_reason", first_fitting(reasons))
 
 
 def scope_of(foundation: DataFrame) -> DataFrame:
@@ -89,7 +87,12 @@ def scope_of(foundation: DataFrame) -> DataFrame:
     return foundation.where("comparison_exclusion_reason IS NULL").drop("comparison_exclusion_reason")
 
 
-def modeling_scope(reviews: DataFrame, segments: DataFrame, settings: CorpusSettings) -> DataFrame:
-    """The same rows as ``scope_of(text_foundation(...))``, without joining or tokenising what cannot qualify."""
-    comparable = segments.where(f"NOT ({_IS_UNPRICED} OR {_IS_UNRANKED})")
-    return _tokenised(reviews.where(f"NOT {_IS_NEUTRAL}"), comparable, settings).where(f"NOT {_SAYS_TOO_LITTLE}")
+def comparable_products(segments: DataFrame) -> DataFrame:
+    """The segments of the products whose reviews can enter the comparison."""
+    return segments.where(f"NOT ({_IS_UNPRICED} OR {_IS_UNRANKED})")
+
+
+def modeling_scope(reviews: DataFrame, settings: CorpusSettings) -> DataFrame:
+    """The same rows as ``scope_of(text_foundation(...))``, from the reviews of comparable products alone."""
+    tokenised, verdict = _tokenised(reviews.where(f"NOT {_IS_NEUTRAL}"), settings), "is_text_modeling_candidate"
+    return tokenised.withColumn(verdict, computed_once(F.col(verdict))).where(verdict)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starsift.domain import REVIEW_SEPARATOR, SEGMENT_KEY
 from starsift.functions.cleaning import Rewrite, clean_words
-from starsift.functions.columns import constant
+from starsift.functions.columns import computed_once, constant
 from starsift.functions.text import is_listed, starts_with_digit, without, words
 from starsift.operators.text.documents import is_usable
 from starsift.settings import CorpusSettings
@@ -99,7 +99,7 @@ def clean_documents(documents: DataFrame, rewrites: Sequence[Rewrite], settings:
     block, count = settings.clip_block_reviews, "size(clean_reviews)"
     starts = ["1", f"int({count} div 2) - {block // 2} + 1", f"-{block}"]
     blocks = ", ".join(f"slice(clean_reviews, {start}, {block})" for start in starts)
-    is_long = f"{count} > {settings.clip_above_reviews}"
+    is_long = f"{count} > {settings.clip_above_reviews}" if settings.clip_above_reviews else "false"
     return (
         documents.where(is_usable(settings))
         .withColumn("clean_reviews", cleaned)
@@ -140,9 +140,10 @@ def tokenise_documents(cleaned: DataFrame, policy: TokenPolicy, view: str) -> Da
     return without_source_text(cleaned).withColumn("tokens", document_tokens(policy, view)).drop("reviews")
 
 
-def has_tokens(policy: TokenPolicy, view: str) -> Column:
-    """Whether a cleaned document has any token in ``view``; usually settled by its first review."""
-    return F.exists("reviews", lambda review: F.size(policy.tokens(review, view)) > 0)
+def having_tokens(cleaned: DataFrame, policy: TokenPolicy, view: str) -> DataFrame:
+    """The cleaned documents that have any token in ``view``, which their first review usually settles."""
+    has_token = F.exists("reviews", lambda review: F.size(policy.tokens(review, view)) > 0)
+    return cleaned.withColumn("reviews", computed_once(F.col("reviews"))).where(has_token)
 
 
 def modeling_texts(cleaned: DataFrame, policy: TokenPolicy) -> DataFrame:

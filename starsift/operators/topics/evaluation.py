@@ -139,6 +139,39 @@ def root_cause_evaluation(facts: DataFrame, settings: TopicSettings) -> DataFram
     ).withColumn("driver_interpretation_status", status)
 
 
+def verdict_report(insights: DataFrame, settings: TopicSettings) -> DataFrame:
+    """Each topic's verdict next to the words, phrases, remedy share and exposure behind it, in reading order."""
+    verdicts = root_cause_evaluation(insights, settings)
+    verdicts = verdicts.select("topic_id", "driver_interpretation_status", "driver_balance_type")
+    order = (
+        "driver_interpretation_status, document_share_lift DESC, eligible_segment_ratio DESC, "
+        "document_count_dissatisfaction DESC, topic_id"
+    )
+    return insights.join(F.broadcast(verdicts), "topic_id").selectExpr(
+        "topic_id",
+        f"row_number() OVER (ORDER BY {order}) AS report_order",
+        "driver_interpretation_status",
+        "top_terms",
+        "top_phrases AS top_accepted_phrases",
+        "document_count_dissatisfaction",
+        "document_count_satisfaction",
+        "document_share_lift",
+        "weight_share_lift",
+        "eligible_segment_ratio",
+        "assignment_confidence",
+        "breadth_type",
+        "dominant_driver_family",
+        "largest_family_gap_share AS dominant_driver_family_share",
+        "root_cause_share",
+        "1 - root_cause_share AS remedy_share",
+        "driver_balance_type",
+        "premium_share_lift",
+        "priority_share_lift",
+        "premium_exposure_type",
+        "priority_exposure_type",
+    )
+
+
 def cause_evidence(facts: DataFrame, view: str, settings: TopicSettings) -> DataFrame:
     """Signal, confidence, breadth and exposure of each topic of a cause view."""
     confidence = {"average_topic_margin >=": settings.margin, "core_ratio >=": settings.core_ratio}

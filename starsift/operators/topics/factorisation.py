@@ -10,6 +10,7 @@ Passes are what costs at scale, so the fit starts close to its goal: from the le
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -24,6 +25,8 @@ from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, Stru
 from starsift.functions.linalg import FIXED_POINT_UNIT, SparseRows, cross_products, nonnegative_least_squares
 from starsift.settings import TopicSettings
 
+_log = logging.getLogger(__name__)
+
 _FAN_IN = 16
 _MIN_TASK_ENTRIES_PER_TERM = 8
 _PARTIAL_SUM = StructType([StructField("cells", ArrayType(LongType()))])
@@ -32,15 +35,20 @@ _SKETCH_PASSES = 2
 _MIN_SKETCH_WIDTH = 40
 _NEGLIGIBLE_EIGENVALUE = 1e-6
 _VARIMAX_STEPS = 100
+_SPECTRUM_TOLERANCE = 0.002
 
 
 @dataclass(frozen=True)
 class Factorisation:
-    """H, scaled so that each topic's row is as long as its column of W, and the Frobenius norm of X - WH."""
+    """H, scaled so that each topic's row is as long as its column of W, and the Frobenius norm of X - WH.
+
+    A fit that ran out of iterations has not converged.
+    """
 
     topics: np.ndarray
     error: float
     iterations: int
+    has_converged: bool = True
 
 
 class _DocumentMatrix:
@@ -161,7 +169,10 @@ class _Fit:
         self.iterations += 1
         if has_converged or self.iterations >= self.settings.max_iterations:
             balanced = self.topics * gram.diagonal()[:, None] ** 0.25
-            self.result = Factorisation(balanced, math.sqrt(max(self.energy - explained, 0)), self.iterations)
+            error = math.sqrt(max(self.energy - explained, 0))
+            self.result = Factorisation(balanced, error, self.iterations, bool(has_converged))
+            if not has_converged:
+                _log.warning("The %d topics were still improving after %d iterations", len(balanced), self.iterations)
         else:
             self.topics = _unit_rows(nonnegative_least_squares(gram, term_sums))
 
@@ -194,6 +205,30 @@ def _alternate(matrix: _DocumentMatrix, topic_counts: Sequence[int], settings: T
     return [fits[rank].result for rank in ranks]
 
 
+def quality_ratios(vectors: DataFrame, models: Sequence[Factorisation], settings: TopicSettings) -> list[float | None]:
+    """What each model explains, over the sum of as many of X's largest squared singular values as it has topics.
+
+    No model of that rank can explain more than this sum. It is estimated by subspace iteration from the topics, until
+    a pass adds next to nothing. A ratio below the settings' minimum is warned of; a model without topics has none.
+    """
+    ranks, widest = [len(model.topics) for model in models], max((model.topics for model in models), key=len)
+    if not len(widest):
+        return [None] * len(models)
+    noise = np.random.default_rng(settings.seed).standard_normal((_MIN_SKETCH_WIDTH, widest.shape[1]))
+    image, bounds, has_grown = np.vstack([widest, noise]).T, np.zeros(len(models)), True
+    with _DocumentMatrix(vectors, widest.shape[1]) as matrix:
+        while has_grown:
+            basis = np.linalg.qr(image).Q
+            image = matrix.sum_over_rows(_gram_product, basis.T.copy()).reshape(basis.shape[1], -1).T
+            earlier, bounds = bounds, np.cumsum(np.linalg.svd(image, compute_uv=False))[np.array(ranks) - 1]
+            has_grown = (bounds > earlier * (1 + _SPECTRUM_TOLERANCE)).any()
+    ratios = [float((matrix.energy - model.error**2) / bound) for model, bound in zip(models, bounds)]
+    for rank, ratio in zip(ranks, ratios):
+        if ratio < settings.min_quality_ratio:
+            _log.warning("The %d topics explain only %.0f%% of what a model of that rank can", rank, 100 * ratio)
+    return ratios
+
+
 def topic_weights(vectors: DataFrame, topics: np.ndarray) -> Column:
     """For each of ``vectors``, the non-negative mix of the fixed ``topics`` that comes closest to it."""
     shared = vectors.sparkSession.sparkContext.broadcast(topics)

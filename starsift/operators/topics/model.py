@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +13,7 @@ from starsift.functions.columns import named
 from starsift.operators.frames import union_all
 from starsift.operators.ordering import top_per_group
 from starsift.operators.percentiles import medians
-from starsift.operators.topics.factorisation import Factorisation, topic_weights
+from starsift.operators.topics.factorisation import Factorisation, quality_ratios, topic_weights
 from starsift.settings import TopicSettings
 from starsift.sources.scratch import materialize
 
@@ -38,6 +38,18 @@ def topic_matrix(table: DataFrame) -> np.ndarray:
     return cells["term_weight"].to_numpy().reshape(topic_count, len(cells) // max(topic_count, 1))
 
 
+def fit_table(vectors: DataFrame, models: Sequence[Factorisation], settings: TopicSettings) -> DataFrame:
+    """How well each model fits the ``vectors`` that it was fitted to, and how its fitting ended."""
+    columns = {
+        "topic_count": pa.array([len(model.topics) for model in models], pa.int32()),
+        "iterations": pa.array([model.iterations for model in models], pa.int32()),
+        "has_converged": [model.has_converged for model in models],
+        "reconstruction_error": [model.error for model in models],
+        "quality_ratio": pa.array(quality_ratios(vectors, models, settings), pa.float64()),
+    }
+    return vectors.sparkSession.createDataFrame(pa.table(columns))
+
+
 def assign_topics(vectors: DataFrame, topics: np.ndarray, settings: TopicSettings) -> DataFrame:
     """Documents with their topic weights, their strongest topic and its lead. No topics give no rows."""
     if len(topics):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,12 +11,12 @@ from starsift.domain import PRODUCT_KEY
 from starsift.functions import text
 from starsift.functions.columns import fingerprint, named
 from starsift.operators.frames import join_lookup, union_all, with_category_facts
-from starsift.operators.ordering import crowded_keys, numbered_parts
+from starsift.operators.ordering import numbered_parts
 from starsift.operators.percentiles import Measure, cutoffs
+from starsift.operators.warehouse.repeats import REVIEW_ORIGIN, SLOT, Repeats
 from starsift.settings import WarehouseSettings
 
 # Copies of a review agree in these columns; they are ranked by the columns in which they may differ.
-REVIEW_ORIGIN = ["review_timestamp_ms", "user_id", *PRODUCT_KEY]
 _REVIEW_WORDING = ["review_title_clean", "review_text_clean"]
 _REVIEW_IDENTITY = [*REVIEW_ORIGIN, "rating", *_REVIEW_WORDING]
 _COPY_ORDER = ["asin", "helpful_vote", "verified_purchase"]
@@ -89,13 +91,17 @@ def _with_clean_votes(reviews: DataFrame) -> DataFrame:
     )
 
 
-def review_base(reviews: DataFrame, settings: WarehouseSettings) -> DataFrame:
-    """Every cleaned review, ranked among its copies. The first copy is the primary record."""
-    cleaned = clean_reviews(reviews, settings)
-    crowded = crowded_keys(cleaned, REVIEW_ORIGIN)
-    needed = _with_clean_votes(cleaned).select(*_REVIEW_COLUMNS, "helpful_vote")
-    parts = numbered_parts(needed, _REVIEW_IDENTITY, _COPY_ORDER, {"duplicate_group_size": "1"}, crowded)
-    return union_all(parts).selectExpr(
+def review_base(reviews: DataFrame, repeats: Repeats, settings: WarehouseSettings) -> DataFrame:
+    """Every cleaned review, ranked among its copies. The first copy is the primary record.
+
+    Only the reviews that may have copies are shuffled and sorted.
+    """
+    single, repeated = (
+        _with_clean_votes(clean_reviews(part, settings)).select(*_REVIEW_COLUMNS, "helpful_vote", SLOT)
+        for part in repeats.split(reviews)
+    )
+    ranked = numbered_parts(repeated, _REVIEW_IDENTITY, _COPY_ORDER, {"duplicate_group_size": "1"}, repeats.crowded)
+    return union_all([single.selectExpr("*", "1L AS position", "1L AS duplicate_group_size"), *ranked]).selectExpr(
         *_REVIEW_COLUMNS,
         "duplicate_group_size",
         "int(position) AS duplicate_record_rank",
@@ -114,21 +120,27 @@ def with_compact_identity(cleaned: DataFrame) -> tuple[DataFrame, list[str]]:
     return cleaned.withColumns(wording), [*REVIEW_ORIGIN, "rating", *wording]
 
 
-def distinct_reviews(reviews: DataFrame, settings: WarehouseSettings) -> DataFrame:
-    """The same rows as ``primary_records(review_base(...))``, without ranking the other copies.
+def distinct_reviews(
+    reviews: DataFrame, repeats: Repeats, settings: WarehouseSettings, product_columns: Sequence[str] = ()
+) -> DataFrame:
+    """The same rows as ``primary_records(review_base(...))``, with any ``product_columns`` that the reviews carry.
 
-    Copies collapse in the map tasks, however many there are, and review text is only shuffled for callers
-    that select it.
+    Only the reviews that may have copies are shuffled. Copies collapse in the map tasks, however many there are, and
+    their text is only shuffled for callers that select it.
     """
-    cleaned, identity = with_compact_identity(clean_reviews(reviews, settings))
-    implied = set(cleaned.columns) - {*identity, *_COPY_ORDER}
+    single, repeated = (clean_reviews(part, settings) for part in repeats.split(reviews))
+    repeated, identity = with_compact_identity(repeated)
+    columns, implied = [*_REVIEW_COLUMNS, *product_columns], set(repeated.columns) - {*identity, *_COPY_ORDER}
     aggregates = {
-        "duplicate_group_size": "count(*)",
+        "copies": "count(*)",
         "first_copy": f"min(struct({', '.join(_COPY_ORDER)}))",
-        **{name: f"first({name})" for name in _REVIEW_COLUMNS if name in implied},
+        **{name: f"first({name})" for name in columns if name in implied},
     }
-    primaries = cleaned.groupBy(*identity).agg(*named(aggregates)).selectExpr("*", "first_copy.*")
-    return _with_clean_votes(primaries).selectExpr(*_REVIEW_COLUMNS, "duplicate_group_size")
+    primaries = repeated.groupBy(*identity).agg(*named(aggregates)).selectExpr("*", "first_copy.*")
+    return union_all(
+        _with_clean_votes(part).selectExpr(*columns, f"{size} AS duplicate_group_size")
+        for part, size in [(single, "1L"), (primaries, "copies")]
+    )
 
 
 def clean_products(products: DataFrame) -> DataFrame:

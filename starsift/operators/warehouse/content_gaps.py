@@ -6,19 +6,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.domain import HIGHEST_PRIORITY, MONITOR, PRIORITY_REVIEW, PRODUCT_KEY
-from starsift.functions.columns import first_fitting
+from starsift.functions.columns import constant, first_fitting, named
 from starsift.operators.frames import with_category_facts
 from starsift.operators.ordering import top_per_group
 from starsift.operators.percentiles import cutoffs
 from starsift.operators.warehouse.base import product_display_name, store_display_name
 from starsift.operators.warehouse.product_risk import WEAK_CATEGORY_CONTENT, ranked_actions
 from starsift.operators.warehouse.standing import STANDS_OUT, TRAILS_PEERS, peer_measures
-from starsift.operators.warehouse.tallies import HAS_ANY_CONTENT, HAS_RICH_CONTENT, with_all_measures
+from starsift.operators.warehouse.tallies import (
+    HAS_ANY_CONTENT,
+    HAS_RICH_CONTENT,
+    SUPPORTS_CONTENT_ANALYSIS,
+    with_all_measures,
+)
 from starsift.settings import WarehouseSettings
 
 _USE_WITH_CAUTION = "Use with caution"
 
 _MEASURES = ("average_rating", "low_rating_ratio", "helpful_vote_presence_ratio", "text_analysis_ready_ratio")
+_FLAGS = [f"has_usable_{part}" for part in ("product_title", "store", "features", "description", "details")]
+_NORMS = ["content_analysis_coverage_level", "rich_content_support_product_ratio"]
+_CUTOFFS = ["average_rating_p25", "low_rating_ratio_p75", "low_rating_ratio_p90", "helpful_vote_presence_ratio_p75"]
+_VERDICTS = ["metadata_gap_type", "metadata_improvement_priority"]
+
+_EXPLANATIONS = {
+    "Weak category metadata": "Too few pages of this category have content for this one to be compared with them.",
+    "Missing title": "The page has no title, so the product must be identified before anything else is judged.",
+    "High volume with thin content": (
+        "Many buyers are dissatisfied, and the page lacks the features or description that its peers have."
+    ),
+    "Minimum content missing": "Ratings trail the category, and the page has no features, description or details.",
+    "Below category content standard": "Ratings trail the category, and the page says less than most of its peers.",
+    "Monitor only": "Ratings and page content together give no reason to act now.",
+}
 
 
 def assess_content(product_tallies: DataFrame, readiness: DataFrame, settings: WarehouseSettings) -> DataFrame:
@@ -28,9 +48,7 @@ def assess_content(product_tallies: DataFrame, readiness: DataFrame, settings: W
     """
     products = with_all_measures(product_tallies)
     limits = cutoffs(products, ["category_name"], peer_measures(peers="true"))
-    norms = readiness.select(
-        "category_name", "rich_content_support_product_ratio", "content_analysis_coverage_level"
-    )
+    norms = readiness.select("category_name", *_NORMS)
     is_thin = f"(NOT {HAS_RICH_CONTENT} AND rich_content_support_product_ratio >= {settings.rich_content_norm})"
     is_well_reviewed = (
         f"review_count >= {settings.product_peer_reviews} "
@@ -49,22 +67,64 @@ def assess_content(product_tallies: DataFrame, readiness: DataFrame, settings: W
             f"AND review_count >= {settings.product_signal_reviews} AND {TRAILS_PEERS}"
         ),
     }
-    is_firm = f"{is_well_reviewed} AND helpful_vote_presence_ratio >= helpful_vote_presence_ratio_p75"
+    evidence = {
+        "High": (
+            f"NOT ({WEAK_CATEGORY_CONTENT}) AND {is_well_reviewed} "
+            "AND helpful_vote_presence_ratio >= helpful_vote_presence_ratio_p75"
+        ),
+        "Moderate": f"NOT ({WEAK_CATEGORY_CONTENT}) AND review_count >= {settings.product_signal_reviews}",
+    }
     return with_category_facts(products, norms, limits).select(
         *PRODUCT_KEY,
-        product_display_name("product_title"),
-        store_display_name("store_name"),
+        "product_title",
+        "store_name",
+        "price_amount",
         "review_count",
         *_MEASURES,
+        *_FLAGS,
+        *_NORMS,
+        "review_count_p75",
+        *_CUTOFFS,
         first_fitting(gaps, "No major metadata gap").alias("metadata_gap_type"),
         first_fitting(priorities, MONITOR).alias("metadata_improvement_priority"),
-        first_fitting({"High": is_firm}, "Moderate").alias("evidence_confidence_level"),
+        first_fitting(evidence, "Low").alias("evidence_confidence_level"),
     )
 
 
 def content_gaps(assessed: DataFrame) -> DataFrame:
     """Each reviewed product's measures, gap type and improvement priority."""
-    return assessed.drop("product_display_name", "store_display_name", "evidence_confidence_level")
+    return assessed.select(*PRODUCT_KEY, "review_count", *_MEASURES, *_VERDICTS)
+
+
+def content_basis(assessed: DataFrame) -> DataFrame:
+    """Why each page has its priority: its content flags, the cut-offs it was held against, and the reason in words.
+
+    A category whose content is too weak to judge by shows no cut-offs.
+    """
+    is_flagged = f"metadata_improvement_priority = '{PRIORITY_REVIEW}'"
+    reasons = {
+        "Weak category metadata": WEAK_CATEGORY_CONTENT,
+        "Missing title": "NOT has_usable_product_title",
+        "High volume with thin content": f"metadata_improvement_priority = '{HIGHEST_PRIORITY}'",
+        "Minimum content missing": f"{is_flagged} AND NOT {SUPPORTS_CONTENT_ANALYSIS}",
+        "Below category content standard": is_flagged,
+    }
+    limits = {"review_count_p75": "bigint(review_count_p75)", **{name: name for name in _CUTOFFS}}
+    return assessed.select(
+        *PRODUCT_KEY,
+        *named({"product_title_clean": "product_title", "store_clean": "store_name"}),
+        "price_amount",
+        "review_count",
+        *_MEASURES,
+        *_FLAGS,
+        F.expr(f"{SUPPORTS_CONTENT_ANALYSIS} AS has_minimum_content_support"),
+        F.expr(f"has_usable_product_title AND {HAS_RICH_CONTENT} AS has_rich_content_support"),
+        *_NORMS,
+        *named({name: f"if({WEAK_CATEGORY_CONTENT}, NULL, {value})" for name, value in limits.items()}),
+        *_VERDICTS,
+        "evidence_confidence_level",
+        first_fitting(reasons, "Monitor only").alias("basis_type"),
+    ).withColumn("business_basis", constant(_EXPLANATIONS, "map<string, string>")[F.col("basis_type")])
 
 
 def content_gap_counts(gaps: DataFrame) -> DataFrame:
@@ -84,8 +144,8 @@ def content_actions(assessed: DataFrame) -> DataFrame:
     """The ranked list of product pages worth improving."""
     return ranked_actions(assessed, "metadata_improvement_priority").select(
         *PRODUCT_KEY,
-        "product_display_name",
-        "store_display_name",
+        product_display_name("product_title"),
+        store_display_name("store_name"),
         "review_count",
         "average_rating",
         "low_rating_ratio",

@@ -7,6 +7,7 @@ apply the policy to those partial results, so no review is shuffled for a join.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -127,7 +128,7 @@ def review_values(reviews: DataFrame, products: DataFrame, settings: WarehouseSe
         "negative_helpful_vote_count": _count("helpful_vote < 0"),
         "max_helpful_vote": _max("helpful_vote"),
         "suspicious_early_review_date_count": _count(day < settings.earliest_plausible_date),
-        "future_review_date_count": _count(day > settings.today),
+        "future_review_date_count": _count(day > (settings.today or datetime.now(UTC).date())),
     }
     return _profile(reviews, products, measures)
 

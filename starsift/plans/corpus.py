@@ -11,7 +11,7 @@ from starsift.functions.cleaning import Rewrite
 from starsift.operators.ordering import crowded_keys
 from starsift.operators.text import audits, documents, foundation, preparation, sampling, terms
 from starsift.operators.text.preparation import BROAD, TokenPolicy
-from starsift.plans.tables import Tables, table
+from starsift.plans.tables import Tables, digest, table
 from starsift.plans.warehouse import Warehouse
 from starsift.sources.scratch import materialize
 from starsift.sources.store import TableStore
@@ -25,6 +25,15 @@ class Corpus(Tables):
         self.limits = self.settings.corpus
         self.warehouse = warehouse.restricted_to(self.limits.category)
         self._tokenised: dict[str, DataFrame] = {}
+        self._selection = "all documents"
+
+    @property
+    def basis(self) -> str:
+        """A digest of all that the cleaned documents follow from."""
+        if "cleaned_documents" in self.stored:
+            return digest(self.stored_versions())
+        rewrites = self.inputs.rule_content("text_rewrites")
+        return digest(self.warehouse.basis, self.stored_versions(), self._selection, rewrites, self.limits)
 
     # Reviews
 
@@ -39,13 +48,14 @@ class Corpus(Tables):
 
     @table
     def text_foundation(self) -> DataFrame:
-        return foundation.text_foundation(self.warehouse.distinct_reviews, self.product_segments, self.limits)
+        return foundation.text_foundation(self.warehouse.distinct_reviews_of(self.product_segments), self.limits)
 
     @table
     def modeling_scope(self) -> DataFrame:
         if "text_foundation" in self.stored:
             return foundation.scope_of(self.text_foundation)
-        return foundation.modeling_scope(self.warehouse.distinct_reviews, self.product_segments, self.limits)
+        reviews = self.warehouse.distinct_reviews_of(foundation.comparable_products(self.product_segments))
+        return foundation.modeling_scope(reviews, self.limits)
 
     # Documents
 
@@ -104,11 +114,13 @@ class Corpus(Tables):
         """Analyse the balanced corpus that the corpus job left in ``store``."""
         averages = store.read("product_groups").select(*PRODUCT_GROUP_KEY, *documents.GROUP_AVERAGES)
         self.source_documents = store.read("modeling_corpus").join(averages, PRODUCT_GROUP_KEY)
+        self._selection = digest([store.version(name).id for name in ("modeling_corpus", "product_groups")])
 
     def narrow_to_sample(self) -> None:
         """Analyse the stratified sample, as a trial before the whole corpus."""
         everything = self.reused("review_documents")
         self.source_documents = everything.join(self.stratified_document_sample, "document_id", "left_semi")
+        self._selection = "stratified sample"
 
     @cached_property
     def rewrites(self) -> list[Rewrite]:
@@ -144,6 +156,10 @@ class Corpus(Tables):
     def text_preparation_audit(self) -> DataFrame:
         return audits.preparation_audit(self.cleaning_steps, self.token_policy)
 
+    @table
+    def cleaned_text_checks(self) -> DataFrame:
+        return audits.token_survival(self.cleaning_steps, self.rewrites, self.token_policy)
+
     # Tokens and terms
 
     def tokenised(self, view: str) -> DataFrame:

@@ -6,18 +6,22 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 
-from starsift.operators.issues import matching, reports, validation
+from starsift.operators.issues import all_reviews, matching, reports, validation
 from starsift.operators.issues.rules import IssueRules
-from starsift.operators.text.preparation import PRODUCT_CAUSE, has_tokens
+from starsift.operators.issues.term_impact import term_impact
+from starsift.operators.text.preparation import PRODUCT_CAUSE, WordLists, having_tokens
 from starsift.plans.corpus import Corpus
-from starsift.plans.tables import Tables, table
+from starsift.plans.tables import Tables, digest, table
 from starsift.sources.inputs import SCHEMAS
-from starsift.sources.scratch import materialize
 from starsift.sources.sheets import read_sheet
 
 
 class Issues(Tables):
-    """Builds on a corpus, and reads ``issue_buckets`` and ``issue_terms``."""
+    """Builds on a corpus, and reads ``issue_buckets`` and ``issue_terms``.
+
+    A report cleans, matches and counts in one pass, and stores no text on the way. For several reports, first make
+    ``document_matches`` reused, or ``matched_documents`` if some of them show reviews.
+    """
 
     def __init__(self, corpus: Corpus) -> None:
         super().__init__(corpus.inputs, corpus.settings)
@@ -28,6 +32,17 @@ class Issues(Tables):
     def rules(self) -> IssueRules:
         return IssueRules.read(self.inputs["issue_buckets"], self.inputs["issue_terms"])
 
+    @cached_property
+    def rules_version(self) -> str:
+        """A digest of the buckets and their terms."""
+        return digest(self.inputs.rule_content("issue_buckets", "issue_terms"))
+
+    @property
+    def basis(self) -> str:
+        """A digest of all that the classification of the documents follows from."""
+        token_rules = self.inputs.rule_content("token_forms", "token_lists")
+        return digest(self.corpus.basis, token_rules, self.rules_version, self.limits)
+
     @table
     def bucket_dictionary(self) -> DataFrame:
         return reports.bucket_dictionary(self.inputs["issue_buckets"])
@@ -37,7 +52,7 @@ class Issues(Tables):
     @table
     def documents(self) -> DataFrame:
         """The cleaned documents that say anything about their product."""
-        return self.corpus.reused("cleaned_documents").where(has_tokens(self.corpus.token_policy, PRODUCT_CAUSE))
+        return having_tokens(self.corpus.cleaned_documents, self.corpus.token_policy, PRODUCT_CAUSE)
 
     @cached_property
     def matched_reviews(self) -> Column:
@@ -46,7 +61,7 @@ class Issues(Tables):
     @table
     def matched_documents(self) -> DataFrame:
         self.prepare("documents", "matched_reviews")
-        return materialize(matching.match_documents(self.documents, self.matched_reviews, self.rules, self.limits))
+        return matching.match_documents(self.documents, self.matched_reviews, self.rules, self.limits)
 
     @table
     def review_matches(self) -> DataFrame:
@@ -106,6 +121,41 @@ class Issues(Tables):
     def most_affected_products(self) -> DataFrame:
         return reports.top_products(self.document_matches, self.bucket_dictionary, self.limits)
 
+    # Every review, outside any document
+
+    @table
+    def rule_reviews(self) -> DataFrame:
+        corpus = self.corpus
+        corpus.prepare("text_foundation", "rewrites")
+        lists = WordLists.read(self.inputs["token_lists"])
+        return all_reviews.with_rule_text(corpus.text_foundation, corpus.rewrites, lists)
+
+    @table
+    def all_matches(self) -> DataFrame:
+        self.prepare("rule_reviews", "rules")
+        return all_reviews.match_reviews(self.rule_reviews, self.rules)
+
+    @table
+    def classify_all_reviews(self) -> DataFrame:
+        return all_reviews.classified_reviews(self.all_matches, self.rules)
+
+    @table
+    def monthly_issue_trends(self) -> DataFrame:
+        return all_reviews.monthly_trends(self.all_matches, self.rules, self.bucket_dictionary, self.settings)
+
+    @table
+    def product_issue_diagnosis(self) -> DataFrame:
+        return all_reviews.product_diagnosis(self.all_matches, self.rules, self.bucket_dictionary, self.settings)
+
+    @table
+    def issue_term_impact(self) -> DataFrame:
+        return term_impact(self.rule_reviews, self.rules, self.inputs["issue_terms"])
+
+    @table
+    def issue_evidence_scope(self) -> DataFrame:
+        cleaned = self.corpus.reused("cleaned_documents")
+        return all_reviews.evidence_scope(self.all_matches, cleaned, self.document_matches, self.settings)
+
     # Samples to label
 
     @table

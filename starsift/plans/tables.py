@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import functools
+import hashlib
 import operator
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,11 @@ from starsift.sources.scratch import materialize
 from starsift.sources.store import Layout, TableStore
 
 
+def digest(*sources: object) -> str:
+    """A short name for what tables are built on: versions of other tables, file listings, rules and settings."""
+    return hashlib.sha256(repr(sources).encode()).hexdigest()
+
+
 def table(derive: Callable[[Any], DataFrame]) -> functools.cached_property[DataFrame]:
     """Declare a table of a plan: read from its store if it has one, else derived; either way only once."""
 
@@ -70,25 +76,36 @@ class Tables:
         for name in names:
             if self.stored.get(name) == store:
                 raise ValueError(f"This plan reads {name} from {store.root}; rebuild it with a new plan")
-        frames = {name: getattr(self, name) for name in names}
-
-        def write(name: str) -> None:
-            store.write(name, frames[name], self.layouts.get(name, Layout()), facts)
-
-        side_by_side(self.spark, write, names)
+        store.write_all({name: getattr(self, name) for name in names}, self.layouts, **facts)
         self.load(store, *names)
 
-    def resume(self, store: TableStore, *names: str, built_on: str = "", overwrite: bool = False) -> str:
-        """Load tables that an earlier run finished together, or else save them. Returns their version.
-
-        ``built_on`` is the version of the tables they derive from; tables built on another one are stale.
+    def stored_versions(self) -> list[str | None]:
+        """The versions of the tables that the plan reads instead of deriving them."""
+        versions = [self.stored[name].version(name) for name in sorted(self.stored)]
+        return [version and version.id for version in versions]
+
+    def resume(
+        self,
+        store: TableStore,
+        *names: str,
+        built_on: str,
+        overwrite: bool = False,
+        shared: Sequence[str] = (),
+        **facts: str,
+    ) -> str:
+        """Load tables that an earlier run finished together, or else save them with ``facts``. Returns their version.
+
+        ``built_on`` names all that they derive from; tables built on anything else are stale. ``shared`` are the
+        tables that several of them read.
         """
-        found = [store.facts(name) if store.has(name) else {} for name in names]
-        if not overwrite and found[0].get("built_on") == built_on and all(facts == found[0] for facts in found):
+        found = [store.facts(name) for name in names]
+        if not overwrite and found[0].get("built_on") == built_on and all(each == found[0] for each in found):
             self.load(store, *names)
             return found[0]["version"]
+        for name in shared:
+            self.reused(name)
         version = uuid.uuid4().hex
-        self.save(store, *names, version=version, built_on=built_on)
+        self.save(store, *names, version=version, built_on=built_on, **facts)
         return version
 
     def deliver(self, output_dir: str | None, name: str, *companions: str) -> DataFrame:

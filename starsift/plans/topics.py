@@ -60,25 +60,40 @@ class Topics(Tables):
     def _factorise(self, *topic_counts: int) -> list[Factorisation]:
         return factorise(_dissatisfied(self.reused("vectors")), self.vocabulary_size, topic_counts, self.limits)
 
+    @cached_property
+    def _fitted(self) -> Factorisation:
+        return self._factorise(self.limits.topic_count)[0]
+
+    @cached_property
+    def _swept(self) -> list[Factorisation]:
+        return self._factorise(*self.limits.swept_topic_counts)
+
     @cached_property
     def topic_matrix(self) -> np.ndarray:
         """Topics by terms: from the stored model if there is one, else newly fitted."""
         if "topic_model" in self.stored:
             return model.topic_matrix(self.topic_model)
-        return self._factorise(self.limits.topic_count)[0].topics
+        return self._fitted.topics
 
     @table
     def topic_model(self) -> DataFrame:
         return model.topic_table(self.topic_matrix, self.vocabulary)
 
+    @table
+    def topic_fit(self) -> DataFrame:
+        return model.fit_table(_dissatisfied(self.reused("vectors")), [self._fitted], self.limits)
+
+    @table
+    def swept_topic_fits(self) -> DataFrame:
+        return model.fit_table(_dissatisfied(self.reused("vectors")), self._swept, self.limits)
+
     @table
     def topic_top_terms(self) -> DataFrame:
         return model.top_terms(self.topic_model, len(self.topic_matrix), self.limits)
 
     @table
     def topic_count_sweep(self) -> DataFrame:
-        counts = self.limits.swept_topic_counts
-        models = dict(zip(counts, self._factorise(*counts)))
+        models = dict(zip(self.limits.swept_topic_counts, self._swept))
         return model.compare_topic_counts(_dissatisfied(self.vectors), models, self.limits)
 
     @table
@@ -172,6 +187,10 @@ class Topics(Tables):
         facts = self._facts(self.topic_cohort_lift, self.topic_breadth, families)
         return evaluation.root_cause_evaluation(facts, self.limits)
 
+    @table
+    def topic_driver_report(self) -> DataFrame:
+        return evaluation.verdict_report(self.reused("topic_insight_table"), self.limits)
+
     @table
     def cause_topic_evidence(self) -> DataFrame:
         exposure = evaluation.exposure_facts(self.topic_exposure, self.limits)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.domain import PRODUCT_KEY
+from starsift.operators.frames import join_lookup
 from starsift.operators.warehouse import (
     base,
     behavior,
@@ -19,9 +22,10 @@ from starsift.operators.warehouse import (
     standing,
     tallies,
 )
-from starsift.plans.tables import Tables, table
+from starsift.operators.warehouse.repeats import Repeats
+from starsift.plans.tables import Tables, digest, table
 from starsift.settings import Settings
-from starsift.sources.inputs import Inputs, spread
+from starsift.sources.inputs import Inputs
 from starsift.sources.store import Layout
 
 _REVIEW_ORDER = (*PRODUCT_KEY, "asin")
@@ -56,6 +60,12 @@ class Warehouse(Tables):
         restricted.stored.update(self.stored)
         return restricted
 
+    @property
+    def basis(self) -> str:
+        """A digest of all that the tables follow from."""
+        listing = self.inputs.listing("raw_reviews", "raw_products", "category_policy")
+        return digest(listing, self.stored_versions(), self.limits, self.category)
+
     def read_stored(self, name: str) -> DataFrame:
         return self._in_category(super().read_stored(name))
 
@@ -126,9 +136,17 @@ class Warehouse(Tables):
 
     # The analysis base and its scopes
 
+    @cached_property
+    def repeats(self) -> Repeats:
+        """Which core reviews may have copies."""
+        return Repeats(self.core_reviews)
+
     @table
     def review_base(self) -> DataFrame:
-        return base.review_base(self.filtered_reviews, self.limits)
+        if "filtered_reviews" in self.stored:
+            return base.review_base(self.filtered_reviews, Repeats(self.filtered_reviews), self.limits)
+        self.prepare("filtered_reviews", "repeats")
+        return base.review_base(self.filtered_reviews, self.repeats, self.limits)
 
     @table
     def clean_products(self) -> DataFrame:
@@ -145,7 +163,8 @@ class Warehouse(Tables):
         if "review_base" in self.stored:
             return base.review_product_base(self.review_base, self.product_base)
         # Joining the products applies the policy too, so reviews need not be filtered by a join before.
-        return base.review_product_base(base.review_base(self.core_reviews, self.limits), self.product_base)
+        reviews = base.review_base(self.core_reviews, self.repeats, self.limits)
+        return base.review_product_base(reviews, self.product_base)
 
     @table
     def review_base_check(self) -> DataFrame:
@@ -182,7 +201,14 @@ class Warehouse(Tables):
         """One row per review. It may include products outside the policy; tallying drops those."""
         if "review_product_base" in self.stored:
             return base.primary_records(self.review_product_base)
-        return base.distinct_reviews(spread(self.core_reviews, *base.REVIEW_ORIGIN), self.limits)
+        return base.distinct_reviews(self.core_reviews, self.repeats, self.limits)
+
+    def distinct_reviews_of(self, products: DataFrame) -> DataFrame:
+        """The distinct reviews of some products of one category, with their columns. No other review is touched."""
+        if "review_product_base" in self.stored:
+            return join_lookup(self.distinct_reviews, products, ["parent_asin"])
+        reviews = join_lookup(self.core_reviews, products, ["parent_asin"])
+        return base.distinct_reviews(reviews, self.repeats, self.limits, products.drop("parent_asin").columns)
 
     @table
     def product_tallies(self) -> DataFrame:
@@ -319,6 +345,10 @@ class Warehouse(Tables):
     def product_content_gaps(self) -> DataFrame:
         return content_gaps.content_gaps(self.content_assessment)
 
+    @table
+    def product_content_basis(self) -> DataFrame:
+        return content_gaps.content_basis(self.content_assessment)
+
     @table
     def content_gap_counts(self) -> DataFrame:
         return content_gaps.content_gap_counts(self.product_content_gaps)

@@ -1,8 +1,9 @@
-"""Every result as one function of a session and a folder of input tables, with the default settings.
+"""Every result as one function of a session and a folder of input tables.
 
-Each function starts from the inputs and shares nothing with other calls. Those that take ``output_dir`` also
-store tables there; without it they use a new folder in the cluster's shared checkpoint space. To compute
-several results from shared intermediate tables, or with other settings, use ``starsift.plans``.
+Each function starts from the inputs and shares nothing with other calls. In place of the folder it takes a ``Source``,
+which adds settings or a stored warehouse. Those that take ``output_dir`` also store tables there; without it they use
+a new folder in the cluster's shared checkpoint space. To compute several results from shared intermediate tables, use
+``starsift.plans``.
 """
 
 from __future__ import annotations
@@ -13,6 +14,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.queries import behavior, ingestion, issues, layers, products, quality, streams, text, topics
+from starsift.queries._plans import Source
+
+__all__ = ["Source", "catalogue"]
 
 
 def catalogue() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -2,18 +2,48 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import SparkSession
 
+from starsift.jobs.warehouse import load_stages
 from starsift.plans.corpus import Corpus
 from starsift.plans.warehouse import Warehouse
+from starsift.settings import Settings
 from starsift.sources.inputs import Inputs
+from starsift.sources.store import TableStore
+
+
+@dataclass(frozen=True)
+class Source:
+    """A folder of input tables, with other settings than the defaults or with a stored warehouse to start from."""
+
+    folder: str
+    settings: Settings = Settings()
+    warehouse_dir: str | None = None
+
+
+Data = str | Source
+
+
+def source(data: Data) -> Source:
+    """``data`` with the defaults for whatever it leaves open."""
+    return data if isinstance(data, Source) else Source(data)
+
+
+def inputs(spark: SparkSession, data: Data) -> Inputs:
+    """The input tables."""
+    return Inputs(spark, source(data).folder)
 
 
-def warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A warehouse plan with the default settings."""
-    return Warehouse(Inputs(spark, data_dir))
+def warehouse(spark: SparkSession, data: Data) -> Warehouse:
+    """A new warehouse plan."""
+    plan, stored = Warehouse(inputs(spark, data), source(data).settings), source(data).warehouse_dir
+    if stored:
+        load_stages(plan, TableStore(spark, stored))
+    return plan
 
 
-def corpus(spark: SparkSession, data_dir: str) -> Corpus:
-    """A corpus plan with the default settings."""
-    return Corpus(warehouse(spark, data_dir))
+def corpus(spark: SparkSession, data: Data) -> Corpus:
+    """A new corpus plan."""
+    return Corpus(warehouse(spark, data))

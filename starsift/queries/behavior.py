@@ -4,39 +4,39 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.queries._plans import warehouse
+from starsift.queries._plans import Data, warehouse
 
 
-def category_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_overview(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Polarisation, dissatisfaction, engagement, verification and coverage of each category at a glance."""
     return warehouse(spark, data_dir).category_overview
 
 
-def monthly_category_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_category_signals(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Volume, dissatisfaction and engagement per category and month, with a rating of the sample size."""
     return warehouse(spark, data_dir).monthly_category_signals
 
 
-def category_trends(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def category_trends(spark: SparkSession, data_dir: Data, output_dir: str | None = None) -> DataFrame:
     """Monthly signals smoothed over reliable months; stored with the number of months per evidence level."""
     return warehouse(spark, data_dir).deliver(output_dir, "category_trends", "trend_evidence_counts")
 
 
-def verified_rating_behavior(spark: SparkSession, data_dir: str) -> DataFrame:
+def verified_rating_behavior(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Helpfulness and detail per category, verification status and star rating."""
     return warehouse(spark, data_dir).verified_rating_behavior
 
 
-def review_trust_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def review_trust_summary(spark: SparkSession, data_dir: Data, output_dir: str | None = None) -> DataFrame:
     """Verified against other reviews by rating group; stored with the same measures per star rating."""
     return warehouse(spark, data_dir).deliver(output_dir, "review_trust_summary", "verified_rating_behavior")
 
 
-def product_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_price_bands(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Each priced, reviewed product in one of five bands, cut at its category's review-weighted percentiles."""
     return warehouse(spark, data_dir).product_price_bands
 
 
-def price_band_behavior(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_band_behavior(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Ratings and engagement across each category's price bands, and how far price coverage supports them."""
     return warehouse(spark, data_dir).price_band_behavior

@@ -6,32 +6,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.jobs import ingest
-from starsift.settings import WarehouseSettings
+from starsift.queries._plans import Data, inputs, source
 from starsift.sources import landing
-from starsift.sources.inputs import Inputs
 from starsift.sources.store import TableStore
 
 
-def ingest_to_core(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_to_core(spark: SparkSession, data_dir: Data, output_dir: str | None = None) -> DataFrame:
     """Load the review and metadata deliveries of all categories, validate them and build the core tables.
 
     Returns one row per delivery with its loaded and rejected lines, its validity and its rows in the core table.
     """
-    store, categories = TableStore.at(spark, output_dir), WarehouseSettings().categories
-    ingest.lay_out_deliveries(Inputs(spark, data_dir)["landing_lines"], store.path("landing"), categories)
+    store, categories = TableStore.at(spark, output_dir), source(data_dir).settings.warehouse.categories
+    ingest.lay_out_deliveries(inputs(spark, data_dir)["landing_lines"], store.path("landing"), categories)
     return ingest.ingest(store.path("landing"), store, categories)
 
 
-def read_review_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def read_review_files(spark: SparkSession, data_dir: Data, output_dir: str | None = None) -> DataFrame:
     """Typed raw reviews from the review deliveries; unreadable lines are stored as ``rejected_lines``."""
-    return _read_files(Inputs(spark, data_dir), landing.REVIEW, TableStore.at(spark, output_dir))
+    return _read_files(inputs(spark, data_dir)["landing_lines"], landing.REVIEW, TableStore.at(spark, output_dir))
 
 
-def read_product_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def read_product_files(spark: SparkSession, data_dir: Data, output_dir: str | None = None) -> DataFrame:
     """Raw product records, with nested fields as JSON text; unreadable lines are stored as ``rejected_lines``."""
-    return _read_files(Inputs(spark, data_dir), landing.META, TableStore.at(spark, output_dir))
+    return _read_files(inputs(spark, data_dir)["landing_lines"], landing.META, TableStore.at(spark, output_dir))
 
 
-def _read_files(inputs: Inputs, entity: landing.Entity, store: TableStore) -> DataFrame:
-    landing.lay_out(inputs["landing_lines"].where(F.col("entity_type") == entity.name), store.path("landing"))
-    return ingest.read_deliveries(store.path("landing"), entity, store)
+def _read_files(lines: DataFrame, entity: landing.Entity, store: TableStore) -> DataFrame:
+    landing_dir = store.section("landing").path(landing.new_subfolder())
+    landing.lay_out(lines.where(F.col("entity_type") == entity.name), landing_dir)
+    return ingest.read_deliveries(landing_dir, entity, store)

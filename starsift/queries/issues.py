@@ -7,109 +7,144 @@ from pyspark.sql import DataFrame, SparkSession
 from starsift.jobs import dashboard
 from starsift.jobs.issues import classify, write_sample_sheet
 from starsift.plans.issues import Issues, Labels
-from starsift.queries._plans import corpus
-from starsift.sources.inputs import Inputs
+from starsift.queries._plans import Data, corpus, inputs
+from starsift.sources.files import child
+from starsift.sources.scratch import scratch_folder
 from starsift.sources.sheets import write_sheet
 from starsift.sources.store import TableStore
 
 
-def classify_document_issues(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def classify_document_issues(spark: SparkSession, data_dir: Data, output_dir: str | None = None) -> DataFrame:
     """Each document with its issue themes; the matches and their summaries are stored as a checkpoint."""
     return classify(Issues(corpus(spark, data_dir)), TableStore.at(spark, output_dir))
 
 
-def publish_issue_dashboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def publish_issue_dashboard(
+    spark: SparkSession,
+    data_dir: Data,
+    output_dir: str | None = None,
+    match_sheet: str | None = None,
+    miss_sheet: str | None = None,
+) -> DataFrame:
     """Replace the ten issue dashboard tables, and return their row counts.
 
-    The hand labels are filed as CSV sheets next to the tables and scored from there, so a published score can be
-    traced to its sheet.
+    The hand labels are scored from the two CSV sheets. One that is not given is exported from its input table to the
+    scratch space.
     """
-    inputs, store = Inputs(spark, data_dir), TableStore.at(spark, output_dir)
-    sheets = {name: store.path(f"{name}.csv") for name in ("match_labels", "miss_labels")}
-    for name, path in sheets.items():
-        write_sheet(inputs[name], path)
-    labels = Labels(inputs).use_sheets(**sheets)
-    return dashboard.publish(Issues(corpus(spark, data_dir)), labels, checkpoint=store, target=store)
+    issues, store, scratch = Issues(corpus(spark, data_dir)), TableStore.at(spark, output_dir), scratch_folder(spark)
+    sheets = {
+        name: path or write_sheet(issues.inputs[name], child(scratch, f"{name}.csv"))
+        for name, path in {"match_labels": match_sheet, "miss_labels": miss_sheet}.items()
+    }
+    classify(issues, store)
+    return dashboard.publish(issues, Labels(issues.inputs).use_sheets(**sheets), store)
+
+
+def classify_all_reviews(spark: SparkSession, data_dir: Data, output_dir: str | None = None) -> DataFrame:
+    """Every distinct review of the category with the buckets that it matches, with nothing sampled or clipped."""
+    return Issues(corpus(spark, data_dir)).deliver(output_dir, "classify_all_reviews")
+
+
+def monthly_issue_trends(spark: SparkSession, data_dir: Data) -> DataFrame:
+    """How often each issue is complained of month by month, over all reviews, to show which failures grow."""
+    return Issues(corpus(spark, data_dir)).monthly_issue_trends
+
+
+def product_issue_diagnosis(spark: SparkSession, data_dir: Data) -> DataFrame:
+    """What is wrong with each well-reviewed product: its recurring issues, ranked and compared with its peers'."""
+    return Issues(corpus(spark, data_dir)).product_issue_diagnosis
+
+
+def issue_term_impact(spark: SparkSession, data_dir: Data) -> DataFrame:
+    """The reviews that each rule term hits, and the matches that depend on it, to find dead and loose terms."""
+    return Issues(corpus(spark, data_dir)).issue_term_impact
+
+
+def issue_evidence_scope(spark: SparkSession, data_dir: Data) -> DataFrame:
+    """How many of each cohort's reviews and matches the issue dashboard rests on, step by step."""
+    return Issues(corpus(spark, data_dir)).issue_evidence_scope
 
 
-def review_issue_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_issue_matches(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Every review of the cleaned documents with the issue buckets whose rules it matches."""
     return Issues(corpus(spark, data_dir)).review_issue_matches
 
 
-def document_bucket_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def document_bucket_counts(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The matching reviews per document and bucket, and whether they are enough to count."""
     return Issues(corpus(spark, data_dir)).document_bucket_counts
 
 
-def issue_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def issue_coverage(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Per cohort, the documents that the buckets classify and those that the threshold loses."""
     return Issues(corpus(spark, data_dir)).issue_coverage
 
 
-def threshold_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def threshold_sensitivity(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Per bucket, the documents that would qualify at one, two or three matching reviews."""
     return Issues(corpus(spark, data_dir)).threshold_sensitivity
 
 
-def bucket_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def bucket_overview(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Each bucket's reach among dissatisfied and satisfied documents, and the kind of signal that is."""
     return Issues(corpus(spark, data_dir)).bucket_overview
 
 
-def bucket_price_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+def bucket_price_exposure(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Both cohorts' exposure to each bucket within each price band."""
     return Issues(corpus(spark, data_dir)).bucket_price_exposure
 
 
-def bucket_priority_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+def bucket_priority_exposure(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Each bucket's exposure among priority-review and monitored products, per cohort."""
     return Issues(corpus(spark, data_dir)).bucket_priority_exposure
 
 
-def bucket_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+def bucket_cooccurrence(spark: SparkSession, data_dir: Data) -> DataFrame:
     """How often two buckets meet in a document, per cohort and overall."""
     return Issues(corpus(spark, data_dir)).bucket_cooccurrence
 
 
-def multibucket_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
+def multibucket_intensity(spark: SparkSession, data_dir: Data) -> DataFrame:
     """How many buckets documents carry at once, per cohort."""
     return Issues(corpus(spark, data_dir)).multibucket_intensity
 
 
-def top_products_by_bucket(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def top_products_by_bucket(spark: SparkSession, data_dir: Data, output_dir: str | None = None) -> DataFrame:
     """Each bucket's products with most dissatisfied documents; stored with a longer list over both cohorts."""
-    return Issues(corpus(spark, data_dir)).deliver(output_dir, "top_products_by_bucket", "most_affected_products")
+    plan = Issues(corpus(spark, data_dir))
+    plan.reused("document_matches")
+    return plan.deliver(output_dir, "top_products_by_bucket", "most_affected_products")
 
 
-def match_validation_sample(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def match_validation_sample(spark: SparkSession, data_dir: Data, output_dir: str | None = None) -> DataFrame:
     """Matched reviews to label by hand, with the parts of the rule that fired; written as a CSV sheet."""
     store = TableStore.at(spark, output_dir)
     return write_sample_sheet(Issues(corpus(spark, data_dir)), store, "match_validation_sample")
 
 
-def miss_validation_sample(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def miss_validation_sample(spark: SparkSession, data_dir: Data, output_dir: str | None = None) -> DataFrame:
     """Unmatched reviews to check by hand for missed issues; written as a CSV sheet."""
     store = TableStore.at(spark, output_dir)
     return write_sample_sheet(Issues(corpus(spark, data_dir)), store, "miss_validation_sample")
 
 
 def bucket_precision(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, sheet: str | None = None
+    spark: SparkSession, data_dir: Data, output_dir: str | None = None, sheet: str | None = None
 ) -> DataFrame:
     """Each rule's precision by the hand labels, from a CSV ``sheet`` if given; stored with the false matches."""
-    labels = Labels(Inputs(spark, data_dir)).use_sheets(match_labels=sheet)
+    labels = Labels(inputs(spark, data_dir)).use_sheets(match_labels=sheet)
     return labels.deliver(output_dir, "bucket_precision", "false_match_counts", "false_matches")
 
 
 def false_negative_rates(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, sheet: str | None = None
+    spark: SparkSession, data_dir: Data, output_dir: str | None = None, sheet: str | None = None
 ) -> DataFrame:
     """How often the rules miss an issue, from a CSV ``sheet`` if given; stored with the missed reviews."""
-    labels = Labels(Inputs(spark, data_dir)).use_sheets(miss_labels=sheet)
+    labels = Labels(inputs(spark, data_dir)).use_sheets(miss_labels=sheet)
     return labels.deliver(output_dir, "false_negative_rates", "missed_bucket_counts", "missed_reviews")
 
 
-def most_affected_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def most_affected_products(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Each bucket's products with most documents that have it, over both cohorts."""
     return Issues(corpus(spark, data_dir)).most_affected_products

@@ -5,52 +5,65 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.jobs import warehouse as warehouse_job
+from starsift.jobs.refresh import refresh
 from starsift.plans.warehouse import SCOPE_TABLES
-from starsift.queries._plans import warehouse
+from starsift.queries._plans import Data, warehouse
+from starsift.sources import landing
+from starsift.sources.scratch import scratch_folder
 from starsift.sources.store import TableStore
 
 
-def build_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_warehouse(spark: SparkSession, data_dir: Data, output_dir: str | None = None) -> DataFrame:
     """Store every layer up to the seven dashboard tables, and return the row counts of the main tables."""
     return warehouse_job.build(warehouse(spark, data_dir), TableStore.at(spark, output_dir))
 
 
-def core_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def refresh_warehouse(spark: SparkSession, data_dir: Data, output_dir: str | None = None) -> DataFrame:
+    """Add the delivery in ``landing_lines`` to the warehouse, once, and report how each category's months changed.
+
+    The warehouse in ``output_dir`` is built first if it is not there.
+    """
+    plan, landing_dir = warehouse(spark, data_dir), scratch_folder(spark)
+    landing.lay_out(plan.inputs["landing_lines"], landing_dir)
+    return refresh(plan, TableStore.at(spark, output_dir), landing_dir)
+
+
+def core_reviews(spark: SparkSession, data_dir: Data, output_dir: str | None = None) -> DataFrame:
     """All raw reviews under standard names, with UTC time, date and month; stored by month."""
     return warehouse(spark, data_dir).deliver(output_dir, "core_reviews")
 
 
-def core_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def core_products(spark: SparkSession, data_dir: Data, output_dir: str | None = None) -> DataFrame:
     """One metadata record per product, with its price read from free text."""
     return warehouse(spark, data_dir).deliver(output_dir, "core_products")
 
 
-def filtered_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def filtered_products(spark: SparkSession, data_dir: Data, output_dir: str | None = None) -> DataFrame:
     """The products that the category policy admits, with only their allowed category elements."""
     return warehouse(spark, data_dir).deliver(output_dir, "filtered_products")
 
 
-def filtered_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def filtered_reviews(spark: SparkSession, data_dir: Data, output_dir: str | None = None) -> DataFrame:
     """The reviews of admitted products."""
     return warehouse(spark, data_dir).deliver(output_dir, "filtered_reviews")
 
 
-def review_base(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def review_base(spark: SparkSession, data_dir: Data, output_dir: str | None = None) -> DataFrame:
     """Validly rated reviews, cleaned, flagged and ranked among their copies; stored with a check of the flags."""
     return warehouse(spark, data_dir).deliver(output_dir, "review_base", "review_base_check")
 
 
-def product_base(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def product_base(spark: SparkSession, data_dir: Data, output_dir: str | None = None) -> DataFrame:
     """Admitted products with flags for usable metadata and extreme prices; stored with a check of the flags."""
     return warehouse(spark, data_dir).deliver(output_dir, "product_base", "product_base_check")
 
 
-def review_product_base(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def review_product_base(spark: SparkSession, data_dir: Data, output_dir: str | None = None) -> DataFrame:
     """The wide fact of base reviews with their product's attributes; stored with a check of the flags."""
     return warehouse(spark, data_dir).deliver(output_dir, "review_product_base", "review_product_base_check")
 
 
-def analysis_scopes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def analysis_scopes(spark: SparkSession, data_dir: Data, output_dir: str | None = None) -> DataFrame:
     """How many of each category's reviews each kind of analysis can use; the four main scopes are stored."""
     plan, store = warehouse(spark, data_dir), TableStore.at(spark, output_dir)
     plan.save(store, "review_product_base")
@@ -58,33 +71,33 @@ def analysis_scopes(spark: SparkSession, data_dir: str, output_dir: str | None =
     return plan.analysis_scopes
 
 
-def scope_exclusions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def scope_exclusions(spark: SparkSession, data_dir: Data, output_dir: str | None = None) -> DataFrame:
     """The reviews that each reason keeps out of analysis, per category; a one-row-per-category summary is stored."""
     plan = warehouse(spark, data_dir)
     plan.save(TableStore.at(spark, output_dir), "scope_exclusion_summary")
     return plan.scope_exclusions
 
 
-def scope_exclusion_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def scope_exclusion_summary(spark: SparkSession, data_dir: Data) -> DataFrame:
     """One row per category with the reviews that each reason excludes and each scope includes."""
     return warehouse(spark, data_dir).scope_exclusion_summary
 
 
-def general_scope(spark: SparkSession, data_dir: str) -> DataFrame:
+def general_scope(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The wide fact with each review once."""
     return warehouse(spark, data_dir).general_scope
 
 
-def text_scope(spark: SparkSession, data_dir: str) -> DataFrame:
+def text_scope(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The distinct reviews whose text is ready for analysis."""
     return warehouse(spark, data_dir).text_scope
 
 
-def price_scope(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_scope(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The distinct reviews of products with a usable price."""
     return warehouse(spark, data_dir).price_scope
 
 
-def content_scope(spark: SparkSession, data_dir: str) -> DataFrame:
+def content_scope(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The distinct reviews of products with a title and some page content."""
     return warehouse(spark, data_dir).content_scope

@@ -4,40 +4,40 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.queries._plans import warehouse
+from starsift.queries._plans import Data, warehouse
 
 
-def product_risk_signals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def product_risk_signals(spark: SparkSession, data_dir: Data, output_dir: str | None = None) -> DataFrame:
     """Dissatisfaction and engagement of each product with enough reviews; stored with the most reviewed ones."""
     return warehouse(spark, data_dir).deliver(output_dir, "product_risk_signals", "most_reviewed_products")
 
 
-def product_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_risk_ranking(spark: SparkSession, data_dir: Data) -> DataFrame:
     """A dissatisfaction risk score for each well-reviewed product, ranked within its category."""
     return warehouse(spark, data_dir).product_risk_ranking
 
 
-def approx_category_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_category_cutoffs(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The per-category percentiles behind price bands and product priority, the latter from sketches."""
     return warehouse(spark, data_dir).approx_category_cutoffs
 
 
-def product_issue_priority(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_issue_priority(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Each well-reviewed product's intervention priority, from comparing it with its category's peers."""
     return warehouse(spark, data_dir).product_issue_priority
 
 
-def product_priority_basis(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_priority_basis(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Why each flagged product was flagged: its measures next to its peers' cut-offs."""
     return warehouse(spark, data_dir).product_priority_basis
 
 
-def product_issue_actions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def product_issue_actions(spark: SparkSession, data_dir: Data, output_dir: str | None = None) -> DataFrame:
     """The ranked list of products flagged for dissatisfaction; stored with the head of each list."""
     return warehouse(spark, data_dir).deliver(output_dir, "product_issue_actions", "top_issue_actions")
 
 
-def product_content_gaps(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def product_content_gaps(spark: SparkSession, data_dir: Data, output_dir: str | None = None) -> DataFrame:
     """Where dissatisfaction meets a weak product page.
 
     Stored with the product counts per priority and gap, and with the most reviewed products whose metadata is too
@@ -47,16 +47,21 @@ def product_content_gaps(spark: SparkSession, data_dir: str, output_dir: str | N
     return plan.deliver(output_dir, "product_content_gaps", "content_gap_counts", "content_caution_products")
 
 
-def product_content_actions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def product_content_basis(spark: SparkSession, data_dir: Data) -> DataFrame:
+    """Why each product page has its priority: content flags, price, cut-offs, evidence level and the reason."""
+    return warehouse(spark, data_dir).product_content_basis
+
+
+def product_content_actions(spark: SparkSession, data_dir: Data, output_dir: str | None = None) -> DataFrame:
     """The ranked list of product pages worth improving; stored with the head of each list."""
     return warehouse(spark, data_dir).deliver(output_dir, "product_content_actions", "top_content_actions")
 
 
-def content_gap_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def content_gap_counts(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The number of products per category, improvement priority and kind of content gap."""
     return warehouse(spark, data_dir).content_gap_counts
 
 
-def content_caution_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def content_caution_products(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Each category's most reviewed products whose metadata is too weak to judge their page."""
     return warehouse(spark, data_dir).content_caution_products

@@ -2,85 +2,88 @@
 
 from __future__ import annotations
 
+import dataclasses
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.operators.warehouse import policy
-from starsift.plans.warehouse import Warehouse
-from starsift.queries._plans import warehouse
-from starsift.settings import Settings, WarehouseSettings
-from starsift.sources.inputs import Inputs
+from starsift.queries._plans import Data, inputs, source, warehouse
 from starsift.sources.store import TableStore
 
 
-def category_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_value_counts(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The main categories and category elements in raw metadata, from which a category policy is written."""
-    return policy.category_value_counts(Inputs(spark, data_dir)["raw_products"])
+    return policy.category_value_counts(inputs(spark, data_dir)["raw_products"])
 
 
-def policy_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def policy_filter_audit(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Products and reviews before and after the category policy, and proof that kept reviews have a product."""
     return warehouse(spark, data_dir).policy_filter_audit
 
 
-def review_match_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_match_profile(spark: SparkSession, data_dir: Data) -> DataFrame:
     """How many reviews find an admitted product, and whether the rest lack an id, metadata or admission."""
     return warehouse(spark, data_dir).review_match_profile
 
 
-def review_overview_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_overview_profile(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Date range, missing values, verification and averages of each category's admitted reviews."""
     return warehouse(spark, data_dir).review_overview_profile
 
 
-def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_distribution(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Admitted reviews per category and raw rating, which exposes invalid ratings."""
     return warehouse(spark, data_dir).rating_distribution
 
 
-def review_text_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_text_profile(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Lengths of review text, and texts that are blank, lack words or hold links, per category."""
     return warehouse(spark, data_dir).review_text_profile
 
 
-def review_value_profile(spark: SparkSession, data_dir: str, today: date = WarehouseSettings.today) -> DataFrame:
-    """Invalid ratings, impossible vote counts, and dates that are too early or after ``today``, per category."""
-    return Warehouse(Inputs(spark, data_dir), Settings(WarehouseSettings(today=today))).review_value_profile
+def review_value_profile(spark: SparkSession, data_dir: Data, today: date = date(2024, 1, 1)) -> DataFrame:
+    """Invalid ratings, impossible vote counts, and dates that are too early or after ``today``, per category.
 
+    The day is fixed so that the profile can be repeated. A day in the settings takes precedence.
+    """
+    given = source(data_dir)
+    settings = given.settings.override(warehouse={"today": given.settings.warehouse.today or today})
+    return warehouse(spark, dataclasses.replace(given, settings=settings)).review_value_profile
 
-def duplicate_review_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def duplicate_review_profile(spark: SparkSession, data_dir: Data) -> DataFrame:
     """How many admitted reviews are verbatim copies of one another, per category."""
     return warehouse(spark, data_dir).duplicate_review_profile
 
 
-def product_quality_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def product_quality_profile(spark: SparkSession, data_dir: Data, output_dir: str | None = None) -> DataFrame:
     """Missing metadata and price problems per category; stored with the counts of usable fields."""
     return warehouse(spark, data_dir).deliver(output_dir, "product_quality_profile", "usable_metadata_profile")
 
 
-def price_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_distribution(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Approximate percentiles of product prices per category."""
     return warehouse(spark, data_dir).price_distribution
 
 
-def metadata_readiness(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def metadata_readiness(spark: SparkSession, data_dir: Data, output_dir: str | None = None) -> DataFrame:
     """Each category's metadata completeness by reviews and by products; the counts behind it are stored."""
     plan = warehouse(spark, data_dir)
     plan.save(TableStore.at(spark, output_dir), "metadata_readiness_counts")
     return plan.metadata_readiness
 
 
-def category_coverage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def category_coverage(spark: SparkSession, data_dir: Data, output_dir: str | None = None) -> DataFrame:
     """How well each category supports each kind of analysis; stored with its use-case readiness."""
     return warehouse(spark, data_dir).deliver(output_dir, "category_coverage", "use_case_readiness")
 
 
-def use_case_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
+def use_case_readiness(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Each category's readiness for general, text, price and content analysis, as High, Moderate or Low."""
     return warehouse(spark, data_dir).use_case_readiness
 
 
-def usable_metadata_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def usable_metadata_profile(spark: SparkSession, data_dir: Data) -> DataFrame:
     """How many of each category's products have a usable title, store, price and page content."""
     return warehouse(spark, data_dir).usable_metadata_profile

@@ -1,37 +1,10 @@
 -- The reviews of the usable documents after cleaning, numbered among those that are not empty.
 WITH pieces AS (
-    SELECT document_id, unnest(parts) AS piece, generate_subscripts(parts, 1) AS original_place
+    SELECT document_id, unnest(parts) AS original, generate_subscripts(parts, 1) AS original_place
     FROM (SELECT document_id, string_split(aggregated_text, ' review_boundary ') AS parts
-          FROM measured_documents WHERE is_usable)),
-rules AS (
-    SELECT coalesce(list(['<' || replace(phrase, ' ', '><') || '>', '<' || replace(replacement, ' ', '><') || '>']
-                         ORDER BY rule_order), []) AS steps
-    FROM text_rewrites),
-bracketed AS (
-    SELECT *, regexp_replace('<' || replace(piece, ' ', '><') || '>', '<br>|<videoid>', '', 'g') AS marked FROM pieces),
-rewritten AS (
-    SELECT document_id, original_place,
-           list_reduce(steps, lambda text, step: [replace(text[1], step[1], step[2])], [marked])[1] AS marked
-    FROM bracketed, rules),
-denoised AS (
-    SELECT document_id, original_place,
-           array_to_string([word FOR word IN regexp_extract_all(marked, '[^<>]+')
-                            IF NOT regexp_full_match(word, '[0-9a-f]{12,}|amp|quot|nbsp|[0-9]{1,2}(st|nd|rd|th)')
-                               AND NOT (length(word) >= 8 AND word GLOB '*[a-z]*' AND word GLOB '*[0-9]*')],
-                           ' ') AS text
-    FROM rewritten),
-worded AS (
-    SELECT document_id, original_place,
-           [word FOR word IN string_split(regexp_replace(text, '\b(year|month|week|day)s? old\b', '', 'g'), ' ')
-            IF NOT regexp_full_match(word, '[0-9]*|[a-z]')] AS words
-    FROM denoised),
-cleaned AS (
-    SELECT document_id, original_place,
-           array_to_string([word FOR word, i IN words IF i < 3 OR word <> words[i - 1] OR word <> words[i - 2]],
-                           ' ') AS piece
-    FROM worded)
+          FROM measured_documents WHERE is_usable))
 SELECT document_id, piece, row_number() OVER (PARTITION BY document_id ORDER BY original_place) AS place,
        count(*) OVER (PARTITION BY document_id) AS n,
        n <= 140 OR place <= 40 OR place > n - 40 OR place - 1 BETWEEN n // 2 - 20 AND n // 2 + 19 AS is_kept
-FROM cleaned
+FROM pieces JOIN cleaned_texts USING (original)
 WHERE piece <> ''

@@ -4,35 +4,35 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.queries._plans import warehouse
+from starsift.queries._plans import Data, warehouse
 from starsift.sources.landing import REVIEW
 from starsift.sources.store import TableStore
 from starsift.streaming.arrivals import replay_lines, replay_rows
 from starsift.streaming.streams import IssueCounts, MonthlySignals, ProductUpsert, ReviewIngest
 
 
-def stream_review_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_review_ingest(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The filtered review table after all review deliveries have been streamed into it."""
     plan, store = warehouse(spark, data_dir), TableStore.at(spark, None)
     arrivals = replay_lines(plan.inputs["landing_lines"], REVIEW, store.path("arrivals"))
     return ReviewIngest(plan, store).run(arrivals).result()
 
 
-def stream_product_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_product_upsert(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The core product table after all metadata records have been upserted into it."""
     plan, store = warehouse(spark, data_dir), TableStore.at(spark, None)
     arrivals = replay_rows(plan.inputs["raw_products"], store.path("arrivals"))
     return ProductUpsert(plan, store).run(arrivals).result()
 
 
-def stream_monthly_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_monthly_signals(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Monthly category ratings after all reviews have been streamed, each counted once."""
     plan, store = warehouse(spark, data_dir), TableStore.at(spark, None)
     arrivals = replay_rows(plan.inputs["raw_reviews"], store.path("arrivals"))
     return MonthlySignals(plan, store).run(arrivals).result()
 
 
-def stream_issue_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_issue_counts(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The low-rated reviews per product and issue bucket after all reviews have been streamed."""
     plan, store = warehouse(spark, data_dir), TableStore.at(spark, None)
     arrivals = replay_rows(plan.inputs["raw_reviews"], store.path("arrivals"))

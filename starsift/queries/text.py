@@ -8,64 +8,63 @@ from pyspark.sql import functions as F
 from starsift.functions.cleaning import clean_text
 from starsift.jobs import corpus as corpus_job
 from starsift.operators.text.preparation import read_rewrites
-from starsift.queries._plans import corpus
-from starsift.sources.inputs import Inputs, spread
+from starsift.queries._plans import Data, corpus, inputs
 from starsift.sources.store import TableStore
 
 
-def build_text_corpus(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_text_corpus(spark: SparkSession, data_dir: Data, output_dir: str | None = None) -> DataFrame:
     """Store every table on the way to the cohort-balanced modelling corpus, and return that corpus."""
     plan = corpus(spark, data_dir)
     corpus_job.build(plan, TableStore.at(spark, output_dir))
     return plan.modeling_corpus
 
 
-def text_foundation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def text_foundation(spark: SparkSession, data_dir: Data, output_dir: str | None = None) -> DataFrame:
     """Tokenised reviews with cohort, segment and exclusion reason; stored with the scope that is left."""
     return corpus(spark, data_dir).deliver(output_dir, "text_foundation", "modeling_scope")
 
 
-def text_strata(spark: SparkSession, data_dir: str) -> DataFrame:
+def text_strata(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The sampling plan: each stratum's capacity in both cohorts, its evidence level and its review target."""
     return corpus(spark, data_dir).text_strata
 
 
-def review_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_documents(spark: SparkSession, data_dir: Data) -> DataFrame:
     """All comparable reviews, packed into documents of one product, cohort and stratum."""
     return corpus(spark, data_dir).review_documents
 
 
-def balanced_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def balanced_documents(spark: SparkSession, data_dir: Data) -> DataFrame:
     """A repeatable review sample of equal size in both cohorts, spread over products and packed into documents."""
     return corpus(spark, data_dir).balanced_documents
 
 
-def document_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def document_profile(spark: SparkSession, data_dir: Data, output_dir: str | None = None) -> DataFrame:
     """Volume, size, usability and artefacts of the documents per segment; stored with a count of defects."""
     plan = corpus(spark, data_dir)
     plan.reused("review_documents")
     return plan.deliver(output_dir, "document_profile", "document_quality")
 
 
-def document_length_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def document_length_distribution(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The distributions of document length, review count, rating and helpfulness."""
     return corpus(spark, data_dir).document_length_distribution
 
 
-def stratified_document_sample(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stratified_document_sample(spark: SparkSession, data_dir: Data, output_dir: str | None = None) -> DataFrame:
     """A repeatable sample of usable documents per cohort, price band and priority; stored with its summary."""
     return corpus(spark, data_dir).deliver(output_dir, "stratified_document_sample", "document_sample_summary")
 
 
-def clean_review_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_review_text(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The text of every raw review, decoded, with contractions expanded, phrases merged and noise removed."""
-    inputs = Inputs(spark, data_dir)
+    tables = inputs(spark, data_dir)
     identity = ["category_name", "parent_asin", "user_id", "timestamp_ms"]
-    cleaned = clean_text(F.col("text"), read_rewrites(inputs["text_rewrites"]))
-    return spread(inputs["raw_reviews"], *identity).select(*identity, cleaned.alias("clean_text"))
+    cleaned = clean_text(F.col("text"), read_rewrites(tables["text_rewrites"]))
+    return tables["raw_reviews"].select(*identity, cleaned.alias("clean_text"))
 
 
-def clipped_documents(spark: SparkSession, data_dir: str, corpus_dir: str | None = None) -> DataFrame:
+def clipped_documents(spark: SparkSession, data_dir: Data, corpus_dir: str | None = None) -> DataFrame:
     """The usable documents, cleaned, with long ones clipped to their first, middle and last reviews.
 
     With ``corpus_dir``, the balanced corpus that ``build_text_corpus`` stored there is read instead of all
@@ -77,46 +76,51 @@ def clipped_documents(spark: SparkSession, data_dir: str, corpus_dir: str | None
     return plan.clipped_documents
 
 
-def modeling_texts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def modeling_texts(spark: SparkSession, data_dir: Data, output_dir: str | None = None) -> DataFrame:
     """Each document's broad, root-cause and product-cause tokens; stored with a check of the cause views."""
     return corpus(spark, data_dir).deliver(output_dir, "modeling_texts", "cause_text_quality")
 
 
-def text_preparation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def text_preparation_audit(spark: SparkSession, data_dir: Data) -> DataFrame:
     """What cleaning, clipping and token filtering take from clipped and unclipped documents."""
     return corpus(spark, data_dir).text_preparation_audit
 
 
-def token_policy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def token_policy_audit(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Whether protected and technical tokens survive cleaning, and how much remedy and delivery talk remains."""
     return corpus(spark, data_dir).token_policy_audit
 
 
-def top_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleaned_text_checks(spark: SparkSession, data_dir: Data) -> DataFrame:
+    """Which merged phrases, listed words and leftover markup come through text preparation, and which it removes."""
+    return corpus(spark, data_dir).cleaned_text_checks
+
+
+def top_tokens(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The most frequent modelling tokens."""
     return corpus(spark, data_dir).top_tokens
 
 
-def phrase_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+def phrase_vocabulary(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The frequent two- and three-word phrases that are neither rare nor ubiquitous."""
     return corpus(spark, data_dir).phrase_vocabulary
 
 
-def term_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+def term_lift(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The words and word pairs of the corpus, with how strongly each points to dissatisfaction."""
     return corpus(spark, data_dir).term_lift
 
 
-def modeling_scope(spark: SparkSession, data_dir: str) -> DataFrame:
+def modeling_scope(spark: SparkSession, data_dir: Data) -> DataFrame:
     """The tokenised reviews that can enter the comparison of cohorts."""
     return corpus(spark, data_dir).modeling_scope
 
 
-def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def document_quality(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Counts of repeated ids, blank texts, missing labels and leftover markup among the documents."""
     return corpus(spark, data_dir).document_quality
 
 
-def cause_text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def cause_text_quality(spark: SparkSession, data_dir: Data) -> DataFrame:
     """How many documents the two cause views leave blank or thin, and their typical token count."""
     return corpus(spark, data_dir).cause_text_quality

@@ -8,106 +8,122 @@ from starsift.jobs import topic_study
 from starsift.operators.frames import union_all
 from starsift.operators.text.preparation import BROAD, CAUSE_VIEWS
 from starsift.plans.topics import Topics, pilot
-from starsift.queries._plans import corpus
+from starsift.queries._plans import Data, corpus
 from starsift.session import side_by_side
 from starsift.sources.store import TableStore
 
 
-def run_topic_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def run_topic_study(spark: SparkSession, data_dir: Data, output_dir: str | None = None) -> DataFrame:
     """Fit and store a model for each of the three views, and compare how well they separate the cohorts."""
     return topic_study.run(corpus(spark, data_dir), TableStore.at(spark, output_dir))
 
 
-def pilot_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A trial model on the stratified document sample: its topics with their sizes and top terms."""
+def topic_driver_report(spark: SparkSession, data_dir: Data, output_dir: str | None = None) -> DataFrame:
+    """Each topic's verdict next to its terms, phrases, remedy share and exposure; stored as part of the study."""
+    return topic_study.report(corpus(spark, data_dir), TableStore.at(spark, output_dir))
+
+
+def pilot_topics(spark: SparkSession, data_dir: Data) -> DataFrame:
+    """A trial model on the stratified document sample: its topics with their sizes and top terms.
+
+    Its terms are limited by the setting ``pilot_vocabulary``, alike at every size. A sample too small for any term to
+    qualify gives no topics.
+    """
     return pilot(corpus(spark, data_dir)).topic_overview
 
 
-def tfidf_vectors(spark: SparkSession, data_dir: str, view: str = BROAD, output_dir: str | None = None) -> DataFrame:
+def pilot_representative_documents(spark: SparkSession, data_dir: Data) -> DataFrame:
+    """The strongest documents of each topic of the trial model, to read before the whole corpus is modelled."""
+    return pilot(corpus(spark, data_dir)).representative_documents
+
+
+def tfidf_vectors(spark: SparkSession, data_dir: Data, view: str = BROAD, output_dir: str | None = None) -> DataFrame:
     """Unit-length TF-IDF vectors of both cohorts; the vocabulary, fitted on dissatisfied documents, is stored."""
     plan = Topics(corpus(spark, data_dir), view)
     plan.save(TableStore.at(spark, output_dir), "vocabulary")
     return plan.tfidf_vectors
 
 
-def topic_model(spark: SparkSession, data_dir: str, view: str = BROAD, output_dir: str | None = None) -> DataFrame:
-    """The weight of every term in every topic; stored with its vocabulary, ready to assign other documents."""
+def topic_model(spark: SparkSession, data_dir: Data, view: str = BROAD, output_dir: str | None = None) -> DataFrame:
+    """The weight of every term in every topic; stored with its vocabulary and fit, to assign other documents."""
     plan = Topics(corpus(spark, data_dir), view)
-    plan.save(TableStore.at(spark, output_dir), "vocabulary", "topic_model")
+    plan.save(TableStore.at(spark, output_dir), "vocabulary", "topic_model", "topic_fit")
     return plan.topic_model
 
 
-def topic_assignments(spark: SparkSession, data_dir: str, view: str = BROAD) -> DataFrame:
+def topic_assignments(spark: SparkSession, data_dir: Data, view: str = BROAD) -> DataFrame:
     """The documents of both cohorts projected onto the topics, each with its strongest topic and margin."""
     return Topics(corpus(spark, data_dir), view).topic_assignments
 
 
-def topic_count_sweep(spark: SparkSession, data_dir: str, view: str = BROAD) -> DataFrame:
-    """Fit and balance of models with different numbers of topics, for choosing one."""
-    return Topics(corpus(spark, data_dir), view).topic_count_sweep
+def topic_count_sweep(
+    spark: SparkSession, data_dir: Data, view: str = BROAD, output_dir: str | None = None
+) -> DataFrame:
+    """Fit and balance of models with different numbers of topics, for choosing one; stored with their quality."""
+    return Topics(corpus(spark, data_dir), view).deliver(output_dir, "topic_count_sweep", "swept_topic_fits")
 
 
-def topic_top_terms(spark: SparkSession, data_dir: str, view: str = BROAD) -> DataFrame:
+def topic_top_terms(spark: SparkSession, data_dir: Data, view: str = BROAD) -> DataFrame:
     """Each topic's strongest terms, and how much they overlap with other topics'."""
     return Topics(corpus(spark, data_dir), view).topic_top_terms
 
 
-def topic_summary(spark: SparkSession, data_dir: str, view: str = BROAD) -> DataFrame:
+def topic_summary(spark: SparkSession, data_dir: Data, view: str = BROAD) -> DataFrame:
     """Size, assignment confidence and share of clipped documents per cohort and topic."""
     return Topics(corpus(spark, data_dir), view).topic_summary
 
 
-def topic_clipping_bias(spark: SparkSession, data_dir: str, view: str = BROAD) -> DataFrame:
+def topic_clipping_bias(spark: SparkSession, data_dir: Data, view: str = BROAD) -> DataFrame:
     """Clipped next to unclipped documents per cohort and topic, to show whether clipping shapes a topic."""
     return Topics(corpus(spark, data_dir), view).topic_clipping_bias
 
 
-def representative_documents(spark: SparkSession, data_dir: str, view: str = BROAD) -> DataFrame:
+def representative_documents(spark: SparkSession, data_dir: Data, view: str = BROAD) -> DataFrame:
     """The strongest documents of each cohort and topic, with a preview to read."""
     return Topics(corpus(spark, data_dir), view).representative_documents
 
 
-def topic_cohort_lift(spark: SparkSession, data_dir: str, view: str = BROAD) -> DataFrame:
+def topic_cohort_lift(spark: SparkSession, data_dir: Data, view: str = BROAD) -> DataFrame:
     """How much more of the dissatisfied than of the satisfied cohort falls on each topic."""
     return Topics(corpus(spark, data_dir), view).topic_cohort_lift
 
 
-def topic_segments(spark: SparkSession, data_dir: str, view: str = BROAD) -> DataFrame:
+def topic_segments(spark: SparkSession, data_dir: Data, view: str = BROAD) -> DataFrame:
     """Topics by price band and priority, marking the segments large enough to report."""
     return Topics(corpus(spark, data_dir), view).topic_segments
 
 
-def topic_breadth(spark: SparkSession, data_dir: str, view: str = BROAD) -> DataFrame:
+def topic_breadth(spark: SparkSession, data_dir: Data, view: str = BROAD) -> DataFrame:
     """Whether each topic is spread over many segments or concentrated in a few."""
     return Topics(corpus(spark, data_dir), view).topic_breadth
 
 
-def topic_exposure(spark: SparkSession, data_dir: str, view: str = BROAD) -> DataFrame:
+def topic_exposure(spark: SparkSession, data_dir: Data, view: str = BROAD) -> DataFrame:
     """The cohorts' mix of price bands, premium products and priorities within each topic."""
     return Topics(corpus(spark, data_dir), view).topic_exposure
 
 
-def topic_phrase_lift(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def topic_phrase_lift(spark: SparkSession, data_dir: Data, output_dir: str | None = None) -> DataFrame:
     """The phrases that set each topic's dissatisfied documents apart; stored with each topic's top phrases."""
     return Topics(corpus(spark, data_dir)).deliver(output_dir, "topic_phrase_lift", "topic_phrase_summary")
 
 
-def topic_phrase_families(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_phrase_families(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Each topic's distinctive phrases grouped into signal families, and the dominant family."""
     return Topics(corpus(spark, data_dir)).topic_phrase_families
 
 
-def topic_insight_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_insight_table(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Everything known about each topic in one wide row, with labels and a reading order."""
     return Topics(corpus(spark, data_dir)).topic_insight_table
 
 
-def topic_driver_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_driver_evaluation(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Which topics are credible root causes of dissatisfaction rather than remedy talk."""
     return Topics(corpus(spark, data_dir)).topic_driver_evaluation
 
 
-def cause_topic_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+def cause_topic_evidence(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Signal, confidence, breadth and exposure of the topics of the root-cause and product-cause models."""
     plan = corpus(spark, data_dir)
     plan.reused("cleaned_documents")

@@ -24,14 +24,17 @@ class Limits:
 
 @dataclass(frozen=True)
 class Quota:
-    """A count meant for large inputs. Small inputs use their size over ``divisor`` if that is less."""
+    """A count meant for large inputs. Small inputs use their size over ``divisor`` if that is less.
+
+    With a divisor of 0, the count holds at every size.
+    """
 
     count: int
-    divisor: int
+    divisor: int = 0
 
     def of(self, size: int) -> int:
         """The smallest whole number that meets the quota for an input of ``size`` rows."""
-        return min(self.count, math.ceil(Fraction(size, self.divisor)))
+        return min(self.count, math.ceil(Fraction(size, self.divisor))) if self.divisor else self.count
 
 
 @dataclass(frozen=True)
@@ -68,8 +71,8 @@ class WarehouseSettings:
         "Books",
         "Movies_and_TV",
     )
-    # Review dates outside these two are reported as implausible.
-    today: date = date(2024, 1, 1)
+    # Review dates outside these two are reported as implausible. Without ``today`` it is the day of the run, in UTC.
+    today: date | None = None
     earliest_plausible_date: date = date(1995, 1, 1)
     high_price: float = 1000.0
     text_ready_length: int = 30
@@ -119,7 +122,7 @@ class CorpusSettings:
     sample_size: int = 400
     sample_seed: int = 42
 
-    # A document with more reviews than the first keeps three blocks of the second.
+    # A document with more reviews than the first keeps three blocks of the second. 0 turns clipping off.
     clip_above_reviews: int = 140
     clip_block_reviews: int = 40
 
@@ -137,12 +140,14 @@ class TopicSettings:
     vocabulary: VocabularyLimits = VocabularyLimits(1, 2, Quota(25, 30), 35, 30_000)
     topic_count: int = 15
     swept_topic_counts: tuple[int, ...] = (10, 12, 15, 18)
-    pilot_vocabulary: VocabularyLimits = VocabularyLimits(1, 2, Quota(15, 30), 35, 20_000)
+    pilot_vocabulary: VocabularyLimits = VocabularyLimits(1, 2, Quota(15), 35, 20_000)
     pilot_topic_count: int = 12
     seed: int = 42
     max_iterations: int = 400
     # Fitting stops once an iteration adds less than this fraction to what the model explains.
     tolerance: float = 1e-4
+    # A model is warned of if it explains less than this share of what the best of its rank, with any signs, would.
+    min_quality_ratio: float = 0.9
 
     top_term_count: int = 15
     representative_count: int = 5

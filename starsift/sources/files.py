@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from dataclasses import dataclass
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -45,14 +46,18 @@ def entries(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def write_json(spark: SparkSession, path: str, value: Any) -> None:
-    """Write a small JSON document, creating missing folders."""
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder that the caller has made itself, earlier in this run."""
     file_system, location = _locate(spark, path)
-    stream = file_system.create(location, True)
-    try:
-        stream.write(json.dumps(value).encode())
-    finally:
-        stream.close()
+    file_system.delete(location, True)
+
+
+def listing_digest(spark: SparkSession, path: str) -> str:
+    """A text that changes when a file at or below ``path`` is added, removed or rewritten. No file is opened."""
+    if not exists(spark, path):
+        return "absent"
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(path))
+    return listed.selectExpr("concat_ws('-', count(*), bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
@@ -65,11 +70,33 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         stream.close()
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
-    """A small JSON document; ``None`` if it is missing or its writer was stopped halfway."""
-    if not exists(spark, path):
-        return None
-    try:
-        return json.loads(read_bytes(spark, path))
-    except json.JSONDecodeError:
+@dataclass(frozen=True)
+class Journal:
+    """A small JSON value that is changed by adding a numbered file, which needs no atomic rename or overwrite."""
+
+    spark: SparkSession
+    folder: str
+
+    def latest(self) -> Any:
+        """The last value that was written to its end; ``None`` if there is none."""
+        for name in reversed(self._names()):
+            try:
+                return json.loads(read_bytes(self.spark, child(self.folder, name)))
+            except json.JSONDecodeError:
+                continue
         return None
+
+    def add(self, value: dict[str, Any] | list[Any]) -> str:
+        """Make ``value`` the latest, and return the path of its file."""
+        number = max((int(name.removesuffix(".json")) for name in self._names()), default=0) + 1
+        path = child(self.folder, f"{number:012}.json")
+        file_system, location = _locate(self.spark, path)
+        stream = file_system.create(location, False)
+        try:
+            stream.write(json.dumps(value).encode())
+        finally:
+            stream.close()
+        return path
+
+    def _names(self) -> list[str]:
+        return [name for name in entries(self.spark, self.folder) if name.endswith(".json")]

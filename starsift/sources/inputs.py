@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from starsift.sources.files import child
+from starsift.sources.files import child, listing_digest
 
 SCHEMAS = {
     "raw_reviews": (
@@ -38,8 +38,8 @@ SCHEMAS = {
     ),
 }
 
-MAX_RULES = 100_000
-_FEW_SPLITS = 3
+MAX_RULES_SETTING = "spark.starsift.maxRules"
+_DEFAULT_MAX_RULES = 100_000
 
 
 @dataclass(frozen=True)
@@ -50,22 +50,24 @@ class Inputs:
     folder: str
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(child(self.folder, f"{name}.parquet"))
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
 
+    def listing(self, *names: str) -> list[str]:
+        """Something that changes whenever a file of the named tables does."""
+        return [listing_digest(self.spark, self._path(name)) for name in names]
 
-def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Share out a table of very few splits over the idle cores, ahead of heavy work on each row.
+    def rule_content(self, *names: str) -> list[list[str]]:
+        """The rows of the named rule tables, in a form that does not depend on their order or their files."""
+        return [sorted(map(repr, rule_rows(self[name]))) for name in names]
 
-    Any larger table is returned as it is: it is parallel enough, and a hot key must not gather its rows.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    is_narrow = scan.rdd.getNumPartitions() <= min(_FEW_SPLITS, cores // 2)
-    return scan.repartition(cores, *keys) if is_narrow else scan
+    def _path(self, name: str) -> str:
+        return child(self.folder, f"{name}.parquet")
 
 
 def rule_rows(rules: DataFrame) -> list[Row]:
     """The rows of a hand-kept rule table, which is compiled into expressions and so has to be small."""
-    rows = rules.take(MAX_RULES + 1)
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"The rule table with columns {rules.columns} has more than {MAX_RULES} rows")
+    limit = int(rules.sparkSession.conf.get(MAX_RULES_SETTING, str(_DEFAULT_MAX_RULES)))
+    rows = rules.take(limit + 1)
+    if len(rows) > limit:
+        raise ValueError(f"The table with columns {rules.columns} has more than {limit} rows ({MAX_RULES_SETTING})")
     return rows

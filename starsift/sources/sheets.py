@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import itertools
+import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starsift.sources import files
+
 # Spreadsheet conventions: a header, doubled quotes, line breaks inside cells, and padding left as it is.
 _DIALECT = {
     "header": True,
@@ -16,12 +20,23 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _BYTE_ORDER_MARK = "\ufeff"
+# What spreadsheet programs can open below a header.
+_MAX_ROWS = 2**20 - 1
+
 
+def write_sheet(rows: DataFrame, path: str, blank_columns: Sequence[str] = ()) -> str:
+    """Write a folder with one CSV file of ``rows``, which must fit into a spreadsheet, and return its path.
 
-def write_sheet(rows: DataFrame, path: str, blank_columns: Sequence[str] = ()) -> None:
-    """Replace the folder ``path`` with one CSV file of ``rows``, which are few enough to be read by hand."""
+    A sheet that is there already may hold someone's verdicts, so the new one then gets a numbered name.
+    """
+    if rows.limit(_MAX_ROWS + 1).count() > _MAX_ROWS:
+        raise ValueError(f"The sheet {path} would have more than {_MAX_ROWS} rows")
+    stem, suffix = posixpath.splitext(path)
+    names = itertools.chain([path], (f"{stem}-{number}{suffix}" for number in itertools.count(2)))
+    free = next(name for name in names if not files.exists(rows.sparkSession, name))
     sheet = rows.select("*", *[F.lit(None).cast("string").alias(name) for name in blank_columns])
-    sheet.repartition(1).write.mode("overwrite").options(**_DIALECT).csv(path)
+    sheet.repartition(1).write.options(**_DIALECT).csv(free)
+    return free
 
 
 def read_sheet(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -1,24 +1,34 @@
-"""A folder of named Parquet tables."""
+"""A folder of named Parquet tables, which are replaced without ever being incomplete.
+
+Rows are written to a new folder beside the old ones. A small manifest then names the folders that make up the table,
+and only that last step changes what readers see. Nothing is overwritten, so a failed or killed job leaves the table as
+it was, and a reader that started before a replacement can finish.
+"""
 
 from __future__ import annotations
 
 import functools
+import itertools
+import posixpath
+import uuid
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starsift.session import side_by_side
 from starsift.sources import files
 from starsift.sources.scratch import scratch_folder
 
-_MANIFEST = "_table.json"
+_MANIFESTS = "_versions"
+_PART = "table_part="
 
 
 class MissingTableError(LookupError):
-    """A table was never written, or its writer was stopped."""
+    """A table was never written to its end."""
 
 
 @dataclass(frozen=True)
@@ -43,12 +53,32 @@ class Layout:
 
 
 @dataclass(frozen=True)
-class TableStore:
-    """Tables below ``root``, one folder each.
+class Version:
+    """One state of a table: its columns, the folders that hold its rows, and what its writer recorded about it."""
+
+    schema: StructType
+    parts: tuple[str, ...]
+    facts: Mapping[str, Any] = field(default_factory=dict)
+    id: str = field(default_factory=lambda: uuid.uuid4().hex)
+
+    def after(self, earlier: Version | None, **facts: Any) -> Version:
+        """These rows appended to those of ``earlier``, whose facts stay unless given anew."""
+        earlier = earlier or Version(self.schema, ())
+        return Version(self.schema, tuple(dict.fromkeys(earlier.parts + self.parts)), {**earlier.facts, **facts})
+
+    def rows(self, spark: SparkSession) -> DataFrame:
+        """The rows, with their columns in the order they were written in."""
+        by_home = itertools.groupby(sorted(self.parts), lambda part: part.rpartition(f"/{_PART}")[0])
+        scans = [
+            spark.read.schema(self.schema).option("basePath", home).parquet(*parts).select(*self.schema.names)
+            for home, parts in by_home
+        ]
+        return functools.reduce(DataFrame.union, scans) if scans else spark.read.schema(self.schema).parquet()
 
-    A table's manifest is written after its data and goes with it when it is replaced. A table therefore
-    counts as present only once it is complete, and it keeps its columns even without rows.
-    """
+
+@dataclass(frozen=True)
+class TableStore:
+    """Tables below ``root``, one folder each. A table has one writer at a time, and keeps its columns without rows."""
 
     spark: SparkSession
     root: str
@@ -66,27 +96,31 @@ class TableStore:
         """A store in a subfolder."""
         return TableStore(self.spark, self.path(name))
 
+    # Reading
+
+    def version(self, name: str) -> Version | None:
+        """The current state of the table, if it has any."""
+        manifest = self._manifests(name).latest()
+        if manifest is None:
+            return None
+        parts = tuple(files.child(self.path(name), part) for part in manifest["parts"])
+        return Version(StructType.fromJson(manifest["schema"]), parts, manifest["facts"], manifest["id"])
+
     def has(self, name: str) -> bool:
-        """Whether the table was written to its end."""
-        return files.read_json(self.spark, files.child(self.root, name, _MANIFEST)) is not None
-
-    def write(
-        self, name: str, frame: DataFrame, layout: Layout = Layout(), facts: Mapping[str, Any] | None = None
-    ) -> None:
-        """Replace the table. ``facts`` are kept with it and become visible together with its rows."""
-        writer = layout.arrange(frame).write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*layout.partition_by).parquet(self.path(name))
-        manifest = {"schema": frame.schema.jsonValue(), "facts": dict(facts or {})}
-        files.write_json(self.spark, files.child(self.root, name, _MANIFEST), manifest)
+        """Whether the table was ever written to its end."""
+        return self.version(name) is not None
 
-    def read(self, name: str) -> DataFrame:
-        """The table, with its columns in the order they were written in."""
-        schema = StructType.fromJson(self._manifest(name)["schema"])
-        return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
+    def facts(self, name: str) -> Mapping[str, Any]:
+        """What the writer recorded about the table; nothing if there is no such table."""
+        version = self.version(name)
+        return version.facts if version else {}
 
-    def facts(self, name: str) -> dict[str, Any]:
-        """What the writer recorded about the table."""
-        return self._manifest(name)["facts"]
+    def read(self, name: str) -> DataFrame:
+        """The current rows of the table, whether a job or a stream wrote it."""
+        version = self.version(name)
+        if version is None:
+            raise MissingTableError(f"There is no finished table {name} in {self.root}")
+        return version.rows(self.spark)
 
     def row_counts(self, names: Iterable[str]) -> DataFrame:
         """``table_name`` and ``row_count`` of the named tables, as found in their files."""
@@ -96,8 +130,39 @@ class TableStore:
         ]
         return functools.reduce(DataFrame.unionByName, counts)
 
-    def _manifest(self, name: str) -> dict[str, Any]:
-        manifest = files.read_json(self.spark, files.child(self.root, name, _MANIFEST))
-        if manifest is None:
-            raise MissingTableError(f"There is no finished table {name} in {self.root}")
-        return manifest
+    # Writing
+
+    def write(self, name: str, frame: DataFrame, layout: Layout = Layout()) -> None:
+        """Replace one table."""
+        self.commit(name, self.stage(name, frame, layout))
+
+    def write_all(self, frames: Mapping[str, DataFrame], layouts: Mapping[str, Layout] = {}, **facts: Any) -> None:
+        """Replace tables side by side. None changes unless all were written; ``facts`` are kept with each."""
+        staged = side_by_side(self.spark, lambda n: self.stage(n, frames[n], layouts.get(n, Layout())), frames)
+        for name, version in zip(frames, staged):
+            self.commit(name, Version(version.schema, version.parts, facts))
+
+    def stage(self, name: str, frame: DataFrame, layout: Layout = Layout()) -> Version:
+        """Write rows for the table, which no reader sees until a version with them is committed."""
+        part = files.child(self.path(name), f"{_PART}v{uuid.uuid4().hex}")
+        layout.arrange(frame).write.partitionBy(*layout.partition_by).parquet(part)
+        return Version(frame.schema, (part,))
+
+    def stage_split(self, name: str, frame: DataFrame, by: str, rebalance: bool = False) -> dict[str, str]:
+        """Like ``stage``, but in one pass into a part for each value of the column ``by``. Gives the parts by value."""
+        (whole,) = self.stage(name, frame, Layout(partition_by=(by,), rebalance=rebalance)).parts
+        found = [entry for entry in files.entries(self.spark, whole) if entry.startswith(f"{by}=")]
+        return {entry.removeprefix(f"{by}="): files.child(whole, entry) for entry in found}
+
+    def commit(self, name: str, version: Version) -> str:
+        """Make ``version`` the current state of the table, and return the path of its manifest."""
+        manifest = {
+            "id": version.id,
+            "schema": version.schema.jsonValue(),
+            "parts": [posixpath.relpath(part, self.path(name)) for part in version.parts],
+            "facts": dict(version.facts),
+        }
+        return self._manifests(name).add(manifest)
+
+    def _manifests(self, name: str) -> files.Journal:
+        return files.Journal(self.spark, files.child(self.path(name), _MANIFESTS))

@@ -2,57 +2,87 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+import posixpath
+from collections import deque
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from starsift.operators.frames import union_all
+from starsift.operators.frames import shuffle_tasks
 from starsift.sources import files
-from starsift.sources.store import MissingTableError, TableStore
+from starsift.sources.store import TableStore, Version
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
+_BUCKET = "key_bucket"
 
 
-@dataclass(frozen=True)
 class MergedTable:
     """One row per key, as decided by ``merge``, which must give the same result however its input is grouped.
 
-    A batch writes only its own merged rows, so its cost follows the batch and not the table. Every
-    ``snapshot_every`` batches, the whole table is written instead; readers merge the latest snapshot with the
-    few changes after it. Parts are named after their batch, so a replayed batch overwrites its own part.
-    Parts before the latest snapshot are no longer read and can be expired.
+    It is an ordinary table of ``store``. Its rows lie in buckets by a hash of ``keys``, as many as the session has
+    shuffle partitions when the table is begun, and a batch rewrites only the buckets that it touches.
+
+    What this object wrote is removed ``retained_batches`` batches after it was superseded, which gives readers time
+    to finish. What an earlier run wrote is never removed.
     """
 
-    store: TableStore
-    merge: Callable[[DataFrame], DataFrame]
-    snapshot_every: int = 20
+    def __init__(
+        self,
+        store: TableStore,
+        name: str,
+        keys: Sequence[str],
+        merge: Callable[[DataFrame], DataFrame],
+        retained_batches: int = 5,
+    ) -> None:
+        self.store, self.name = store, name
+        self._keys, self._merge, self._retained_batches = keys, merge, retained_batches
+        self._written: set[str] = set()
+        self._superseded: deque[list[str]] = deque()
+        self._manifest = ""
 
     @property
     def checkpoint_dir(self) -> str:
         """Where the feeding stream keeps its progress; batch numbers only make sense together with it."""
-        return self.store.path("_checkpoint")
-
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Merge one batch into the table."""
-        prefix, changes = f"batch-{batch_id:010d}-", self.merge(rows)
-        if (batch_id + 1) % self.snapshot_every:
-            self.store.write(prefix + _CHANGES, changes)
-        else:
-            self.store.write(prefix + _SNAPSHOT, self.merge(union_all([changes, *self._live_parts(before=prefix)])))
+        return files.child(self.store.path(self.name), "_checkpoint")
 
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
-        parts = self._live_parts()
-        if not parts:
-            raise MissingTableError(f"No batch has reached {self.store.root} yet")
-        return self.merge(union_all(parts))
-
-    def _live_parts(self, before: str | None = None) -> list[DataFrame]:
-        parts = []
-        for name in reversed(files.entries(self.store.spark, self.store.root)):
-            if (before is None or name < before) and self.store.has(name):
-                parts.append(self.store.read(name))
-                if name.endswith(_SNAPSHOT):
-                    break
-        return parts
+        return self.store.read(self.name)
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Merge one batch into the table, unless the table holds it already."""
+        changes = self._merge(rows).persist()
+        try:
+            self._apply(changes, batch_id)
+        finally:
+            changes.unpersist()
+
+    def _apply(self, changes: DataFrame, batch_id: int) -> None:
+        current = self.store.version(self.name) or Version(changes.schema, ())
+        buckets = current.facts.get("buckets") or shuffle_tasks(changes)
+        bucket = F.pmod(F.xxhash64(*self._keys), F.lit(buckets))
+        # A replayed batch is computed as well, because that is what commits the state of the stream.
+        touched = {number for (number,) in changes.select(bucket).distinct().collect()}
+        if current.facts.get("batch", -1) >= batch_id:
+            return
+        untouched = {f"{_BUCKET}={number}" for number in range(buckets) if number not in touched}
+        kept = [part for part in current.parts if posixpath.basename(part) in untouched]
+        outdated = [part for part in current.parts if posixpath.basename(part) not in untouched]
+        merged = changes
+        if outdated:
+            merged = self._merge(changes.unionByName(Version(current.schema, tuple(outdated)).rows(self.store.spark)))
+        new = self.store.stage_split(self.name, merged.withColumn(_BUCKET, bucket), _BUCKET, rebalance=True).values()
+        facts = {"batch": batch_id, "buckets": buckets}
+        manifest = self.store.commit(self.name, Version(changes.schema, (*kept, *new), facts))
+        self._written.update([*new, manifest])
+        self._superseded.append([*outdated, self._manifest])
+        self._manifest = manifest
+        if len(self._superseded) > self._retained_batches:
+            self._expire(self._written.intersection(self._superseded.popleft()))
+
+    def _expire(self, paths: set[str]) -> None:
+        self._written -= paths
+        # The folder that a batch wrote its buckets to goes with the last of them.
+        emptied = set(map(posixpath.dirname, paths)) - set(map(posixpath.dirname, self._written))
+        for path in [*paths, *emptied]:
+            files.remove(self.store.spark, path)

@@ -15,14 +15,15 @@ from pyspark.sql.streaming import StreamingQuery
 from starsift.domain import PRODUCT_KEY
 from starsift.functions.cleaning import clean_text
 from starsift.functions.columns import let, named
+from starsift.operators.frames import Lookup
 from starsift.operators.issues.rules import IssueRules
 from starsift.operators.text.preparation import WordLists, read_rewrites, rule_text
-from starsift.operators.warehouse import base, core, policy, tallies
-from starsift.plans.warehouse import Warehouse
+from starsift.operators.warehouse import base, core, tallies
+from starsift.plans.warehouse import REVIEW_LAYOUT, Warehouse
 from starsift.sources import landing
 from starsift.sources.inputs import SCHEMAS
 from starsift.sources.scratch import materialize
-from starsift.sources.store import TableStore
+from starsift.sources.store import Layout, TableStore
 from starsift.streaming.arrivals import Arrivals
 from starsift.streaming.merged_table import MergedTable
 
@@ -44,7 +45,7 @@ class Stream(ABC):
         self.store = store
 
     @abstractmethod
-    def start(self, arrivals: Arrivals) -> list[StreamingQuery]:
+    def start(self, arrivals: Arrivals) -> StreamingQuery:
         """Start, or resume from the checkpoint in the store."""
 
     @abstractmethod
@@ -52,56 +53,65 @@ class Stream(ABC):
         """The maintained table as it stands."""
 
     def run(self, arrivals: Arrivals) -> Self:
-        """Start, and wait until the arrivals are drained or a query fails."""
-        queries = self.start(arrivals)
+        """Start, and wait until the arrivals are drained or the query fails."""
+        query = self.start(arrivals)
         try:
-            while not all([query.awaitTermination(1) for query in queries]):
-                continue
+            query.awaitTermination()
         finally:
-            for query in queries:
-                query.stop()
+            query.stop()
         return self
 
 
 class ReviewIngest(Stream):
-    """Appends the arriving review lines of admitted products to ``filtered_reviews``, each exactly once."""
+    """Appends the arriving review lines of admitted products to ``filtered_reviews``, each exactly once.
 
-    def start(self, arrivals: Arrivals) -> list[StreamingQuery]:
-        parsed = landing.parse(arrivals.lines(landing.REVIEW), landing.REVIEW)
-        reviews = core.standardise_reviews(landing.typed_rows(parsed))
+    Unreadable lines go to ``rejected_lines``. Each line is parsed once, and each batch is regrouped by month.
+    """
+
+    def start(self, arrivals: Arrivals) -> StreamingQuery:
+        product = F.struct(*PRODUCT_KEY)
+        admitted = Lookup(self.warehouse.filtered_products.select(product.alias("product")))
 
-        def append(rows: DataFrame, table: str, *partition_by: str) -> StreamingQuery:
-            writer = arrivals.writer(rows, self.store.path(f"_checkpoint_{table}"))
-            return writer.start(self.store.path(table), "parquet", partitionBy=list(partition_by))
+        def load(lines: DataFrame, batch_id: int) -> None:
+            parsed = landing.parse(lines, landing.REVIEW).persist()
+            try:
+                reviews = admitted.join(core.standardise_reviews(landing.typed_rows(parsed)), product, "left_semi")
+                self._append("rejected_lines", landing.rejected_lines(parsed), Layout(rebalance=True), batch_id)
+                self._append("filtered_reviews", reviews, REVIEW_LAYOUT, batch_id)
+            finally:
+                parsed.unpersist()
 
-        return [
-            append(landing.rejected_lines(parsed), "rejected_lines"),
-            append(policy.reviews_of(reviews, self.warehouse.filtered_products), "filtered_reviews", "review_month"),
-        ]
+        checkpoint_dir = self.store.path("_checkpoint_filtered_reviews")
+        return arrivals.writer(arrivals.lines(landing.REVIEW), checkpoint_dir).foreachBatch(load).start()
 
     def result(self) -> DataFrame:
-        spark = self.store.spark
-        schema = core.standardise_reviews(spark.createDataFrame([], SCHEMAS["raw_reviews"])).schema
-        return spark.read.schema(schema).parquet(self.store.path("filtered_reviews"))
+        if self.store.has("filtered_reviews"):
+            return self.store.read("filtered_reviews")
+        return core.standardise_reviews(self.store.spark.createDataFrame([], SCHEMAS["raw_reviews"]))
+
+    def _append(self, name: str, rows: DataFrame, layout: Layout, batch_id: int) -> None:
+        if self.store.facts(name).get("batch", -1) < batch_id:
+            staged = self.store.stage(name, rows, layout)
+            self.store.commit(name, staged.after(self.store.version(name), batch=batch_id))
 
 
 class ProductUpsert(Stream):
     """Keeps the winning metadata record of every product in ``core_products``."""
 
-    @property
+    @functools.cached_property
     def table(self) -> MergedTable:
-        return MergedTable(self.store.section("core_products"), core.winning_products)
+        return MergedTable(self.store, "core_products", PRODUCT_KEY, core.winning_products)
 
-    def start(self, arrivals: Arrivals) -> list[StreamingQuery]:
+    def start(self, arrivals: Arrivals) -> StreamingQuery:
         records = core.standardise_products(arrivals.rows("raw_products"))
-        return [arrivals.writer(records, self.table.checkpoint_dir).foreachBatch(self.table.upsert).start()]
+        return arrivals.writer(records, self.table.checkpoint_dir).foreachBatch(self.table.upsert).start()
 
     def result(self) -> DataFrame:
         return self.table.read()
 
 
 class MonthlySignals(Stream):
-    """Keeps monthly category ratings in ``monthly_tallies``, counting a review once however late a copy comes.
+    """Keeps monthly category ratings in ``live_monthly_tallies``, counting a review once however late a copy comes.
 
     That takes one short state entry per review for good, so there is no watermark and the state is on disk.
     """
@@ -109,12 +119,12 @@ class MonthlySignals(Stream):
     _COUNTERS = ("review_count", "stars", "low_reviews", "high_reviews", "long_reviews")
     _MEASURES = ("average_rating", "low_rating_ratio", "high_rating_ratio", "long_review_ratio")
 
-    @property
+    @functools.cached_property
     def table(self) -> MergedTable:
         add_up = functools.partial(tallies.roll_up, by=["review_month"])
-        return MergedTable(self.store.section("monthly_tallies"), add_up, snapshot_every=1)
+        return MergedTable(self.store, "live_monthly_tallies", ["category_name"], add_up)
 
-    def start(self, arrivals: Arrivals) -> list[StreamingQuery]:
+    def start(self, arrivals: Arrivals) -> StreamingQuery:
         limits = self.warehouse.limits
         admitted = materialize(self.warehouse.filtered_products.select(*PRODUCT_KEY))
         reviews = core.standardise_reviews(arrivals.rows("raw_reviews"))
@@ -126,7 +136,7 @@ class MonthlySignals(Stream):
             self.table.upsert(counted.join(admitted, PRODUCT_KEY), batch_id)
 
         with _defaults(self.store.spark, _LARGE_STATE_CONF):
-            return [arrivals.writer(unseen, self.table.checkpoint_dir).outputMode("update").foreachBatch(count).start()]
+            return arrivals.writer(unseen, self.table.checkpoint_dir).outputMode("update").foreachBatch(count).start()
 
     def result(self) -> DataFrame:
         return self.table.read().select(
@@ -143,14 +153,14 @@ class IssueCounts(Stream):
         "last_timestamp_ms": "max(last_timestamp_ms)",
     }
 
-    @property
+    @functools.cached_property
     def table(self) -> MergedTable:
         def add_up(counts: DataFrame) -> DataFrame:
             return counts.groupBy("parent_asin", "bucket_name").agg(*named(self._TOTALS))
 
-        return MergedTable(self.store.section("issue_counts"), add_up)
+        return MergedTable(self.store, "issue_counts", ["parent_asin"], add_up)
 
-    def start(self, arrivals: Arrivals) -> list[StreamingQuery]:
+    def start(self, arrivals: Arrivals) -> StreamingQuery:
         inputs = self.warehouse.inputs
         rules = IssueRules.read(inputs["issue_buckets"], inputs["issue_terms"])
         is_watched = F.col("category_name") == self.warehouse.settings.corpus.category
@@ -173,7 +183,7 @@ class IssueCounts(Stream):
             matched = counted.where(rules.applies(F.col("complaint"), F.col("title_evidence")))
             self.table.upsert(matched.select("parent_asin", "complaint.bucket_name", *counts), batch_id)
 
-        return [arrivals.writer(complaints, self.table.checkpoint_dir).foreachBatch(count).start()]
+        return arrivals.writer(complaints, self.table.checkpoint_dir).foreachBatch(count).start()
 
     def result(self) -> DataFrame:
         return self.table.read()

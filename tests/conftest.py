@@ -14,16 +14,17 @@ from starsift.plans.topics import Topics
 from starsift.plans.warehouse import Warehouse
 from starsift.session import build_session
 from starsift.sources.inputs import Inputs
-from tests.support import SqlTables
+from tests.support import STATED_SETTINGS, SqlTables
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory) -> Iterator[SparkSession]:
     conf = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
         # Many short queries on little data: a quick warm-up matters more than peak speed.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
@@ -34,14 +35,20 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+def _sample_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_data_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
@@ -56,7 +63,7 @@ def small(small_data_dir) -> SqlTables:
 
 @pytest.fixture(scope="session")
 def warehouse(spark, data_dir) -> Warehouse:
-    return Warehouse(Inputs(spark, data_dir))
+    return Warehouse(Inputs(spark, data_dir), STATED_SETTINGS)
 
 
 @pytest.fixture(scope="session")
@@ -74,4 +81,7 @@ def topics(corpus) -> Topics:
 
 @pytest.fixture(scope="session")
 def issues(corpus) -> Issues:
-    return Issues(corpus)
+    plan = Issues(corpus)
+    for name in ("matched_documents", "rule_reviews", "all_matches"):
+        plan.reused(name)
+    return plan

@@ -61,6 +61,7 @@ CORPUS_TABLES = [
     "cause_text_quality",
     "text_preparation_audit",
     "token_policy_audit",
+    "cleaned_text_checks",
     "top_tokens",
     "phrase_vocabulary",
 ]
@@ -93,5 +94,10 @@ ISSUE_TABLES = [
     "most_affected_products",
     "match_validation_sample",
     "miss_validation_sample",
+    "classify_all_reviews",
+    "monthly_issue_trends",
+    "product_issue_diagnosis",
+    "issue_term_impact",
+    "issue_evidence_scope",
 ]
 LABEL_TABLES = ["bucket_precision", "false_match_counts", "false_negative_rates", "missed_bucket_counts"]

@@ -6,7 +6,7 @@ import contextlib
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 from typing import Any
 
@@ -17,8 +17,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from starsift.plans.tables import Tables
 from starsift.queries import sql
+from starsift.settings import Settings
 from starsift.sources.inputs import SCHEMAS
 
+# The DuckDB statements judge dates as of this day.
+STATED_SETTINGS = Settings().override(warehouse={"today": date(2024, 1, 1)})
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "double": pa.float64(),

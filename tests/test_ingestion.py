@@ -9,8 +9,10 @@ import pytest
 
 from starsift import cli
 from starsift.jobs.ingest import ingest, lay_out_deliveries
-from starsift.queries import ingestion
+from starsift.queries import Source, ingestion
+from starsift.settings import Settings
 from starsift.sources.inputs import SCHEMAS
+from starsift.sources.landing import META, needs_python, with_record
 from starsift.sources.store import TableStore
 from tests import brute_force
 from tests.support import SqlTables, assert_same_rows, frame, modification_times, read_input, records, write_inputs
@@ -18,6 +20,8 @@ from tests.support import SqlTables, assert_same_rows, frame, modification_times
 REVIEW = dict(asin="A", parent_asin="P", user_id="U", rating=5, title=None, text="fine", timestamp=1_600_000_000_000)
 PRODUCT = dict(parent_asin="P", title="Lamp", main_category="M", store="S", average_rating=4, rating_number=1, price=2)
 
+READERS = [(ingestion.read_review_files, "review"), (ingestion.read_product_files, "meta")]
+
 UNREADABLE = [
     '{"asin": "A"',
     '{"asin": "A"} trailing',
@@ -41,6 +45,16 @@ def _read(spark, folder: Path, query, entity: str, lines: list[str], category: s
     return records(query(spark, write_inputs(folder / "in", landing_lines=rows), str(folder / "out")))
 
 
+def _respaced(table) -> list[dict]:
+    """The rows with their nested fields in one spelling, since only the value of such JSON text is defined."""
+
+    def spelled(name: str, value):
+        is_nested = name.startswith(("categories", "features", "description", "details")) and value
+        return json.dumps(json.loads(value), sort_keys=True) if is_nested else value
+
+    return [{name: spelled(name, value) for name, value in row.items()} for row in records(table)]
+
+
 def _deliver(landing: Path, entity: str, *objects: dict) -> None:
     folder = landing / f"entity_type={entity}" / "category_name=Books"
     folder.mkdir(parents=True, exist_ok=True)
@@ -89,11 +103,10 @@ def test_nested_product_fields_stay_json_text(spark, tmp_path, category):
     assert {name: value for name, value in row.items() if value is not None} == expected
 
 
-@pytest.mark.parametrize(
-    ("query", "entity"), [(ingestion.read_review_files, "review"), (ingestion.read_product_files, "meta")]
-)
+@pytest.mark.parametrize(("query", "entity"), READERS)
 def test_sample_deliveries_match_brute_force(spark, data_dir, query, entity):
-    assert_same_rows(query(spark, data_dir), brute_force.raw_rows(read_input(data_dir, "landing_lines"), entity))
+    expected = brute_force.raw_rows(read_input(data_dir, "landing_lines"), entity)
+    assert_same_rows(_respaced(query(spark, data_dir)), _respaced(expected))
 
 
 def test_ingestion_builds_the_core_tables_and_repeats_no_finished_work(spark, small_data_dir, tmp_path):
@@ -112,8 +125,8 @@ def test_ingestion_builds_the_core_tables_and_repeats_no_finished_work(spark, sm
         assert row["loaded_count"] + row["rejected_count"] == sum(bool(line.strip()) for line in own)
         assert row["core_row_count"] == stated[core[entity]]["category_name"].to_pylist().count(category)
     for name in core.values():
-        assert_same_rows(TableStore(spark, str(output)).read(name), stated[name])
-    assert any((output / "core_reviews").glob("review_month=*"))
+        assert_same_rows(_respaced(TableStore(spark, str(output)).read(name)), _respaced(stated[name]))
+    assert any((output / "core_reviews").glob("*/review_month=*"))
 
     finished = [modification_times(output / part) for part in ("landing", "raw", "quarantine")]
     assert_same_rows(ingestion.ingest_to_core(spark, small_data_dir, str(output)), report)
@@ -130,12 +143,64 @@ def test_an_invalid_or_missing_delivery_stops_the_job_until_it_is_mended(spark,
     assert sorted(tuple(row.values()) for row in report) == [("meta", 0, 0, False, None), ("review", 1, 0, False, None)]
 
     _deliver(landing, "meta", PRODUCT, PRODUCT)
-    _deliver(landing, "review", REVIEW)
     assert cli.main(command) == 1
     assert not store.has("core_reviews") and not store.has("core_products")
+    loaded = store.version("raw/meta_Books")
 
-    assert cli.main([*command, "--overwrite"]) == 0
+    _deliver(landing, "review", REVIEW)
+    assert cli.main(command) == 0
     assert store.read("core_products").count() == store.read("core_reviews").count() == 1
+    assert store.version("raw/meta_Books") == loaded
+
+    assert cli.main([*command, "--overwrite"]) == 0
+    assert store.version("raw/meta_Books") != loaded
+
+
+def test_ingesting_other_lines_into_the_same_folder_equals_a_fresh_run(spark, tmp_path):
+    def run(output: str, *lines: tuple[str, dict]) -> list[dict]:
+        rows = [(number, entity, "Books", json.dumps(value)) for number, (entity, value) in enumerate(lines)]
+        settings = Settings().override(warehouse={"categories": ["Books"]})
+        source = Source(write_inputs(tmp_path / "in", landing_lines=rows), settings)
+        return records(ingestion.ingest_to_core(spark, source, str(tmp_path / output)))
+
+    assert all(row["is_valid"] for row in run("reused", ("review", REVIEW), ("meta", PRODUCT)))
+    again, fresh = (run(output, ("review", REVIEW), ("review", REVIEW)) for output in ("reused", "fresh"))
+
+    assert again == fresh
+    assert [(row["loaded_count"], row["is_valid"]) for row in again] == [(2, True), (0, False)]
+
+
+@pytest.mark.parametrize(("query", "entity"), READERS)
+def test_a_reader_returns_nothing_of_an_earlier_run_in_its_folder(spark, tmp_path, query, entity):
+    _read(spark, tmp_path, query, entity, ["{}", "{cut off"], "Books")
+
+    assert [row["category_name"] for row in _read(spark, tmp_path, query, entity, ["{}"], "Toys")] == ["Toys"]
+    assert TableStore(spark, str(tmp_path / "out")).read("rejected_lines").isEmpty()
+
+
+def test_lines_beyond_the_limits_of_sparks_parser_are_read_and_marked_ones_never(spark, tmp_path):
+    marked = '\ufeff{"title": "marked"}'
+    lines = [
+        marked,
+        f'{{"title": "huge", "unknown": {"9" * 12_000}, "rating_number": "7", "features": [ ], "store": null}}',
+        '{"title": "twice", "details": {"key": 1, "key": 2}}',
+        '{"title": "precise", "details": [1e999, 0.12345678901234567890123456789012345678901]}',
+        marked,
+    ]
+
+    rows = {row["title"]: row for row in _read(spark, tmp_path, ingestion.read_product_files, "meta", lines)}
+
+    assert sorted(rows) == ["huge", "precise", "twice"]
+    assert [rows["huge"][key] for key in ("rating_number", "features", "store")] == [7, "[]", None]
+    assert json.loads(rows["twice"]["details"]) == {"key": 2} and rows["precise"]["details"] in lines[3]
+
+
+def test_a_metadata_line_enters_python_only_if_a_text_field_is_no_string(spark):
+    nested = {"categories": ["a", None], "features": [], "details": {"size": {"inches": 2.5, "unit": "in"}}}
+    cases = {json.dumps(PRODUCT | nested | {"price": price}): price == 12.5 for price in ("12.50", None, "[1]", 12.5)}
+    lines = with_record(frame(spark, "line string", [(line,) for line in cases]), META)
+
+    assert dict(lines.select("line", needs_python(META)).collect()) == cases
 
 
 def test_unknown_entity_types_and_categories_are_not_laid_out(spark, tmp_path):
@@ -143,6 +208,4 @@ def test_unknown_entity_types_and_categories_are_not_laid_out(spark, tmp_path):
 
     lay_out_deliveries(frame(spark, SCHEMAS["landing_lines"], lines), str(tmp_path), ["Books"])
 
-    assert [str(path.relative_to(tmp_path)) for path in tmp_path.glob("*/*")] == [
-        "entity_type=review/category_name=Books"
-    ]
+    assert [path.parts[-2:] for path in tmp_path.glob("*/*/*")] == [("entity_type=review", "category_name=Books")]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starsift.jobs.issues import write_sample_sheet
 from starsift.operators.issues import matching, reports
 from starsift.operators.issues.rules import IssueRules
-from starsift.operators.text.preparation import PRODUCT_CAUSE, TokenPolicy, WordLists, has_tokens
+from starsift.operators.text.preparation import PRODUCT_CAUSE, TokenPolicy, WordLists, having_tokens
 from starsift.queries import issues as issue_queries
 from starsift.settings import IssueSettings
 from starsift.sources.inputs import SCHEMAS
@@ -107,7 +107,7 @@ def test_a_document_needs_two_matching_reviews_and_keeps_its_review_positions(sp
     ]
     policy = TokenPolicy({}, WordLists({"remedy": {"refund"}, "stopword": {"the"}}))
 
-    cleaned = spark.createDataFrame(pa.Table.from_pylist(documents)).where(has_tokens(policy, PRODUCT_CAUSE))
+    cleaned = having_tokens(spark.createDataFrame(pa.Table.from_pylist(documents)), policy, PRODUCT_CAUSE)
     matched = matching.match_documents(cleaned, matching.matched_reviews(rules, policy.lists), rules, IssueSettings())
 
     verdict = ["document_id", "buckets", "primary_bucket", "rule_review_count", "matched_review_count"]

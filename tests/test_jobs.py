@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 import statistics
 from collections import Counter
 from pathlib import Path
@@ -13,6 +14,7 @@ from starsift.jobs import warehouse as warehouse_job
 from starsift.operators.warehouse import behavior
 from starsift.plans import topics as topics_plan
 from starsift.plans.warehouse import SCOPE_TABLES
+from starsift.queries import Source
 from starsift.queries import issues as issue_queries
 from starsift.queries import text as text_queries
 from starsift.queries import topics as topic_queries
@@ -40,11 +42,15 @@ def _break_down(*_) -> None:
     raise RuntimeError("stopped by the test")
 
 
+def _changed(folder: str, target: Path, **tables: list) -> str:
+    """A copy of the inputs with some tables exchanged."""
+    return write_inputs(target, **{name: read_input(folder, name) for name in SCHEMAS} | tables)
+
+
 @pytest.fixture(scope="module")
 def rules_only(small_data_dir, tmp_path_factory) -> str:
     """Inputs without reviews or products, for jobs that have to start from stored tables."""
-    kept = {name: read_input(small_data_dir, name) for name in SCHEMAS if not name.startswith("raw_")}
-    return write_inputs(tmp_path_factory.mktemp("rules"), **kept)
+    return _changed(small_data_dir, tmp_path_factory.mktemp("rules"), raw_reviews=[], raw_products=[])
 
 
 @pytest.fixture(scope="module")
@@ -117,13 +123,17 @@ def stored_study(spark, stored_warehouse, rules_only, tmp_path_factory) -> Table
     return TableStore(spark, str(folder))
 
 
-def test_a_stopped_topic_study_continues_without_refitting(spark, stored_study, rules_only, small, monkeypatch):
+def test_a_stopped_topic_study_continues_without_refitting(
+    spark, stored_study, stored_warehouse, rules_only, small, monkeypatch
+):
     assigned = records(stored_study.section("broad").read("assigned_documents"))
-    (Path(stored_study.root) / "broad/assigned_documents/_table.json").unlink()
+    (Path(stored_study.root) / "broad/assigned_documents/_versions/000000000001.json").unlink()
     monkeypatch.setattr(topics_plan, "factorise", _break_down)
+    source = Source(rules_only, warehouse_dir=stored_warehouse.root)
 
-    restarted = topic_queries.run_topic_study(spark, rules_only, stored_study.root)
+    restarted = topic_queries.run_topic_study(spark, source, stored_study.root)
 
+    assert stored_study.read("broad/topic_fit").first().quality_ratio >= 0.9 and stored_study.has("topic_driver_report")
     summary = {row["text_view"]: row for row in records(restarted)}
     assert_same_rows(stored_study.section("broad").read("assigned_documents"), assigned)
     assert sorted(summary) == ["broad", "product_cause", "root_cause"]
@@ -147,12 +157,13 @@ def test_the_dashboard_is_published_from_the_issue_checkpoint(spark, stored_stud
     assert _run(f"issues --data {rules_only} --study {stored_study.root} --output {tmp_path} --sheets {tmp_path}") == 0
     checkpoint = modification_times(tmp_path / "document_matches")
 
-    assert _run(f"dashboard --data {rules_only} --issues {tmp_path} --output {tmp_path}") == 0
-    published = dict(issue_queries.publish_issue_dashboard(spark, rules_only, store.root).collect())
+    assert _run(f"dashboard --data {rules_only} --issues {tmp_path} --as-stored --output {tmp_path}") == 0
+    published = dict(store.row_counts(path.name for path in tmp_path.glob("electronics_nlp_*")).collect())
 
     assert modification_times(tmp_path / "document_matches") == checkpoint
-    classified = issue_queries.classify_document_issues(spark, rules_only, store.root)
-    assert_same_rows(classified, small["classify_document_issues"])
+    assert_same_rows(store.read("document_matches").drop("bucket_names"), small["classify_document_issues"])
+    other_rules = _changed(rules_only, tmp_path / "other", issue_terms=[])
+    assert _run(f"dashboard --data {other_rules} --issues {tmp_path} --as-stored --output {tmp_path}") == 1
     reports = {
         "scope_quality": "issue_coverage",
         "validation_quality": "bucket_precision",
@@ -166,8 +177,44 @@ def test_the_dashboard_is_published_from_the_issue_checkpoint(spark, stored_stud
     assert published == {f"electronics_nlp_{table}": rows for table, rows in expected.items()}
     assert {"bucket_a_label", "bucket_b_order"} <= set(store.read("electronics_nlp_bucket_cooccurrence").columns)
     assert "bucket_order" in store.read("electronics_nlp_validation_quality").columns
+    assert {"below_two_review_ratio", "evidence_scope"} <= set(store.read("electronics_nlp_scope_quality").columns)
+
+
+def test_changed_rules_are_applied_in_a_used_folder_and_its_sheets_survive(
+    spark, stored_warehouse, rules_only, tmp_path
+):
+    store, sheet = TableStore(spark, str(tmp_path / "out")), tmp_path / "out/match_labels.csv"
+    source = Source(_changed(rules_only, tmp_path / "in"), warehouse_dir=stored_warehouse.root)
+    assert issue_queries.classify_document_issues(spark, source, store.root).where("matched_review_count > 0").count()
+    sheet.write_text("verdicts made up for the test")
+
+    _changed(rules_only, tmp_path / "in", issue_terms=[])
+    issue_queries.publish_issue_dashboard(spark, source, store.root)
+    version = store.version("document_matches")
+    classified = issue_queries.classify_document_issues(spark, source, store.root)
+
+    assert classified.count() and classified.where("matched_review_count > 0").isEmpty()
+    assert store.read("electronics_nlp_scope_quality").where("any_review_match_count > 0").isEmpty()
+    assert store.version("document_matches") == version
+    assert sheet.read_text() == "verdicts made up for the test"
+
+
+def test_other_reviews_redo_a_stored_study(spark, stored_study, rules_only, tmp_path):
+    folder = shutil.copytree(stored_study.root, tmp_path / "study")
+
+    summary = topic_queries.run_topic_study(spark, rules_only, str(folder)).collect()
+
+    assert [tuple(row)[1:] for row in summary] == [(0, 0, 0, 0, None, None)] * 3
 
 
 def test_any_query_can_be_stored_from_the_command_line(spark, small_data_dir, small, tmp_path):
     assert _run(f"query metadata_readiness --data {small_data_dir} --output {tmp_path}") == 0
     assert_same_rows(TableStore(spark, str(tmp_path)).read("metadata_readiness"), small["metadata_readiness"])
+
+
+def test_a_query_stores_its_table_once_in_its_layout_and_next_to_its_companions(spark, small_data_dir, tmp_path):
+    for name in ("core_reviews", "bucket_precision"):
+        assert _run(f"query {name} --data {small_data_dir} --output {tmp_path}") == 0
+
+    [part] = (tmp_path / "core_reviews").glob("table_part=*")
+    assert any(part.glob("review_month=*")) and TableStore(spark, str(tmp_path)).has("false_matches")

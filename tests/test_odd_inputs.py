@@ -21,7 +21,7 @@ from starsift.sources.inputs import Inputs
 from starsift.sources.store import TableStore
 from tests.sketch_checks import check_approximate_cutoffs, check_price_distribution
 from tests.stated_tables import CORPUS_TABLES, WAREHOUSE_TABLES
-from tests.support import SqlTables, assert_same_rows, configured, read_input, results, write_inputs
+from tests.support import STATED_SETTINGS, SqlTables, assert_same_rows, configured, read_input, results, write_inputs
 
 CLUSTER_LIKE = {
     CROWDED_ROWS_SETTING: 100,
@@ -113,7 +113,8 @@ def shop(spark, small_data_dir, tmp_path_factory) -> Iterator[Warehouse]:
     rules = {name: read_input(small_data_dir, name) for name in RULE_TABLES}
     rows = {"raw_reviews": list(_reviews()), "raw_products": list(_products()), "category_policy": POLICY}
     with configured(spark, CLUSTER_LIKE):
-        yield Warehouse(Inputs(spark, write_inputs(tmp_path_factory.mktemp("shop"), **rows, **rules)))
+        folder = write_inputs(tmp_path_factory.mktemp("shop"), **rows, **rules)
+        yield Warehouse(Inputs(spark, folder), STATED_SETTINGS)
 
 
 @pytest.fixture(scope="module")

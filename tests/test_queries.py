@@ -1,13 +1,21 @@
-"""Queries that store tables put them, and the reports that go with them, where they are told to."""
+"""Every query function gives its result, and puts the tables that go with it where it is told to."""
 
 from __future__ import annotations
 
+import inspect
+from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
+
+import pyarrow as pa
 import pytest
 
-from starsift.queries import catalogue, sql
+from starsift.queries import Source, catalogue, sql
 from starsift.sources.store import TableStore
 from tests.support import assert_same_rows
 
+# These start from the stored warehouse, which they would otherwise each derive again.
+_BUILT_ON_THE_WAREHOUSE = ("text", "topics", "issues")
+
 STORED_TABLES = {
     "core_products": ["core_products"],
     "filtered_reviews": ["filtered_reviews"],
@@ -18,17 +26,57 @@ STORED_TABLES = {
     "review_trust_summary": ["review_trust_summary", "verified_rating_behavior"],
     "product_content_gaps": ["product_content_gaps", "content_gap_counts", "content_caution_products"],
     "modeling_texts": ["modeling_texts", "cause_text_quality"],
+    "analysis_scopes": [
+        "analysis_scopes",
+        "review_product_base",
+        *(f"{scope}_scope" for scope in ("general", "text", "price", "content")),
+    ],
+    "classify_all_reviews": ["classify_all_reviews"],
+    "topic_model": ["topic_model", "vocabulary", "topic_fit"],
 }
+# Each of these has a test of its own that calls it.
+NAMES = sorted(set(catalogue()) - {"refresh_warehouse", "run_topic_study", "publish_issue_dashboard", "ingest_to_core"})
 
 
-@pytest.mark.parametrize("name", STORED_TABLES)
-def test_stored_tables(spark, small_data_dir, small, tmp_path, name):
-    result = catalogue()[name](spark, small_data_dir, output_dir=str(tmp_path))
+@pytest.fixture(scope="module")
+def outputs(tmp_path_factory) -> Path:
+    return tmp_path_factory.mktemp("outputs")
+
+
+@pytest.fixture(scope="module")
+def answers(spark, small_data_dir, outputs) -> dict[str, Future[pa.Table]]:
+    def answer(name: str, warehouse_dir: str | None = None) -> pa.Table:
+        query = catalogue()[name]
+        options = {"output_dir": str(outputs / name)} if "output_dir" in inspect.signature(query).parameters else {}
+        return query(spark, Source(small_data_dir, warehouse_dir=warehouse_dir), **options).toArrow()
+
+    later = [name for name in NAMES if catalogue()[name].__module__.endswith(_BUILT_ON_THE_WAREHOUSE)]
+    with ThreadPoolExecutor(6) as pool:
+        first = {name: pool.submit(answer, name) for name in NAMES if name not in later}
+        first["build_warehouse"].result()
+        return first | {name: pool.submit(answer, name, str(outputs / "build_warehouse")) for name in later}
 
-    assert_same_rows(result, small[name])
-    assert sorted(path.name for path in tmp_path.iterdir()) == sorted(STORED_TABLES[name])
+
+@pytest.mark.parametrize("name", NAMES)
+def test_result(answers, small, name):
+    result = answers[name].result()
+    assert result.num_columns > 1
+    if sql.is_self_contained(name):
+        assert_same_rows(result, small[name])
+
+
+@pytest.mark.parametrize("name", STORED_TABLES)
+def test_stored_tables(spark, answers, outputs, small, name):
+    answers[name].result()
+    assert sorted(path.name for path in (outputs / name).iterdir()) == sorted(STORED_TABLES[name])
     for table in filter(sql.is_self_contained, STORED_TABLES[name]):
-        assert_same_rows(TableStore(spark, str(tmp_path)).read(table), small[table])
+        assert_same_rows(TableStore(spark, str(outputs / name)).read(table), small[table])
+
+
+def test_the_model_covers_the_vocabulary_and_the_evidence_both_cause_views(answers, small):
+    model, terms = answers["topic_model"].result(), set(small["tfidf_vectors"]["term"].to_pylist())
+    assert set(model["term"].to_pylist()) == terms and len(model) == len(terms) * len(model["topic_id"].unique())
+    assert set(answers["cause_topic_evidence"].result()["text_view"].to_pylist()) == {"root_cause", "product_cause"}
 
 
 def test_every_query_says_what_it_is_for():

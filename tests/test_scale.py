@@ -5,11 +5,23 @@ from __future__ import annotations
 import re
 
 from starsift.operators.frames import BROADCAST_BYTES_SETTING
+from starsift.operators.ordering import top_per_group
 from starsift.operators.warehouse import policy
 from starsift.plans.corpus import Corpus
+from starsift.plans.issues import Issues
 from starsift.plans.warehouse import Warehouse
+from starsift.queries.text import clean_review_text
+from starsift.sources.inputs import Inputs
 from tests.sketch_checks import check_approximate_cutoffs, check_price_distribution
-from tests.support import configured, executed_plan
+from tests.support import assert_same_rows, configured, executed_plan
+
+WHOLE_PLANS = {"spark.sql.debug.maxToStringFields": 1000, "spark.sql.maxMetadataStringLength": 1000}
+
+
+def _union_branches(plan: str) -> list[str]:
+    """The parts of a plan that feed its topmost union."""
+    depth, below = re.search(r"^([ :+-]*)Union\n((?s:.*))", plan, re.MULTILINE).groups()
+    return re.split(rf"^.{{{len(depth)}}}[:+]- ", below, flags=re.MULTILINE)[1:]
 
 
 def test_sketched_prices_are_within_one_percent_of_their_rank(warehouse, stated):
@@ -49,9 +61,67 @@ def test_a_profile_reads_only_its_columns_and_joins_only_partial_results(warehou
 
 
 def test_costly_text_work_is_done_once_per_row_and_in_the_jvm(spark, warehouse):
-    with configured(spark, {"spark.sql.debug.maxToStringFields": 1000, "spark.sql.maxMetadataStringLength": 1000}):
+    with configured(spark, WHOLE_PLANS):
         plan = executed_plan(Corpus(Warehouse(warehouse.inputs)).modeling_texts)
 
     assert "EqualTo(category_name,Electronics)" in plan
     assert plan.count(r"\P{Alnum}(?:") == plan.count("$1$1") == 1
     assert not re.search("Python|CartesianProduct|NestedLoop|SinglePartition", plan)
+
+
+def test_plans_are_the_same_for_one_input_file_and_for_fifty(spark, warehouse, tmp_path):
+    def operators(file_count: int) -> list[list[str]]:
+        folder = tmp_path / str(file_count)
+        reviews = warehouse.inputs["raw_reviews"].limit(500)
+        reviews.repartition(file_count).write.parquet(f"{folder}/raw_reviews.parquet")
+        warehouse.inputs["text_rewrites"].write.parquet(f"{folder}/text_rewrites.parquet")
+        results = [clean_review_text(spark, str(folder)), Warehouse(Inputs(spark, str(folder))).distinct_reviews]
+        return [re.findall(r"[:+]- (\w+)", rows._jdf.queryExecution().executedPlan().toString()) for rows in results]
+
+    assert operators(1) == operators(50)
+
+
+def test_reviews_without_copies_are_neither_shuffled_nor_ranked(warehouse):
+    plan = Warehouse(warehouse.inputs)
+
+    single, repeated = _union_branches(executed_plan(plan.review_base))
+
+    assert "Window" in repeated and not re.search("Window|hashpartitioning", single)
+    assert 0 < plan.repeats.split(plan.core_reviews)[1].count() < 0.06 * plan.core_reviews.count()
+
+
+def test_a_crowded_filter_of_repeats_changes_no_row(spark, warehouse, stated):
+    with configured(spark, {BROADCAST_BYTES_SETTING: 1000}):
+        plan = Warehouse(warehouse.inputs)
+        single, repeated = (part.count() for part in plan.repeats.split(plan.core_reviews))
+        assert single > repeated > 0.1 * single
+        assert_same_rows(plan.review_base, stated["review_base"])
+
+
+def test_only_comparable_products_reach_the_shuffle_that_merges_copies(warehouse):
+    single, repeated = _union_branches(executed_plan(Corpus(Warehouse(warehouse.inputs)).modeling_scope))
+
+    assert "hashpartitioning" not in single
+    assert "BroadcastHashJoin [parent_asin" in repeated.split("Exchange hashpartitioning")[1]
+
+
+def test_an_issue_report_cleans_and_matches_once_and_checkpoints_no_text(spark, warehouse, monkeypatch):
+    checkpointed, kind = set(), type(spark.range(0))
+    checkpoint = kind.checkpoint
+    monkeypatch.setattr(kind, "checkpoint", lambda rows: checkpointed.update(rows.columns) or checkpoint(rows))
+
+    with configured(spark, WHOLE_PLANS):
+        plan = executed_plan(Issues(Corpus(Warehouse(warehouse.inputs))).bucket_overview)
+
+    texts = {"review_text", "review_text_clean", "review_text_for_modeling", "aggregated_text", "reviews", "matches"}
+    assert checkpointed and not checkpointed & texts
+    assert plan.count("$1$1") == plan.count(r"\W+") == 1
+
+
+def test_a_long_top_list_is_first_taken_from_slices_of_its_group(spark):
+    rows = spark.range(60_000).selectExpr("if(id < 0, 'none', 'all') AS kind", "id * 7919 % 60000 AS value")
+
+    top = top_per_group(rows, ["kind"], ["value"], 5_000, "place")
+
+    assert re.search(r"hashpartitioning\(kind#\d+, _w0", executed_plan(top))
+    assert sorted(top.collect()) == [("all", value, value + 1) for value in range(5_000)]

@@ -26,7 +26,7 @@ def test_a_table_is_replaced_whole_and_keeps_its_columns_without_rows(spark, tmp
     store = TableStore(spark, str(tmp_path))
     store.write("numbers", _numbers(spark, 100), BY_PARITY)
     assert_same_rows(store.read("numbers"), _numbers(spark, 100))
-    [odd] = (tmp_path / "numbers/parity=1").glob("*.parquet")
+    [odd] = (tmp_path / "numbers").glob("*/parity=1/*.parquet")
     assert pq.read_table(odd)["id"].to_pylist() == list(range(-99, 0, 2))
 
     with configured(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
@@ -36,16 +36,29 @@ def test_a_table_is_replaced_whole_and_keeps_its_columns_without_rows(spark, tmp
     assert dict(store.row_counts(["numbers"]).collect()) == {"numbers": 0}
 
 
-def test_a_failed_write_leaves_no_table(spark, tmp_path):
+def test_a_failed_write_leaves_all_tables_as_they_were(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
-    store.write("numbers", _numbers(spark, 10))
+    store.write_all({"numbers": _numbers(spark, 10), "others": _numbers(spark, 3)})
+    failing = spark.range(100).selectExpr("if(id = 99, raise_error('stopped by the test'), id) AS id")
 
     with pytest.raises(Exception, match="stopped by the test"):
-        store.write("numbers", spark.range(100).selectExpr("if(id = 99, raise_error('stopped by the test'), id) AS id"))
+        store.write_all({"others": _numbers(spark, 5), "numbers": failing, "new": _numbers(spark, 1)})
 
-    assert not store.has("numbers")
+    assert_same_rows(store.read("numbers"), _numbers(spark, 10))
+    assert_same_rows(store.read("others"), _numbers(spark, 3))
     with pytest.raises(MissingTableError):
-        store.read("numbers")
+        store.read("new")
+
+
+def test_a_manifest_cut_off_by_a_crash_is_passed_over_and_an_earlier_reader_can_finish(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    store.write("numbers", _numbers(spark, 10))
+    (tmp_path / "numbers/_versions/000000000002.json").write_text('{"id": "made up for the test", "sch')
+    earlier = store.read("numbers")
+
+    store.write("numbers", _numbers(spark, 4))
+
+    assert (earlier.count(), store.read("numbers").count()) == (10, 4)
 
 
 class _Counting(Tables):
@@ -61,8 +74,8 @@ class _Counting(Tables):
 def test_only_tables_finished_together_on_the_same_basis_are_resumed(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
 
-    def resume(*names: str, **options) -> str:
-        return _Counting(inputs.Inputs(spark, str(tmp_path))).resume(store, *names, **options)
+    def resume(*names: str, built_on: str = "documents", **options) -> str:
+        return _Counting(inputs.Inputs(spark, str(tmp_path))).resume(store, *names, built_on=built_on, **options)
 
     first = resume("few", "more")
     assert resume("few", "more") == first
@@ -81,22 +94,20 @@ def test_a_plan_never_overwrites_a_table_that_it_reads(spark, tmp_path):
     assert store.read("few").count() == 2
 
 
-def _session_without_checkpoints(master: str, conf: dict[str, str]) -> mock.Mock:
-    return mock.Mock(conf=conf, sparkContext=mock.Mock(master=master, getCheckpointDir=lambda: None))
-
-
-def test_a_cluster_has_to_name_a_shared_checkpoint_folder():
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        checkpoint_folder(_session_without_checkpoints("yarn", {}))
-
-    session = _session_without_checkpoints("yarn", {"spark.checkpoint.dir": "hdfs:///shared"})
-    checkpoint_folder(session)
-    session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
+@pytest.mark.parametrize(
+    ("conf", "folder"), [({"spark.checkpoint.dir": "hdfs:///tmp"}, "hdfs:///tmp"), ({}, "hdfs:///sql/_checkpoints")]
+)
+def test_checkpoints_go_to_a_folder_that_the_cluster_shares(conf, folder):
+    context = mock.Mock(getCheckpointDir=lambda: None)
+    checkpoint_folder(mock.Mock(conf={"spark.sql.warehouse.dir": "hdfs:///sql", **conf}, sparkContext=context))
+    context.setCheckpointDir.assert_called_once_with(folder)
 
 
 def test_an_oversized_rule_table_is_refused_rather_than_cut(spark):
-    with pytest.raises(ValueError, match="more than"):
-        inputs.rule_rows(spark.range(inputs.MAX_RULES + 1))
+    with configured(spark, {inputs.MAX_RULES_SETTING: 5}):
+        assert len(inputs.rule_rows(spark.range(5))) == 5
+        with pytest.raises(ValueError, match="more than 5"):
+            inputs.rule_rows(spark.range(6))
 
 
 def test_settings_are_overridden_field_by_field():
@@ -114,3 +125,4 @@ def test_settings_are_overridden_field_by_field():
 
 def test_small_inputs_lower_a_quota():
     assert [Quota(25, 30).of(size) for size in (0, 30, 31, 750, 10**9)] == [0, 1, 2, 25, 25]
+    assert Quota(15).of(30) == Quota(15).of(10**9) == 15

@@ -12,14 +12,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from starsift import cli
-from starsift.operators.warehouse.core import winning_products
+from starsift.jobs.warehouse import build_stage
 from starsift.plans.warehouse import Warehouse
 from starsift.queries import streams
 from starsift.sources.inputs import Inputs
 from starsift.sources.store import MissingTableError, TableStore
 from starsift.streaming.arrivals import Arrivals
 from starsift.streaming.merged_table import MergedTable
-from starsift.streaming.streams import IssueCounts, MonthlySignals, ReviewIngest
+from starsift.streaming.streams import IssueCounts, MonthlySignals, ProductUpsert, ReviewIngest
 from tests import brute_force
 from tests.support import SqlTables, assert_same_rows, frame, input_table, read_input, records, write_inputs
 
@@ -51,16 +51,26 @@ def _forget_last_commit(checkpoint: Path) -> None:
         (checkpoint / "commits" / name).unlink(missing_ok=True)
 
 
-def test_a_merged_table_survives_snapshots_and_replayed_batches(spark, tmp_path):
-    table = MergedTable(TableStore(spark, str(tmp_path)), lambda rows: rows.groupBy("k").sum().toDF("k", "n"), 2)
-    with pytest.raises(MissingTableError):
-        table.read()
+def test_a_merged_table_stays_bounded_over_replayed_batches_and_a_restart(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+
+    def run(*batches: int) -> None:
+        table = MergedTable(store, "sums", ["k"], lambda rows: rows.groupBy("k").sum().toDF("k", "n"), 1)
+        for batch in batches:
+            rows = frame(spark, "k string, n bigint, unmerged string", [("all", 1), (f"only {batch}", 1)])
+            table.upsert(rows, batch)
 
-    for batch in (0, 0, 1, 1, 2, 3, 3, 4):
-        table.upsert(frame(spark, "k string, n bigint, unmerged string", [("all", 1), (f"only {batch}", 1)]), batch)
-    (tmp_path / "batch-0000000005-snapshot").mkdir()
+    with pytest.raises(MissingTableError):
+        store.read("sums")
+    run(0, *range(20))
+    run(*range(19, 44))
+    before = store.version("sums").parts
+    run(44)
 
-    assert dict(table.read().collect()) == {"all": 5, **{f"only {batch}": 1 for batch in range(5)}}
+    assert sorted(store.read("sums").collect()) == sorted([("all", 45), *((f"only {n}", 1) for n in range(45))])
+    assert len(before) == 8 and len(set(store.version("sums").parts) - set(before)) <= 2
+    # Each of the two long runs leaves its eight buckets and the two that its last batch superseded.
+    assert len(list(tmp_path.rglob("*.parquet"))) <= 22 and len(list(tmp_path.rglob("*.json"))) == 5
 
 
 def test_a_late_copy_counts_once_across_a_crash(spark, shop, tmp_path):
@@ -95,8 +105,18 @@ def test_a_stale_product_record_changes_nothing(spark, shop, tmp_path):
         _arrive(tmp_path / "new", "raw_products", {**KEY, "title": title, "rating_number": ratings})
         assert cli.main(command) == 0
 
-    table = MergedTable(TableStore(spark, f"{tmp_path}/out/core_products"), winning_products)
-    assert [row["product_title"] for row in records(table.read())] == ["current"]
+    stored = TableStore(spark, f"{tmp_path}/out").read("core_products")
+    assert [row["product_title"] for row in records(stored)] == ["current"]
+
+
+def test_product_records_merge_into_a_table_that_a_job_wrote(spark, shop, tmp_path):
+    store = TableStore(spark, str(tmp_path / "out"))
+    shop.save(store, "core_products")
+    _arrive(tmp_path / "new", "raw_products", {**KEY, "parent_asin": "Q"})
+
+    products = ProductUpsert(shop, store).run(Arrivals(spark, str(tmp_path / "new"))).result()
+
+    assert sorted(row["parent_asin"] for row in records(products)) == ["P", "Q"]
 
 
 def test_review_ingest_starts_on_an_empty_folder_and_takes_each_line_once(spark, shop, tmp_path):
@@ -106,17 +126,19 @@ def test_review_ingest_starts_on_an_empty_folder_and_takes_each_line_once(spark,
     (tmp_path / "first.jsonl").write_text(f"{line}\n{line}\n{{cut off\n")
     folder.mkdir()
     (folder / "first.jsonl").hardlink_to(tmp_path / "first.jsonl")
-    for query in running:
-        query.processAllAvailable()
-        query.stop()
+    running.processAllAvailable()
+    running.stop()
     _forget_last_commit(tmp_path / "out/_checkpoint_filtered_reviews")
 
-    (folder / "second.jsonl").write_text('{"parent_asin": "P", "timestamp": 0}\n{"parent_asin": "unknown"}')
+    (folder / "second.jsonl").write_text('{"parent_asin": "P", "timestamp": 0, "rating": 2}\n{"parent_asin": "unknown"}')
     os.utime(folder / "second.jsonl", (1e9, 1e9))
     reviews = records(stream.run(Arrivals(spark, str(tmp_path / "new"))).result())
 
     assert sorted(str(row["review_month"]) for row in reviews) == ["1970-01-01", "None", "None"]
-    assert [row.line for row in spark.read.parquet(stream.store.path("rejected_lines")).collect()] == ["{cut off"]
+    assert [row.line for row in stream.store.read("rejected_lines").collect()] == ["{cut off"]
+    shop.save(stream.store, "filtered_products")
+    build_stage(Warehouse(shop.inputs), stream.store, "base")
+    assert [row["rating"] for row in records(stream.store.read("review_product_base"))] == [2]
 
 
 def test_replayed_review_deliveries_equal_the_batch_result(spark, small_data_dir, tmp_path):

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from starsift.domain import ACTIONABLE_PRIORITIES, COHORTS, MONITOR, PRICE_BANDS
+from starsift.functions import linalg
 from starsift.functions.linalg import nonnegative_least_squares
 from starsift.operators.topics import evaluation, model, reports
 from starsift.operators.topics.factorisation import factorise
@@ -67,6 +68,43 @@ def test_least_squares_match_trying_every_support():
         assert np.sum((target - found @ basis) ** 2) == pytest.approx(min(errors), abs=1e-9)
 
 
+def test_an_unsolved_least_squares_problem_is_an_error(monkeypatch):
+    monkeypatch.setattr(linalg, "_MAX_SWEEPS", 3)
+    with pytest.raises(ArithmeticError, match="not solved"):
+        nonnegative_least_squares(np.array([[1, 0.99], [0.99, 1]]), np.ones((2, 1)))
+
+
+def test_the_quality_of_a_model_is_measured_and_a_poor_one_is_warned_of(spark, caplog):
+    noise = (np.random.default_rng(3).random((300, 400)) < 0.03) * 1.0
+    for matrix, is_poor in [(_planted(300, 15, 4)[0], False), (noise / np.linalg.norm(noise, axis=1)[:, None], True)]:
+        vectors = _vectors(spark, matrix, partitions=1)
+        [fit] = factorise(vectors, matrix.shape[1], [15], SETTINGS)
+
+        ratio = model.fit_table(vectors, [fit], SETTINGS).first().quality_ratio
+
+        attainable = np.sum(np.linalg.svd(matrix, compute_uv=False)[:15] ** 2)
+        assert ratio == pytest.approx((len(matrix) - fit.error**2) / attainable, abs=0.005)
+        assert ("explain only" in caplog.text) == (ratio < 0.9) == is_poor
+
+
+def test_the_report_puts_each_verdict_next_to_the_insights_in_reading_order(topics):
+    report = records(topics.topic_driver_report.orderBy("report_order"))
+
+    insights, verdicts = (
+        {row["topic_id"]: row for row in records(table)}
+        for table in (topics.topic_insight_table, topics.topic_driver_evaluation)
+    )
+    assert [row["report_order"] for row in report] == list(range(1, len(verdicts) + 1))
+    for row in report:
+        known = insights[row["topic_id"]] | verdicts[row["topic_id"]]
+        shared = set(known) & set(row)
+        assert {name: row[name] for name in shared} == pytest.approx({name: known[name] for name in shared})
+        assert row["top_accepted_phrases"] == known["top_phrases"]
+        assert row["remedy_share"] == (None if row["root_cause_share"] is None else 1 - row["root_cause_share"])
+    order = [(row["driver_interpretation_status"], -(row["document_share_lift"] or 0)) for row in report]
+    assert order == sorted(order)
+
+
 def test_planted_topics_are_recognised_in_held_out_documents(spark):
     matrix, hidden = _planted(documents=600, topics=5, terms_per_topic=12)
 
@@ -207,7 +245,8 @@ def test_a_stored_model_assigns_documents_as_the_fitted_one_does(spark, topics,
 
 
 def test_the_pilot_models_only_the_sample(warehouse):
-    settings = Settings().override(corpus={"sample_size": 1}, topics={"pilot_topic_count": 3})
+    trial = {"pilot_topic_count": 3, "pilot_vocabulary": {"min_documents": {"count": 1}}}
+    settings = Settings().override(corpus={"sample_size": 1}, topics=trial)
     plan = pilot(Corpus(Warehouse(warehouse.inputs, settings)))
 
     overview = records(plan.topic_overview)
