@@ -1,13 +1,13 @@
 """Grouping exact and near copies by Order MinHash and banded alignment.
 
-Two texts are linked if they share a sketch key and their alignment proves them alike. A class is a connected component
-of such links. The components are found without listing the pairs of a bucket, and without losing a link that matters:
+Two texts that share a sketch key end in one class if their alignment proves them alike, and only such proofs join
+classes. The classes are found without listing the pairs of a bucket, and without losing a link that matters:
 
 1. Equal texts collapse into one node before anything is compared.
 2. Each bucket's most central member, its pivot, is aligned with the others and leaves the bucket. The links merge
    components, and a bucket whose members all lie in one component is settled. That ends most groups of copies.
-3. In the remaining buckets, a text drops out if too few of its k-mers occur in other components to reach the threshold.
-   This settles the crowds that merely share a passage.
+3. The members of the other buckets are regrouped by their rarest k-mers, of which alike texts must share one. This
+   parts the crowds that merely share a passage, and the outliers from a group of copies.
 4. What is still open repeats step 2 with ever more pivots, aligning only across components, until nothing is open.
 
 Every step is a join or an aggregation, so no task holds a bucket.
@@ -28,7 +28,7 @@ from starsift.llm.batches import each_row, map_texts, to_batches
 from starsift.llm.components import connected_components, relabel
 from starsift.llm.keys import digest, or_empty, uniform
 from starsift.llm.order_minhash import ROUNDING_ROOM, OrderMinHash, labelled
-from starsift.operators.frames import Lookup
+from starsift.operators.frames import Lookup, join_row_facts
 from starsift.sources.scratch import materialize, scratch_table
 
 _LINKS = pa.schema([("left", pa.int64()), ("right", pa.int64())])
@@ -46,7 +46,7 @@ def duplicate_classes(docs: DataFrame, method: OrderMinHash = OrderMinHash()) ->
     Other columns are ignored, and no rows give no rows.
     """
     rows, classes = _classes(docs, method)
-    return Lookup(classes).join(rows, F.col("digest")).select(
+    return join_row_facts(rows, F.col("digest"), classes).select(
         "doc_id",
         F.col("keeper.doc_id").alias("class_id"),
         (F.col("keeper") == F.struct("doc_id", "digest")).alias("kept"),
@@ -60,16 +60,15 @@ def without_duplicates(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -
     Of rows with the same id and text, the first in the order of their JSON forms stays.
     """
     rows, classes = _classes(docs, method)
-    identity = F.struct("doc_id", "digest")
-    crowded = Lookup(classes.where("class_size > 1")).join(rows, F.col("digest"))
-    crowded = materialize(crowded.groupBy(identity.alias("row"), "keeper").count())
-    contested = Lookup(crowded.where("row <> keeper OR count > 1").select("row"))
-    kept = contested.join(docs, _identity(), "left_anti")
-    repeated = Lookup(crowded.where("row = keeper AND count > 1").select("row"))
-    if repeated.table.isEmpty():
-        return kept
-    repeats = repeated.join(docs.select(_identity().alias("row"), F.struct("*").alias("whole")), F.col("row"))
-    return kept.union(repeats.groupBy("row").agg(F.min_by("whole", F.to_json("whole")).alias("one")).select("one.*"))
+    keepers = classes.where("digest = keeper.digest").select("keeper")
+    staying = join_row_facts(rows, F.struct("doc_id", "digest"), keepers, "left_semi")
+    staying = materialize(staying.groupBy(F.struct("doc_id", "digest").alias("row")).count())
+    whole = docs.select(_identity().alias("row"), F.struct("*").alias("whole"))
+    kept = join_row_facts(whole, F.col("row"), staying)
+    if staying.where("count > 1").isEmpty():
+        return kept.select("whole.*")
+    one_of_each = kept.where("count > 1").groupBy("row").agg(F.min_by("whole", F.to_json("whole")).alias("whole"))
+    return kept.where("count = 1").select("whole.*").union(one_of_each.select("whole.*"))
 
 
 def _identity() -> Column:
@@ -86,29 +85,31 @@ def _classes(docs: DataFrame, method: OrderMinHash) -> tuple[DataFrame, DataFram
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    members = _shared_buckets(nodes)
-    wanted = Lookup(
-        nodes.join(members.select("node").distinct(), "node").select(F.struct("doc_id", "digest").alias("row"), "node")
-    )
-    texts = wanted.join(docs.select("doc_id", "text"), _identity()).select("node", or_empty("text").alias("text"))
+    sharing = _shared_buckets(nodes)
+    members = sharing.select(F.explode("buckets").alias("bucket"), "node", "centrality")
+    texts = join_row_facts(docs.select("doc_id", "text"), _identity(), sharing.select("row", "node"))
+    texts = materialize(texts.select("node", or_empty("text").alias("text")).distinct())
 
     placed = nodes.select("doc_id", "digest", "copies", F.col("node").alias("component"))
-    for labels in _merges(members, materialize(texts.distinct()), method):
+    for labels in _merges(members, texts, method):
         placed = relabel(placed, "component", labels)
     placed = materialize(placed)
     first = F.min(F.struct(F.isnull("doc_id").alias("is_last"), F.struct("doc_id", "digest").alias("row")))
     keepers = placed.groupBy("component").agg(first["row"].alias("keeper"), F.sum("copies").alias("class_size"))
-    classes = Lookup(keepers).join(placed, F.col("component")).select("digest", "keeper", "class_size")
+    classes = join_row_facts(placed, F.col("component"), keepers).select("digest", "keeper", "class_size")
     return rows.select("doc_id", "digest"), classes
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """``bucket``, ``node`` and ``centrality``, the total size of its shared buckets, for buckets of several nodes."""
+    """The nodes that share a sketch key with others, with those ``buckets`` and their total size as ``centrality``."""
     entries = nodes.select("node", F.explode("sketch").alias("bucket"))
     sizes = entries.groupBy("bucket").count().where("count > 1")
-    per_node = Lookup(sizes).join(entries, F.col("bucket")).groupBy("node")
-    gathered = per_node.agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("centrality"))
-    return materialize(gathered.select(F.explode("buckets").alias("bucket"), "node", "centrality"))
+    per_node = join_row_facts(entries, F.col("bucket"), sizes).groupBy("node")
+    gathered = per_node.agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("size"))
+    # All buckets break ties alike, and so ask for the same pairs; and by the text, so that every run does.
+    centrality = (F.col("size") + uniform("digest")).alias("centrality")
+    row = F.struct("doc_id", "digest").alias("row")
+    return materialize(nodes.join(gathered, "node").select(row, "node", "buckets", centrality))
 
 
 def _merges(members: DataFrame, texts: DataFrame, method: OrderMinHash) -> Iterator[DataFrame]:
@@ -118,13 +119,13 @@ def _merges(members: DataFrame, texts: DataFrame, method: OrderMinHash) -> Itera
     while not members.isEmpty():
         labels = connected_components(_aligned(_candidates(members), texts, method))
         yield labels
+        members = relabel(members.where("NOT is_pivot"), "component", labels)
+        if pivots == 1:
+            open_nodes = _open_buckets(members, pivots).select("node", "component").distinct()
+            texts = materialize(join_row_facts(texts, F.col("node"), open_nodes))
+            members = _rare_kmer_buckets(texts, method)
         pivots *= _PIVOT_GROWTH
-        members = _open_buckets(relabel(members.where("NOT is_pivot"), "component", labels), pivots)
-        if members.isEmpty():
-            return
-        open_nodes = Lookup(members.select("node", "component").distinct())
-        texts = materialize(open_nodes.join(texts.select("node", "text"), F.col("node")))
-        members = _open_buckets(members.join(_able_to_link(texts, method), "node", "left_semi"), pivots)
+        members = _open_buckets(members, pivots)
 
 
 def _open_buckets(members: DataFrame, pivots: int) -> DataFrame:
@@ -132,17 +133,11 @@ def _open_buckets(members: DataFrame, pivots: int) -> DataFrame:
 
     ``is_pivot`` marks about ``pivots`` of each bucket: its most central member, and others by lot.
     """
-    members = materialize(members.drop("is_pivot"))
-    # The lot lies below 1 and so only breaks ties. All buckets break them alike, and then ask for the same pairs.
-    lot = uniform("node")
-    facts = {
-        "is_open": "min(component) < max(component)",
-        "centre": F.max_by("node", F.col("centrality") - lot),
-        "size": "count(*)",
-    }
+    members = materialize(members.select("bucket", "node", "centrality", "component"))
+    facts = {"is_open": "min(component) < max(component)", "centre": "max_by(node, centrality)", "size": "count(*)"}
     buckets = members.groupBy("bucket").agg(*named(facts)).where("is_open")
-    is_pivot = (F.col("node") == F.col("centre")) | (lot * F.col("size") < float(pivots - 1))
-    marked = Lookup(buckets).join(members, F.col("bucket")).select(*members.columns, is_pivot.alias("is_pivot"))
+    is_pivot = (F.col("node") == F.col("centre")) | (uniform("node") * F.col("size") < float(pivots - 1))
+    marked = join_row_facts(members, F.col("bucket"), buckets).select(*members.columns, is_pivot.alias("is_pivot"))
     return scratch_table(marked)
 
 
@@ -173,12 +168,24 @@ def _aligned(candidates: DataFrame, texts: DataFrame, method: OrderMinHash) -> D
     return candidates.select("left", "right", "left_text", "right_text").mapInArrow(align, "left bigint, right bigint")
 
 
-def _able_to_link(texts: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The nodes of which enough labelled k-mers occur in other components. No alignment can match any other k-mer."""
+def _rare_kmer_buckets(texts: DataFrame, method: OrderMinHash) -> DataFrame:
+    """Buckets in which any two alike texts of different components meet: an exact prefix filter.
+
+    A text has all but a few of its labelled k-mers in common with one that is alike. If all texts rank their k-mers
+    in the same way, the first that the two share is thus among the first few of both. Those that no other component
+    has come first and need no bucket; then the rarer come before the more common.
+    """
     hashes = map_texts(lambda text: labelled(method.kmers(text)).view(np.int64), pa.list_(pa.int64()), "text")
     hashed = materialize(texts.select("node", "component", hashes.alias("kmers")))
     kmers = hashed.select("node", "component", F.size("kmers").alias("length"), F.explode("kmers").alias("kmer"))
-    spans = kmers.groupBy("kmer").agg((F.min("component") < F.max("component")).alias("is_shared"))
-    shared = Lookup(spans.where("is_shared").select("kmer")).join(kmers, F.col("kmer"), "left_semi")
-    counts = shared.groupBy("node", "length").count()
-    return counts.where(F.col("count") + 2 * ROUNDING_ROOM >= method.threshold * F.col("length")).select("node")
+    spread = {"is_shared": "min(component) < max(component)", "holders": "count(*)"}
+    shared = Lookup(kmers.groupBy("kmer").agg(*named(spread)).where("is_shared").select("kmer", "holders"))
+    ranked = F.sort_array(F.collect_list(F.struct("holders", "kmer")))["kmer"]
+    needed = F.ceil(method.threshold * F.col("length") - 2 * ROUNDING_ROOM)
+    rarest = F.slice("ranked", 1, F.greatest(F.size("ranked") - needed + 1, F.lit(0)).cast("int"))
+    return (
+        shared.join(kmers, F.col("kmer"))
+        .groupBy("node", "component", "length")
+        .agg(ranked.alias("ranked"))
+        .select(F.explode(rarest).alias("bucket"), "node", F.size("ranked").alias("centrality"), "component")
+    )

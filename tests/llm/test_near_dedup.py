@@ -115,10 +115,13 @@ def test_large_groups_and_shared_passages_cost_a_linear_number_of_alignments(spa
     monkeypatch.setattr(near_dedup, "_aligned", counting)
     copies = [_edited(prose(1, 200), number % 200, tag=number) for number in range(600)] + [prose(1, 200)] * 600
     sharing = [f"{prose(2, 90)} {prose(number, 50)}" for number in range(1000, 1600)]
+    words = list(enumerate(prose(1, 200).split()))
+    # Every edit of an outlier is also that of some copy, but together they are too many to be close to any.
+    outliers = [" ".join(copies[at].split()[at] if at % 18 == n else word for at, word in words) for n in range(18)]
 
-    found = _classes(spark, [*copies, *sharing, _edited(sharing[-1], 120)])
+    found = _classes(spark, [*copies, *outliers, *sharing, _edited(sharing[-1], 120)])
 
-    assert found == {**dict.fromkeys(range(1200), 0), **{n: n for n in range(1200, 1800)}, 1800: 1799}
+    assert found == {**dict.fromkeys(range(1200), 0), **{n: n for n in range(1200, 1818)}, 1818: 1817}
     assert sum(aligned) < 4000
 
 
