@@ -73,8 +73,8 @@ def write_token_files(
     frequency table, counted over all its ids.
 
     Texts of any length are encoded whole; a null or empty one is just the end id. Every row is a document, repeated
-    ones too. Null ids come first, and rows of one id are ordered by their text. Other columns are ignored, and no
-    rows give a corpus without files.
+    ones too. Null ids come first. Rows of one id are ordered by a hash of their text, which lets a frequent id
+    spread over tasks. Other columns are ignored, and no rows give a corpus without files.
     """
     spark = docs.sparkSession
     encoder = once_per_worker(spark, build_encoder, files.read_bytes(spark, tokenizer_path))
@@ -97,8 +97,8 @@ def write_token_files(
 
     written = materialize(
         docs.select(F.col("doc_id").cast("bigint"), or_empty("text").alias("text"))
-        .repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id", "text")
+        .repartitionByRange("doc_id", F.xxhash64("text"))
+        .sortWithinPartitions("doc_id", F.xxhash64("text"), "text")
         .mapInArrow(write, "file string, task bigint, number bigint, n_documents bigint, n_tokens bigint")
     )
     ordered = running_totals(written.withColumn("run", F.lit(run)), ["run"], F.col("task"), ["number"], "n_tokens")

@@ -121,7 +121,8 @@ def test_the_sample_documents_are_read_back_with_their_positions(spark, small_da
 
 
 def test_nulls_repeats_long_texts_and_extra_columns_over_many_files(spark, definition, tokenizer, tmp_path):
-    rows = [(None, "first"), (-5, None), (-1, "a"), (-1, "a"), (-1, "b"), *enumerate(AWKWARD_TEXTS)]
+    tied = spark.sql("SELECT -1, text FROM VALUES 'a', 'a', 'b', 'c' AS tied(text) ORDER BY xxhash64(text)").collect()
+    rows = [(None, "first"), (-5, None), *map(tuple, tied), *enumerate(AWKWARD_TEXTS)]
     rows += [(100, prose(0, 50_000)), *((number, prose(number)) for number in range(101, 140))]
     docs, folder = with_clashing_columns(documents(spark, rows[::-1])), str(tmp_path / "a folder é")
 
@@ -136,6 +137,13 @@ def test_nulls_repeats_long_texts_and_extra_columns_over_many_files(spark, defin
     assert len(names) > 8 and names == sorted(names)
 
 
+def test_an_id_that_all_rows_share_is_written_by_many_tasks(spark, definition, tmp_path):
+    docs = documents(spark, [(None, prose(number, 12)) for number in range(400)])
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        sizes = [row.n_documents for row in write_token_files(docs, str(tmp_path), definition, end_id=2).collect()]
+    assert sum(sizes) == 400 and max(sizes) < 100
+
+
 def test_a_failed_run_keeps_the_old_corpus_and_an_empty_one_replaces_it(spark, definition, tmp_path):
     write_token_files(documents(spark, [(1, None)]), str(tmp_path), definition, end_id=2)
     failing = spark.range(9).selectExpr("id AS doc_id", "if(id = 8, raise_error('stopped by the test'), 'a') AS text")
