@@ -1,7 +1,7 @@
 """Removing lines that many documents share, such as menus, footers and licence notes, with SQL functions only.
 
-Lines are counted as digests. The texts themselves are shuffled once, as whole documents, to meet the positions that they
-lose.
+Lines are counted as digests. The texts themselves are shuffled once, as whole documents, to meet the positions that
+they lose.
 """
 
 from __future__ import annotations

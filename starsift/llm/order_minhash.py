@@ -14,6 +14,7 @@ import xxhash
 # An odd constant that spreads bits, 2**64 over the golden ratio.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _CELLS_AT_ONCE = 2**16
+_FIRST_MARGIN, _MARGIN_GROWTH = 128, 8
 # Keeps a similarity of exactly the threshold from failing by a rounding error.
 ROUNDING_ROOM = 1e-6
 
@@ -24,7 +25,8 @@ class OrderMinHash:
 
     A text has ``sketches`` keys, each from the ``minima`` first k-mers in one random order. Texts at the threshold
     share two thirds of their k-mers, and with the defaults a key in about 999 of 1000 cases. Texts whose k-mers have
-    a Jaccard index of 0.8, in the same order, fail to share one in fewer than one of ten million cases.
+    a Jaccard index of 0.8, in the same order, fail to share one in about one of ten million cases. Below some thirty
+    words the odds fall, to 9 of 10 for nine-word texts at the threshold.
     """
 
     kmer_words: int = 5
@@ -91,7 +93,8 @@ def is_within_edits(first: np.ndarray, second: np.ndarray, limit: int) -> bool:
     """Whether at most ``limit`` insertions, deletions and substitutions turn one sequence into the other.
 
     Two exact bounds settle most pairs: the cost of aligning with a single gap, and the number of symbols that the
-    longer sequence has in excess. The rest is aligned within the band of diagonals that ``limit`` edits can reach.
+    longer sequence has in excess. The rest is aligned in a narrow band of diagonals, which is widened until an
+    alignment is found or the band holds all that ``limit`` edits can reach.
     """
     short, long = sorted((first, second), key=len)
     gap = len(long) - len(short)
@@ -102,7 +105,12 @@ def is_within_edits(first: np.ndarray, second: np.ndarray, limit: int) -> bool:
         return True
     if len(long) - len(np.intersect1d(labelled(short), labelled(long), assume_unique=True)) > limit:
         return False
-    return _banded_distance(short, long, (limit - gap) // 2) <= limit
+    margin, widest = _FIRST_MARGIN, (limit - gap) // 2
+    while _banded_distance(short, long, min(margin, widest)) > limit:
+        if margin >= widest:
+            return False
+        margin *= _MARGIN_GROWTH
+    return True
 
 
 def _banded_distance(short: np.ndarray, long: np.ndarray, margin: int) -> int:

@@ -89,8 +89,8 @@ def piece_encodings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per document, its class of exact and near copies."""
-    return near_dedup.duplicate_classes(read_table(spark, sf_dir, "documents"))
+    """Per document, its class of exact and near copies, and whether it is the one that stays."""
+    return near_dedup.duplicate_classes(read_table(spark, sf_dir, "documents")).select("doc_id", "class_id", "kept")
 
 
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:

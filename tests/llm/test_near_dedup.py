@@ -45,8 +45,9 @@ def _edited(text: str, *positions: int, tag: object = "") -> str:
 
 
 def _classes(spark, texts: list[str]) -> dict[int, int]:
-    result = near_dedup.duplicate_classes(documents(spark, list(enumerate(texts))))
-    return {row.doc_id: row.class_id for row in result.collect()}
+    rows = near_dedup.duplicate_classes(documents(spark, list(enumerate(texts)))).collect()
+    assert {row.class_id: row.class_size for row in rows} == Counter(row.class_id for row in rows)
+    return {row.doc_id: row.class_id for row in rows}
 
 
 @settings(max_examples=500, deadline=None, database=None)
@@ -56,6 +57,11 @@ def test_banded_alignment_decides_exactly_at_the_edit_distance(first, second):
     assert is_within_edits(*pair, distance) and not is_within_edits(*pair, distance - 1)
 
 
+def test_the_band_widens_as_far_as_a_moved_passage_needs():
+    text = np.arange(1, 5001, dtype=np.uint64)
+    assert is_within_edits(text, np.roll(text, 300), 600) and not is_within_edits(text, np.roll(text, 300), 599)
+
+
 def test_sketches_notice_order_and_repetition_where_the_sets_of_kmers_are_equal():
     method, words = OrderMinHash(kmer_words=1, minima=3, sketches=3000), [f"w{number}" for number in range(200)]
 
@@ -87,8 +93,7 @@ def test_the_sample_documents_match_brute_force(spark, small_data_dir):
     found = queries.near_duplicate_classes(spark, small_data_dir).collect()
 
     expected = _brute_force_classes({row["doc_id"]: row["text"] for row in read_input(small_data_dir, "documents")})
-    sizes = Counter(expected.values())
-    assert sorted(found) == sorted((key, own, key == own, sizes[own]) for key, own in expected.items())
+    assert sorted(found) == sorted((key, own, key == own) for key, own in expected.items())
 
 
 def test_chains_borderline_crowds_and_reordered_texts_match_brute_force(spark):
@@ -126,7 +131,7 @@ def test_large_groups_and_shared_passages_cost_a_linear_number_of_alignments(spa
 
 
 def test_nulls_repeats_long_texts_and_extra_columns(spark):
-    long = prose(9, 30_000)
+    long = prose(9, 200_000)
     kept = [(1, None), (4, "Two words"), (6, "two others"), (7, prose(7), "a"), (None, prose(8)), (10, long)]
     dropped = [(2, ""), (3, " \n"), (5, "two  WORDS"), (7, prose(7), "b"), (7, prose(7), "a"), (None, prose(7))]
     docs = with_clashing_columns(documents(spark, [*dropped, *kept, (11, f"more {_edited(long, 500)} more")]))
