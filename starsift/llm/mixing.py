@@ -131,11 +131,14 @@ def _sources(units: DataFrame, weights: Weights, mix: Mix) -> tuple[Lookup, int]
 
 
 def _round_level(units: DataFrame, seed: int, level: int) -> DataFrame:
-    """Let the documents of each node meet, which leaves at most one fraction per node."""
+    """Let the documents of each node meet, which leaves at most one fraction per node.
+
+    The long ones go first and so get most chances to be settled, since the leftover decides how close the mix comes.
+    """
     ordered = (
         units.withColumn("draw", uniform("document", F.lit(seed), F.lit(level)))
         .repartition("document.source", "node")
-        .sortWithinPartitions("node", "document.source", F.xxhash64(F.lit(seed), "document"), "document")
+        .sortWithinPartitions("node", "document.source", F.desc("words"), F.xxhash64(F.lit(seed), "document"), "document")
     )
     return ordered.mapInArrow(_round_nodes, ordered.schema).drop("draw")
 
