@@ -7,12 +7,15 @@ say what becomes of nulls, empty and very long texts and repeated rows. No docum
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.llm import line_dedup, mixing, near_dedup, quality_classifier, sentence_pieces
 from starsift.llm.queries import HOST_COLUMN, PATH_COLUMN, PIECE_MODEL, cyclic_weights, read_table
 from starsift.llm.word_encoding import tokenizer_path
+from starsift.session import build_session
 from starsift.sources.store import TableStore
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -64,3 +67,16 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         store.write(name, stage(spark, docs, sf_dir))
         docs = store.read(name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="From raw documents to a tokenised training mix.")
+    parser.add_argument("--data", metavar="DIR", required=True, help="folder with the tables documents and labels")
+    parser.add_argument("--output", metavar="DIR", required=True, help="folder for a table per stage")
+    args = parser.parse_args()
+    run(build_session("starsift corpus pipeline"), args.data, args.output)
+
+
+if __name__ == "__main__":
+    main()
