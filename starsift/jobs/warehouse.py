@@ -91,9 +91,9 @@ def _progress(store: TableStore) -> files.Journal:
 
 
 def is_complete(store: TableStore) -> bool:
-    """Whether a build ran to its end, and none has been started since."""
-    progress = _progress(store).latest()
-    return progress is not None and progress["next_stage"] is None
+    """Whether all tables are stored, and no build has stopped among them."""
+    is_interrupted = (_progress(store).latest() or {}).get("next_stage") is not None
+    return not is_interrupted and all(map(store.has, ALL_TABLES))
 
 
 def load_stages(warehouse: Warehouse, store: TableStore, before: str | None = None) -> None:

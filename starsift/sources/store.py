@@ -136,9 +136,12 @@ class TableStore:
         """Replace one table."""
         self.commit(name, self.stage(name, frame, layout))
 
-    def write_all(self, frames: Mapping[str, DataFrame], layouts: Mapping[str, Layout] = {}, **facts: Any) -> None:
+    def write_all(
+        self, frames: Mapping[str, DataFrame], layouts: Mapping[str, Layout] | None = None, **facts: Any
+    ) -> None:
         """Replace tables side by side. None changes unless all were written; ``facts`` are kept with each."""
-        staged = side_by_side(self.spark, lambda n: self.stage(n, frames[n], layouts.get(n, Layout())), frames)
+        chosen = dict.fromkeys(frames, Layout()) | dict(layouts or {})
+        staged = side_by_side(self.spark, lambda name: self.stage(name, frames[name], chosen[name]), frames)
         for name, version in zip(frames, staged):
             self.commit(name, Version(version.schema, version.parts, facts))
 

@@ -24,6 +24,7 @@ from starsift.sources import landing
 from starsift.sources.inputs import SCHEMAS
 from starsift.sources.scratch import materialize
 from starsift.sources.store import Layout, TableStore
+from starsift.streaming.appended_table import AppendedTable
 from starsift.streaming.arrivals import Arrivals
 from starsift.streaming.merged_table import MergedTable
 
@@ -71,13 +72,15 @@ class ReviewIngest(Stream):
     def start(self, arrivals: Arrivals) -> StreamingQuery:
         product = F.struct(*PRODUCT_KEY)
         admitted = Lookup(self.warehouse.filtered_products.select(product.alias("product")))
+        rejected = AppendedTable(self.store, "rejected_lines", Layout(rebalance=True))
+        filtered = AppendedTable(self.store, "filtered_reviews", REVIEW_LAYOUT)
 
         def load(lines: DataFrame, batch_id: int) -> None:
             parsed = landing.parse(lines, landing.REVIEW).persist()
             try:
                 reviews = admitted.join(core.standardise_reviews(landing.typed_rows(parsed)), product, "left_semi")
-                self._append("rejected_lines", landing.rejected_lines(parsed), Layout(rebalance=True), batch_id)
-                self._append("filtered_reviews", reviews, REVIEW_LAYOUT, batch_id)
+                rejected.append(landing.rejected_lines(parsed), batch_id)
+                filtered.append(reviews, batch_id)
             finally:
                 parsed.unpersist()
 
@@ -89,11 +92,6 @@ class ReviewIngest(Stream):
             return self.store.read("filtered_reviews")
         return core.standardise_reviews(self.store.spark.createDataFrame([], SCHEMAS["raw_reviews"]))
 
-    def _append(self, name: str, rows: DataFrame, layout: Layout, batch_id: int) -> None:
-        if self.store.facts(name).get("batch", -1) < batch_id:
-            staged = self.store.stage(name, rows, layout)
-            self.store.commit(name, staged.after(self.store.version(name), batch=batch_id))
-
 
 class ProductUpsert(Stream):
     """Keeps the winning metadata record of every product in ``core_products``."""

@@ -127,10 +127,12 @@ def test_review_ingest_starts_on_an_empty_folder_and_takes_each_line_once(spark,
     folder.mkdir()
     (folder / "first.jsonl").hardlink_to(tmp_path / "first.jsonl")
     running.processAllAvailable()
+    assert len(spark.streams.active) == 1
     running.stop()
+    assert sum(progress.numInputRows for progress in running.recentProgress) == 3
     _forget_last_commit(tmp_path / "out/_checkpoint_filtered_reviews")
 
-    (folder / "second.jsonl").write_text('{"parent_asin": "P", "timestamp": 0, "rating": 2}\n{"parent_asin": "unknown"}')
+    (folder / "second.jsonl").write_text('{"parent_asin": "P", "timestamp": 0, "rating": 2}\n{"parent_asin": "other"}')
     os.utime(folder / "second.jsonl", (1e9, 1e9))
     reviews = records(stream.run(Arrivals(spark, str(tmp_path / "new"))).result())
 

@@ -254,6 +254,34 @@ def test_the_pilot_models_only_the_sample(warehouse):
     sampled = plan.corpus.stratified_document_sample.where("sentiment_cohort = 'Dissatisfaction'").count()
     assert len(overview) == 3
     assert sum(row["document_count"] for row in overview) == sampled < 15
+    previewed = plan.representative_documents.join(plan.corpus.stratified_document_sample, "document_id")
+    assert 3 <= previewed.count() == plan.representative_documents.count()
+
+
+def test_the_report_orders_by_verdict_and_then_by_lift(spark):
+    words = ["top_terms", "top_phrases", "assignment_confidence", "breadth_type", "dominant_driver_family"]
+    ratios = ["weight_share_lift", "eligible_segment_ratio", "premium_share_lift", "priority_share_lift"]
+    solid = {
+        **{name: name for name in [*words, "premium_exposure_type", "priority_exposure_type"]},
+        **dict.fromkeys(ratios, 1.1),
+        **dict.fromkeys(["document_count", "document_count_dissatisfaction", "document_count_satisfaction"], 800),
+        **dict.fromkeys(["average_topic_margin", "low_margin_ratio", "largest_family_gap_share"], 0.2),
+    }
+    rows = [
+        solid | {"topic_id": topic, "root_cause_share": causes, "document_share_lift": lift}
+        for topic, (causes, lift) in enumerate([(None, None), (0.75, 1.2), (0.25, 1.2), (0.75, 1.3), (None, 0.5)])
+    ]
+
+    report = sorted(evaluation.verdict_report(spark.createDataFrame(pa.Table.from_pylist(rows)), SETTINGS).collect())
+
+    assert [(row.report_order, row.driver_interpretation_status, row.remedy_share) for row in report] == [
+        (5, "Watch / low-confidence candidate", None),
+        (3, "Root-cause dominant candidate", 0.25),
+        (1, "Remedy-heavy candidate", 0.75),
+        (2, "Root-cause dominant candidate", 0.25),
+        (4, "Watch / low-confidence candidate", None),
+    ]
+    assert (report[0].top_accepted_phrases, report[0].dominant_driver_family_share) == ("top_phrases", 0.2)
 
 
 def test_only_large_reliable_topics_become_candidates(spark):
