@@ -6,8 +6,8 @@ classes. The classes are found without listing the pairs of a bucket, and withou
 1. Equal texts collapse into one node before anything is compared.
 2. Each bucket's most central member, its pivot, is aligned with the others and leaves the bucket. The links merge
    components, and a bucket whose members all lie in one component is settled. That ends most groups of copies.
-3. The members of the other buckets are regrouped by their rarest k-mers, of which alike texts must share one. This
-   parts the crowds that merely share a passage, and the outliers from a group of copies.
+3. The members of the other buckets are regrouped by length and by their rarest k-mers, of which alike texts must
+   share one. This parts the crowds that merely share a passage, and outliers and excerpts from a group of copies.
 4. What is still open repeats step 2 with ever more pivots, aligning only across components, until nothing is open.
 
 Every step is a join or an aggregation, so no task holds a bucket.
@@ -33,6 +33,8 @@ from starsift.sources.scratch import materialize, scratch_table
 
 _LINKS = pa.schema([("left", pa.int64()), ("right", pa.int64())])
 _PIVOT_GROWTH = 16
+# Steps per unit of the logarithm, which makes each about 6% wide.
+_LENGTH_STEPS = 16
 _RECENT_TEXTS = 32
 
 
@@ -115,7 +117,7 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
 def _merges(members: DataFrame, texts: DataFrame, method: OrderMinHash) -> Iterator[DataFrame]:
     """The relabellings that, one after another, lead from nodes to their components."""
     pivots = 1
-    members = _open_buckets(members.withColumn("component", F.col("node")), pivots)
+    members = _open_buckets(members.selectExpr("*", "node AS component", "false AS is_guest"), pivots)
     while not members.isEmpty():
         labels = connected_components(_aligned(_candidates(members), texts, method))
         yield labels
@@ -129,14 +131,19 @@ def _merges(members: DataFrame, texts: DataFrame, method: OrderMinHash) -> Itera
 
 
 def _open_buckets(members: DataFrame, pivots: int) -> DataFrame:
-    """The members of the buckets that span several components.
+    """The members of the buckets that span several components and hold more than guests, who need not meet each other.
 
-    ``is_pivot`` marks about ``pivots`` of each bucket: its most central member, and others by lot.
+    ``is_pivot`` marks about ``pivots`` of each bucket's other members: the most central one, and more by lot.
     """
-    members = materialize(members.select("bucket", "node", "centrality", "component"))
-    facts = {"is_open": "min(component) < max(component)", "centre": "max_by(node, centrality)", "size": "count(*)"}
+    members = materialize(members.select("bucket", "node", "centrality", "component", "is_guest"))
+    facts = {
+        "is_open": "min(component) < max(component) AND any(NOT is_guest)",
+        "centre": "max_by(node, centrality) FILTER (WHERE NOT is_guest)",
+        "size": "count_if(NOT is_guest)",
+    }
     buckets = members.groupBy("bucket").agg(*named(facts)).where("is_open")
-    is_pivot = (F.col("node") == F.col("centre")) | (uniform("node") * F.col("size") < float(pivots - 1))
+    is_drawn = ~F.col("is_guest") & (uniform("node") * F.col("size") < float(pivots - 1))
+    is_pivot = (F.col("node") == F.col("centre")) | is_drawn
     marked = join_row_facts(members, F.col("bucket"), buckets).select(*members.columns, is_pivot.alias("is_pivot"))
     return scratch_table(marked)
 
@@ -174,6 +181,9 @@ def _rare_kmer_buckets(texts: DataFrame, method: OrderMinHash) -> DataFrame:
     A text has all but a few of its labelled k-mers in common with one that is alike. If all texts rank their k-mers
     in the same way, the first that the two share is thus among the first few of both. Those that no other component
     has come first and need no bucket; then the rarer come before the more common.
+
+    A bucket is a k-mer and a step of length. Two texts meet at the step of the longer one, where the shorter may be
+    a guest. The longer its partner is, the fewer k-mers a text can afford to miss, and the fewer buckets it visits.
     """
     hashes = map_texts(lambda text: labelled(method.kmers(text)).view(np.int64), pa.list_(pa.int64()), "text")
     hashed = materialize(texts.select("node", "component", hashes.alias("kmers")))
@@ -181,11 +191,16 @@ def _rare_kmer_buckets(texts: DataFrame, method: OrderMinHash) -> DataFrame:
     spread = {"is_shared": "min(component) < max(component)", "holders": "count(*)"}
     shared = Lookup(kmers.groupBy("kmer").agg(*named(spread)).where("is_shared").select("kmer", "holders"))
     ranked = F.sort_array(F.collect_list(F.struct("holders", "kmer")))["kmer"]
-    needed = F.ceil(method.threshold * F.col("length") - 2 * ROUNDING_ROOM)
+    lengths = F.col("length"), F.col("length") / method.threshold + 1
+    own_step, last_step = (F.floor(F.log(length) * _LENGTH_STEPS) for length in lengths)
+    longer = F.greatest("length", F.floor(F.exp(F.col("step") / _LENGTH_STEPS)))
+    needed = F.ceil(method.threshold * longer - 2 * ROUNDING_ROOM)
     rarest = F.slice("ranked", 1, F.greatest(F.size("ranked") - needed + 1, F.lit(0)).cast("int"))
     return (
         shared.join(kmers, F.col("kmer"))
         .groupBy("node", "component", "length")
-        .agg(ranked.alias("ranked"))
-        .select(F.explode(rarest).alias("bucket"), "node", F.size("ranked").alias("centrality"), "component")
+        .agg(ranked.alias("ranked"), F.count("*").alias("centrality"))
+        .withColumn("step", F.explode(F.sequence(own_step, last_step)))
+        .withColumn("kmer", F.explode(rarest))
+        .withColumns({"bucket": F.xxhash64("kmer", "step"), "is_guest": F.col("step") > own_step})
     )

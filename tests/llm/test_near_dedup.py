@@ -110,14 +110,43 @@ def test_chains_borderline_crowds_and_reordered_texts_match_brute_force(spark):
     assert found[len(texts) - 1] == len(texts) - 1
 
 
-def test_large_groups_and_shared_passages_cost_a_linear_number_of_alignments(spark, monkeypatch):
-    aligned, align = [], near_dedup._aligned
+@pytest.fixture
+def aligned(monkeypatch) -> list[int]:
+    """The numbers of pairs that are sent to be aligned."""
+    counts, align = [], near_dedup._aligned
 
     def counting(candidates, *others):
-        aligned.append(candidates.count())
+        counts.append(candidates.count())
         return align(candidates, *others)
 
     monkeypatch.setattr(near_dedup, "_aligned", counting)
+    return counts
+
+
+def test_copies_of_a_text_are_not_paired_with_all_copies_of_its_excerpts(spark, aligned):
+    words = prose(1, 200).split()
+    excerpts = [" ".join(part) for part in (words, words[:140], words[100:])]
+
+    found = _classes(spark, [_edited(text, number % 100, tag=number) for text in excerpts for number in range(300)])
+
+    assert found == {number: number // 300 * 300 for number in range(900)}
+    assert sum(aligned) < 12_000
+
+
+def test_the_prefix_filter_lets_all_alike_texts_meet_whatever_their_lengths(spark):
+    method, draw, words = OrderMinHash(), random.Random(1), prose(6, 90).split()
+    texts = [" ".join(words[draw.randrange(6) : draw.randrange(6, 90)]) for _ in range(150)]
+    rows = frame(spark, "node bigint, component bigint, text string", [(n, n, text) for n, text in enumerate(texts)])
+
+    members = near_dedup._open_buckets(near_dedup._rare_kmer_buckets(rows, method), pivots=1000)
+    met = {tuple(sorted(pair[:2])) for pair in near_dedup._candidates(members).collect()}
+
+    kmers = [method.kmers(text) for text in texts]
+    alike = {(a, b) for a, b in itertools.combinations(range(150), 2) if method.are_alike(kmers[a], kmers[b])}
+    assert alike <= met and len(met) < 1.5 * len(alike)
+
+
+def test_large_groups_and_shared_passages_cost_a_linear_number_of_alignments(spark, aligned):
     copies = [_edited(prose(1, 200), number % 200, tag=number) for number in range(600)] + [prose(1, 200)] * 600
     sharing = [f"{prose(2, 90)} {prose(number, 50)}" for number in range(1000, 1600)]
     words = list(enumerate(prose(1, 200).split()))
