@@ -135,10 +135,11 @@ def _round_level(units: DataFrame, seed: int, level: int) -> DataFrame:
 
     The long ones go first and so get most chances to be settled, since the leftover decides how close the mix comes.
     """
+    order = [F.desc("words"), F.xxhash64(F.lit(seed), "document"), "document"]
     ordered = (
         units.withColumn("draw", uniform("document", F.lit(seed), F.lit(level)))
         .repartition("document.source", "node")
-        .sortWithinPartitions("node", "document.source", F.desc("words"), F.xxhash64(F.lit(seed), "document"), "document")
+        .sortWithinPartitions("node", "document.source", *order)
     )
     return ordered.mapInArrow(_round_nodes, ordered.schema).drop("draw")
 
