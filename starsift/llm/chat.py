@@ -38,6 +38,7 @@ _FORMATTED = pa.schema(
         ("conv_id", pa.int64()),
         ("segment", pa.int64()),
         ("piece", pa.int32()),
+        ("is_whole", pa.bool_()),
         ("text", pa.string()),
         ("loss_spans", pa.list_(pa.struct(_SPAN))),
         ("attachments", pa.list_(pa.struct(_ATTACHMENT))),
@@ -56,6 +57,7 @@ _DIGESTS = pa.schema(
         ("attachment_tokens", pa.int64()),
     ]
 )
+_PARTLY_READ = pa.schema([*_FORMATTED, ("digests", pa.struct(_DIGESTS))])
 
 
 @dataclass(frozen=True)
@@ -212,7 +214,8 @@ def format_chats(turns: DataFrame, style: ChatFormat = ChatFormat()) -> DataFram
 
     An ordinary conversation gives one row. A huge one is spread over tasks as a ``segment`` for every
     ``segment_turns`` turn numbers, and a new ``piece`` starts after the turn that brings a text to ``piece_chars``.
-    The texts in order of segment (null last) and piece are the whole conversation.
+    The texts in order of segment (null last) and piece are the whole conversation. ``is_whole`` marks a row of
+    segment 0 that is the only one of its conversation, so that readers need not gather it with others.
 
     Every row is a turn, repeated ones too. Null turn numbers come last, and ties are ordered by role and parts. Null
     ids form one conversation. A null role, text, part or list of parts is empty. A part without a type is text, and
@@ -223,24 +226,34 @@ def format_chats(turns: DataFrame, style: ChatFormat = ChatFormat()) -> DataFram
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return to_batches(_pieces(each_row(batches), style), _FORMATTED)
 
+    placed = turns.select(F.col("conv_id").cast("bigint"), "turn", "role", "parts").withColumns(
+        {"segment": F.expr(f"turn div {style.segment_turns}"), "is_notice": F.lit(False)}
+    )
+    # One notice tells segment 0 that its conversation has other segments. Finding those reads no text.
+    divided = placed.where("segment IS DISTINCT FROM 0").select("conv_id").distinct()
+    notices = divided.selectExpr("conv_id", "0L AS segment", "true AS is_notice")
     return (
-        turns.select(F.col("conv_id").cast("bigint"), "turn", "role", "parts")
-        .withColumn("segment", F.expr(f"turn div {style.segment_turns}"))
+        placed.unionByName(notices, allowMissingColumns=True)
         .repartition("conv_id", "segment")
-        .sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "role", "parts")
+        .sortWithinPartitions("conv_id", "segment", F.asc_nulls_last("turn"), "role", "parts")
         .mapInArrow(render, from_arrow_schema(_FORMATTED))
     )
 
 
 def _pieces(turns: Iterable[dict[str, Any]], style: ChatFormat) -> Iterator[dict[str, Any]]:
     for (conv_id, segment), own_turns in itertools.groupby(turns, itemgetter("conv_id", "segment")):
-        flattener, piece = Flattener(style), 0
+        place = {"conv_id": conv_id, "segment": segment}
+        flattener, piece, is_whole = Flattener(style), 0, segment == 0
         for turn in own_turns:
+            if turn["is_notice"]:
+                is_whole = False
+                continue
             if flattener.length >= style.piece_chars:
-                yield {"conv_id": conv_id, "segment": segment, "piece": piece, **flattener.result()}
-                flattener, piece = Flattener(style), piece + 1
+                yield {**place, "piece": piece, "is_whole": False, **flattener.result()}
+                flattener, piece, is_whole = Flattener(style), piece + 1, False
             flattener.visit_turn(turn["role"] or "", [_typed(part) for part in turn["parts"] or [] if part])
-        yield {"conv_id": conv_id, "segment": segment, "piece": piece, **flattener.result()}
+        if flattener.length:
+            yield {**place, "piece": piece, "is_whole": is_whole, **flattener.result()}
 
 
 def parse_turns(text: str) -> list[tuple[str, str]]:
@@ -252,15 +265,29 @@ def read_back(formatted: DataFrame) -> DataFrame:
     """Per conversation, counts and SHA-256 digests of what the formatted text and its loss mask really hold.
 
     ``turns_sha256`` covers role, line break, content and line break of each turn; ``loss_chars`` and ``loss_sha256``
-    cover the unescaped text under the mask. A digest is sequential, so pieces stream through it one after another.
+    cover the unescaped text under the mask. A whole conversation is digested where it lies, and its text is not
+    shuffled. A digest is sequential, so the pieces of any other are gathered and stream through it one after another.
     """
 
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        conversations = itertools.groupby(each_row(batches), itemgetter("conv_id"))
-        return to_batches(itertools.starmap(_digests, conversations), _DIGESTS, at_once=4096)
+    def digest_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (
+            {"conv_id": row["conv_id"], "digests": _digests(row["conv_id"], [row])} if row["is_whole"] else row
+            for row in each_row(batches)
+        )
+        return to_batches(rows, _PARTLY_READ)
+
+    def digest_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        conversations = itertools.groupby(each_row(batches), itemgetter("conv_id", "digests"))
+        rows = (digests or _digests(conv_id, pieces) for (conv_id, digests), pieces in conversations)
+        return to_batches(rows, _DIGESTS, at_once=4096)
 
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("segment"), "piece")
-    return ordered.mapInArrow(summarise, from_arrow_schema(_DIGESTS))
+    return (
+        formatted.select(*_FORMATTED.names)
+        .mapInArrow(digest_whole, from_arrow_schema(_PARTLY_READ))
+        .repartition("conv_id")
+        .sortWithinPartitions("conv_id", F.asc_nulls_last("segment"), "piece")
+        .mapInArrow(digest_rest, from_arrow_schema(_DIGESTS))
+    )
 
 
 def _digests(conv_id: int | None, pieces: Iterable[dict[str, Any]]) -> dict[str, Any]:

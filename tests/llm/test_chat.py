@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -105,5 +106,19 @@ def test_a_huge_conversation_is_cut_into_bounded_pieces_that_add_up_to_the_whole
     assert chat.read_back(pieces).collect() == chat.read_back(chat.format_chats(turns)).collect()
 
 
+def test_only_the_single_row_of_a_conversation_is_marked_whole(spark):
+    numbers = {1: [0, 1], 2: [0, 10], 3: [0, None], 4: [10], 5: [0, 1, 2, 3], 6: [-10, 0], None: [0, 10, 20]}
+    turns = _plain_turns(spark, [(key, turn, "user", "hello") for key, own in numbers.items() for turn in own])
+
+    pieces = chat.format_chats(turns, chat.ChatFormat(segment_turns=10, piece_chars=60))
+
+    rows = pieces.collect()
+    assert [row.conv_id for row in rows if row.is_whole] == [1]
+    assert Counter(row.conv_id for row in rows) == {1: 1, 2: 2, 3: 2, 4: 1, 5: 2, 6: 2, None: 3}
+    found = chat.read_back(pieces.repartition(3).selectExpr("*", "1 AS digests")).collect()
+    assert len(found) == len(numbers)
+    assert all(row.turns_sha256 == _sha256("user\nhello\n" * len(numbers[row.conv_id])) for row in found)
+
+
 def test_no_turns_give_no_rows(spark):
     assert chat.read_back(chat.format_chats(_plain_turns(spark, []))).collect() == []
