@@ -1,7 +1,8 @@
 """Nearest neighbours by Euclidean distance, from a vantage-point tree per shard.
 
-Rows are dealt to shards by a hash of their id, so shards are even however the vectors cluster or repeat. Queries go
-to the shards in blocks. Each task holds one shard and one block at a time, and the lists of all shards are merged.
+Rows are dealt to shards by a hash of their id, so shards are even however the vectors cluster or repeat. The trees
+stay where they are stored, and the queries come to them in passes of a bounded size. A task reads its trees one after
+another and keeps one list per query; only those lists are shuffled and merged.
 
 A row takes no part if its id or vector is null, or if the vector is empty, zero or has a null or non-finite component.
 Of rows with the same id, the one with the smallest vector stands for all. Only vectors of equal length are compared.
@@ -12,20 +13,24 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.llm.batches import each_row
 from starsift.llm.vantage_tree import Nearest, VantageTree
-from starsift.operators.frames import shuffle_tasks
+from starsift.operators.frames import broadcast_bytes, shuffle_tasks
 from starsift.operators.ordering import top_per_group
-from starsift.sources.scratch import materialize
+from starsift.sources.scratch import materialize, scratch_folder
 
-_TREES = "dimension int, shard bigint, ids binary, points binary, vantages binary, radii binary"
+_TREES = "dimension int, shard bigint, ids binary, points binary, vantages binary, radii binary, point_type string"
 _CANDIDATES = "query_id bigint, vec_id bigint, score double"
+_NEIGHBOURS = "query_id bigint, rank int, vec_id bigint, score double"
 
 
 @dataclass(frozen=True)
@@ -37,16 +42,27 @@ class VectorIndex:
 
 
 def build_index(vectors: DataFrame, shard_rows: int = 8192, leaf_size: int = 128) -> VectorIndex:
-    """Index every usable row, in shards of about ``shard_rows``."""
-    rows, shards = _dealt(vectors, "shard", shard_rows)
+    """Index every usable row, in shards of about ``shard_rows``.
+
+    Points are stored in single precision where that changes none of them. Distances are always computed in double.
+    """
+    shards = max(-(-vectors.count() // shard_rows), 1)
 
     def build(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
         dimension, number = (part.as_py() for part in key)
-        tree = VantageTree.build(*_arrays(shard, dimension), leaf_size)
-        arrays = {name: [array.tobytes()] for name, array in vars(tree).items()}
-        return pa.table({"dimension": pa.array([dimension], pa.int32()), "shard": [number], **arrays})
-
-    return VectorIndex(materialize(rows.groupBy("dimension", "shard").applyInArrow(build, _TREES)), shards)
+        tree = _packed(VantageTree.build(*_arrays(shard, dimension), leaf_size))
+        columns = {name: [value] for name, value in tree.items()}
+        return pa.table({"dimension": pa.array([dimension], pa.int32()), "shard": [number], **columns})
+
+    # These partitions are the tasks of every search, whose work is not in their bytes, so they must not be merged.
+    trees = (
+        _usable(vectors)
+        .withColumn("shard", _part(shards))
+        .repartition(min(shards, shuffle_tasks(vectors)), "dimension", "shard")
+        .groupBy("dimension", "shard")
+        .applyInArrow(build, _TREES)
+    )
+    return VectorIndex(materialize(trees), shards)
 
 
 def search(
@@ -57,27 +73,20 @@ def search(
     Ranks count from 1, and ties go to the smaller id. A query with fewer candidates gets all of them. With
     ``relaxation`` 1 the search is exact. A larger factor prunes more, and then no distance returned exceeds the true
     one of its rank by more than that factor. 0 turns pruning off, which is a brute-force search.
+
+    A tree is walked with ``block_rows`` queries at a time. The queries are measured and dealt evenly to passes, each
+    of which broadcasts about as many as the session's broadcast limit allows, or one block if that is more.
     """
-    asking, blocks = _dealt(queries, "block", block_rows)
-    keys = ["dimension", "shard", "block"]
-    # The work is in the pairs of shard and block, not in their bytes, so adaptive execution must not merge tasks.
-    tasks = min(index.shards * blocks, shuffle_tasks(queries))
-    trees = index.trees.withColumn("block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1))))
-    asking = asking.withColumn("shard", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(index.shards - 1))))
-
-    def visit(shard: pa.Table, block: pa.Table) -> pa.Table:
-        dimension = block["dimension"][0].as_py() if block.num_rows else 1
-        nearest = Nearest(*_arrays(block, dimension), k)
-        for tree in _trees(shard):
-            tree.search(nearest, relaxation)
-        query, rank = np.nonzero(np.isfinite(nearest.scores))
-        found = [nearest.query_ids[query], nearest.ids[query, rank], nearest.scores[query, rank]]
-        return pa.table(found, ["query_id", "vec_id", "score"])
-
-    shards, blocks = (side.repartition(tasks, *keys).groupBy(*keys) for side in (trees, asking))
-    candidates = shards.cogroup(blocks).applyInArrow(visit, _CANDIDATES)
-    ranked = top_per_group(candidates, ["query_id"], ["score", "vec_id"], k, "rank")
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    spark, asking = queries.sparkSession, materialize(_usable(queries))
+    rows, size = asking.selectExpr("count(*)", "coalesce(sum(8L * (dimension + 2)), 0)").first()
+    passes = max(min(-(-size // max(broadcast_bytes(asking), 1)), -(-rows // block_rows)), 1)
+    folder = scratch_folder(spark)
+    for number in range(passes):
+        shared = spark.sparkContext.broadcast(asking.where(_part(passes) == number).toArrow())
+        candidates = _candidates(index, shared, k, relaxation, block_rows)
+        top_per_group(candidates, ["query_id"], ["score", "vec_id"], k, "rank").write.parquet(folder, mode="append")
+        shared.destroy()
+    return spark.read.schema(_NEIGHBOURS).parquet(folder)
 
 
 def recall(index: VectorIndex, queries: DataFrame, k: int = 10, relaxation: float = 1.0) -> float:
@@ -88,17 +97,45 @@ def recall(index: VectorIndex, queries: DataFrame, k: int = 10, relaxation: floa
     return hits / total if total else 1.0
 
 
-def _dealt(vectors: DataFrame, part: str, part_rows: int) -> tuple[DataFrame, int]:
-    """The usable rows with their ``dimension`` and the number of their ``part``, and how many parts there are."""
+def _usable(vectors: DataFrame) -> DataFrame:
+    """One row per id that takes part, with its ``dimension``."""
     is_finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
-    usable = materialize(
+    return (
         vectors.where(F.isnotnull("vec_id") & is_finite & F.exists("embedding", lambda value: value != 0))
         .groupBy(F.col("vec_id").cast("bigint").alias("vec_id"))
         .agg(F.min("embedding").alias("embedding"))
+        .withColumn("dimension", F.size("embedding"))
     )
-    parts = max(-(-usable.count() // part_rows), 1)
-    number = F.pmod(F.xxhash64("vec_id"), F.lit(parts))
-    return usable.withColumns({"dimension": F.size("embedding"), part: number}), parts
+
+
+def _part(parts: int) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), F.lit(parts))
+
+
+def _candidates(
+    index: VectorIndex, queries: Broadcast[pa.Table], k: int, relaxation: float, block_rows: int
+) -> DataFrame:
+    """Each query's ``k`` nearest rows in each task's trees. What one tree gave already prunes the next."""
+
+    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = [Nearest(ids, points, k) for ids, points in _blocks(queries.value, block_rows)]
+        for tree in map(_unpacked, each_row(batches, at_once=1)):
+            for nearest in blocks:
+                if nearest.queries.shape[1] == tree.points.shape[1]:
+                    tree.search(nearest, relaxation)
+        for nearest in blocks:
+            query, rank = np.nonzero(np.isfinite(nearest.scores))
+            found = [nearest.query_ids[query], nearest.ids[query, rank], nearest.scores[query, rank]]
+            yield pa.record_batch(found, ["query_id", "vec_id", "score"])
+
+    return index.trees.mapInArrow(visit, _CANDIDATES)
+
+
+def _blocks(rows: pa.Table, block_rows: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for dimension in rows["dimension"].unique().to_pylist():
+        alike = rows.filter(pc.equal(rows["dimension"], dimension))
+        for first in range(0, alike.num_rows, block_rows):
+            yield _arrays(alike.slice(first, block_rows), dimension)
 
 
 def _arrays(rows: pa.Table, dimension: int) -> tuple[np.ndarray, np.ndarray]:
@@ -106,7 +143,15 @@ def _arrays(rows: pa.Table, dimension: int) -> tuple[np.ndarray, np.ndarray]:
     return rows["vec_id"].to_numpy(), components.astype(np.float64).reshape(-1, dimension)
 
 
-def _trees(shard: pa.Table) -> Iterator[VantageTree]:
-    for row in shard.to_pylist():
-        points, vantages = (np.frombuffer(row[name]).reshape(-1, row["dimension"]) for name in ("points", "vantages"))
-        yield VantageTree(np.frombuffer(row["ids"], np.int64), points, vantages, np.frombuffer(row["radii"]))
+def _packed(tree: VantageTree) -> dict[str, bytes | str]:
+    with np.errstate(over="ignore"):
+        single = tree.points.astype(np.float32)
+    points = single if np.array_equal(single, tree.points) else tree.points
+    arrays = vars(tree) | {"points": points}
+    return {name: array.tobytes() for name, array in arrays.items()} | {"point_type": points.dtype.name}
+
+
+def _unpacked(row: dict[str, Any]) -> VantageTree:
+    points = np.frombuffer(row["points"], row["point_type"]).astype(np.float64).reshape(-1, row["dimension"])
+    vantages = np.frombuffer(row["vantages"]).reshape(-1, row["dimension"])
+    return VantageTree(np.frombuffer(row["ids"], np.int64), points, vantages, np.frombuffer(row["radii"]))

@@ -8,8 +8,9 @@ import pytest
 
 from starsift.llm import neighbours, queries, sql
 from starsift.llm.vantage_tree import Nearest, VantageTree
+from starsift.operators.frames import BROADCAST_BYTES_SETTING
 from tests.llm.support import stated, with_clashing_columns
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, configured
 
 VECTORS = "vec_id bigint, embedding array<double>"
 
@@ -62,6 +63,29 @@ def test_shards_and_blocks_merge_into_the_exact_result_when_a_third_are_copies(s
     assert 0.5 < neighbours.recall(index, vectors.where("vec_id % 10 = 1"), relaxation=30.0) < 1
 
 
+def test_queries_beyond_the_broadcast_limit_take_several_passes_and_lose_nothing(spark, monkeypatch):
+    points, sent, broadcast = np.random.default_rng(3).normal(size=(600, 6)), [], spark.sparkContext.broadcast
+    vectors = spark.createDataFrame(pa.table({"vec_id": range(600), "embedding": points.tolist()}))
+    index = neighbours.build_index(vectors, shard_rows=30, leaf_size=8)
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda rows: sent.append(len(rows)) or broadcast(rows))
+
+    with configured(spark, {BROADCAST_BYTES_SETTING: 200 * 64}):
+        found = neighbours.search(index, vectors, block_rows=50).collect()
+
+    assert (len(sent), sum(sent)) == (3, 600) and max(sent) < 250
+    assert [row.vec_id for row in sorted(found)] == _brute_force(points, np.arange(600), 10)[0].ravel().tolist()
+
+
+@pytest.mark.parametrize("value, point_type", [(0.5, "float32"), (0.1, "float64"), (1e100, "float64")])
+def test_points_are_stored_in_single_precision_only_if_that_changes_no_score(spark, value, point_type):
+    vectors = spark.createDataFrame([(1, [1.0, 0.0]), (2, [1.0, value])], VECTORS)
+
+    index = neighbours.build_index(vectors)
+
+    assert index.trees.first().point_type == point_type
+    assert [row.score for row in neighbours.search(index, vectors).collect()] == [value, value]
+
+
 def test_the_sample_embeddings_agree_with_sql(spark, data_dir):
     expected = stated(data_dir, sql.EXACT_NEIGHBOURS).select(["query_id", "rank", "vec_id", "score"])
     assert_same_rows(queries.nearest_neighbours(spark, data_dir), expected)
