@@ -10,17 +10,17 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from fractions import Fraction
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.llm.keys import document_key, or_empty, uniform, word_count
 from starsift.operators.frames import Lookup, join_row_facts, union_all, unused_name
 from starsift.sources.scratch import materialize
 
-Weights = Mapping[str | None, float]
+# A weight for each source: written out, or as a table of ``source`` and ``weight`` with any number of rows.
+Weights = Mapping[str | None, float] | DataFrame
 
 
 @dataclass(frozen=True)
@@ -36,16 +36,31 @@ class Mix:
     fan_in: int = 128
 
 
-def source_targets(sizes: Mapping[str | None, int], weights: Weights, budget: float, max_epochs: int) -> Weights:
-    """Share ``budget`` words by weight. A source stops at ``max_epochs`` times its size; the others share the rest."""
-    shares = {source: Fraction(weights[source]) for source in sizes if weights.get(source, 0) > 0}
-    targets = dict.fromkeys(sizes, 0.0)
-    words_left, weight_left = Fraction(budget), sum(shares.values())
-    for source in sorted(shares, key=lambda source: sizes[source] / shares[source]):
-        target = min(words_left * shares[source] / weight_left, max_epochs * sizes[source])
-        targets[source] = float(target)
-        words_left, weight_left = words_left - target, weight_left - shares[source]
-    return targets
+def source_targets(sizes: DataFrame, weights: Weights, budget: float, max_epochs: int) -> DataFrame:
+    """Add a ``target`` to rows of ``source`` and ``source_size``, by sharing ``budget`` words by weight.
+
+    A source stops at ``max_epochs`` times its size, and the others share the rest. Each step is one aggregation that
+    stops all sources that have reached their limit, so only totals reach the application process.
+    """
+    weighted = join_row_facts(sizes, F.col("source"), _weight_table(sizes.sparkSession, weights), "left")
+    sources = materialize(weighted.withColumn("weight", F.coalesce("weight", F.lit(0))))
+    limit, target, stopped = max_epochs * F.col("source_size"), F.lit(0.0), -1
+    while True:
+        is_stopped = target >= limit
+        count, words_given, weight_left = sources.agg(
+            F.count_if(is_stopped), F.sum(F.when(is_stopped, limit)), F.sum(F.when(~is_stopped, F.col("weight")))
+        ).first()
+        if count <= stopped or not weight_left:
+            return sources.withColumn("target", F.least(target, limit)).drop("weight")
+        target, stopped = float(budget - (words_given or 0)) * F.col("weight") / float(weight_left), count
+
+
+def _weight_table(spark: SparkSession, weights: Weights) -> DataFrame:
+    """The positive weights as decimals, whose sums do not depend on the order of the rows."""
+    if isinstance(weights, Mapping):
+        columns = {"source": pa.array(weights, pa.string()), "weight": pa.array(weights.values(), pa.float64())}
+        weights = spark.createDataFrame(pa.table(columns))
+    return weights.where("weight > 0").groupBy("source").agg(F.expr("sum(CAST(weight AS decimal(28, 12))) AS weight"))
 
 
 def plan_mix(docs: DataFrame, weights: Weights, mix: Mix = Mix()) -> DataFrame:
@@ -53,9 +68,10 @@ def plan_mix(docs: DataFrame, weights: Weights, mix: Mix = Mix()) -> DataFrame:
     words ``taken`` from it, its ``source`` and its number of ``copies``.
 
     The result follows from the rows and the seed, not from their order or partitioning. A null source is the source
-    ``None``, and a source without a weight gets nothing. Texts of any length count whole. Those without words, null
-    ones too, cost nothing and get the whole part of their source's copies. Rows of equal id, source and text are
-    rounded together, like one long document. Other columns are ignored, and no rows give no rows.
+    ``None``, and a source without a positive weight gets nothing. Weights count to twelve decimal places, and several
+    for one source add up. Texts of any length count whole. Those without words, null ones too, cost nothing and get
+    the whole part of their source's copies. Rows of equal id, source and text are rounded together, like one long
+    document. Other columns are ignored, and no rows give no rows.
     """
     sized = materialize(_sized(docs))
     return join_row_facts(sized.select("document"), F.col("document"), _copies(sized, weights, mix)).select(
@@ -111,23 +127,14 @@ def _copies(sized: DataFrame, weights: Weights, mix: Mix) -> DataFrame:
 
 
 def _sources(units: DataFrame, weights: Weights, mix: Mix) -> tuple[Lookup, int]:
-    """Size, target and number of leaves of each source, and the most leaves that any has.
-
-    Only the sources named in ``weights`` reach the application process.
-    """
-    spark = units.sparkSession
+    """Size, target and number of leaves of each source, and the most leaves that any has."""
     sizes = materialize(
         units.groupBy("document.source").agg(
             F.sum("words").alias("source_size"), F.ceil(F.count("*") / mix.fan_in).alias("leaves")
         )
     )
     words, leaves = sizes.agg(F.sum("source_size"), F.max("leaves")).first()
-    named = F.col("source").isin([source for source in weights if source is not None]) | F.isnull("source")
-    weighted = dict(sizes.where(named).select("source", "source_size").collect())
-    targets = source_targets(weighted, weights, mix.budget * (words or 0), mix.max_epochs)
-    table = pa.table({"source": pa.array(targets, pa.string()), "target": pa.array(targets.values(), pa.float64())})
-    sources = Lookup(spark.createDataFrame(table)).join(sizes, F.col("source"), "left").fillna({"target": 0.0})
-    return Lookup(sources), leaves or 0
+    return Lookup(source_targets(sizes, weights, mix.budget * (words or 0), mix.max_epochs)), leaves or 0
 
 
 def _round_level(units: DataFrame, seed: int, level: int) -> DataFrame:

@@ -5,8 +5,6 @@ The folder holds ``documents``, ``labels``, ``embeddings`` and ``pages``, each a
 
 from __future__ import annotations
 
-import itertools
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +13,9 @@ from starsift.llm.keys import or_empty
 from starsift.llm.sentence_pieces import encode_documents
 from starsift.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from starsift.llm.word_encoding import tokenizer_path
+from starsift.operators.ordering import running_totals
 from starsift.sources.files import child
-from starsift.sources.inputs import rule_rows
-from starsift.sources.scratch import scratch_folder
+from starsift.sources.scratch import materialize, scratch_folder
 
 # Documents carry no URL. Their source is the site that they came from, and sites have a section per language.
 HOST_COLUMN, PATH_COLUMN = "source", "lang"
@@ -46,10 +44,15 @@ def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(child(sf_dir, f"{name}.parquet"))
 
 
-def cyclic_weights(docs: DataFrame) -> mixing.Weights:
-    """``SOURCE_WEIGHTS`` dealt again and again to the sources in code point order, null last."""
-    sources = [row.source for row in rule_rows(docs.select("source").distinct())]
-    return dict(zip(sorted(sources, key=lambda source: (source is None, source)), itertools.cycle(SOURCE_WEIGHTS)))
+def cyclic_weights(docs: DataFrame) -> DataFrame:
+    """``source`` and ``weight``: ``SOURCE_WEIGHTS`` dealt again and again in code point order, null last."""
+    order = F.asc_nulls_last("source")
+    ranges = docs.select("source").distinct().repartitionByRange(order)
+    # The checkpoint pins the sampled ranges, which are read twice.
+    ranges = materialize(ranges.selectExpr("source", "0 AS corpus", "spark_partition_id() AS task"))
+    numbered = running_totals(ranges, ["corpus"], F.col("task"), [order])
+    turn = (F.col("running_total") - 1) % len(SOURCE_WEIGHTS)
+    return numbered.select("source", F.lit(list(SOURCE_WEIGHTS))[turn].alias("weight"))
 
 
 def shared_line_removal(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 
 from starsift.llm import mixing, queries
 from tests.llm.support import NO_BROADCAST, documents, with_clashing_columns
-from tests.support import configured
+from tests.support import configured, frame
 
 
 def _assert_near_targets(rows) -> None:
@@ -23,10 +24,38 @@ def _assert_near_targets(rows) -> None:
         assert all(np.floor(rate) <= row.copies <= np.ceil(rate) <= 2 for row in own)
 
 
-def test_excess_is_reshared_until_no_source_is_above_its_limit():
+def _targets(spark, sizes, weights, budget) -> dict:
+    table = frame(spark, "source string, source_size bigint", list(sizes.items()))
+    return dict(mixing.source_targets(table, weights, budget, 2).select("source", "target").collect())
+
+
+def test_excess_is_reshared_until_no_source_is_above_its_limit(spark):
     sizes, weights = {"a": 10, "b": 100, "c": 500, None: 390, "d": 7}, {"a": 5, "b": 1, "c": 2, None: 1, "absent": 9}
-    assert mixing.source_targets(sizes, weights, 1420, 2) == {"a": 20, "b": 200, "c": 800, None: 400, "d": 0}
-    assert mixing.source_targets({"a": 10}, weights, 1000, 2) == {"a": 20}
+    assert _targets(spark, sizes, weights, 1420) == {"a": 20, "b": 200, "c": 800, None: 400, "d": 0}
+    assert _targets(spark, {"a": 10}, weights, 1000) == {"a": 20}
+
+
+def test_repeated_weights_add_up_and_null_or_negative_ones_give_nothing(spark):
+    rows = [("a", 0.5), ("a", 0.25), (None, 0.25), ("b", None), ("c", -1.0)]
+    weights = with_clashing_columns(frame(spark, "source string, weight double", rows))
+    assert _targets(spark, dict.fromkeys([*"abc", None], 100), weights, 200) == {"a": 150, None: 50, "b": 0, "c": 0}
+
+
+def test_very_many_sources_get_the_targets_of_a_sequential_sharing(spark):
+    sizes = {f"site{number}": 1 + number**2 % 97 for number in range(120_000)}
+    docs = spark.range(len(sizes)).selectExpr(
+        "id AS doc_id", "concat('site', id) AS source", "repeat('w ', int(1 + id * id % 97)) AS text"
+    )
+
+    with configured(spark, {**NO_BROADCAST, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = dict(mixing.plan_mix(docs, queries.cyclic_weights(docs)).select("source", "target").collect())
+
+    weights = dict(zip(sorted(sizes), itertools.cycle((5, 2, 1))))
+    words_left, weight_left = 1.5 * sum(sizes.values()), sum(weights.values())
+    for source in sorted(sizes, key=lambda source: sizes[source] / weights[source]):
+        target = min(words_left * weights[source] / weight_left, 2 * sizes[source])
+        assert abs(found[source] - target) < 1e-6
+        words_left, weight_left = words_left - target, weight_left - weights[source]
 
 
 @pytest.mark.parametrize("pair", [(0.3, 10, 0.3, 10), (0.9, 5, 0.8, 7), (0.5, 1000, 0.25, 3), (0.1, 1, 0.99, 400)])
@@ -75,7 +104,7 @@ def test_nulls_repeats_long_texts_and_extra_columns(spark):
 
     plan, mixed = mixing.plan_mix(docs, weights).collect(), mixing.mixed(docs, weights)
 
-    assert weights == {"B": 5, "a": 2, None: 1}
+    assert dict(weights.collect()) == {"B": 5, "a": 2, None: 1}
     assert Counter(row[:5] for row in plan) == {
         (1, 2, 7, 14.0, 4): 2,
         (None, 3, 7, 14.0, 6): 1,
