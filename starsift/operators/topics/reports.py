@@ -133,13 +133,14 @@ def cohort_lift(assigned: DataFrame) -> DataFrame:
 
     Every document is counted under every topic, so each topic's group also sees the cohort totals.
     """
+    # No list of weights is empty. A plain explode would filter for that, and solve them a second time to do so.
     weights = assigned.selectExpr(
         "sentiment_cohort",
         "sampled_review_count AS reviews",
         "topic_id AS strongest",
         "aggregate(topic_weights, 0D, (total, weight) -> total + weight) AS all_weights",
         "topic_weights",
-    ).selectExpr("*", "posexplode(topic_weights) AS (topic_id, weight)")
+    ).selectExpr("*", "posexplode_outer(topic_weights) AS (topic_id, weight)")
     is_assigned = "{member} AND strongest = topic_id"
     shares = {
         "document_count": f"count_if({is_assigned})",

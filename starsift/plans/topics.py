@@ -17,7 +17,6 @@ from starsift.operators.topics.factorisation import Factorisation, factorise
 from starsift.plans.corpus import Corpus
 from starsift.plans.tables import Tables, table
 from starsift.settings import TopicSettings
-from starsift.sources.scratch import materialize
 
 
 def _dissatisfied(documents: DataFrame) -> DataFrame:
@@ -99,7 +98,7 @@ class Topics(Tables):
     @table
     def assigned_documents(self) -> DataFrame:
         topics = self.topic_matrix
-        return materialize(model.assign_topics(self.vectors, topics, self.limits))
+        return model.assign_topics(self.vectors, topics, self.limits)
 
     # Reports on the assignments
 
@@ -109,7 +108,7 @@ class Topics(Tables):
 
     @table
     def topic_summary(self) -> DataFrame:
-        return reports.topic_summary(self.assigned_documents, self.limits)
+        return reports.topic_summary(self.reused("assigned_documents"), self.limits)
 
     @table
     def topic_clipping_bias(self) -> DataFrame:
@@ -149,7 +148,8 @@ class Topics(Tables):
     def topic_phrase_lift(self) -> DataFrame:
         tokenised, lengths = self.corpus.tokenised(BROAD), self.corpus.limits.phrases
         self.prepare("assigned_documents", "phrase_vocabulary")
-        return phrases.phrase_lift(self.assigned_documents, tokenised, self.phrase_vocabulary, lengths, self.limits)
+        assigned = self.reused("assigned_documents")
+        return phrases.phrase_lift(assigned, tokenised, self.phrase_vocabulary, lengths, self.limits)
 
     @table
     def topic_phrase_summary(self) -> DataFrame:
@@ -193,6 +193,7 @@ class Topics(Tables):
 
     @table
     def cause_topic_evidence(self) -> DataFrame:
+        self.reused("assigned_documents")
         exposure = evaluation.exposure_facts(self.topic_exposure, self.limits)
         facts = self._facts(self.topic_top_terms, self.topic_cohort_lift, self.topic_breadth, exposure)
         return evaluation.cause_evidence(facts, self.view, self.limits)

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from starsift.operators.frames import BROADCAST_BYTES_SETTING
 from starsift.operators.ordering import top_per_group
 from starsift.operators.warehouse import policy
 from starsift.plans.corpus import Corpus
 from starsift.plans.issues import Issues
+from starsift.plans.topics import Topics
 from starsift.plans.warehouse import Warehouse
 from starsift.queries.text import clean_review_text
 from starsift.sources.inputs import Inputs
@@ -118,6 +121,29 @@ def test_an_issue_report_cleans_and_matches_once_and_checkpoints_no_text(spark,
     assert plan.count("$1$1") == plan.count(r"\W+") == 1
 
 
+@pytest.mark.parametrize(
+    "report, is_checkpointed",
+    [
+        ("topic_assignments", False),
+        ("topic_clipping_bias", False),
+        ("representative_documents", False),
+        ("topic_cohort_lift", False),
+        ("topic_segments", False),
+        ("topic_breadth", False),
+        ("topic_exposure", False),
+        ("topic_overview", False),
+        ("topic_summary", True),
+    ],
+)
+def test_documents_are_assigned_once_and_checkpointed_only_for_several_readers(topics, report, is_checkpointed):
+    plan = Topics(topics.corpus)
+    plan.topic_matrix, plan.vocabulary, plan.vectors = topics.topic_matrix, topics.vocabulary, topics.vectors
+
+    steps = getattr(plan, report)._jdf.queryExecution().optimizedPlan().toString()
+
+    assert steps.count("EvalPython") == (0 if is_checkpointed else 1)
+
+
 def test_a_long_top_list_is_first_taken_from_slices_of_its_group(spark):
     rows = spark.range(60_000).selectExpr("if(id < 0, 'none', 'all') AS kind", "id * 7919 % 60000 AS value")
 
