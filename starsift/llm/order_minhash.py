@@ -25,8 +25,10 @@ class OrderMinHash:
 
     A text has ``sketches`` keys, each from the ``minima`` first k-mers in one random order. Texts at the threshold
     share two thirds of their k-mers, and with the defaults a key in about 999 of 1000 cases. Texts whose k-mers have
-    a Jaccard index of 0.8, in the same order, fail to share one in about one of ten million cases. Below some thirty
-    words the odds fall, to 9 of 10 for nine-word texts at the threshold.
+    a Jaccard index of 0.8, in the same order, fail to share one in about one of ten million cases if they are long.
+
+    The fewer k-mers a text has, the likelier its minima include an edited one. Texts of up to ``short_kmers`` therefore
+    take one minimum less, which keeps the odds at the threshold about the same at every length.
     """
 
     kmer_words: int = 5
@@ -34,6 +36,7 @@ class OrderMinHash:
     minima: int = 4
     sketches: int = 32
     seed: int = 0
+    short_kmers: int = 40
 
     def kmers(self, text: str) -> np.ndarray:
         """Hashes of all runs of lower-cased words, in text order. A text with too few words is one k-mer."""
@@ -48,7 +51,7 @@ class OrderMinHash:
         return kmers
 
     def sketch(self, text: str) -> np.ndarray:
-        """One key per random order: a hash of the first occurrence-labelled k-mers, taken as they stand in the text."""
+        """Keys for each random order: hashes of its first occurrence-labelled k-mers, as they stand in the text."""
         kmers = labelled(self.kmers(text))
         positions = np.empty((self.sketches, min(self.minima, len(kmers))), np.intp)
         at_once = max(_CELLS_AT_ONCE // len(kmers), 1)
@@ -58,17 +61,26 @@ class OrderMinHash:
             for chosen in positions[first : first + at_once].T:
                 chosen[:] = ranks.argmin(axis=1)
                 ranks[orders, chosen] = 2**64 - 1
-        positions.sort(axis=1)
-        keys = self._orders
-        for chosen in kmers[positions].T:
-            keys = keys * _MULTIPLIER + chosen
-        return keys.view(np.int64)
+        samples = (kmers[np.sort(positions[:, :size], axis=1)] for size in self._sample_sizes(len(kmers)))
+        return np.concatenate([self._keys(sample) for sample in samples])
 
     def are_alike(self, first: np.ndarray, second: np.ndarray) -> bool:
         """Whether two sequences of k-mers reach the threshold."""
         edits = int((1 - self.threshold) * max(len(first), len(second)) + ROUNDING_ROOM)
         return is_within_edits(first, second, edits)
 
+    def _sample_sizes(self, kmers: int) -> list[int]:
+        """The minima per key. A short text that can be alike a long one has keys of both kinds."""
+        if kmers > self.short_kmers or self.minima == 1:
+            return [self.minima]
+        return [self.minima - 1, self.minima] if kmers > self.threshold * self.short_kmers else [self.minima - 1]
+
+    def _keys(self, samples: np.ndarray) -> np.ndarray:
+        keys = self._orders
+        for chosen in samples.T:
+            keys = keys * _MULTIPLIER + chosen
+        return keys.view(np.int64)
+
     @functools.cached_property
     def _orders(self) -> np.ndarray:
         return np.array([xxhash.xxh3_64_intdigest(b"%d" % n, self.seed) | 1 for n in range(self.sketches)], np.uint64)

@@ -80,6 +80,23 @@ def test_texts_at_the_threshold_share_a_key():
     assert np.mean(shared) >= 0.99
 
 
+@pytest.mark.parametrize("kmers", [5, 10, 20, 35, 40, 45])
+def test_short_texts_at_the_threshold_share_a_key_as_often_as_long_ones(kmers):
+    method, texts = OrderMinHash(), [prose(seed, kmers + 4) for seed in range(2000)]
+    pairs = [(text, _edited(text, *range(kmers // 5))) for text in texts]
+
+    assert all(method.are_alike(*map(method.kmers, pair)) for pair in pairs)
+    assert np.mean([np.isin(*map(method.sketch, pair)).any() for pair in pairs]) >= 0.996
+
+
+def test_a_text_and_its_shortest_alike_excerpt_share_a_key_at_every_length():
+    method = OrderMinHash()
+    for kmers in range(1, 80):
+        words = prose(kmers, kmers + 4).split()
+        excerpt = words[: len(words) - kmers // 5]
+        assert np.isin(method.sketch(" ".join(words)), method.sketch(" ".join(excerpt))).any()
+
+
 @pytest.mark.parametrize("links_per_task", [20, 1000])
 def test_a_long_chain_and_a_star_are_two_components(spark, links_per_task):
     links = [(n, n + 1) for n in range(200)] + [(1000, n) for n in range(1001, 1300)] + [(7, 7), (1, 0)]
