@@ -1,8 +1,9 @@
 """Nearest neighbours by Euclidean distance, from a vantage-point tree per shard.
 
-Rows are dealt to shards by a hash of their id, so shards are even however the vectors cluster or repeat. The trees
-stay where they are stored, and the queries come to them in passes of a bounded size. A task reads its trees one after
-another and keeps one list per query; only those lists are shuffled and merged.
+The space is divided into regions, and the rows of a region are dealt to its shards by a hash of their id, so shards
+stay small however the vectors cluster or repeat. The trees stay where they are stored, and the queries come to them in
+passes of a bounded size. A task reads its trees one after another, walks each with the queries that can have a
+neighbour in its region, and keeps one list per query; only those lists are shuffled and merged.
 
 A row takes no part if its id or vector is null, or if the vector is empty, zero or has a null or non-finite component.
 Of rows with the same id, the one with the smallest vector stands for all. Only vectors of equal length are compared.
@@ -11,19 +12,21 @@ Columns other than ``vec_id`` and ``embedding`` are ignored, and no rows give no
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from starsift.llm.batches import each_row
+from starsift.llm.keys import uniform
 from starsift.llm.vantage_tree import Nearest, VantageTree
+from starsift.llm.vector_regions import SAMPLES_PER_REGION, Regions, by_dimension
 from starsift.operators.frames import broadcast_bytes, shuffle_tasks
 from starsift.operators.ordering import top_per_group
 from starsift.sources.scratch import materialize, scratch_folder
@@ -35,34 +38,49 @@ _NEIGHBOURS = "query_id bigint, rank int, vec_id bigint, score double"
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """``trees`` has a row per vector length and shard, and can be stored as a table. Shards are numbered from 0."""
+    """``trees`` has a row per vector length and shard, and ``regions`` says where in the space each shard lies."""
 
     trees: DataFrame
-    shards: int
+    regions: Broadcast[Regions]
 
 
-def build_index(vectors: DataFrame, shard_rows: int = 8192, leaf_size: int = 128) -> VectorIndex:
-    """Index every usable row, in shards of about ``shard_rows``.
+def build_index(
+    vectors: DataFrame,
+    shard_rows: int = 8192,
+    leaf_size: int = 128,
+    region_rows: int = 16384,
+    sample_bytes: int = 32 * 2**20,
+) -> VectorIndex:
+    """Index every usable row, in shards of about ``shard_rows`` and regions of about ``region_rows``.
 
+    The regions are fitted on a repeatable sample of at most ``sample_bytes``; where that limit binds, they are larger.
     Points are stored in single precision where that changes none of them. Distances are always computed in double.
     """
-    shards = max(-(-vectors.count() // shard_rows), 1)
+    rows, longest = vectors.selectExpr("count(*)", "coalesce(max(array_size(embedding)), 0)").first()
+    samples = min(-(-rows * SAMPLES_PER_REGION // region_rows), sample_bytes // (8 * (longest + 1)))
+    draw = uniform("vec_id")
+    sample = _usable(vectors).where(draw * rows < samples).orderBy(draw).limit(samples).toArrow()
+    regions = vectors.sparkSession.sparkContext.broadcast(Regions(sample, rows, shard_rows))
+
+    def place(points: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        return regions.value.shards(points, hashes)
 
     def build(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
         dimension, number = (part.as_py() for part in key)
-        tree = _packed(VantageTree.build(*_arrays(shard, dimension), leaf_size))
+        _, points = next(by_dimension(shard["embedding"]))
+        tree = _packed(VantageTree.build(shard["vec_id"].to_numpy(), points, leaf_size))
         columns = {name: [value] for name, value in tree.items()}
         return pa.table({"dimension": pa.array([dimension], pa.int32()), "shard": [number], **columns})
 
     # These partitions are the tasks of every search, whose work is not in their bytes, so they must not be merged.
     trees = (
         _usable(vectors)
-        .withColumn("shard", _part(shards))
-        .repartition(min(shards, shuffle_tasks(vectors)), "dimension", "shard")
+        .withColumn("shard", _per_vector(place, F.xxhash64("vec_id"), pa.int64()))
+        .repartition(min(max(-(-rows // shard_rows), 1), shuffle_tasks(vectors)), "dimension", "shard")
         .groupBy("dimension", "shard")
         .applyInArrow(build, _TREES)
     )
-    return VectorIndex(materialize(trees), shards)
+    return VectorIndex(materialize(trees), regions)
 
 
 def search(
@@ -77,8 +95,14 @@ def search(
     A tree is walked with ``block_rows`` queries at a time. The queries are measured and dealt evenly to passes, each
     of which broadcasts about as many as the session's broadcast limit allows, or one block if that is more.
     """
-    spark, asking = queries.sparkSession, materialize(_usable(queries))
-    rows, size = asking.selectExpr("count(*)", "coalesce(sum(8L * (dimension + 2)), 0)").first()
+    spark, regions = queries.sparkSession, index.regions
+
+    def horizons(points: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        return regions.value.horizons(points, ids, k)
+
+    horizon = _per_vector(horizons, F.col("vec_id"), pa.float64()) if relaxation else F.lit(float("inf"))
+    asking = materialize(_usable(queries).select("vec_id", "embedding", horizon.alias("horizon")))
+    rows, size = asking.selectExpr("count(*)", "coalesce(sum(8L * (size(embedding) + 2)), 0)").first()
     passes = max(min(-(-size // max(broadcast_bytes(asking), 1)), -(-rows // block_rows)), 1)
     folder = scratch_folder(spark)
     for number in range(passes):
@@ -112,18 +136,32 @@ def _part(parts: int) -> Column:
     return F.pmod(F.xxhash64("vec_id"), F.lit(parts))
 
 
+def _per_vector(function: Callable[[np.ndarray, np.ndarray], np.ndarray], other: Column, result: pa.DataType) -> Column:
+    """``function`` of a matrix of equally long vectors and their values of ``other``, which gives a value for each."""
+
+    def apply(embeddings: pa.Array, others: pa.Array) -> pa.Array:
+        values = np.empty(len(embeddings), result.to_pandas_dtype())
+        for positions, points in by_dimension(embeddings):
+            values[positions] = function(points, others.to_numpy()[positions])
+        return pa.array(values, result)
+
+    return F.arrow_udf(apply, from_arrow_type(result))("embedding", other)
+
+
 def _candidates(
     index: VectorIndex, queries: Broadcast[pa.Table], k: int, relaxation: float, block_rows: int
 ) -> DataFrame:
     """Each query's ``k`` nearest rows in each task's trees. What one tree gave already prunes the next."""
+    regions = index.regions
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = [Nearest(ids, points, k) for ids, points in _blocks(queries.value, block_rows)]
-        for tree in map(_unpacked, each_row(batches, at_once=1)):
-            for nearest in blocks:
-                if nearest.queries.shape[1] == tree.points.shape[1]:
-                    tree.search(nearest, relaxation)
-        for nearest in blocks:
+        blocks = list(_blocks(queries.value, k, block_rows))
+        for row in each_row(batches, at_once=1):
+            tree = _unpacked(row)
+            for nearest, horizons in blocks:
+                if nearest.queries.shape[1] == row["dimension"]:
+                    tree.search(nearest, relaxation, regions.value.visitors(row["shard"], nearest.queries, horizons))
+        for nearest, _ in blocks:
             query, rank = np.nonzero(np.isfinite(nearest.scores))
             found = [nearest.query_ids[query], nearest.ids[query, rank], nearest.scores[query, rank]]
             yield pa.record_batch(found, ["query_id", "vec_id", "score"])
@@ -131,16 +169,13 @@ def _candidates(
     return index.trees.mapInArrow(visit, _CANDIDATES)
 
 
-def _blocks(rows: pa.Table, block_rows: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for dimension in rows["dimension"].unique().to_pylist():
-        alike = rows.filter(pc.equal(rows["dimension"], dimension))
-        for first in range(0, alike.num_rows, block_rows):
-            yield _arrays(alike.slice(first, block_rows), dimension)
-
-
-def _arrays(rows: pa.Table, dimension: int) -> tuple[np.ndarray, np.ndarray]:
-    components = pc.list_flatten(rows["embedding"]).to_numpy()
-    return rows["vec_id"].to_numpy(), components.astype(np.float64).reshape(-1, dimension)
+def _blocks(queries: pa.Table, k: int, block_rows: int) -> Iterator[tuple[Nearest, np.ndarray]]:
+    """Empty lists and horizons for blocks of equally long queries."""
+    ids, horizons = queries["vec_id"].to_numpy(), queries["horizon"].to_numpy()
+    for positions, points in by_dimension(queries["embedding"]):
+        for first in range(0, len(positions), block_rows):
+            block = slice(first, first + block_rows)
+            yield Nearest(ids[positions[block]], points[block], k), horizons[positions[block]]
 
 
 def _packed(tree: VantageTree) -> dict[str, bytes | str]:

@@ -77,14 +77,36 @@ class VantageTree:
             ranges += [(first, middle), (middle, end)]
         return cls(ids[order], points[order], vantages, radii)
 
-    def search(self, nearest: Nearest, relaxation: float) -> int:
-        """Improve ``nearest``, and return how many pairs of query and point were looked at.
+    @property
+    def depth(self) -> int:
+        """The number of nodes above each leaf."""
+        return len(self.radii).bit_length()
+
+    def leaves(self, points: np.ndarray) -> np.ndarray:
+        """The leaf that each point falls into, counted from 0. A point right on a radius goes outside."""
+        nodes = np.zeros(len(points), np.int64)
+        for _ in range(self.depth):
+            nodes = 2 * nodes + 1 + (distances(points, self.vantages[nodes]) >= self.radii[nodes])
+        return nodes - len(self.radii)
+
+    def reaching(self, leaf: int, queries: np.ndarray, horizons: np.ndarray) -> np.ndarray:
+        """The numbers of the queries within whose horizon a point that falls into ``leaf`` can lie."""
+        asking, node = np.arange(len(queries)), 0
+        for level in reversed(range(self.depth)):
+            is_outside = leaf >> level & 1
+            reach, radius = distances(queries[asking], self.vantages[node]), self.radii[node]
+            gap = (radius - reach if is_outside else reach - radius) - _SLACK * (reach + radius)
+            asking, node = asking[~(gap > horizons[asking])], 2 * node + 1 + is_outside
+        return asking
+
+    def search(self, nearest: Nearest, relaxation: float, visitors: np.ndarray | None = None) -> int:
+        """Improve ``nearest`` for the queries numbered ``visitors``, or for all. Returns the pairs that were looked at.
 
         The triangle inequality bounds the distance to all points of a branch from below. A query skips the branch if
         ``relaxation`` times that bound exceeds its worst neighbour's distance. Every query first visits the leaf
         that it falls into, which makes that distance small.
         """
-        everyone = np.arange(len(nearest.queries))
+        everyone = np.arange(len(nearest.queries)) if visitors is None else visitors
         visited = 0
         for going_home in (True, False):
             stack = [(0, 0, len(self.ids), everyone, np.zeros(len(everyone)), np.ones(len(everyone), bool))]

@@ -8,6 +8,7 @@ import pytest
 
 from starsift.llm import neighbours, queries, sql
 from starsift.llm.vantage_tree import Nearest, VantageTree
+from starsift.llm.vector_regions import Regions
 from starsift.operators.frames import BROADCAST_BYTES_SETTING
 from tests.llm.support import stated, with_clashing_columns
 from tests.support import assert_same_rows, configured
@@ -63,6 +64,55 @@ def test_shards_and_blocks_merge_into_the_exact_result_when_a_third_are_copies(s
     assert 0.5 < neighbours.recall(index, vectors.where("vec_id % 10 = 1"), relaxation=30.0) < 1
 
 
+def _clustered(rows: int, dimension: int) -> np.ndarray:
+    draw = np.random.default_rng(4)
+    return draw.normal(size=(8, dimension))[draw.integers(0, 8, rows)] * 30 + draw.normal(size=(rows, dimension))
+
+
+def _visits(points: np.ndarray, asking: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The shard of each point, and for each query and shard whether the one visits the other."""
+    ids = np.arange(len(points))
+    regions = Regions(pa.table({"vec_id": ids[::10], "embedding": points[::10].tolist()}), len(points), shard_rows=100)
+    shards, horizons = regions.shards(points, ids), regions.horizons(points[asking], asking, 10)
+    visits = np.zeros((len(asking), shards.max() + 1), bool)
+    for shard in np.unique(shards):
+        visits[regions.visitors(shard, points[asking], horizons), shard] = True
+    return shards, visits
+
+
+def test_queries_skip_most_shards_of_clustered_vectors_but_none_with_a_neighbour():
+    points, asking = _clustered(20_000, 8), np.arange(0, 20_000, 401)
+
+    shards, visits = _visits(points, asking)
+
+    assert np.take_along_axis(visits, shards[_brute_force(points, asking, 10)[0]], 1).all()
+    assert visits.mean() < 0.3
+
+
+@pytest.mark.parametrize("offset", [0.0, 1e7])
+def test_no_region_is_skipped_that_holds_a_tied_neighbour(offset):
+    points, asking = np.random.default_rng(5).integers(0, 6, (6000, 3)) / 10 + offset, np.arange(0, 6000, 29)
+
+    shards, visits = _visits(points, asking)
+
+    assert np.take_along_axis(visits, shards[_brute_force(points, asking, 10)[0]], 1).all()
+
+
+@pytest.mark.parametrize("sample_bytes", [0, 4000, 2**20])
+def test_regions_keep_the_search_exact_and_spread_a_frequent_vector_whatever_the_sample(spark, sample_bytes):
+    points, asking = _clustered(3000, 4), np.arange(0, 3000, 20)
+    points[::3] = points[0]
+    shorter = [[1.0], [3.0]]
+    vectors = spark.createDataFrame(pa.table({"vec_id": range(3002), "embedding": points.tolist() + shorter}))
+    index = neighbours.build_index(vectors, shard_rows=100, leaf_size=16, region_rows=200, sample_bytes=sample_bytes)
+
+    found = neighbours.search(index, vectors.where("vec_id % 20 = 0")).collect()
+
+    shard_sizes = [len(tree.ids) // 8 for tree in index.trees.collect()]
+    assert sum(shard_sizes) == 3002 and max(shard_sizes) < 250
+    assert [row.vec_id for row in sorted(found)] == [*_brute_force(points, asking, 10)[0].ravel().tolist(), 3001]
+
+
 def test_queries_beyond_the_broadcast_limit_take_several_passes_and_lose_nothing(spark, monkeypatch):
     points, sent, broadcast = np.random.default_rng(3).normal(size=(600, 6)), [], spark.sparkContext.broadcast
     vectors = spark.createDataFrame(pa.table({"vec_id": range(600), "embedding": points.tolist()}))
