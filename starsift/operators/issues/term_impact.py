@@ -5,46 +5,32 @@ No rule is applied a second time. Whether a match depends on a term follows from
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.columns import computed_once, constant, named
 from starsift.operators.issues.all_reviews import rule_title
-from starsift.operators.issues.rules import IssueRules, Term, cue_words
+from starsift.operators.issues.rules import IssueRules
 
 _TERM_KEY = ["bucket_name", "term_role", "phrase", "later_phrase"]
-_READ_BY_ROLE = {"title": ["title"], "review": ["text"], "failure": ["text"], "exclude": ["text", "title"]}
 
 
 def term_impact(reviews: DataFrame, rules: IssueRules, issue_terms: DataFrame) -> DataFrame:
     """Per term: the reviews it hits, those of them in its bucket, and the matches lost and gained without it."""
-    terms = [
-        (bucket, role, term)
-        for bucket in rules.buckets
-        for role in _READ_BY_ROLE
-        for term in dict.fromkeys(bucket.terms.get(role, ()))
-    ]
     described = [
         {
-            **dict(zip(_TERM_KEY, (bucket.name, role, term.phrase, term.later_phrase))),
-            "names_object": role == "title" or (role == "review" and not bucket.title_only),
+            **dict(zip(_TERM_KEY, (each.bucket.name, each.role, each.term.phrase, each.term.later_phrase))),
+            "names_object": each.names_object,
         }
-        for bucket, role, term in terms
+        for each in rules.terms
     ]
     fields = ", ".join(f"{name}: string" for name in _TERM_KEY)
     table = constant(described, f"array<struct<{fields}, names_object: boolean>>")
 
-    def hits(role: str, term: Term) -> Column:
-        first, *others = [term.hits(F.col(side), F.col(f"{side}_cues")) for side in _READ_BY_ROLE[role]]
-        return first | others[0] if others else first
-
     def in_own_bucket(test: str) -> str:
         return f"size(filter(hits, hit -> hit.bucket_name = bucket_name AND {test}))"
 
-    texts = reviews.where("rule_text != ''").select(F.col("rule_text").alias("text"), rule_title().alias("title"))
-    for side in ("text", "title"):
-        texts = texts.withColumn(f"{side}_cues", computed_once(cue_words(F.col(side), [term for *_, term in terms])))
-    numbers = F.array(*[F.when(hits(role, term), number) for number, (_, role, term) in enumerate(terms)])
+    numbers = rules.term_hits(F.col("rule_text"), rule_title())
     support = {
         "failures": in_own_bucket("hit.term_role = 'failure'"),
         "objects": in_own_bucket("hit.names_object"),
@@ -59,7 +45,9 @@ def term_impact(reviews: DataFrame, rules: IssueRules, issue_terms: DataFrame) -
         "gained_match_count": f"{is_reported} AND exclusions = 1 AND term_role = 'exclude'",
     }
     counted = (
-        texts.groupBy(F.array_compact(numbers.cast("array<int>")).alias("numbers"))
+        reviews.where("rule_text != ''")
+        .select(numbers.alias("numbers"))
+        .groupBy("numbers")
         .count()
         .withColumn("hits", computed_once(F.transform("numbers", lambda number: table[number])))
         .selectExpr("count", "hits", "inline(hits)")
