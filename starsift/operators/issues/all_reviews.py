@@ -47,9 +47,10 @@ def with_rule_text(foundation: DataFrame, rewrites: Sequence[Rewrite], lists: Wo
 
 def match_reviews(reviews: DataFrame, rules: IssueRules) -> DataFrame:
     """Reviews with a ``rule_text``, each with the ``buckets`` that it matches on its own."""
-    matched = rules.matches(F.col("rule_text"), rules.title_evidence(rule_title()))
+    hit = reviews.withColumn("term_hits", computed_once(rules.term_hits(F.col("rule_text"), rule_title())))
+    matched = rules.matches_by_hits(F.col("term_hits"))
     buckets = F.when(F.col("rule_text") != "", matched).otherwise(constant([], "array<string>"))
-    return reviews.withColumn("buckets", computed_once(buckets))
+    return hit.withColumn("buckets", computed_once(buckets)).drop("term_hits")
 
 
 def classified_reviews(matched: DataFrame, rules: IssueRules) -> DataFrame:

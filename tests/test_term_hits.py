@@ -26,3 +26,18 @@ def test_the_impact_of_terms_is_found_without_a_pattern_for_each(spark):
     assert "RLIKE" not in impact._jdf.queryExecution().optimizedPlan().toString()
     counts = {row.phrase: (row.hit_review_count, row.lost_match_count) for row in impact.collect() if not row.is_dead}
     assert counts == {"fault7": (2, 1), "fault8": (1, 0), "lamp": (3, 2)}
+
+
+def test_reviews_match_by_their_hits_as_they_do_by_patterns(spark):
+    rules, draw = IssueRules.read(spark.createDataFrame(BUCKETS), spark.createDataFrame(TERMS)), random.Random(5)
+    words = "charger a.c+ a c battery dead no_power power cut button stuck aerial 坏 fine".split()
+
+    def text() -> str:
+        return "".join(draw.choice(words) + draw.choice("    -é²_\n") for _ in range(draw.randint(0, 6)))
+
+    matched = match_reviews(frame(spark, REVIEW_COLUMNS, [(text(), text() or None, None) for _ in range(3000)]), rules)
+
+    assert "RLIKE" not in matched._jdf.queryExecution().analyzed().toString()
+    by_patterns = rules.matches(F.col("rule_text"), rules.title_evidence(F.col("product_title_clean")))
+    found, expected = zip(*matched.select("buckets", by_patterns).collect())
+    assert found == expected and any(found)
