@@ -70,3 +70,12 @@ def test_a_skewed_join_equals_a_plain_one_with_null_and_repeated_keys(spark, how
     lookup = spark.range(400).selectExpr("nullif(id % 200, 9) AS key", "id AS value")
     with configured(spark, NO_WHOLE_BROADCAST):
         assert_same_rows(join_skewed(rows, lookup, ["key"], how), rows.join(lookup, ["key"], how).toArrow())
+
+
+def test_scopes_are_written_densely_and_by_month(spark, shop, tmp_path):
+    plan, store = Warehouse(Inputs(spark, shop)), TableStore(spark, str(tmp_path))
+    plan.save(store, "review_product_base")
+    plan.save(store, *SCOPE_TABLES)
+
+    parts = list(Path(store.path("text_scope")).glob("*/review_month=*/*.parquet"))
+    assert [pq.read_metadata(part).row_group(0).column(0).compression for part in parts] == ["ZSTD"] * 2
