@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.domain import COHORTS, DISSATISFACTION, HIGHEST_PRIORITY, MONITOR, PRIORITY_REVIEW
-from starsift.functions.cleaning import Rewrite, clean_words
+from starsift.functions.cleaning import Rewrite, clean_text
 from starsift.functions.columns import computed_once, constant, lift, named
 from starsift.operators.issues.rules import IssueRules
-from starsift.operators.text.preparation import WordLists, rule_text
+from starsift.operators.text.preparation import PRODUCT_CAUSE, WordLists
 from starsift.operators.warehouse.base import product_display_name
 from starsift.settings import Settings
 from starsift.sources.scratch import materialize
@@ -41,8 +41,8 @@ def rule_title() -> Column:
 
 def with_rule_text(foundation: DataFrame, rewrites: Sequence[Rewrite], lists: WordLists) -> DataFrame:
     """The text foundation with ``rule_text``, which is what the rules read of each review."""
-    cleaned = clean_words(F.split("review_text_for_modeling", " "), rewrites)
-    return foundation.withColumn("rule_text", computed_once(rule_text(cleaned, lists)))
+    cleaned = clean_text(F.col("review_text_for_modeling"), rewrites, lists.left_out_of(PRODUCT_CAUSE))
+    return foundation.withColumn("rule_text", computed_once(cleaned))
 
 
 def match_reviews(reviews: DataFrame, rules: IssueRules) -> DataFrame:
