@@ -2,8 +2,18 @@
 
 from __future__ import annotations
 
+import random
+
+import pytest
+
 from starsift.functions.cleaning import Rewrite, clean_text
-from tests.support import assert_maps, frame
+from starsift.operators.text import preparation
+from starsift.operators.text.preparation import clean_documents
+from starsift.plans.corpus import Corpus
+from starsift.queries import issues, topics
+from starsift.queries import text as text_queries
+from starsift.settings import CorpusSettings
+from tests.support import assert_maps, frame, write_inputs
 from tests.test_text_functions import REWRITES
 
 
@@ -20,3 +30,33 @@ def test_no_step_reaches_from_one_text_of_a_batch_into_the_next(spark):
 def test_rules_may_be_empty_or_write_any_characters(spark):
     rules = [Rewrite("", "never"), Rewrite("wifi", "Wi-Fi é"), Rewrite("é on", "up")]
     assert_maps(spark, lambda text: clean_text(text, rules), {"WiFi on, wifi": "Wi-Fi up Wi-Fi é", "!": ""})
+
+
+def test_documents_are_cleaned_alike_in_batches_and_by_the_expression(spark):
+    words, draw = "won t will not focus ha ha um br year days old amp 1st 22 a x1234567".split(), random.Random(8)
+
+    def document(reviews: int) -> str:
+        return " review_boundary ".join(" ".join(draw.choices(words, k=draw.randint(1, 9))) for _ in range(reviews))
+
+    rows = [(document(size), size) for size in range(20, 170)]
+    documents = frame(spark, "aggregated_text string, sampled_review_count bigint", rows).coalesce(1)
+
+    batched, plain = (clean_documents(documents, REWRITES, CorpusSettings(), way).collect() for way in (True, False))
+
+    assert batched == plain and len(plain) == 145
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        issues.issue_evidence_scope,
+    ],
+)
+def test_a_query_over_the_whole_corpus_cleans_in_batches(spark, query, tmp_path, monkeypatch):
+    def stop(documents, rewrites, settings, in_batches=False):
+        raise InterruptedError(f"in batches: {in_batches}")
+
+    monkeypatch.setattr(Corpus, "source_documents", None)
+    monkeypatch.setattr(preparation, "clean_documents", stop)
+    with pytest.raises(InterruptedError, match="in batches: True"):
+        query(spark, write_inputs(tmp_path))
