@@ -79,3 +79,14 @@ def test_scopes_are_written_densely_and_by_month(spark, shop, tmp_path):
 
     parts = list(Path(store.path("text_scope")).glob("*/review_month=*/*.parquet"))
     assert [pq.read_metadata(part).row_group(0).column(0).compression for part in parts] == ["ZSTD"] * 2
+
+
+def test_the_reviews_of_a_hot_product_stay_in_their_tasks(spark, shop):
+    with configured(spark, NO_WHOLE_BROADCAST):
+        plan = Warehouse(Inputs(spark, shop))
+        plan.core_reviews = plan.core_reviews.repartition(6).localCheckpoint()
+        reviews = plan.distinct_reviews_of(plan.core_products.select("parent_asin", "product_title"))
+        per_task = reviews.groupBy(F.spark_partition_id()).agg(F.expr("count_if(parent_asin = 'P0')"))
+        sizes = [size for _, size in per_task.collect()]
+
+    assert sum(sizes) == 300 and max(sizes) < 100
