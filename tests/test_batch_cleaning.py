@@ -52,6 +52,7 @@ def test_documents_are_cleaned_alike_in_batches_and_by_the_expression(spark):
         issues.issue_evidence_scope,
         topics.topic_driver_report,
         topics.topic_driver_evaluation,
+        text_queries.text_preparation_audit,
     ],
 )
 def test_a_query_over_the_whole_corpus_cleans_in_batches(spark, query, tmp_path, monkeypatch):
