@@ -54,6 +54,7 @@ def test_documents_are_cleaned_alike_in_batches_and_by_the_expression(spark):
         topics.topic_driver_evaluation,
         text_queries.text_preparation_audit,
         topics.topic_summary,
+        topics.cause_topic_evidence,
     ],
 )
 def test_a_query_over_the_whole_corpus_cleans_in_batches(spark, query, tmp_path, monkeypatch):
