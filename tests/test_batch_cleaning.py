@@ -55,6 +55,7 @@ def test_documents_are_cleaned_alike_in_batches_and_by_the_expression(spark):
         text_queries.text_preparation_audit,
         topics.topic_summary,
         topics.cause_topic_evidence,
+        topics.topic_model,
     ],
 )
 def test_a_query_over_the_whole_corpus_cleans_in_batches(spark, query, tmp_path, monkeypatch):
