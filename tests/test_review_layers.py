@@ -90,3 +90,13 @@ def test_the_reviews_of_a_hot_product_stay_in_their_tasks(spark, shop):
         sizes = [size for _, size in per_task.collect()]
 
     assert sum(sizes) == 300 and max(sizes) < 100
+
+
+def test_the_wide_fact_alone_is_stored_without_regrouping(spark, shop, regrouped, tmp_path):
+    fact = Warehouse(Inputs(spark, shop)).deliver(str(tmp_path), "review_product_base")
+
+    assert regrouped == [False]
+    assert_same_rows(fact, SqlTables(shop)["review_product_base"])
+    for part in tmp_path.rglob("*.parquet"):
+        products = pq.ParquetFile(part).read()["parent_asin"].to_pylist()
+        assert part.parent.name.startswith("review_month=") and products == sorted(products)
