@@ -57,6 +57,7 @@ def test_documents_are_cleaned_alike_in_batches_and_by_the_expression(spark):
         topics.cause_topic_evidence,
         topics.topic_model,
         topics.topic_clipping_bias,
+        topics.topic_segments,
     ],
 )
 def test_a_query_over_the_whole_corpus_cleans_in_batches(spark, query, tmp_path, monkeypatch):
