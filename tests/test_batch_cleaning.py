@@ -58,6 +58,7 @@ def test_documents_are_cleaned_alike_in_batches_and_by_the_expression(spark):
         topics.topic_model,
         topics.topic_clipping_bias,
         topics.topic_segments,
+        topics.topic_top_terms,
     ],
 )
 def test_a_query_over_the_whole_corpus_cleans_in_batches(spark, query, tmp_path, monkeypatch):
