@@ -2,22 +2,38 @@
 
 from __future__ import annotations
 
+import random
 from collections.abc import Iterator
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.frames import BROADCAST_BYTES_SETTING, join_skewed
 from starsift.plans.warehouse import SCOPE_TABLES, Warehouse
 from starsift.sources.inputs import Inputs
 from starsift.sources.store import MIN_FILE_ROWS_SETTING, Layout, TableStore, lies_together
-from tests.support import SqlTables, assert_same_rows, configured, write_inputs
+from tests.support import SqlTables, assert_same_rows, configured, frame, write_inputs
 
 NO_WHOLE_BROADCAST = {BROADCAST_BYTES_SETTING: 1000, "spark.sql.autoBroadcastJoinThreshold": -1}
 
 
+def _shuffled_rows(rows: DataFrame, column: str) -> int:
+    """Run ``rows`` and count the records written to shuffles that carry ``column``."""
+
+    def below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        carries = node.nodeName() == "Exchange" and column in list(node.schema().fieldNames())
+        written = node.metrics().apply("shuffleRecordsWritten").value() if carries else 0
+        return written + sum(below(node.children().apply(at)) for at in range(node.children().size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
 @pytest.fixture(scope="module")
 def shop(tmp_path_factory) -> str:
     """Two months of reviews, a few of them twice. One product has half of them, and the policy drops some others."""
@@ -100,3 +116,22 @@ def test_the_wide_fact_alone_is_stored_without_regrouping(spark, shop, regrouped
     for part in tmp_path.rglob("*.parquet"):
         products = pq.ParquetFile(part).read()["parent_asin"].to_pylist()
         assert part.parent.name.startswith("review_month=") and products == sorted(products)
+
+
+def test_the_duplicate_profile_shuffles_only_reviews_that_may_have_copies(spark, shop):
+    profile = Warehouse(Inputs(spark, shop)).duplicate_review_profile
+
+    assert 0 < _shuffled_rows(profile, "user_id") < 30
+    assert_same_rows(profile, SqlTables(shop)["duplicate_review_profile"])
+
+
+def test_stored_text_takes_less_room_than_in_plain_zstd_files(spark, tmp_path):
+    draw = random.Random(5)
+    sentences = [" ".join(f"word{draw.randrange(900)}" for _ in range(8)) for _ in range(8000)]
+    texts = frame(spark, "text string", [(". ".join(draw.choices(sentences, k=3)),) for _ in range(30_000)]).coalesce(1)
+
+    TableStore(spark, str(tmp_path)).write("stored", texts)
+    texts.write.parquet(str(tmp_path / "plain"), compression="zstd")
+
+    stored, plain = (next((tmp_path / name).rglob("*.parquet")).stat().st_size for name in ("stored", "plain"))
+    assert stored < 0.96 * plain
