@@ -135,3 +135,35 @@ def test_stored_text_takes_less_room_than_in_plain_zstd_files(spark, tmp_path):
 
     stored, plain = (next((tmp_path / name).rglob("*.parquet")).stat().st_size for name in ("stored", "plain"))
     assert stored < 0.96 * plain
+
+
+def test_a_review_in_several_scopes_is_written_once(spark, tmp_path):
+    books = {"category_name": "Books"}
+    products = [
+        books
+        | {"parent_asin": f"P{n}", "title": "Atlas", "main_category": "Books"}
+        | {"price": "9.99" if n % 2 else None, "features": '["Maps"]' if n // 2 else None}
+        for n in range(4)
+    ]
+    reviews = [
+        books
+        | {"parent_asin": f"P{n % 4}", "user_id": f"U{n}", "rating": 4.0, "timestamp_ms": n * 100_000_000 or None}
+        | {"text": "The maps are clear and the binding is sturdy" if n % 3 else None}
+        for n in range(48)
+    ]
+    tables = {"raw_reviews": reviews + reviews[::7], "raw_products": products}
+    inputs = write_inputs(tmp_path / "in", category_policy=[("Books", "allow_main", "Books")], **tables)
+    store, expected = TableStore(spark, str(tmp_path / "out")), SqlTables(inputs)
+
+    def save(*names: str) -> None:
+        plan = Warehouse(Inputs(spark, inputs))
+        plan.load(store, "review_product_base")
+        plan.save(store, *names)
+        for name in SCOPE_TABLES:
+            assert_same_rows(store.read(name), expected[name])
+
+    Warehouse(Inputs(spark, inputs)).save(store, "review_product_base")
+    save(*SCOPE_TABLES)
+    parts = (tmp_path / "out").glob("*_scope/*/review_month=*/*.parquet")
+    assert sum(pq.read_metadata(part).num_rows for part in parts) == len(reviews)
+    save("text_scope", "general_scope")
