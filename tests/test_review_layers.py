@@ -167,3 +167,11 @@ def test_a_review_in_several_scopes_is_written_once(spark, tmp_path):
     parts = (tmp_path / "out").glob("*_scope/*/review_month=*/*.parquet")
     assert sum(pq.read_metadata(part).num_rows for part in parts) == len(reviews)
     save("text_scope", "general_scope")
+
+
+def test_a_hot_key_without_an_entry_is_not_shuffled(spark):
+    rows = spark.range(0, 3000, 1, 6).selectExpr("if(id < 300, id, -1) AS key", "string(id) AS text")
+    lookup = spark.range(300).selectExpr("id AS key", "id AS value")
+    with configured(spark, NO_WHOLE_BROADCAST):
+        joined = join_skewed(rows, lookup, ["key"])
+        assert _shuffled_rows(joined, "text") == joined.count() == 300
