@@ -175,3 +175,11 @@ def test_a_hot_key_without_an_entry_is_not_shuffled(spark):
     with configured(spark, NO_WHOLE_BROADCAST):
         joined = join_skewed(rows, lookup, ["key"])
         assert _shuffled_rows(joined, "text") == joined.count() == 300
+
+
+def test_rows_without_a_key_are_not_shuffled(spark):
+    rows = spark.range(0, 3000, 1, 6).selectExpr("if(id < 300, id, NULL) AS key", "string(id) AS text")
+    lookup = spark.range(301).selectExpr("nullif(id, 300) AS key", "id AS value")
+    with configured(spark, NO_WHOLE_BROADCAST):
+        joined = join_skewed(rows, lookup, ["key"])
+        assert _shuffled_rows(joined, "text") == joined.count() == 300
