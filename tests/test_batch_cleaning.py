@@ -8,11 +8,13 @@ import pytest
 
 from starsift.functions.cleaning import Rewrite, clean_text
 from starsift.operators.text import preparation
-from starsift.operators.text.preparation import clean_documents
+from starsift.operators.text.preparation import VIEWS, TokenPolicy, WordLists, clean_documents
 from starsift.plans.corpus import Corpus
+from starsift.plans.warehouse import Warehouse
 from starsift.queries import issues, topics
 from starsift.queries import text as text_queries
 from starsift.settings import CorpusSettings
+from starsift.sources.inputs import Inputs
 from tests.support import assert_maps, frame, write_inputs
 from tests.test_text_functions import REWRITES
 
@@ -69,3 +71,19 @@ def test_a_query_over_the_whole_corpus_cleans_in_batches(spark, query, tmp_path,
     monkeypatch.setattr(preparation, "clean_documents", stop)
     with pytest.raises(InterruptedError, match="in batches: True"):
         query(spark, write_inputs(tmp_path))
+
+
+@pytest.mark.parametrize("view", VIEWS)
+def test_the_corpus_is_tokenised_in_batches_as_by_the_expression(spark, view, tmp_path, monkeypatch):
+    lists = {"stopword": {"the"}, "technical": {"tv", "42"}, "remedy": {"refund"}, "delivery": {"box"}}
+    policy = TokenPolicy({"boxes": "box", "tvs": "tv", "went": "go", "ten": "100"}, WordLists(lists))
+    words, draw = "the tv tvs 42 100 ten 4k 1080p ²³⁴ éé café refund boxes went fan ".split(" "), random.Random(3)
+    rows = [[" ".join(draw.choices(words, k=4)) for _ in range(draw.randint(0, 3))] for _ in range(2500)]
+    cleaned = spark.createDataFrame(enumerate([None, *rows, None]), "id int, reviews array<string>").coalesce(1)
+    expected = preparation.tokenise_documents(cleaned, policy, view).collect()
+    plan = Corpus(Warehouse(Inputs(spark, str(tmp_path))))
+    plan.cleaned_documents, plan.token_policy = cleaned, policy
+
+    monkeypatch.delattr(TokenPolicy, "tokens")
+
+    assert plan.tokenised(view).collect() == expected
