@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -15,7 +16,7 @@ from starsift.operators.frames import BROADCAST_BYTES_SETTING, join_skewed
 from starsift.plans.warehouse import SCOPE_TABLES, Warehouse
 from starsift.sources.inputs import Inputs
 from starsift.sources.store import MIN_FILE_ROWS_SETTING, Layout, TableStore, lies_together
-from tests.support import SqlTables, assert_same_rows, configured, frame, write_inputs
+from tests.support import SqlTables, assert_same_rows, configured, executed_plan, frame, write_inputs
 
 NO_WHOLE_BROADCAST = {BROADCAST_BYTES_SETTING: 1000, "spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -183,3 +184,15 @@ def test_rows_without_a_key_are_not_shuffled(spark):
     with configured(spark, NO_WHOLE_BROADCAST):
         joined = join_skewed(rows, lookup, ["key"])
         assert _shuffled_rows(joined, "text") == joined.count() == 300
+
+
+@pytest.mark.parametrize("how", ["inner", "left_semi"])
+def test_rows_outside_the_broadcast_are_shuffled_once_and_stay_by_month(spark, how):
+    rows = spark.range(0, 900, 1, 4).selectExpr("nullif(id % 300, 7) AS key", "nullif(id div 45, 3) AS month", "id")
+    lookup = spark.range(400).selectExpr("nullif(id % 280, 9) AS key", "nullif(id, 5) AS value")
+    with configured(spark, NO_WHOLE_BROADCAST):
+        joined = join_skewed(rows, lookup, ["key"], how, ["month"])
+
+        assert len(re.findall(r"- Exchange ", executed_plan(joined))) == 1
+        assert joined.select("month", F.spark_partition_id()).distinct().count() == 20
+        assert_same_rows(joined, rows.join(lookup, ["key"], how).toArrow())
