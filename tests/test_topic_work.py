@@ -7,7 +7,7 @@ import random
 import pytest
 
 from starsift.domain import DISSATISFACTION
-from starsift.operators.text import preparation
+from starsift.operators.text import foundation, preparation
 from starsift.plans.corpus import Corpus
 from starsift.plans.topics import Topics
 from starsift.plans.warehouse import Warehouse
@@ -60,3 +60,16 @@ def cleaned_cohorts(monkeypatch) -> set[str]:
 def test_the_model_prepares_only_the_documents_that_it_learns_from(spark, shop, both_cohorts, cleaned_cohorts):
     assert_same_rows(topic_queries.topic_model(spark, Source(shop, SETTINGS)), both_cohorts.topic_model)
     assert cleaned_cohorts == {DISSATISFACTION}
+
+
+def test_products_are_segmented_without_measuring_review_texts(spark, shop, monkeypatch):
+    warehouse = Warehouse(Inputs(spark, shop))
+    expected = foundation.product_segments(warehouse.product_standing).toArrow()
+    checkpointed, kind = set(), type(spark.range(0))
+    checkpoint = kind.checkpoint
+    monkeypatch.setattr(kind, "checkpoint", lambda rows: checkpointed.update(rows.columns) or checkpoint(rows))
+    plan = Corpus(warehouse)
+
+    assert_same_rows(plan.product_segments, expected)
+    assert plan.crowded_products is None
+    assert "review_count" in checkpointed and not checkpointed & {"characters", "long_reviews", "text_reviews"}
