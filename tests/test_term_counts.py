@@ -32,3 +32,13 @@ def test_documents_and_vocabularies_may_hold_no_run(spark):
     documents = spark.createDataFrame([([],), (["fan"],)], "tokens array<string>")
     vocabulary = terms.phrase_vocabulary(documents, LIMITS)
     assert vocabulary.collect() == terms.document_phrases(documents, vocabulary, LIMITS).collect() == []
+
+
+def test_a_batch_passes_over_short_words_and_numbers_by_itself(spark):
+    texts = [["fan", "tv", "4k60", "hum", "éé", "fan hum"], None, ["tv", None], ["fan", "hum", "fan", "hum"], ["²nd"]]
+    documents = spark.createDataFrame([(text,) for text in texts], "tokens array<string>").coalesce(1)
+
+    counts = partial_term_counts(documents, VocabularyLimits(1, 2, Quota(1), 100, 1000)).collect()
+
+    pairs = [("fan hum", 2, 4), ("hum fan", 1, 1), ("hum fan hum", 1, 1)]
+    assert sorted(counts) == sorted([("fan", 2, 3), ("hum", 2, 3), ("²nd", 1, 1), *pairs])
