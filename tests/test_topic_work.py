@@ -73,3 +73,8 @@ def test_products_are_segmented_without_measuring_review_texts(spark, shop, monk
     assert_same_rows(plan.product_segments, expected)
     assert plan.crowded_products is None
     assert "review_count" in checkpointed and not checkpointed & {"characters", "long_reviews", "text_reviews"}
+
+
+def test_top_terms_prepare_only_the_documents_that_they_come_from(spark, shop, both_cohorts, cleaned_cohorts):
+    assert_same_rows(topic_queries.topic_top_terms(spark, Source(shop, SETTINGS)), both_cohorts.topic_top_terms)
+    assert cleaned_cohorts == {DISSATISFACTION}
