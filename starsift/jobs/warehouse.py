Share passes over the reviews in build_warehouse

Symptom: build_warehouse read its review tables again for nearly every table it stores, and ran out of its disk allowance on 3 million reviews.
Evidence: It read 9.93M rows for 300,000 reviews, and 85.9M for 3 million by the time it was stopped in the tallies; the profiles took ten scans, the scopes four, and the filter of repeats was built twice.
Fix: Profiles combine one set of per-product results, one pass writes all four scopes, monthly and rating tallies come from one count of the fact, and the filter of repeats, the month layout and small reports are reused within the run.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 5088 -> 4412 s, shuffle 5.18 -> 3.68 GB, spill 0.00 -> 0.00 GB, read 19.79 -> 13.59 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 21885 -> 19738 s, shuffle 54.30 -> 41.23 GB, spill 0.00 -> 0.00 GB, read 119.80 -> 82.07 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 571 -> 571 MB; with hot keys, at 1 GB of input CPU 4303 -> 3762 s, shuffle 4.65 -> 3.30 GB, spill 0.00 -> 0.00 GB, read 19.05 -> 13.18 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -37,9 +37,9 @@ STAGES = {
             "review_value_profile",
             "duplicate_review_profile",
             "product_quality_profile",
-            "usable_metadata_profile",
             "price_distribution",
-        )
+        ),
+        ("usable_metadata_profile",),
     ],
     "base": [
         ("review_base", "product_base"),
@@ -48,14 +48,8 @@ STAGES = {
     "scopes": [(*SCOPE_TABLES, "review_product_base_check")],
     "tallies": [("product_tallies", "monthly_tallies", "rating_tallies")],
     "governance": [
-        (
-            "analysis_scopes",
-            "scope_exclusion_summary",
-            "scope_exclusions",
-            "category_coverage",
-            "use_case_readiness",
-            "metadata_readiness_counts",
-        )
+        ("analysis_scopes", "scope_exclusion_summary", "category_coverage", "metadata_readiness_counts"),
+        ("scope_exclusions", "use_case_readiness"),
     ],
     "signals": [("monthly_category_signals", "verified_rating_behavior", "product_risk_signals")],
     "priorities": [
@@ -65,6 +59,9 @@ STAGES = {
     "reporting": [REPORTING_TABLES],
 }
 
+# Intermediate results that several tables of a stage read.
+_SHARED = {"profile": ["profile_partials"], "priorities": ["content_coverage"]}
+
 MAIN_TABLES = (
     "core_reviews",
     "core_products",
@@ -107,6 +104,8 @@ def build_stage(warehouse: Warehouse, store: TableStore, stage: str) -> None:
     _log.info("Building stage %s", stage)
     steps = STAGES[stage]
     load_stages(warehouse, store, before=stage)
+    for name in _SHARED.get(stage, ()):
+        warehouse.reused(name)
     for tables in steps:
         warehouse.save(store, *tables)
 

@@ -112,9 +112,9 @@ def review_base(
     )
 
 
-def primary_records(base: DataFrame) -> DataFrame:
-    """The distinct reviews of an existing review base."""
-    return base.where("is_primary_duplicate_record").select(*_REVIEW_COLUMNS, "duplicate_group_size")
+def primary_records(base: DataFrame, product_columns: Sequence[str] = ()) -> DataFrame:
+    """The distinct reviews of an existing review base, with any ``product_columns`` that it carries."""
+    return base.where("is_primary_duplicate_record").select(*_REVIEW_COLUMNS, *product_columns, "duplicate_group_size")
 
 
 def with_compact_identity(cleaned: DataFrame) -> tuple[DataFrame, list[str]]:

@@ -12,6 +12,7 @@ from starsift.functions.columns import named
 from starsift.functions.json_text import string_elements
 from starsift.functions.text import is_blank, strip
 from starsift.operators.frames import join_lookup, join_skewed, union_all
+from starsift.operators.warehouse.profiles import review_weights
 
 _RULE_TYPES = ("allow_main", "allow_entity", "exclude_main")
 
@@ -61,19 +62,26 @@ def reviews_of(reviews: DataFrame, products: DataFrame, together: Sequence[str]
 
 
 def policy_filter_audit(
-    products: DataFrame, kept_products: DataFrame, reviews: DataFrame, kept_reviews: DataFrame
+    products: DataFrame,
+    kept_products: DataFrame,
+    reviews: DataFrame,
+    kept_reviews: DataFrame,
+    partials: DataFrame | None = None,
 ) -> DataFrame:
-    """Products and reviews per category before and after the policy, and kept reviews without a product."""
+    """Products and reviews per category before and after the policy, and kept reviews without a product.
+
+    ``reviews`` are not read if their ``partial_results`` are given.
+    """
     tables = {
-        "products": products,
-        "kept_products": kept_products,
-        "reviews": reviews,
-        "kept_reviews": kept_reviews,
+        "products": products.selectExpr(*PRODUCT_KEY, "1L AS weight"),
+        "kept_products": kept_products.selectExpr(*PRODUCT_KEY, "1L AS weight"),
+        "reviews": review_weights(reviews, partials),
+        "kept_reviews": review_weights(kept_reviews),
     }
     per_product = (
-        union_all(table.select(*PRODUCT_KEY, F.lit(name).alias("origin")) for name, table in tables.items())
+        union_all(table.withColumn("origin", F.lit(name)) for name, table in tables.items())
         .groupBy(*PRODUCT_KEY)
-        .agg(*named({name: f"count_if(origin = '{name}')" for name in tables}))
+        .agg(*named({name: f"sum(if(origin = '{name}', weight, 0))" for name in tables}))
     )
     measures = {}
     for noun in ("product", "review"):
@@ -92,11 +100,17 @@ def policy_filter_audit(
     return per_product.groupBy("category_name").agg(*named(measures))
 
 
-def review_match_profile(reviews: DataFrame, products: DataFrame, kept_products: DataFrame) -> DataFrame:
-    """Per category, the reviews that find an admitted product, and why the others do not."""
+def review_match_profile(
+    reviews: DataFrame, products: DataFrame, kept_products: DataFrame, partials: DataFrame | None = None
+) -> DataFrame:
+    """Per category, the reviews that find an admitted product, and why the others do not.
+
+    ``reviews`` are not read if their ``partial_results`` are given.
+    """
     per_product = (
-        reviews.groupBy(*PRODUCT_KEY)
-        .agg(F.count("*").alias("reviews"))
+        review_weights(reviews, partials)
+        .groupBy(*PRODUCT_KEY)
+        .agg(F.sum("weight").alias("reviews"))
         .join(products.selectExpr(*PRODUCT_KEY, "true AS known"), PRODUCT_KEY, "left")
         .join(kept_products.selectExpr(*PRODUCT_KEY, "true AS kept"), PRODUCT_KEY, "left")
     )

@@ -1,7 +1,8 @@
 """Data quality profiles of the admitted reviews and products, one row per category.
 
 Review profiles take any reviews together with the admitted products. They aggregate per product first and
-apply the policy to those partial results, so no review is shuffled for a join.
+apply the policy to those partial results, so no review is shuffled for a join. Several profiles of the same reviews
+share one pass if each is given their ``partial_results`` as ``partials``.
 """
 
 from __future__ import annotations
@@ -42,21 +43,41 @@ def _max(value: str) -> _Measure:
     return F.max(value), "max"
 
 
+def _per_product(reviews: DataFrame, measures: Mapping[str, _Measure], by: Sequence[str] = ()) -> DataFrame:
+    return reviews.groupBy(*PRODUCT_KEY, *by).agg(*[partial.alias(name) for name, (partial, _) in measures.items()])
+
+
 def _profile(
-    reviews: DataFrame, products: DataFrame, measures: Mapping[str, _Measure], by: Sequence[str] = ()
+    reviews: DataFrame,
+    products: DataFrame,
+    measures: Mapping[str, _Measure],
+    by: Sequence[str] = (),
+    partials: DataFrame | None = None,
 ) -> DataFrame:
+    if partials is None:
+        partials = _per_product(reviews, measures, by)
     return (
-        reviews.groupBy(*PRODUCT_KEY, *by)
-        .agg(*[partial.alias(name) for name, (partial, _) in measures.items()])
-        .join(products.select(*PRODUCT_KEY), PRODUCT_KEY)
+        partials.join(products.select(*PRODUCT_KEY), PRODUCT_KEY)
         .groupBy("category_name", *by)
         .agg(*named({name: f"{combine}({name})" for name, (_, combine) in measures.items()}))
     )
 
 
-def review_overview(reviews: DataFrame, products: DataFrame) -> DataFrame:
-    """Date range, missing values, verification and averages."""
-    counts = {
+def partial_results(reviews: DataFrame, settings: WarehouseSettings) -> DataFrame:
+    """Per product, admitted or not, its ``review_count`` and all that the overview, text and value profiles combine."""
+    measures = _overview_counts() | _overview_sums() | _text_counts() | _text_lengths() | _value_measures(settings)
+    return _per_product(_with_length(reviews), measures)
+
+
+def review_weights(reviews: DataFrame, partials: DataFrame | None = None) -> DataFrame:
+    """Product keys, each with the number of reviews that it stands for as its ``weight``."""
+    if partials is None:
+        return reviews.selectExpr(*PRODUCT_KEY, "1L AS weight")
+    return partials.selectExpr(*PRODUCT_KEY, "review_count AS weight")
+
+
+def _overview_counts() -> dict[str, _Measure]:
+    return {
         "review_count": _count(),
         "min_review_date": _min("review_date"),
         "max_review_date": _max("review_date"),
@@ -74,12 +95,20 @@ def review_overview(reviews: DataFrame, products: DataFrame) -> DataFrame:
         "non_verified_purchase_count": _count("NOT verified_purchase"),
         "missing_verified_purchase_count": _count("verified_purchase IS NULL"),
     }
-    sums = {
+
+
+def _overview_sums() -> dict[str, _Measure]:
+    return {
         "stars": _sum("rating"),
         "votes": _sum("double(coalesce(helpful_vote, 0))"),
         "characters": _sum(text.stripped_length("review_text")),
     }
-    return _profile(reviews, products, counts | sums).selectExpr(
+
+
+def review_overview(reviews: DataFrame, products: DataFrame, partials: DataFrame | None = None) -> DataFrame:
+    """Date range, missing values, verification and averages."""
+    counts = _overview_counts()
+    return _profile(reviews, products, counts | _overview_sums(), partials=partials).selectExpr(
         "category_name",
         *counts,
         "try_divide(stars, review_count - missing_rating_count) AS average_rating",
@@ -93,9 +122,12 @@ def rating_distribution(reviews: DataFrame, products: DataFrame) -> DataFrame:
     return _profile(reviews, products, {"review_count": _count()}, by=["rating"])
 
 
-def review_text(reviews: DataFrame, products: DataFrame) -> DataFrame:
-    """Text lengths, and texts that are blank, lack words or hold a link."""
-    counts = {
+def _with_length(reviews: DataFrame) -> DataFrame:
+    return reviews.withColumn("length", text.stripped_length("review_text"))
+
+
+def _text_counts() -> dict[str, _Measure]:
+    return {
         "review_count": _count(),
         "blank_review_text_count": _count("length = 0"),
         "non_blank_review_text_count": _count("length > 0"),
@@ -108,9 +140,16 @@ def review_text(reviews: DataFrame, products: DataFrame) -> DataFrame:
         "symbol_only_or_empty_count": _count(text.is_symbols_only("review_text")),
         "url_present_count": _count(text.contains_any("review_text", text.URL_SCHEMES)),
     }
-    lengths = {"characters": _sum("length"), "max_review_text_length": _max("length")}
-    measured = reviews.withColumn("length", text.stripped_length("review_text"))
-    return _profile(measured, products, counts | lengths).selectExpr(
+
+
+def _text_lengths() -> dict[str, _Measure]:
+    return {"characters": _sum("length"), "max_review_text_length": _max("length")}
+
+
+def review_text(reviews: DataFrame, products: DataFrame, partials: DataFrame | None = None) -> DataFrame:
+    """Text lengths, and texts that are blank, lack words or hold a link."""
+    counts = _text_counts()
+    return _profile(_with_length(reviews), products, counts | _text_lengths(), partials=partials).selectExpr(
         "category_name",
         *counts,
         "characters / review_count AS average_review_text_length",
@@ -118,10 +157,9 @@ def review_text(reviews: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def review_values(reviews: DataFrame, products: DataFrame, settings: WarehouseSettings) -> DataFrame:
-    """Invalid ratings, impossible vote counts and implausible dates."""
+def _value_measures(settings: WarehouseSettings) -> dict[str, _Measure]:
     day = F.col("review_date")
-    measures = {
+    return {
         "review_count": _count(),
         "invalid_rating_count": _count("(rating BETWEEN 1 AND 5) IS NOT TRUE"),
         "zero_rating_count": _count("rating = 0"),
@@ -131,10 +169,18 @@ def review_values(reviews: DataFrame, products: DataFrame, settings: WarehouseSe
         "suspicious_early_review_date_count": _count(day < settings.earliest_plausible_date),
         "future_review_date_count": _count(day > (settings.today or datetime.now(UTC).date())),
     }
-    return _profile(reviews, products, measures)
 
 
-def duplicate_reviews(reviews: DataFrame, products: DataFrame, repeats: Repeats | None = None) -> DataFrame:
+def review_values(
+    reviews: DataFrame, products: DataFrame, settings: WarehouseSettings, partials: DataFrame | None = None
+) -> DataFrame:
+    """Invalid ratings, impossible vote counts and implausible dates."""
+    return _profile(reviews, products, _value_measures(settings), partials=partials)
+
+
+def duplicate_reviews(
+    reviews: DataFrame, products: DataFrame, repeats: Repeats | None = None, partials: DataFrame | None = None
+) -> DataFrame:
     """How many reviews are verbatim copies of one another, before any cleaning.
 
     Only the reviews that may have copies are grouped. Each of the others is a group of its own.
@@ -142,11 +188,17 @@ def duplicate_reviews(reviews: DataFrame, products: DataFrame, repeats: Repeats
     single, repeated = (repeats or Repeats(reviews)).split(reviews)
     wording = named(fingerprint("review_title", "review_text"))
     compared = repeated.groupBy(*REVIEW_ORIGIN, "rating", *wording).agg(F.count("*").alias("copies"))
-    groups = single.selectExpr(*PRODUCT_KEY, "1L AS copies").unionByName(compared.select(*PRODUCT_KEY, "copies"))
+    # Partial results count all reviews, so there the compared ones are taken off again.
+    surplus = "0L" if partials is None else "-copies"
+    groups = (
+        review_weights(single, partials)
+        .selectExpr(*PRODUCT_KEY, "weight AS singles", "0L AS copies")
+        .unionByName(compared.selectExpr(*PRODUCT_KEY, f"{surplus} AS singles", "copies"))
+    )
     measures = {
-        "unique_review_groups": _count(),
+        "unique_review_groups": _sum("singles + if(copies > 0, 1, 0)"),
         "duplicated_review_groups": _count("copies > 1"),
-        "total_rows_in_grouping": _sum("copies"),
+        "total_rows_in_grouping": _sum("singles + copies"),
         "duplicated_rows": _sum("if(copies > 1, copies, 0)"),
     }
     return _profile(groups, products, measures)

@@ -33,6 +33,7 @@ class Repeats:
     """
 
     def __init__(self, reviews: DataFrame) -> None:
+        self.reviews = reviews
         self._slots = max(broadcast_bytes(reviews) // _BYTES_PER_SLOT, 1)
         self._filter = materialize(
             reviews.groupBy(F.expr(_ORIGIN).alias("origin"))

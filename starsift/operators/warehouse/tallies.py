@@ -55,6 +55,8 @@ _PRODUCT_COUNTERS = {
     "price_reviews": "if(has_usable_price, review_count, 0)",
     "content_reviews": f"if({SUPPORTS_CONTENT_ANALYSIS}, review_count, 0)",
 }
+# All that those counters read of a product.
+COUNTED_FLAGS = [f"has_usable_{name}" for name in ("price", "product_title", "features", "description", "details")]
 
 # Each measure is a counter over ``review_count``.
 _MEASURE_COUNTERS = {
@@ -88,18 +90,21 @@ def counters(settings: WarehouseSettings, names: Sequence[str] = tuple(_REVIEW_C
 
 def tally(
     distinct_reviews: DataFrame,
-    products: DataFrame,
+    products: DataFrame | None,
     settings: WarehouseSettings,
     by: Sequence[str] = (),
     names: Sequence[str] = tuple(_REVIEW_COUNTERS),
 ) -> DataFrame:
-    """The named counters per cleaned product and ``by`` columns, with the product's attributes."""
-    return (
-        distinct_reviews.groupBy(*PRODUCT_KEY, *by)
-        .agg(*counters(settings, names))
-        .join(products.selectExpr(*PRODUCT_KEY, *_PRODUCT_ATTRIBUTES), PRODUCT_KEY)
-        .select("*", *named(_PRODUCT_COUNTERS))
-    )
+    """The named counters per cleaned product and ``by`` columns, with the product's attributes.
+
+    Reviews that carry the ``COUNTED_FLAGS`` can do without ``products`` if their tallies are only rolled up. The
+    products of a category that agree in those flags are then counted as one.
+    """
+    keys = ["category_name", *COUNTED_FLAGS] if products is None else PRODUCT_KEY
+    counted = distinct_reviews.groupBy(*keys, *by).agg(*counters(settings, names))
+    if products is not None:
+        counted = counted.join(products.selectExpr(*PRODUCT_KEY, *_PRODUCT_ATTRIBUTES), PRODUCT_KEY)
+    return counted.select("*", *named(_PRODUCT_COUNTERS))
 
 
 def roll_up(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -42,6 +42,8 @@ class Tables:
 
     layouts: ClassVar[Mapping[str, Layout]] = {}
     subsets: ClassVar[Mapping[str, str]] = {}
+    # Of these subsets, the first that is saved holds the rows of all that are saved with it.
+    wholes: ClassVar[Sequence[str]] = ()
 
     def __init__(self, inputs: Inputs, settings: Settings = Settings()) -> None:
         self.inputs = inputs
@@ -65,6 +67,10 @@ class Tables:
             self._checkpointed.add(name)
         return getattr(self, name)
 
+    def if_reused(self, name: str) -> DataFrame | None:
+        """A table that only pays if it has several readers, provided that it was made ``reused``."""
+        return getattr(self, name) if name in self._checkpointed else None
+
     def load(self, store: TableStore, *names: str) -> None:
         """Take the named tables from ``store``, when they are needed, instead of deriving them."""
         for name in names:
@@ -78,7 +84,8 @@ class Tables:
             if self.stored.get(name) == store:
                 raise ValueError(f"This plan reads {name} from {store.root}; rebuild it with a new plan")
         frames = {name: getattr(self, name) for name in names}
-        store.write_all(frames, {name: self.layout(name) for name in names}, self.subsets, **facts)
+        whole = next((name for name in self.wholes if name in names), None)
+        store.write_all(frames, {name: self.layout(name) for name in names}, self.subsets, whole, **facts)
         self.load(store, *names)
 
     def layout(self, name: str) -> Layout:

@@ -35,6 +35,8 @@ REVIEW_LAYOUT = Layout(partition_by=("review_month",), cluster_by=_REVIEW_ORDER,
 PRODUCT_LAYOUT = Layout(cluster_by=tuple(PRODUCT_KEY))
 # Scopes are cut from the stored wide fact, whose files already hold one month each.
 _SCOPE_LAYOUT = Layout(partition_by=("review_month",), cluster_by=_REVIEW_ORDER)
+# The fact repeats its products' attributes, which take little room in a file but their full room in a sort.
+_FACT_SPLIT_SHARE = 0.5
 
 SCOPE_TABLES = tuple(f"{scope}_scope" for scope in scopes.SCOPES)
 # The tables that carry the review texts up to the wide fact, each derived from the ones before it.
@@ -54,12 +56,14 @@ class Warehouse(Tables):
     }
     # Most reviews are in all four scopes, which therefore share their files.
     subsets = {f"{scope}_scope": scopes.scope_condition(scope) for scope in ("text", "price", "content", "general")}
+    wholes = ("general_scope",)
 
     def __init__(self, inputs: Inputs, settings: Settings = Settings(), category: str | None = None) -> None:
         super().__init__(inputs, settings)
         self.limits = settings.warehouse
         self.category = category
         self._together: tuple[str, ...] = ()
+        self._kept_together: set[str] = set()
 
     def restricted_to(self, category: str) -> Warehouse:
         """The same warehouse with the rows of one category. No table looks across categories."""
@@ -82,10 +86,14 @@ class Warehouse(Tables):
             super().save(store, *names, **facts)
             return
         month, sources = REVIEW_LAYOUT.partition_by, [self._source(name) for name in names if name in _REVIEW_LAYERS]
-        with sortable_splits(self.spark):
-            self._together = month if sources and all(lies_together(rows, month) for rows in sources) else ()
+        with sortable_splits(self.spark, 1.0 if sources else _FACT_SPLIT_SHARE):
+            unmeasured = [getattr(self, source) for source in sources if source not in self._kept_together]
+            self._together = month if sources and all(lies_together(rows, month) for rows in unmeasured) else ()
             try:
                 super().save(store, *names, **facts)
+                if self._together:
+                    # The policy may leave few of a month's reviews, so what it admits is measured anew.
+                    self._kept_together |= set(names) - {"filtered_reviews"}
             finally:
                 self._together = ()
 
@@ -93,10 +101,10 @@ class Warehouse(Tables):
         layout = super().layout(name)
         return dataclasses.replace(layout, rebalance=False) if self._together else layout
 
-    def _source(self, layer: str) -> DataFrame:
+    def _source(self, layer: str) -> str:
         """The reviews that are read to derive ``layer``: the last stored layer before it, or else the input."""
         stored = [name for name in _REVIEW_LAYERS[: _REVIEW_LAYERS.index(layer)] if name in self.stored]
-        return getattr(self, stored[-1]) if stored else self.core_reviews
+        return stored[-1] if stored else "core_reviews"
 
     def _in_category(self, rows: DataFrame) -> DataFrame:
         return rows if self.category is None else rows.where(F.col("category_name") == self.category)
@@ -122,18 +130,26 @@ class Warehouse(Tables):
     @table
     def policy_filter_audit(self) -> DataFrame:
         return policy.policy_filter_audit(
-            self.core_products, self.filtered_products, self.core_reviews, self.filtered_reviews
+            self.core_products, self.filtered_products, self.core_reviews, self.filtered_reviews, self._partials
         )
 
     @table
     def review_match_profile(self) -> DataFrame:
-        return policy.review_match_profile(self.core_reviews, self.core_products, self.filtered_products)
+        return policy.review_match_profile(self.core_reviews, self.core_products, self.filtered_products, self._partials)
 
-    # Profiles
+    # Profiles. For several of them, first make ``profile_partials`` reused.
+
+    @table
+    def profile_partials(self) -> DataFrame:
+        return profiles.partial_results(self.core_reviews, self.limits)
+
+    @property
+    def _partials(self) -> DataFrame | None:
+        return self.if_reused("profile_partials")
 
     @table
     def review_overview_profile(self) -> DataFrame:
-        return profiles.review_overview(self.core_reviews, self.filtered_products)
+        return profiles.review_overview(self.core_reviews, self.filtered_products, self._partials)
 
     @table
     def rating_distribution(self) -> DataFrame:
@@ -141,15 +157,15 @@ class Warehouse(Tables):
 
     @table
     def review_text_profile(self) -> DataFrame:
-        return profiles.review_text(self.core_reviews, self.filtered_products)
+        return profiles.review_text(self.core_reviews, self.filtered_products, self._partials)
 
     @table
     def review_value_profile(self) -> DataFrame:
-        return profiles.review_values(self.core_reviews, self.filtered_products, self.limits)
+        return profiles.review_values(self.core_reviews, self.filtered_products, self.limits, self._partials)
 
     @table
     def duplicate_review_profile(self) -> DataFrame:
-        return profiles.duplicate_reviews(self.core_reviews, self.filtered_products, self.repeats)
+        return profiles.duplicate_reviews(self.core_reviews, self.filtered_products, self.repeats, self._partials)
 
     @table
     def product_quality_profile(self) -> DataFrame:
@@ -170,10 +186,17 @@ class Warehouse(Tables):
         """Which core reviews may have copies."""
         return Repeats(self.core_reviews)
 
+    def _filtered_repeats(self) -> Repeats:
+        """Which stored filtered reviews may have copies. A filter at hand for their core reviews covers them too."""
+        is_same_store = self.stored.get("core_reviews") == self.stored["filtered_reviews"]
+        if is_same_store and "repeats" in vars(self) and self.repeats.reviews is self.core_reviews:
+            return self.repeats
+        return Repeats(self.filtered_reviews)
+
     @table
     def review_base(self) -> DataFrame:
         if "filtered_reviews" in self.stored:
-            return base.review_base(self.filtered_reviews, Repeats(self.filtered_reviews), self.limits, self._together)
+            return base.review_base(self.filtered_reviews, self._filtered_repeats(), self.limits, self._together)
         self.prepare("filtered_reviews", "repeats")
         return base.review_base(self.filtered_reviews, self.repeats, self.limits, self._together)
 
@@ -259,7 +282,15 @@ class Warehouse(Tables):
     def rating_tallies(self) -> DataFrame:
         return self._category_tallies(["verified_purchase", "rating"])
 
+    @table
+    def fact_tallies(self) -> DataFrame:
+        """What the monthly and the rating tallies are both summed from, counted in one pass over the wide fact."""
+        reviews = base.primary_records(self.review_product_base, tallies.COUNTED_FLAGS)
+        return tallies.tally(reviews, None, self.limits, ["review_month", "verified_purchase", "rating"])
+
     def _category_tallies(self, by: list[str]) -> DataFrame:
+        if "review_product_base" in self.stored:
+            return tallies.roll_up(self.reused("fact_tallies"), by)
         per_product = tallies.tally(self.distinct_reviews, self.clean_products, self.limits, by)
         return tallies.roll_up(per_product, by)
 

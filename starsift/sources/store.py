@@ -10,6 +10,7 @@ from __future__ import annotations
 import contextlib
 import functools
 import itertools
+import math
 import posixpath
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -77,13 +78,18 @@ def lies_together(rows: DataFrame, columns: Sequence[str]) -> bool:
 
 
 @contextlib.contextmanager
-def sortable_splits(spark: SparkSession) -> Iterator[None]:
-    """For the duration of a block, let the session's tasks read no more of a table than they can sort in memory."""
+def sortable_splits(spark: SparkSession, share: float = 1.0) -> Iterator[None]:
+    """For the duration of a block, let the session's tasks read no more of a table than they can sort in memory.
+
+    For a table that packs more densely than text, they read only a ``share`` of that.
+    """
     before = spark.conf.get(_SPLIT_SETTING)
-    if spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(before) <= _SORTABLE_SPLIT_BYTES:
+    usual = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(before)
+    wanted = math.ceil(min(usual, _SORTABLE_SPLIT_BYTES) * share)
+    if usual <= wanted:
         yield
         return
-    spark.conf.set(_SPLIT_SETTING, _SORTABLE_SPLIT_BYTES)
+    spark.conf.set(_SPLIT_SETTING, wanted)
     try:
         yield
     finally:
@@ -106,7 +112,7 @@ class Version:
 
     def rows(self, spark: SparkSession) -> DataFrame:
         """The rows, with their columns in the order they were written in."""
-        by_home = itertools.groupby(sorted(self.parts), lambda part: part.rpartition(f"/{_PART}")[0])
+        by_home = itertools.groupby(sorted(self.parts), lambda part: part.rpartition(f"/{_PART_COLUMN}")[0])
         scans = [
             spark.read.schema(self.schema).option("basePath", home).parquet(*parts).select(*self.schema.names)
             for home, parts in by_home
@@ -179,20 +185,24 @@ class TableStore:
         frames: Mapping[str, DataFrame],
         layouts: Mapping[str, Layout] | None = None,
         subsets: Mapping[str, str] | None = None,
+        whole: str | None = None,
         **facts: Any,
     ) -> None:
         """Replace tables side by side. None changes unless all were written; ``facts`` are kept with each.
 
         ``subsets`` are tables of one layout that were cut from the same rows, each with the condition it was cut by.
-        A row that several of them hold is written once, with the first, and their manifests share its part.
+        A row that several of them hold is written once, with the first, and their manifests share its part. If one
+        of them is named as the ``whole`` that holds all the others, a single pass over it writes them all.
         """
         chosen = dict.fromkeys(frames, Layout()) | dict(layouts or {})
         sharing = {name: condition for name, condition in (subsets or {}).items() if name in frames}
 
         def stage(name: str) -> dict[str, list[str]]:
-            if name in sharing:
-                return self._stage_shared(name, frames[name], chosen[name], sharing)
-            return {part: [name] for part in self.stage(name, frames[name], chosen[name]).parts}
+            if name not in sharing or len(sharing) == 1:
+                return {part: [name] for part in self.stage(name, frames[name], chosen[name]).parts}
+            if whole and name != next(iter(sharing)):
+                return {}
+            return self._stage_shared(name, frames[whole or name], chosen[whole or name], sharing)
 
         holders = {part: names for staged in side_by_side(self.spark, stage, frames) for part, names in staged.items()}
         for name, frame in frames.items():
@@ -202,18 +212,23 @@ class TableStore:
         self, name: str, frame: DataFrame, layout: Layout, subsets: Mapping[str, str]
     ) -> dict[str, list[str]]:
         """Write the rows of a subset that no earlier one holds. Gives each new part with the subsets that hold it."""
-        stem, names = f"v{uuid.uuid4().hex}-", list(subsets)
+        # The column's name makes the folders unique, so a row takes only a number into the sort: a digit per subset.
+        column, names = f"{_PART_COLUMN}_v{uuid.uuid4().hex}", list(subsets)
         holds = [F.coalesce(F.expr(condition), F.lit(False)) for condition in subsets.values()]
         for is_written in holds[: names.index(name)]:
             frame = frame.where(~is_written)
-        marks = [F.when(is_held, "1").otherwise("0") for is_held in holds]
-        split = replace(layout, partition_by=(_PART_COLUMN, *layout.partition_by))
-        rows = split.arrange(frame.withColumn(_PART_COLUMN, F.concat(F.lit(stem), *marks)))
+        marks = F.concat(*[F.when(is_held, "1").otherwise("0") for is_held in holds]).cast("bigint")
+        split = replace(layout, partition_by=(column, *layout.partition_by))
+        rows = split.arrange(frame.withColumn(column, marks))
         rows.write.mode("append").options(**_FILE_OPTIONS).partitionBy(*split.partition_by).parquet(self.path(name))
+
+        def holders(entry: str) -> list[str]:
+            return list(itertools.compress(names, map(int, entry.removeprefix(f"{column}=").zfill(len(names)))))
+
         return {
-            files.child(self.path(name), entry): list(itertools.compress(names, map(int, entry[-len(names) :])))
+            files.child(self.path(name), entry): holders(entry)
             for entry in files.entries(self.spark, self.path(name))
-            if entry.startswith(_PART + stem)
+            if entry.startswith(f"{column}=")
         }
 
     def stage(self, name: str, frame: DataFrame, layout: Layout = Layout()) -> Version:
