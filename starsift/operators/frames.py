Write the fact and its scopes in one pass for analysis_scopes

Symptom: analysis_scopes went over the reviews twelve times and wrote their texts twice.
Evidence: On 3 million reviews it read 35.3M rows: 11.3M to copy the stored fact into the scopes, and 6M to rank copies only to count reviews per product; the products were derived twice.
Fix: The fact is written together with its scopes, which name its files; reviews per product are counted before cleaning and ranking; the cleaned products are computed once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2552 -> 2209 s, shuffle 3.11 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 10.69 -> 5.98 GB, longest task 10 -> 23 s, peak JVM execution memory of a task 537 -> 503 MB; at 6 GB of input CPU 13112 -> 10701 s, shuffle 27.53 -> 26.80 GB, spill 0.00 -> 0.00 GB, read 64.95 -> 35.96 GB, longest task 10 -> 22 s, peak JVM execution memory of a task 571 -> 571 MB; with hot keys, at 1 GB of input CPU 2464 -> 1846 s, shuffle 2.53 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 10.31 -> 5.83 GB, longest task 12 -> 20 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -84,21 +84,31 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str =
 
 
 def join_skewed(
-    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner", together: Sequence[str] = ()
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: list[str],
+    how: str = "inner",
+    together: Sequence[str] = (),
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """An inner or semi ``join_lookup`` for wide rows at rest, many of which belong to few keys.
 
     Of a lookup that is too large, the keys with most rows are broadcast, as far as they fit and whether or not they
     have an entry. Their rows stay where they are, so no task gathers a hot key. Only the other rows are shuffled, once,
     and so that a task gets few values of ``together``.
+
+    Rows that are costly to derive can be counted in their ``source`` instead, which must hold every combination of
+    ``keys`` and ``together`` that they do.
     """
     lookup = materialize(lookup)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
     # A null key finds no entry, not even in the broadcast, and would take all its rows to one task.
-    rows = rows.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
+    has_key = " AND ".join(f"`{key}` IS NOT NULL" for key in keys)
+    rows = rows.where(has_key)
+    source = rows if source is None else source.where(has_key)
     band = f"int(pmod(xxhash64({', '.join(together)}), {_BANDS}))" if together else "0"
-    demand = rows.groupBy(*keys).agg(F.count("*").alias("_rows"), F.expr(f"bit_or(shiftleft(1, {band})) AS _bands"))
+    demand = source.groupBy(*keys).agg(F.count("*").alias("_rows"), F.expr(f"bit_or(shiftleft(1, {band})) AS _bands"))
     entries = materialize(demand.join(lookup.withColumn("_is_entry", F.lit(True)), keys, "left"))
     is_busiest = _is_busiest(entries.select(*lookup.columns, "_rows"))
     busiest = entries.where(is_busiest)

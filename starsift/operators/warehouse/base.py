@@ -177,10 +177,13 @@ def product_base(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def review_product_base(reviews: DataFrame, products: DataFrame, together: Sequence[str] = ()) -> DataFrame:
+def review_product_base(
+    reviews: DataFrame, products: DataFrame, together: Sequence[str] = (), source: DataFrame | None = None
+) -> DataFrame:
     """The wide fact: each base review that has a base product, with that product's attributes and flags.
 
-    Reviews that lie grouped by the columns ``together`` stay so.
+    Reviews that lie grouped by the columns ``together`` stay so. If they are still to be derived, name the reviews
+    that they come from as their ``source``, so that they are derived only once.
     """
     attributes = products.selectExpr(
         *PRODUCT_KEY,
@@ -191,7 +194,8 @@ def review_product_base(reviews: DataFrame, products: DataFrame, together: Seque
         *_PRODUCT_FLAGS,
     )
     added = [name for name in attributes.columns if name not in PRODUCT_KEY]
-    return join_skewed(reviews, attributes, PRODUCT_KEY, together=together).selectExpr(*reviews.columns, *added)
+    fact = join_skewed(reviews, attributes, PRODUCT_KEY, together=together, source=source)
+    return fact.selectExpr(*reviews.columns, *added)
 
 
 def product_display_name(title: str) -> Column:

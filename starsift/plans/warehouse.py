@@ -54,9 +54,13 @@ class Warehouse(Tables):
         **dict.fromkeys(["core_products", "filtered_products", "product_base"], PRODUCT_LAYOUT),
         **dict.fromkeys(SCOPE_TABLES, _SCOPE_LAYOUT),
     }
-    # Most reviews are in all four scopes, which therefore share their files.
-    subsets = {f"{scope}_scope": scopes.scope_condition(scope) for scope in ("text", "price", "content", "general")}
-    wholes = ("general_scope",)
+    # Most reviews are in all four scopes, which therefore share their files. So does a wide fact that is saved with
+    # them, at the price of smaller files: that pays if it is hardly read again.
+    subsets = {
+        "review_product_base": "true",
+        **{f"{scope}_scope": scopes.scope_condition(scope) for scope in ("text", "price", "content", "general")},
+    }
+    wholes = ("review_product_base", "general_scope")
 
     def __init__(self, inputs: Inputs, settings: Settings = Settings(), category: str | None = None) -> None:
         super().__init__(inputs, settings)
@@ -216,7 +220,7 @@ class Warehouse(Tables):
             return base.review_product_base(self.review_base, self.product_base, self._together)
         # Joining the products applies the policy too, so reviews need not be filtered by a join before.
         reviews = base.review_base(self.core_reviews, self.repeats, self.limits, self._together)
-        return base.review_product_base(reviews, self.product_base, self._together)
+        return base.review_product_base(reviews, self.product_base, self._together, self.core_reviews)
 
     @table
     def review_base_check(self) -> DataFrame:

@@ -66,8 +66,9 @@ def review_product_base(spark: SparkSession, data_dir: Data, output_dir: str | N
 def analysis_scopes(spark: SparkSession, data_dir: Data, output_dir: str | None = None) -> DataFrame:
     """How many of each category's reviews each kind of analysis can use; the four main scopes are stored."""
     plan, store = warehouse(spark, data_dir), TableStore.at(spark, output_dir)
-    plan.save(store, "review_product_base")
-    plan.save(store, *SCOPE_TABLES, "analysis_scopes")
+    plan.reused("clean_products")
+    plan.save(store, "review_product_base", *SCOPE_TABLES)
+    plan.save(store, "analysis_scopes")
     return plan.analysis_scopes
 
 

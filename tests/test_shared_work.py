@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
 from starsift.jobs import warehouse as warehouse_job
+from starsift.operators.frames import BROADCAST_BYTES_SETTING
 from starsift.plans.warehouse import SCOPE_TABLES, Warehouse
+from starsift.queries import layers
 from starsift.sources.inputs import Inputs
 from starsift.sources.store import MIN_FILE_ROWS_SETTING, TableStore
 from tests.support import STATED_SETTINGS, SqlTables, assert_same_rows, configured, write_inputs
@@ -143,3 +147,16 @@ def test_a_fact_without_rows_leaves_empty_scopes_with_its_columns(spark, tmp_pat
 
     for name in FACT_AND_SCOPES:
         assert store.read(name).isEmpty() and store.read(name).columns == plan.review_product_base.columns
+
+
+@pytest.mark.parametrize("min_file_rows", [20, 10_000])
+def test_the_scope_report_writes_each_review_once_and_ranks_it_once(spark, shop, tmp_path, min_file_rows):
+    store, expected = TableStore(spark, str(tmp_path)), SqlTables(shop)
+    with configured(spark, {BROADCAST_BYTES_SETTING: 1000, MIN_FILE_ROWS_SETTING: min_file_rows}):
+        rows_read = _rows_read(spark, lambda: layers.analysis_scopes(spark, shop, store.root))
+
+    parts = [part for name in FACT_AND_SCOPES for part in Path(store.path(name)).rglob("*.parquet")]
+    assert sum(pq.read_metadata(part).num_rows for part in parts) == len(expected["review_product_base"])
+    assert rows_read < 7 * len(REVIEWS)
+    for name in (*FACT_AND_SCOPES, "analysis_scopes"):
+        assert_same_rows(store.read(name), expected[name])
