Derive the distinct reviews once for issue_evidence_scope

Symptom: issue_evidence_scope scanned the raw reviews nine times.
Evidence: On 3 million reviews it read 27.1M rows; the tallies, both parts of the document packing and the rule matching each cleaned and merged the reviews again, and the product segments were computed twice.
Fix: The category's distinct reviews go once into a scratch Parquet table, from which each step reads only its columns, and the segments are computed once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2102 -> 1760 s, shuffle 2.33 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 12.52 -> 7.17 GB, longest task 47 -> 40 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 10339 -> 8697 s, shuffle 26.69 -> 18.96 GB, spill 0.00 -> 0.00 GB, read 107.83 -> 57.07 GB, longest task 33 -> 29 s, peak JVM execution memory of a task 571 -> 571 MB; with hot keys, at 1 GB of input CPU 1970 -> 2248 s, shuffle 2.46 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 12.46 -> 7.15 GB, longest task 44 -> 52 s, peak JVM execution memory of a task 243 -> 243 MB.

@@ -60,6 +60,12 @@ class Corpus(Tables):
         reviews = self.warehouse.distinct_reviews_of(foundation.comparable_products(self.product_segments))
         return foundation.modeling_scope(reviews, self.limits)
 
+    def share_reviews(self) -> None:
+        """Where both foundation and documents are still to be derived, work out their reviews and segments once."""
+        if not any(name in self.stored or name in vars(self) for name in ("text_foundation", "cleaned_documents")):
+            self.warehouse.keep_distinct_reviews()
+            self.reused("product_segments")
+
     # Documents
 
     @table

@@ -153,6 +153,7 @@ class Issues(Tables):
 
     @table
     def issue_evidence_scope(self) -> DataFrame:
+        self.corpus.share_reviews()
         self.corpus.clean_in_batches()
         cleaned = self.corpus.reused("cleaned_documents")
         return all_reviews.evidence_scope(self.all_matches, cleaned, self.document_matches, self.settings)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from starsift.session import side_by_side
 from starsift.settings import Settings
 from starsift.sources.inputs import Inputs
-from starsift.sources.scratch import materialize
+from starsift.sources.scratch import materialize, scratch_table
 from starsift.sources.store import Layout, TableStore
 
 
@@ -60,10 +60,14 @@ class Tables:
         """Work out independent attributes side by side, so that small steps do not wait for large ones."""
         side_by_side(self.spark, lambda name: operator.attrgetter(name)(self), names)
 
-    def reused(self, name: str) -> DataFrame:
-        """A table that is about to be read several times: checkpointed, unless it is stored already."""
+    def reused(self, name: str, by_column: bool = False) -> DataFrame:
+        """A table that is about to be read several times: checkpointed, unless it is stored already.
+
+        A wide table is better kept ``by_column``, in Parquet, from which each reader takes only what it needs.
+        """
         if name not in self.stored and name not in self._checkpointed:
-            setattr(self, name, materialize(getattr(self, name)))
+            keep = scratch_table if by_column else materialize
+            setattr(self, name, keep(getattr(self, name)))
             self._checkpointed.add(name)
         return getattr(self, name)
 

@@ -139,7 +139,9 @@ class Warehouse(Tables):
 
     @table
     def review_match_profile(self) -> DataFrame:
-        return policy.review_match_profile(self.core_reviews, self.core_products, self.filtered_products, self._partials)
+        return policy.review_match_profile(
+            self.core_reviews, self.core_products, self.filtered_products, self._partials
+        )
 
     # Profiles. For several of them, first make ``profile_partials`` reused.
 
@@ -259,9 +261,14 @@ class Warehouse(Tables):
             return base.primary_records(self.review_product_base)
         return base.distinct_reviews(self.core_reviews, self.repeats, self.limits)
 
+    def keep_distinct_reviews(self) -> None:
+        """Clean the reviews and merge their copies once for all later readers, unless the stored fact has done so."""
+        if "review_product_base" not in self.stored:
+            self.reused("distinct_reviews", by_column=True)
+
     def distinct_reviews_of(self, products: DataFrame) -> DataFrame:
         """The distinct reviews of some products of one category, with their columns. No other review is touched."""
-        if "review_product_base" in self.stored:
+        if "review_product_base" in self.stored or self.if_reused("distinct_reviews") is not None:
             return join_skewed(self.distinct_reviews, products, ["parent_asin"])
         reviews = join_skewed(self.core_reviews, products, ["parent_asin"])
         return base.distinct_reviews(reviews, self.repeats, self.limits, products.drop("parent_asin").columns)

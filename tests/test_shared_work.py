@@ -12,6 +12,10 @@ from pyspark.sql import SparkSession
 
 from starsift.jobs import warehouse as warehouse_job
 from starsift.operators.frames import BROADCAST_BYTES_SETTING
+from starsift.operators.issues.all_reviews import evidence_scope
+from starsift.operators.ordering import CROWDED_ROWS_SETTING
+from starsift.plans.corpus import Corpus
+from starsift.plans.issues import Issues
 from starsift.plans.warehouse import SCOPE_TABLES, Warehouse
 from starsift.queries import layers
 from starsift.sources.inputs import Inputs
@@ -75,6 +79,9 @@ def shop(tmp_path_factory) -> str:
         raw_reviews=REVIEWS,
         raw_products=PRODUCTS,
         category_policy=[("Electronics", "allow_main", "Gear")],
+        token_lists=[("remedy", "refund")],
+        issue_buckets=[("power", 1, 1, False, 0.85, "Power", "")],
+        issue_terms=[("power", "title", "lamp", None), ("power", "failure", "dead", None)],
     )
 
 
@@ -160,3 +167,18 @@ def test_the_scope_report_writes_each_review_once_and_ranks_it_once(spark, shop,
     assert rows_read < 7 * len(REVIEWS)
     for name in (*FACT_AND_SCOPES, "analysis_scopes"):
         assert_same_rows(store.read(name), expected[name])
+
+
+@pytest.mark.parametrize("conf", [{}, {BROADCAST_BYTES_SETTING: 200, CROWDED_ROWS_SETTING: 50}])
+def test_the_evidence_scope_derives_its_reviews_once_and_counts_the_same(spark, shop, conf):
+    settings = STATED_SETTINGS.override(corpus={"min_group_reviews": 2, "usable_document_reviews": 2})
+    shared, apart = (Issues(Corpus(Warehouse(Inputs(spark, shop), settings))) for _ in range(2))
+    cleaned = apart.corpus.reused("cleaned_documents")
+    expected = evidence_scope(apart.all_matches, cleaned, apart.document_matches, settings).toArrow()
+
+    with configured(spark, conf):
+        assert_same_rows(shared.issue_evidence_scope, expected)
+
+    assert sum(expected["matched_review_count"].to_pylist()) > 0
+    foundation, scope = (set(rows.inputFiles()) for rows in (shared.all_matches, shared.corpus.modeling_scope))
+    assert foundation and foundation == scope and not any("raw_reviews" in path for path in foundation)
